@@ -1,4 +1,6 @@
-"""Lets every expression helper take a column or a column name."""
+"""Helpers for building column expressions."""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +15,9 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots or spaces."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def stacked(names: Sequence[str], rows: Iterable[Sequence[ColumnOrName]]) -> Column:
+    """A generator that turns each input row into the given rows, so that one pass can serve several groupings."""
+    structs = [F.struct(*(as_column(value).alias(name) for name, value in zip(names, row, strict=True))) for row in rows]
+    return F.inline(F.array(*structs))

@@ -15,8 +15,10 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     gives the join a partitioning of its own, which meets both conditions.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = {"_route": F.xxhash64(*keys)}
-    return rows.withColumns(route).join(dimension.withColumns(route), ["_route", *keys], how).drop("_route")
+    partners = {key: f"_partner_{key}" for key in keys}
+    equal = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(partners.values())})"]
+    equal += [f"{key} = {partner}" for key, partner in partners.items()]
+    return rows.join(dimension.withColumnsRenamed(partners), F.expr(" AND ".join(equal)), how).drop(*partners.values())
 
 
 def lookup_suffixed(rows: DataFrame, dimension: DataFrame, key: str, suffix: str) -> DataFrame:

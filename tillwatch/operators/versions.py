@@ -30,3 +30,13 @@ def latest_version(rows: DataFrame, key: str, time: str, *tie_breaks: Column) ->
     """One row per key: the one with the latest time, a missing time counting as latest, then the last to arrive."""
     arrival = [F.desc(name) for name in ARRIVAL_COLUMNS if name in rows.columns]
     return first_row(rows, [key], [F.desc_nulls_first(time), *arrival, *tie_breaks])
+
+
+def superseding(arrived: DataFrame, stored: DataFrame, key: str, time: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The arrived rows that are new or beat the stored version by the rule of ``latest_version``.
+
+    Both sides have at most one row per key. The stored columns ``keep`` are carried over, and null for new keys.
+    """
+    recency = F.expr(f"struct({time} IS NULL, {time}, ingested_at)")
+    contest = arrived.join(stored.select(key, *keep, recency.alias("_stored")), key, "left")
+    return contest.where(F.col("_stored").isNull() | (recency > F.col("_stored"))).drop("_stored")

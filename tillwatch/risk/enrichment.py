@@ -19,13 +19,10 @@ from tillwatch.sources.catalog import product_listings
 UNKNOWN_AGE_DAYS = 9999
 
 
-def product_categories(product_docs: DataFrame) -> DataFrame:
-    """Each product with the set of its categories, which can't outgrow the catalogue's list of category names."""
-    return product_listings(product_docs).groupBy("product_id").agg(F.collect_set("category").alias("categories"))
-
-
-def categorized_lines(items: DataFrame, categories: DataFrame) -> DataFrame:
+def categorized_lines(items: DataFrame, product_docs: DataFrame) -> DataFrame:
     """Each order line once per category of its product, or once as 'unknown'. ``listing`` numbers them from 0."""
+    # A product's set of categories can't outgrow the shop's list of category names.
+    categories = product_listings(product_docs).groupBy("product_id").agg(F.collect_set("category").alias("categories"))
     lines = items.select("order_id", strip("product_id").alias("product_id"), F.expr("coalesce(qty, 1) AS qty"))
     return (
         lookup(lines, categories, "product_id")
@@ -34,10 +31,10 @@ def categorized_lines(items: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def with_baskets(orders: DataFrame, items: DataFrame, categories: DataFrame) -> DataFrame:
+def with_baskets(orders: DataFrame, items: DataFrame, product_docs: DataFrame) -> DataFrame:
     """Add ``item_count`` (distinct products), ``total_qty`` and ``top_category`` (by quantity, then name)."""
     baskets = (
-        categorized_lines(items, categories)
+        categorized_lines(items, product_docs)
         .groupBy("order_id", "category")
         .agg(F.expr("sum(qty) AS qty"), F.expr("count(DISTINCT if(listing = 0, product_id, NULL)) AS products"))
         .groupBy("order_id")

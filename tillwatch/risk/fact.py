@@ -1,26 +1,51 @@
 """The scored order table, from the shop's raw tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.versions import ARRIVAL_COLUMNS
 from tillwatch.risk import enrichment
 from tillwatch.risk.cleaning import clean_orders
 from tillwatch.risk.entities import EntityStatistics
-from tillwatch.risk.scoring import score
+from tillwatch.risk.scoring import DECISION_COLUMNS, score
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.shop import Shop
 
-# Columns that only the full fact table shows; scores and reports don't pay for carrying them.
-DETAIL_COLUMNS = (
-    "shipping_city",
-    "order_status",
-    "delivery_note",
-    "signup_ts",
-    "home_pincode",
-    "item_count",
-    "success_attempts",
-    "delivered_flag",
+# The facts of an order that its score depends on.
+SCORING_INPUTS = (
+    "order_id",
+    "user_id",
+    "device_id",
+    "shipping_pincode",
+    "top_category",
+    "net_amount",
+    "discount_pct",
+    "coupon_used_flag",
+    "cod_flag",
+    "days_since_signup",
+    "failed_attempts",
+    "refund_flag",
+    "rto_flag",
+)
+
+# The further facts that reports on scored orders use.
+REPORT_INPUTS = (
+    "session_id",
+    "order_ts",
+    "week_start",
+    "gross_amount",
+    "discount_amount",
+    "payment_method",
+    "coupon_id",
+    "city_tier",
+    "total_qty",
+    "payment_attempts",
+    "refund_amount",
+    "loss_amount",
+    "bad_outcome_flag",
 )
 
 
@@ -28,33 +53,38 @@ def order_facts(shop: Shop) -> DataFrame:
     """One row per order with everything that doesn't depend on other orders."""
     return (
         clean_orders(shop.orders)
-        .drop(*ARRIVAL_COLUMNS)
-        .transform(enrichment.with_baskets, shop.items, enrichment.product_categories(shop.product_docs))
+        .transform(enrichment.with_baskets, shop.items, shop.product_docs)
         .transform(enrichment.with_payments, shop.payments)
         .transform(enrichment.with_outcomes, shop.refunds, shop.shipments)
         .transform(enrichment.with_accounts, shop.users)
     )
 
 
+def narrowed_to(shop: Shop, orders: DataFrame) -> Shop:
+    """A shop with only the given raw order rows and the rows that belong to them, so that no others are aggregated."""
+    keys = {"shop_users": "user_id"} | dict.fromkeys(("order_items", "payments", "shipments", "refunds"), "order_id")
+    related = {name: lookup(shop.table(name), orders[[key]].distinct(), key, "left_semi") for name, key in keys.items()}
+    return shop.replacing(shop_orders=orders, **related)
+
+
 def score_facts(facts: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Score stored ``order_facts`` against their own statistics. The facts are read five times, a few columns each."""
     return score(EntityStatistics.of(facts).attach_to(facts), rules)
 
 
-def scored_orders(shop: Shop, rules: RuleSet = STANDARD_RULES) -> DataFrame:
-    """Every order with its measures, signals, score, reasons and action.
+def scored_orders(shop: Shop, rules: RuleSet = STANDARD_RULES, carry: Sequence[str] = REPORT_INPUTS) -> DataFrame:
+    """Every order with its measures, signals, score, reasons and action, and the further facts named in ``carry``.
 
     Scores are given in hindsight: the statistics of a user, device or pincode include later orders too.
     """
-    return score_facts(materialize(order_facts(shop).drop(*DETAIL_COLUMNS), "order-facts"), rules)
+    return score_facts(materialize(order_facts(shop).select(*SCORING_INPUTS, *carry), "order-facts"), rules)
 
 
 def enriched_orders(shop: Shop, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """``scored_orders`` with every column of the order, its account and its session, and the coupon's percentage."""
     fact = (
-        score_facts(materialize(order_facts(shop), "order-facts"), rules)
+        score_facts(materialize(order_facts(shop).drop(*ARRIVAL_COLUMNS), "order-facts"), rules)
         .transform(enrichment.with_sessions, shop.sessions)
         .transform(enrichment.with_coupons, shop.coupons)
     )
-    keys = ("order_id", "user_id", "session_id", "order_ts")
-    return fact.selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})")
+    return fact.selectExpr(f"* EXCEPT ({', '.join(DECISION_COLUMNS)})", *DECISION_COLUMNS)

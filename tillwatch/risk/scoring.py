@@ -4,7 +4,7 @@ A rule set becomes plain column expressions, so scoring needs no shuffle and run
 numbers of ``1 / POINT``: totals often end in exactly .5, and adding doubles would tip such ties either way.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tillwatch.rules import ACTION_RULES, CODES, MAX_SCORE, SIGNALS, STANDARD_RU
 POINT = 10**12
 REASONS = ("reason_1", "reason_2", "reason_3")
 SCORE_COLUMNS = ("risk_score", "risk_band", *REASONS)
+DECISION_COLUMNS = (*SCORE_COLUMNS, "recommended_action")
 
 
 def _array(items: Iterable[str]) -> str:
@@ -24,7 +25,7 @@ def _texts(items: Iterable[str]) -> str:
     return _array(f"'{item}'" for item in items)
 
 
-def _signal_formulas(rules: RuleSet, measures: Iterable[str]) -> dict[str, str]:
+def _signal_formulas(rules: RuleSet, measures: Collection[str]) -> dict[str, str]:
     """The formula of each signal column that can be derived from the given measures."""
     steps = _array(f"{step}D" for step in rules.failure_steps)
     is_new = f"days_since_signup <= {rules.new_user_days}"
@@ -48,7 +49,6 @@ def _signal_formulas(rules: RuleSet, measures: Iterable[str]) -> dict[str, str]:
     }
     if rules.full_severity_pct:
         formulas["DISCOUNT_SEVERITY"] = _clipped(f"discount_pct / {rules.full_severity_pct}")
-    measures = set(measures)
     return {s.column: formulas[s.code] for s in SIGNALS if s.code in formulas and s.evidence in measures}
 
 
@@ -61,15 +61,20 @@ def with_signals(rows: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     return rows.withColumns({name: F.expr(formula) for name, formula in _signal_formulas(rules, rows.columns).items()})
 
 
-def with_points(orders: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
-    """Add the arrays ``signal_values`` and ``signal_points``, in the order of ``SIGNALS``, and ``total_points``.
+def signal_values(rules: RuleSet, columns: Collection[str]) -> list[str]:
+    """The SQL for the strength of each of ``SIGNALS``, over orders with the given columns.
 
     Where the orders lack a signal's measure, the signal's own column is used, clipped to between 0 and 1. If that is
     absent too, or null or not a number, the signal is 0.
     """
-    supplied = {name: _clipped(f"nanvl(try_cast({name} AS double), 0D)") for name in orders.columns}
-    available = supplied | _signal_formulas(rules, orders.columns)
-    values = [available.get(signal.column, "0D") for signal in SIGNALS]
+    supplied = {name: _clipped(f"nanvl(try_cast({name} AS double), 0D)") for name in columns}
+    available = supplied | _signal_formulas(rules, columns)
+    return [available.get(signal.column, "0D") for signal in SIGNALS]
+
+
+def with_points(orders: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
+    """Add the arrays ``signal_values`` and ``signal_points``, in the order of ``SIGNALS``, and ``total_points``."""
+    values = signal_values(rules, orders.columns)
     points = [f"bigint(rint({value} * {rules.weights[code] * POINT}D))" for code, value in zip(CODES, values)]
     return orders.selectExpr(
         "*",

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from decimal import Decimal
 from typing import Any
 
@@ -104,6 +105,17 @@ class RuleSet:
         """A copy with some settings replaced; ``weights`` needs to name only the codes that change."""
         return replace(self, **{**settings, "weights": {**self.weights, **settings.get("weights", {})}})
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @staticmethod
+    def from_json(text: str) -> RuleSet:
+        """The standard rules, with the settings that a JSON object names replaced."""
+        settings = json.loads(text)
+        if "failure_steps" in settings:
+            settings["failure_steps"] = tuple(settings["failure_steps"])
+        return STANDARD_RULES.changed(**settings)
+
 
 # The rules in production.
 STANDARD_RULES = RuleSet(

@@ -1,16 +1,20 @@
-"""Tables made from settings or fitted parameters."""
+"""Rows made from settings or fitted parameters. They are constants of the plan, and need no Python workers."""
 
 import json
 from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A few rows as a constant of the plan: one partition of known size, and no Python workers."""
+def literal_rows(rows: Iterable[Sequence[Any]], schema: str) -> Column:
+    """A generator of the given rows."""
     struct = StructType.fromDDL(schema)
     records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows], default=str)
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), ArrayType(struct), {"mode": "FAILFAST"})))
+    return F.inline(F.from_json(F.lit(records), ArrayType(struct), {"mode": "FAILFAST"}))
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    return spark.range(0, 1, 1, 1).select(literal_rows(rows, schema))

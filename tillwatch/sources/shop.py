@@ -30,14 +30,18 @@ class Shop:
     def replacing(self, **tables: DataFrame) -> Shop:
         return Shop(lambda name: tables[name] if name in tables else self.table(name))
 
-    def as_of(self, moment: date) -> Shop:
-        """Only the rows that had landed before a moment. Tables without arrival times count in full."""
+    def landed(self, since: date | None = None, before: date | None = None) -> Shop:
+        """Only the rows that arrived in a period. Tables without arrival times count in full."""
 
-        def landed(name: str) -> DataFrame:
+        def table(name: str) -> DataFrame:
             rows = self.table(name)
-            return rows.where(F.col("ingested_at") < instant(moment)) if "ingested_at" in rows.columns else rows
+            if since and "ingested_at" in rows.columns:
+                rows = rows.where(F.col("ingested_at") >= instant(since))
+            if before and "ingested_at" in rows.columns:
+                rows = rows.where(F.col("ingested_at") < instant(before))
+            return rows
 
-        return Shop(landed)
+        return Shop(table)
 
     @property
     def users(self) -> DataFrame:
