@@ -2,18 +2,22 @@
 
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.plans import sql
+from tillwatch.sources.output import Output
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.shop import Shop
 
@@ -51,12 +55,16 @@ def arrow_table(schema: str, rows: Rows) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
     names = re.findall(r"(\w+) \w+", schema)
-    return spark.createDataFrame(arrow_table(schema, [dict(zip(names, row, strict=True)) for row in rows]), schema)
+    return to_spark(spark, arrow_table(schema, [dict(zip(names, row, strict=True)) for row in rows]))
+
+
+def to_spark(spark: SparkSession, table: pa.Table) -> DataFrame:
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def make_shop(spark: SparkSession, **tables: Rows) -> Shop:
     """A shop with the given rows; its other tables are empty."""
-    return Shop(lambda name: spark.createDataFrame(arrow_table(SCHEMAS[name], tables.get(name, [])), SCHEMAS[name]))
+    return Shop(lambda name: to_spark(spark, arrow_table(SCHEMAS[name], tables.get(name, []))))
 
 
 def write_shop(folder: Path, **tables: Rows) -> str:
@@ -90,6 +98,26 @@ def _close(got: Any, wanted: Any) -> bool:
     return got == wanted
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before(*tables: str) -> Iterator[None]:
+    """Make the first attempt to write each of the given tables raise ``Stopped``."""
+    pending, publish = set(tables), Output.publish
+
+    def interrupted(output: Output, name: str, *args: Any, **kwargs: Any) -> DataFrame:
+        for table in tables:
+            if table in pending and output.path(name).endswith(f"/{table}"):
+                pending.remove(table)
+                raise Stopped(table)
+        return publish(output, name, *args, **kwargs)
+
+    with patch.object(Output, "publish", interrupted):
+        yield
+
+
 def run_sql(data_dir: str, query: str, landed_before: str = "infinity") -> pa.Table:
     """Run complete DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillwatch.operators.joins import lookup
-from tillwatch.risk.fact import SCORING_INPUTS, narrowed_to, order_facts, score_facts
+from tillwatch.risk.fact import narrowed_to, order_facts, score_facts, scoring_inputs
 from tillwatch.risk.validation import require_valid
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.sources.output import Output
@@ -47,7 +47,7 @@ class ScoreStore:
         if self._scores.is_committed(run):
             return
         with scratch_scope(self._output.spark):
-            rebuilt = order_facts(touched_since(shop, since) if since else shop).select(*SCORING_INPUTS)
+            rebuilt = scoring_inputs(order_facts(touched_since(shop, since) if since else shop))
             table = UpsertTable(self._output, "order_facts", ["order_id"], rebuilt.schema)
             facts = table.commit(run, rebuilt)
             if since:

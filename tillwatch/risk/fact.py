@@ -10,12 +10,12 @@ from tillwatch.risk import enrichment
 from tillwatch.risk.cleaning import clean_orders
 from tillwatch.risk.entities import EntityStatistics
 from tillwatch.risk.scoring import DECISION_COLUMNS, score
-from tillwatch.rules import STANDARD_RULES, RuleSet
+from tillwatch.rules import SIGNALS, STANDARD_RULES, RuleSet
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.shop import Shop
 
 # The facts of an order that its score depends on.
-SCORING_INPUTS = (
+_SCORING_INPUTS = (
     "order_id",
     "user_id",
     "device_id",
@@ -67,6 +67,12 @@ def narrowed_to(shop: Shop, orders: DataFrame) -> Shop:
     return shop.replacing(shop_orders=orders, **related)
 
 
+def scoring_inputs(facts: DataFrame, *carry: str) -> DataFrame:
+    """Only the ``order_facts`` that scores depend on, signals supplied with the input included, and those named."""
+    supplied = [signal.column for signal in SIGNALS if signal.column in facts.columns]
+    return facts.selectExpr(*dict.fromkeys([*_SCORING_INPUTS, *supplied, *carry]))
+
+
 def score_facts(facts: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Score stored ``order_facts`` against their own statistics. The facts are read five times, a few columns each."""
     return score(EntityStatistics.of(facts).attach_to(facts), rules)
@@ -77,7 +83,7 @@ def scored_orders(shop: Shop, rules: RuleSet = STANDARD_RULES, carry: Sequence[s
 
     Scores are given in hindsight: the statistics of a user, device or pincode include later orders too.
     """
-    return score_facts(materialize(order_facts(shop).select(*SCORING_INPUTS, *carry), "order-facts"), rules)
+    return score_facts(materialize(scoring_inputs(order_facts(shop), *carry), "order-facts"), rules)
 
 
 def enriched_orders(shop: Shop, rules: RuleSet = STANDARD_RULES) -> DataFrame:

@@ -16,6 +16,8 @@ REASONS = ("reason_1", "reason_2", "reason_3")
 SCORE_COLUMNS = ("risk_score", "risk_band", *REASONS)
 DECISION_COLUMNS = (*SCORE_COLUMNS, "recommended_action")
 
+_DERIVED = {"derived_by_rules": True}
+
 
 def _array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
@@ -58,7 +60,11 @@ def _clipped(value: str) -> str:
 
 def with_signals(rows: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Add the column of every signal whose measure the rows have, be they orders, users, devices or pincodes."""
-    return rows.withColumns({name: F.expr(formula) for name, formula in _signal_formulas(rules, rows.columns).items()})
+    formulas = _signal_formulas(rules, rows.columns)
+    # What other rules derived earlier must not pass for a signal that came with the input.
+    outdated = [field.name for field in rows.schema if field.metadata == _DERIVED or field.name in formulas]
+    signals = [F.expr(formula).alias(name, metadata=_DERIVED) for name, formula in formulas.items()]
+    return rows.drop(*outdated).select("*", *signals)
 
 
 def signal_values(rules: RuleSet, columns: Collection[str]) -> list[str]:

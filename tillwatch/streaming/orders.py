@@ -11,7 +11,7 @@ from tillwatch.incremental.scores import DECISION_SCHEMA
 from tillwatch.operators.versions import latest_version, superseding
 from tillwatch.risk.cleaning import clean_orders
 from tillwatch.risk.entities import EntityStatistics
-from tillwatch.risk.fact import SCORING_INPUTS, narrowed_to, order_facts
+from tillwatch.risk.fact import narrowed_to, order_facts, scoring_inputs
 from tillwatch.risk.scoring import score, with_signals
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.sources.output import Output
@@ -28,7 +28,7 @@ def stored_snapshot(shop: Shop, before: date, output: Output) -> EntityStatistic
     names = {f"snapshot_{field}": field for field in EntityStatistics._fields}
     if not all(map(output.has, names)):
         with scratch_scope(output.spark):
-            facts = order_facts(shop).where(F.col("order_ts") < instant(before)).select(*SCORING_INPUTS)
+            facts = scoring_inputs(order_facts(shop).where(F.col("order_ts") < instant(before)))
             statistics = EntityStatistics.of(materialize(facts, "order-facts"))
             tables = output.publish_all({name: partial(getattr, statistics, field) for name, field in names.items()})
             return EntityStatistics(*tables.values())
