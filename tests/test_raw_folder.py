@@ -15,7 +15,7 @@ from tillwatch.risk.cleaning import clean_orders
 from tillwatch.risk.validation import ValidationError
 from tillwatch.sources.catalog import product_catalog
 from tillwatch.sources.csv_files import read_csv
-from tillwatch.sources.raw_folder import CSV_INPUTS, read_raw_folder, write_raw_folder
+from tillwatch.sources.raw_folder import CSV_INPUTS, Dialect, read_raw_folder, write_raw_folder
 from tillwatch.sources.shop import Shop
 
 # A hand-written export, made up for the tests: text ids, other header spellings and no arrival times.
@@ -31,7 +31,7 @@ EXPORT = {
     "order_items.csv": "order_id,product_id\nO1,P1\nO1,P1\n",
     "payments.csv": "order_id,status\nO1,Failed\n",
     "shipments.csv": "order_id,status\nO1,RTO\n",
-    "refunds.csv": "order_id\nO1\n",
+    "refunds.csv": "order_id,refund_ts\nO1,31/01/2025\nO1,31/02/2025\n",
     "coupons.csv": "coupon_id,coupon_discount_pct,new_user_only\nSAVE,10,1.0\nsave ,10,\n",
     "products.json": '{"products": [\n  {"sku": "P1", "category": "Toys"}\n]}\n',
 }
@@ -66,14 +66,14 @@ def test_nothing_is_lost_on_the_way_through_a_raw_folder(spark, unruly_dir, raw_
 
 
 def test_columns_bind_by_name_with_defaults_and_unknown_ones_pass_through(spark, tmp_path):
-    shop = read_raw_folder(spark, export(tmp_path / "raw"), text_ids=True, missing_words=["NA"])
+    shop = read_raw_folder(spark, export(tmp_path / "raw"), Dialect(text_ids=True, missing_words=["NA"], time_formats=["dd/MM/yyyy"]))
     orders = clean_orders(shop.orders).select("order_id", "order_ts", "net_amount", "coupon_id", "shipping_pincode", "`utm.source`")
     assert tuples(orders) == [
         ("O1", datetime(2025, 1, 2, 10), 20, "save", "007", "second"),
         ("O2", None, 0, "none", "unknown", None),
     ]
     assert tuples(shop.items.select("qty", "unit_price")) == [(1, None)] * 2
-    assert tuples(shop.refunds.select("refund_amount")) == [(0,)]
+    assert tuples(shop.refunds.select("refund_ts", "refund_amount")) == [(None, 0), (datetime(2025, 1, 31), 0)]
     assert tuples(column_profile({"coupons": shop.coupons.select("coupon_id", "discount_pct", "new_user_only")})) == [
         ("coupons", "coupon_id", 2, 0, 2),
         ("coupons", "discount_pct", 2, 0, 1),
@@ -108,7 +108,8 @@ def test_the_run_publishes_the_five_tables_over_what_a_stopped_run_left(spark, u
 
 def test_a_run_that_fails_validation_leaves_earlier_output_untouched(spark, tmp_path):
     out = tmp_path / "out"
-    cli.main(["monitor", export(tmp_path / "raw"), str(out), "--text-ids", "--missing-words"])
+    cli.main(["monitor", export(tmp_path / "raw"), str(out), "--text-ids", "--missing-words", "--dashboard"])
+    assert len(list((out / "dashboard").iterdir())) == 12
     texts = files_of(out / "fact_orders_enriched").values()
     fact = {row["order_id"]: row for text in texts for row in csv.DictReader(text.decode().splitlines())}
     shown = ("risk_score", "reason_1", "top_category", "channel", "coupon_id_user", "coupon_discount_pct", "utm.source")
@@ -117,5 +118,19 @@ def test_a_run_that_fails_validation_leaves_earlier_output_untouched(spark, tmp_
     published = files_of(out)
     conflicting = export(tmp_path / "conflicting", coupons="coupon_id,discount_pct\nSAVE,10\nsave,20\n")
     with pytest.raises(ValidationError, match="1 surplus rows"):
-        run_monitoring(spark, conflicting, str(out), text_ids=True)
+        run_monitoring(spark, conflicting, str(out), dialect=Dialect(text_ids=True))
     assert files_of(out) == published
+
+
+@pytest.mark.parametrize(
+    ("sessions", "expected"),
+    [
+        ("session_id,device_id\nS1,phone\nS2,tablet\n", [("phone", "DEVICE_REUSE"), ("tablet", "DEVICE_REUSE")]),
+        ("session_id\nS1\nS2\n", [("unknown", ""), ("unknown", "")]),
+    ],
+)
+def test_exports_whose_accounts_have_no_device(spark, tmp_path, sessions, expected):
+    raw = export(tmp_path / "raw", users="user_id\nU1\n", sessions=sessions, orders="order_id,session_id\n8,S1\n9,S2\n")
+    run_monitoring(spark, raw, str(tmp_path), dialect=Dialect(text_ids=True), file_format="parquet")
+    fact = spark.read.parquet(str(tmp_path / "fact_orders_enriched"))
+    assert tuples(fact.select("device_id", "reason_2")) == expected

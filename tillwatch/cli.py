@@ -14,6 +14,7 @@ from tillwatch.plans import jobs
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.session import start_session
 from tillwatch.sources.output import Output
+from tillwatch.sources.raw_folder import Dialect
 from tillwatch.sources.scratch import scratch_scope
 
 _JOB_OPTIONS = ("rules", "cut_off", "seed")
@@ -30,8 +31,10 @@ def _parser() -> argparse.ArgumentParser:
 
     monitor = commands.add_parser("monitor", help="score a raw folder and publish the five curated tables")
     monitor.add_argument("raw_dir", help="the folder with the eight CSV inputs and products.json")
+    monitor.add_argument("--dashboard", action="store_true", help="also publish the twelve dashboard tables")
     monitor.add_argument("--text-ids", action="store_true", help="ids are text, not numbers")
     monitor.add_argument("--missing-words", action="store_true", help="read NA, NULL and the like as missing")
+    monitor.add_argument("--time-format", action="append", default=[], help="a pattern for times that aren't ISO")
     monitor.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files")
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
@@ -48,16 +51,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return run_monitoring(
-        spark,
-        args.raw_dir,
-        args.out_dir,
-        args.rules or STANDARD_RULES,
-        args.file_format,
+    dialect = Dialect(
         text_ids=args.text_ids,
         missing_words=MISSING_WORDS if args.missing_words else (),
+        time_formats=args.time_format,
         multiline=not args.single_line,
     )
+    rules = args.rules or STANDARD_RULES
+    return run_monitoring(spark, args.raw_dir, args.out_dir, rules, dialect, args.file_format, args.dashboard)
 
 
 def _job_options(args: argparse.Namespace) -> dict[str, object]:

@@ -52,9 +52,8 @@ def account_rings(links: DataFrame) -> DataFrame:
     return lookup(members, sizes, "ring_id")
 
 
-def ring_cases(links: DataFrame, scored: DataFrame) -> DataFrame:
-    """Every ring with the orders of its members summed up, ranked by high-risk orders and then by loss."""
-    members = ring_members(links)
+def ring_cases(members: DataFrame, scored: DataFrame) -> DataFrame:
+    """Every ring with the orders of its ``ring_members`` summed up, ranked by high-risk orders and then by loss."""
     orders = lookup(scored, members, "user_id", "inner")
     cases = (
         orders.unionByName(members.withColumn("is_member", F.lit(True)), allowMissingColumns=True)

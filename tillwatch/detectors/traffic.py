@@ -9,7 +9,7 @@ from tillwatch.functions.columns import stacked
 from tillwatch.functions.numbers import or_zero, ratio
 from tillwatch.functions.text import fold, non_blank, strip
 from tillwatch.functions.times import DAY, MICROSECOND, time_cell, week_start
-from tillwatch.operators.bursts import burst_cells
+from tillwatch.operators.bursts import burst_edges
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordered import totals_as_of
 from tillwatch.risk.cleaning import NO_COUPON, UNKNOWN
@@ -53,7 +53,7 @@ def pre_order_activity(orders: DataFrame, sessions: DataFrame, lookback: timedel
     totals. For distinct counts, a partner's sessions are merged into stays without gaps longer than the lookback; a
     window then meets at most one stay per partner: those that began by its end, less those that ended before it.
     """
-    keys = ["by_device", "entity"]
+    keys = ["entity", "by_device"]
     sessions = sessions.selectExpr("session_id", "user_id", "session_ts AS at", "nullif(device_id, '') AS device_id")
     sessions = materialize(sessions, "sessions")
     timed = orders.where("order_ts IS NOT NULL").select("order_id", "user_id", "session_id", "order_ts")
@@ -65,11 +65,11 @@ def pre_order_activity(orders: DataFrame, sessions: DataFrame, lookback: timedel
     near_orders = asked.select(*keys, F.explode(F.array(cell - 1, cell)).alias("cell")).distinct()
     visits = sessions.select("session_id", "at", time_cell("at", lookback).alias("cell"), _both_sides())
     visits = materialize(lookup(visits, near_orders, [*keys, "cell"], "left_semi").drop("cell"), "visits")
-    stays = burst_cells(visits.where("partner IS NOT NULL"), [*keys, "partner"], "at", lookback).where("opens_burst")
-    stay_ends = [("burst_start", F.lit(1), F.lit(0)), ("burst_end", F.lit(0), F.lit(1))]
-    events = visits.withColumn("visits", F.lit(1)).unionByName(
-        stays.select(*keys, "partner", stacked(["at", "began", "ended"], stay_ends)), allowMissingColumns=True
+    cells = burst_edges(visits.where("partner IS NOT NULL"), [*keys, "partner"], "at", lookback)
+    stays = cells.selectExpr("*", "explode(array_distinct(array(first, last))) AS at").selectExpr(
+        *keys, "partner", "at", "int(opens_burst AND at = first) AS began", "int(closes_burst AND at = last) AS ended"
     )
+    events = visits.withColumn("visits", F.lit(1)).unionByName(stays.where("began + ended > 0"), allowMissingColumns=True)
 
     window_ends = [(F.col("order_ts") - F.lit(lookback + MICROSECOND), F.lit(False)), ("order_ts", F.lit(True))]
     probes = asked.select("order_id", *keys, stacked(["at", "closes"], window_ends))

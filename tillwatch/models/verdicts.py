@@ -15,7 +15,7 @@ from tillwatch.rules import CODES, MAX_SCORE, SIGNALS, STANDARD_RULES, RuleSet
 from tillwatch.sources.output import Output
 from tillwatch.sources.scratch import materialize, materialize_measuring
 
-# Besides the signals: the measures behind them, and what lets the model discount the signals of missing devices.
+# Besides the signals: the measures behind them, and what lets the model discount the device that all guests share.
 _FRAUD_FEATURES = (
     f"risk_score / {MAX_SCORE}",
     "coupon_used_flag",
@@ -28,8 +28,8 @@ _FRAUD_FEATURES = (
     "log1p(user_orders_count) / 4",
     "prior_refunds_count / (user_orders_count + 1)",
     "coupon_orders_user / (user_orders_count + 1)",
-    "int(device_id = 'unknown')",
-    "coupon_used_flag * coupon_device_reuse_flag * int(device_id != 'unknown')",
+    "int(user_orders_count = 0)",
+    "coupon_used_flag * coupon_device_reuse_flag * int(user_orders_count > 0)",
 )
 
 

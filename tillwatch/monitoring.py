@@ -1,14 +1,28 @@
-"""The whole batch run, from a raw folder to the five curated tables."""
-
-from typing import Any
+"""The whole batch run, from a raw folder to the curated tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.reports.publishing import publish_curated_tables, validated_fact
+from tillwatch.operators.joins import lookup
+from tillwatch.reports.publishing import publish_curated_tables, publish_dashboard, validated_fact
+from tillwatch.risk.cleaning import current_sessions
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.sources.output import FileFormat, Output
-from tillwatch.sources.raw_folder import read_raw_folder
+from tillwatch.sources.raw_folder import Dialect, read_raw_folder, was_exported
 from tillwatch.sources.scratch import scratch_scope
+from tillwatch.sources.shop import Shop
+
+
+def _settle_device_source(shop: Shop, rules: RuleSet) -> tuple[Shop, RuleSet]:
+    """Use the session's device if neither orders nor accounts name one, and score no devices if nothing does.
+
+    Otherwise all orders of such an export would share the device 'unknown' and earn its reuse points.
+    """
+    if was_exported(shop.orders, "device_id") or was_exported(shop.users, "device_id"):
+        return shop, rules
+    if was_exported(shop.sessions, "device_id"):
+        devices = current_sessions(shop.sessions).select("session_id", "device_id")
+        return shop.replacing(shop_orders=lookup(shop.orders, devices, "session_id")), rules
+    return shop, rules.changed(weights={"DEVICE_REUSE": 0, "COUPON_DEVICE_REUSE": 0})
 
 
 def run_monitoring(
@@ -16,14 +30,19 @@ def run_monitoring(
     raw_dir: str,
     out_dir: str,
     rules: RuleSet = STANDARD_RULES,
+    dialect: Dialect = Dialect(),
     file_format: FileFormat = "csv",
-    **read_options: Any,
+    dashboard: bool = False,
 ) -> DataFrame:
-    """Load, score, validate and publish. Returns the rows, orders and amount of each table as it was written.
+    """Load, score, validate and publish. Returns the rows, orders and amount of each curated table as it was written.
 
     A missing input or a failed validation raises before anything is written, and a run that was stopped can simply be
-    started again. ``read_options`` go to ``read_raw_folder``.
+    started again. With ``dashboard``, its tables go to ``<out_dir>/dashboard``.
     """
-    shop = read_raw_folder(spark, raw_dir, **read_options)
+    shop, rules = _settle_device_source(read_raw_folder(spark, raw_dir, dialect), rules)
     with scratch_scope(spark):
-        return publish_curated_tables(validated_fact(shop, rules), Output(spark, out_dir, file_format))
+        fact = validated_fact(shop, rules)
+        manifest = publish_curated_tables(fact, Output(spark, out_dir, file_format))
+        if dashboard:
+            publish_dashboard(fact, Output(spark, f"{out_dir}/dashboard", file_format))
+    return manifest

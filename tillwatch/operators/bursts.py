@@ -14,20 +14,30 @@ from tillwatch.functions.times import time_cell
 from tillwatch.operators.joins import lookup
 
 
-def burst_cells(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
-    """Each key's cells with events, with the ``burst_start``, ``burst_end`` and ``burst_events`` of their burst.
+def burst_edges(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
+    """Each key's cells with events: their ``first`` and ``last`` time, and whether a burst opens or closes in them.
 
-    ``opens_burst`` marks the first cell of each burst. Events need a key and a time.
+    Events need a time.
     """
     in_order = Window.partitionBy(*keys).orderBy("cell")
-    burst = Window.partitionBy(*keys, "burst_start")
+    continues = F.col("first") <= F.lag("last").over(in_order) + F.lit(gap)
+    goes_on = F.lead("first").over(in_order) <= F.col("last") + F.lit(gap)
     return (
         events.groupBy(*keys, time_cell(time, gap).alias("cell"))
         .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("events"))
-        .withColumn("opens_burst", F.coalesce(F.col("first") > F.lag("last").over(in_order) + F.lit(gap), F.lit(True)))
-        .withColumn("burst_start", F.expr("max(if(opens_burst, first, NULL))").over(in_order))
+        .withColumns({"opens_burst": ~continues.eqNullSafe(True), "closes_burst": ~goes_on.eqNullSafe(True)})
+    )
+
+
+def burst_cells(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
+    """The cells of ``burst_edges``, each with the ``burst_start``, ``burst_end`` and ``burst_events`` of its burst."""
+    start = F.expr("max(if(opens_burst, first, NULL))").over(Window.partitionBy(*keys).orderBy("cell"))
+    burst = Window.partitionBy(*keys, "burst_start")
+    return (
+        burst_edges(events, keys, time, gap)
+        .withColumn("burst_start", start)
         .withColumns({"burst_end": F.max("last").over(burst), "burst_events": F.sum("events").over(burst)})
-        .drop("first", "last", "events")
+        .drop("first", "last", "events", "closes_burst")
     )
 
 

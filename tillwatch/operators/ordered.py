@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, materialize_measuring
 
 _TIE_SPLITS = 4096
 
@@ -45,7 +45,10 @@ def running_totals(
     Keys must not be null. Rows that tie in ``order`` are taken in any order.
     """
     aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "sliced")
+    # A leading hash lets most comparisons end at one number, however long the keys are.
+    groups = [F.xxhash64(*keys), *keys] if keys else []
+    sliced = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, last_slice = materialize_measuring(sliced, "sliced", F.max("_slice"))
 
     # Only a slice's first key can have rows in earlier slices, so this is at most one row per partition.
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,9 +64,10 @@ def running_totals(
         .where("_earlier_slices > 0")
     )
 
-    so_far = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*groups, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumns({name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()})
+        sliced.repartitionById((last_slice or 0) + 1, "_slice")
+        .withColumns({name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()})
         .join(F.broadcast(carried), ["_slice", *keys], "left")
         .withColumns(
             {name: F.expr(f"coalesce({name} + _carried_{name}, {name}, _carried_{name})") for name in sums}

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.detectors import crews, rings
 from tillwatch.risk.cleaning import clean_orders, current_sessions, current_users, order_labels
 from tillwatch.risk.fact import scored_orders
+from tillwatch.sources.concurrency import concurrently
 from tillwatch.sources.shop import Shop
 
 
@@ -20,7 +21,12 @@ def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ring_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account rings ranked as cases, with their orders, coupon use, risk and loss."""
     shop = Shop.from_parquet(spark, data_dir)
-    return rings.ring_cases(_links(shop), scored_orders(shop, carry=["discount_amount", "loss_amount"]))
+    members, scored = concurrently(
+        spark,
+        lambda: rings.ring_members(_links(shop)),
+        lambda: scored_orders(shop, carry=["discount_amount", "loss_amount"]),
+    )
+    return rings.ring_cases(members, scored)
 
 
 def ring_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +44,5 @@ def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk spread over shared devices, so that clean-looking accounts next to risky ones rise."""
     shop = Shop.from_parquet(spark, data_dir)
-    return rings.network_risk(_links(shop), scored_orders(shop, carry=()))
+    links, scored = concurrently(spark, lambda: _links(shop), lambda: scored_orders(shop, carry=()))
+    return rings.network_risk(links, scored)

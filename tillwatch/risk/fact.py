@@ -88,9 +88,6 @@ def scored_orders(shop: Shop, rules: RuleSet = STANDARD_RULES, carry: Sequence[s
 
 def enriched_orders(shop: Shop, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """``scored_orders`` with every column of the order, its account and its session, and the coupon's percentage."""
-    fact = (
-        score_facts(materialize(order_facts(shop).drop(*ARRIVAL_COLUMNS), "order-facts"), rules)
-        .transform(enrichment.with_sessions, shop.sessions)
-        .transform(enrichment.with_coupons, shop.coupons)
-    )
+    facts = enrichment.with_sessions(order_facts(shop).drop(*ARRIVAL_COLUMNS), shop.sessions)
+    fact = enrichment.with_coupons(score_facts(materialize(facts, "order-facts"), rules), shop.coupons)
     return fact.selectExpr(f"* EXCEPT ({', '.join(DECISION_COLUMNS)})", *DECISION_COLUMNS)

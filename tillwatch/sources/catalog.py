@@ -9,14 +9,29 @@ from tillwatch.functions.text import strip
 ID_MEMBERS = ("product_id", "id", "sku")
 CATEGORY_MEMBERS = ("category", "product_category")
 
-_END_MARK = "end of catalogue document"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+
+# The product list in a result of ``_parsed``; null unless the body was exactly one well-formed value.
+_PRODUCTS = """
+    if({0}.complete AND {0}.error IS NULL AND coalesce(array_size({0}.lists), array_size({0}.objects)) = 1,
+       coalesce({0}.lists[0], {0}.objects[0].products),
+       NULL)"""
+
+
+def _parsed(element_type: str) -> Column:
+    # The parser ignores whatever follows a complete value, so the body is wrapped and must leave the wrapper intact.
+    opening = F.when(F.col("body").rlike(r"^\s*+\["), '{"lists":[').otherwise('{"objects":[')
+    products = f"array<{element_type}>"
+    schema = f"lists array<{products}>, objects array<struct<products: {products}>>, complete boolean, error string"
+    return F.from_json(F.concat(opening, "body", F.lit('],"complete":true}')), schema, _STRICT_JSON)
 
 
 def _filled(member: str) -> Column:
     """A member of ``product`` as text; null if it is absent, null, false, zero or empty. The text '0' is filled."""
     text = f"try_variant_get(product, '$.{member}', 'string')"
     is_text = f"schema_of_variant(try_variant_get(product, '$.{member}')) = 'STRING'"
-    return F.expr(f"if({text} NOT IN ('false', '0', '0.0', '-0.0', '[]', '{{}}') OR {is_text}, nullif({text}, ''), NULL)")
+    looks_filled = f"{text} NOT IN ('false', '0', '0.0', '-0.0', '[]', '{{}}')"
+    return F.expr(f"if({looks_filled} OR {is_text}, nullif({text}, ''), NULL)")
 
 
 def product_listings(product_docs: DataFrame) -> DataFrame:
@@ -24,16 +39,12 @@ def product_listings(product_docs: DataFrame) -> DataFrame:
 
     A document is a list of objects, bare or under ``products``. Anything else gives no rows and harms no others.
     """
-    # The JSON parser ignores whatever follows a complete value, so a mark behind the body shows that nothing did.
-    parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    elements = f"""
-        if(try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}',
-           coalesce(try_variant_get(parsed, '$[0].products', 'array<variant>'),
-                    try_variant_get(parsed, '$[0]', 'array<variant>')),
-           NULL)"""
+    # One product that repeats a member name fails its whole list, which is then read product by product.
+    whole, one_by_one = _PRODUCTS.format("whole"), f"transform({_PRODUCTS.format('texts')}, p -> try_parse_json(p))"
     return (
-        product_docs.select(parsed.alias("parsed"))
-        .select(F.explode(F.expr(elements)).alias("product"))
+        product_docs.select("body", _parsed("variant").alias("whole"))
+        .select("whole", F.when(F.expr("whole.error IS NOT NULL"), _parsed("string")).alias("texts"))
+        .selectExpr(f"explode(coalesce({whole}, {one_by_one})) AS product")
         .select(
             strip(F.coalesce(*map(_filled, ID_MEMBERS))).alias("product_id"),
             strip(F.coalesce(*map(_filled, CATEGORY_MEMBERS), F.lit("unknown"))).alias("category"),

@@ -1,6 +1,6 @@
 """Running independent Spark actions side by side, so that small ones don't leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -10,13 +10,9 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_THREADS = 8
 
-
-def concurrently(spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
-    """The result of ``action`` for each name. The actions keep the caller's job group and scratch scope."""
-    with ThreadPoolExecutor(_THREADS) as pool:
-        futures = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name) for name in names
-        }
-    return {name: future.result() for name, future in futures.items()}
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of the actions, which keep the caller's job group and scratch scope."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

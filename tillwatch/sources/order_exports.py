@@ -1,7 +1,7 @@
 """Order exports: CSV files, stored one per row, whose headers and values drift from file to file.
 
 Files are split into records with regular expressions and every file's own header binds its columns, all in Spark's
-built-in functions and without a shuffle.
+built-in functions. Records are dealt out in blocks before their fields are parsed, so one huge file is shared too.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,7 @@ EXPECTED_COLUMNS = (
     "shipping_pincode",
 )
 _AMOUNTS = ("gross_amount", "discount_amount", "net_amount")
+_BLOCK_RECORDS = 1000
 
 # All repetition is possessive: matching never backtracks, so it takes linear time and no stack on any text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -69,7 +70,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     positions[time] = f"coalesce({positions[time]}, {positions.pop()})"
     reason = """
         CASE WHEN status != 'ok' THEN status
-             WHEN size(fields) > size(header) THEN 'surplus_fields'
+             WHEN size(fields) > width THEN 'surplus_fields'
              WHEN record IS NOT NULL AND order_id IS NULL THEN 'missing_order_id' END"""
     parsed = {"order_ts": parse_iso_time("order_ts"), **{name: parse_money(name) for name in _AMOUNTS}}
     unusable = {name: flag(F.col(name).isNotNull() & value.isNull()) for name, value in parsed.items()}
@@ -79,7 +80,9 @@ def parse_records(files: DataFrame) -> DataFrame:
 
     return (
         files.withColumn("positions", F.expr(f"array({', '.join(positions)})"))
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
+        .withColumn("width", F.size("header"))
+        .selectExpr("* EXCEPT (header, records)", "posexplode_outer(records) AS (record_no, record)")
+        .repartition("file_id", F.expr(f"record_no div {_BLOCK_RECORDS}"))
         .withColumns({"record_no": F.expr("record_no + 1L"), "fields": _fields(F.col("record"))})
         .withColumns({name: F.expr(f"get(fields, positions[{no}] - 1)") for no, name in enumerate(EXPECTED_COLUMNS)})
         .withColumns({name: _unquoted(F.col(name)) for name in EXPECTED_COLUMNS})
@@ -93,7 +96,7 @@ def parse_records(files: DataFrame) -> DataFrame:
                 "bad_amounts": sum(unusable[name] for name in _AMOUNTS),
             }
         )
-        .drop("positions", "fields")
+        .drop("positions", "width", "fields")
     )
 
 

@@ -1,6 +1,7 @@
 """Published tables."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,11 @@ class Output:
 
     def publish_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and ``publish`` several independent tables at the same time."""
-        return concurrently(self.spark, lambda name: self.publish(name, builders[name]()), builders)
+
+        def publish(name: str) -> DataFrame:
+            return self.publish(name, builders[name]())
+
+        return dict(zip(builders, concurrently(self.spark, *(partial(publish, name) for name in builders))))
 
     def has(self, name: str) -> bool:
         """Whether a Parquet table was written to its end."""

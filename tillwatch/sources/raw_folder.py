@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType
+from pyspark.sql.types import DataType, IntegralType, StringType, TimestampNTZType
 
 from tillwatch.functions.columns import quoted
 from tillwatch.functions.text import strip
@@ -38,65 +39,84 @@ CSV_INPUTS = {
 FILE_NAMES = {**{table: spec.file_name for table, spec in CSV_INPUTS.items()}, "product_docs": "products.json"}
 
 # The values of absent columns; all others are null.
-DEFAULTS = {"qty": "1", "refund_amount": "0"}
+DEFAULTS = {"qty": 1, "refund_amount": 0}
+_ADDED = {"absent_from_files": True}
 
 # A JSON file holds one document, or many that are separated by this character (RFC 7464) and read in parallel.
 _DOCUMENT_SEPARATOR = "\x1e"
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    value = text.try_cast(data_type)
+@dataclass(frozen=True)
+class Dialect:
+    """How a shop writes its exports.
+
+    ``text_ids`` is for ids that aren't numbers. ``missing_words`` are read as null. ``time_formats`` are Spark datetime
+    patterns to try on times that aren't ISO. Turn ``multiline`` off if no field holds a line break and the files are
+    too large for one task each.
+    """
+
+    text_ids: bool = False
+    missing_words: Sequence[str] = ()
+    time_formats: Sequence[str] = ()
+    multiline: bool = True
+
+
+def _typed(text: Column, data_type: DataType, dialect: Dialect) -> Column:
+    if isinstance(data_type, StringType):
+        return text
+    readings = [text.try_cast(data_type)]
     if isinstance(data_type, IntegralType):
         # Tools that store whole numbers as floats write them like 2.0.
-        return F.coalesce(value, F.regexp_replace(text, r"\.0*$", "").try_cast(data_type))
-    return value
+        readings.append(F.regexp_replace(text, r"\.0*$", "").try_cast(data_type))
+    if isinstance(data_type, TimestampNTZType):
+        for pattern in map(F.lit, dialect.time_formats):
+            readings.append(F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern)))
+    return F.coalesce(*readings)
 
 
-def conform(text_rows: DataFrame, table: str, text_ids: bool = False, missing_words: Sequence[str] = ()) -> DataFrame:
+def conform(text_rows: DataFrame, table: str, dialect: Dialect) -> DataFrame:
     """Give columns of text a table's names and types. Unusable values become null; unknown columns pass through."""
-    spec, present = CSV_INPUTS[table], set(text_rows.columns)
-    if spec.required not in present:
+    spec, header = CSV_INPUTS[table], text_rows.columns
+    if spec.required not in header:
         raise ValueError(f"{spec.file_name} lacks the required column {spec.required}")
-    rows = text_rows.withColumnsRenamed({other: name for name, other in spec.stand_ins.items() if name not in present})
+    rows = text_rows.withColumnsRenamed({other: name for name, other in spec.stand_ins.items() if name not in header})
 
-    def text(name: str) -> Column:
+    def column(name: str, data_type: DataType) -> Column:
         if name not in rows.columns:
-            return F.lit(DEFAULTS.get(name)).cast("string")
-        value = F.col(quoted(name))
-        return strip(F.when(~value.isin(*missing_words), value) if missing_words else value)
-
-    types = {column.name: column.dataType for column in schema_of(table)}
-    types |= {name: StringType() for name in types if text_ids and name.endswith("_id")}
+            return F.lit(DEFAULTS.get(name)).cast(data_type).alias(name, metadata=_ADDED)
+        text = F.col(quoted(name))
+        if dialect.missing_words:
+            text = F.when(~text.isin(*dialect.missing_words), text)
+        return _typed(strip(text), data_type, dialect).alias(name)
+
+    types = {declared.name: declared.dataType for declared in schema_of(table)}
+    types |= {name: StringType() for name in types if dialect.text_ids and name.endswith("_id")}
     types |= {name: StringType() for name in rows.columns if name not in types}
-    columns = [_typed(text(name), data_type).alias(name) for name, data_type in types.items()]
-    if "ingested_at" in types and "ingested_at" not in present:
+    columns = [column(name, data_type) for name, data_type in types.items()]
+    if "ingested_at" in types and "ingested_at" not in header:
         # Without arrival times, the later of two versions is the one further down in the files.
         columns.append(F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("file_position"))
     return rows.select(*columns)
 
 
-def read_raw_folder(
-    spark: SparkSession,
-    folder: str,
-    text_ids: bool = False,
-    missing_words: Sequence[str] = (),
-    multiline: bool = True,
-) -> Shop:
-    """Open all nine inputs, failing at once if one of them or a required column is missing.
+def was_exported(rows: DataFrame, column: str) -> bool:
+    """Whether a loaded table's files had a column, as opposed to it being added with its default."""
+    return column in rows.columns and rows.schema[column].metadata != _ADDED
 
-    ``text_ids`` is for shops whose ids aren't numbers, and ``missing_words`` lists values to read as null. Turn
-    ``multiline`` off if no field holds a line break and the files are too large for one task each.
-    """
+
+def read_raw_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> Shop:
+    """Open all nine inputs, failing at once if one of them or a required column is missing."""
     if missing := [name for name in FILE_NAMES.values() if not exists(spark, f"{folder}/{name}")]:
         raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
 
     def read(table: str) -> DataFrame:
         path = f"{folder}/{FILE_NAMES[table]}"
         if table in CSV_INPUTS:
-            return conform(read_csv_text(spark, path, multiline), table, text_ids, missing_words)
+            return conform(read_csv_text(spark, path, dialect.multiline), table, dialect)
         return spark.read.text(path, lineSep=_DOCUMENT_SEPARATOR).toDF("body")
 
-    return Shop(concurrently(spark, read, FILE_NAMES).__getitem__)
+    tables = concurrently(spark, *(partial(read, table) for table in FILE_NAMES))
+    return Shop(dict(zip(FILE_NAMES, tables)).__getitem__)
 
 
 def write_raw_folder(spark: SparkSession, shop: Shop, folder: str) -> None:
@@ -111,4 +131,4 @@ def write_raw_folder(spark: SparkSession, shop: Shop, folder: str) -> None:
             bodies = shop.table(table).select(F.replace("body", F.lit(_DOCUMENT_SEPARATOR), F.lit("\x1f")))
             bodies.write.mode("overwrite").text(path, lineSep=_DOCUMENT_SEPARATOR)
 
-    concurrently(spark, write, FILE_NAMES)
+    concurrently(spark, *(partial(write, table) for table in FILE_NAMES))

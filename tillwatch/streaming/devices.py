@@ -51,7 +51,7 @@ class DeviceBursts(StreamJob):
     """Follows sessions, and keeps each device's unbroken runs of activity that hold ``min_sessions`` sessions.
 
     The bounds of all runs are kept too, however short. A batch thus recounts only the stretch of each device's history
-    that its rows can extend or bridge, and withdraws the runs that were merged.
+    that its rows can extend or bridge, and withdraws the runs that grew or were merged.
     """
 
     def __init__(self, output: Output, gap: timedelta = timedelta(minutes=30), min_sessions: int = 5) -> None:
@@ -60,7 +60,7 @@ class DeviceBursts(StreamJob):
         activity = "device_id string, session_ts timestamp_ntz, session_id bigint, user_id bigint"
         self._activity = UpsertTable(output, "activity", ["device_id", "session_ts", "session_id", "user_id"], activity)
         runs = "device_id string, burst_start timestamp_ntz, burst_end timestamp_ntz"
-        self._runs = UpsertTable(output, "runs", ["device_id", "burst_start"], runs)
+        self._runs = UpsertTable(output, "runs", ["device_id", "burst_start", "burst_end"], runs)
         self._bursts = UpsertTable(output, "device_bursts", self._runs.keys, f"{runs}, sessions bigint, users bigint")
 
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -73,7 +73,7 @@ class DeviceBursts(StreamJob):
 
         cells = materialize(burst_cells(activity, ["device_id"], "session_ts", self._gap), "cells")
         runs = cells.where("opens_burst")
-        merged_away = reopened.join(runs, self._runs.keys, "anti")
+        outgrown = reopened.join(runs, self._runs.keys, "anti")
         busy = cells.where(f"burst_events >= {self._min_sessions}")
         bursts = (
             in_bursts(activity, busy, ["device_id"], "session_ts", self._gap)
@@ -81,8 +81,8 @@ class DeviceBursts(StreamJob):
             .agg(F.count_distinct("session_id").alias("sessions"), F.count_distinct("user_id").alias("users"))
             .where(f"sessions >= {self._min_sessions}")
         )
-        self._runs.commit(batch, runs, deletes=merged_away)
-        self._bursts.commit(batch, bursts, deletes=merged_away)
+        self._runs.commit(batch, runs, deletes=outgrown)
+        self._bursts.commit(batch, bursts, deletes=outgrown)
 
     def _runs_near(self, activity: DataFrame, batch: int) -> DataFrame:
         """The stored runs within a gap of the period that each device's new activity spans."""
