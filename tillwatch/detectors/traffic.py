@@ -1,4 +1,4 @@
-"""Unusual volumes: spikes of orders, activity before an order, and devices that flood the session log."""
+"""Unusual volumes: spikes of orders and sign-ups, activity before an order, and devices that flood the session log."""
 
 from datetime import timedelta
 
@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import stacked
-from tillwatch.functions.numbers import or_zero, ratio
+from tillwatch.functions.numbers import money_total, or_zero, ratio, total
 from tillwatch.functions.text import fold, non_blank, strip
 from tillwatch.functions.times import DAY, MICROSECOND, time_cell, week_start
-from tillwatch.operators.bursts import burst_edges
+from tillwatch.operators.bursts import burst_cells, burst_edges, in_bursts
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordered import totals_as_of
 from tillwatch.risk.cleaning import NO_COUPON, UNKNOWN
@@ -86,6 +86,29 @@ def pre_order_activity(orders: DataFrame, sessions: DataFrame, lookback: timedel
     )
 
 
+def signup_bursts(users: DataFrame, orders: DataFrame, gap: timedelta = 3 * DAY, min_accounts: int = 3) -> DataFrame:
+    """Runs of current accounts opened on one device, each within ``gap`` of the last, and the discounts they took."""
+    signups = users.where("device_id != '' AND signup_ts IS NOT NULL")
+    signups = materialize(signups.select("user_id", "device_id", "signup_ts", "home_pincode"), "signups")
+    cells = burst_cells(signups, ["device_id"], "signup_ts", gap).where(f"burst_events >= {min_accounts}")
+    redeemed = (
+        orders.where("coupon_used_flag = 1")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("coupon_orders"), F.sum("discount_amount").alias("discount_amount"))
+    )
+    return (
+        in_bursts(signups, cells, ["device_id"], "signup_ts", gap)
+        .join(redeemed, "user_id", "left")
+        .groupBy("device_id", "burst_start", "burst_end")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.expr("count(DISTINCT nullif(home_pincode, ''))").alias("home_pincodes"),
+            total("coupon_orders").alias("coupon_orders"),
+            money_total("discount_amount").alias("discount_amount"),
+        )
+    )
+
+
 def heavy_devices(raw_sessions: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The devices with at least ``min_share`` of all session rows that name a device, counted exactly."""
     seen = raw_sessions.select(strip("device_id").alias("device_id")).where("device_id != ''")

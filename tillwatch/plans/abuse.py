@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.detectors import coupons, payments, returns, traffic
-from tillwatch.risk.cleaning import clean_orders, current_sessions
+from tillwatch.detectors import coupons, payments, reconciliation, returns, traffic
+from tillwatch.risk.cleaning import clean_orders, current_sessions, current_users
 from tillwatch.risk.enrichment import categorized_lines, with_accounts, with_outcomes, with_refunds, with_shipments
 from tillwatch.risk.scoring import with_signals
 from tillwatch.sources.output import Output
@@ -30,6 +30,12 @@ def card_testing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.card_testing_bursts(clean_orders(shop.orders), shop.payments)
 
 
+def money_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were overcharged, shipped though unpaid or cancelled, or refunded above their value."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return reconciliation.money_exceptions(clean_orders(shop.orders), shop.payments, shop.shipments, shop.refunds)
+
+
 def cod_rto_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pincodes where cash-on-delivery parcels come back, and how concentrated those returns are."""
     shop = Shop.from_parquet(spark, data_dir)
@@ -61,6 +67,12 @@ def pre_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.pre_order_activity(clean_orders(shop.orders), current_sessions(shop.sessions))
 
 
+def signup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account farms: runs of accounts opened on one device within days, and the discounts that they took."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return traffic.signup_bursts(current_users(shop.users), clean_orders(shop.orders))
+
+
 def heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few devices that produce an outsized share of all session traffic."""
     return traffic.heavy_devices(Shop.from_parquet(spark, data_dir).sessions)

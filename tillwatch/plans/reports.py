@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.reports import guardrails, patterns, pilots, publishing, queue, summary, weekly
+from tillwatch.reports import exposure, guardrails, patterns, pilots, publishing, queue, summary, weekly
 from tillwatch.risk import enrichment
 from tillwatch.risk.cleaning import clean_orders, current_sessions
 from tillwatch.risk.fact import enriched_orders, scored_orders
@@ -128,6 +128,27 @@ def segment_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.segments(_scored_with_sessions(spark, data_dir, "city_tier", "payment_method", "loss_amount"))
 
 
+def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, risk and loss by weekday and hour."""
+    return exposure.heatmap(_scored(spark, data_dir, "order_ts", "loss_amount"))
+
+
+def loss_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the loss falls on the costliest few percent of users, devices and pincodes."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return exposure.loss_concentration(enrichment.with_accounts(_orders_with_outcomes(shop), shop.users))
+
+
+def review_capacity_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad orders and loss that analysts would catch by reviewing 1 to 20 percent of each day's queue."""
+    return exposure.capacity_scenarios(_scored(spark, data_dir, "order_ts", "loss_amount", "bad_outcome_flag"))
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's scores moved from those of the four weeks before."""
+    return exposure.score_drift(_scored(spark, data_dir, "week_start"))
+
+
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine figures of the dashboard's first page."""
     return summary.executive_summary(_scored(spark, data_dir, "refund_amount"))

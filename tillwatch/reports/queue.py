@@ -28,18 +28,18 @@ QUEUE_COLUMNS = (
 )
 
 
-def _review_order() -> list[Column]:
+def review_order() -> list[Column]:
     return [F.desc("risk_score"), F.desc("net_amount"), F.asc("order_id")]
 
 
 def investigation_queue(scored: DataFrame) -> DataFrame:
     """Every order in review order, riskiest and then most valuable first, with its reasons and evidence."""
-    return with_rank(scored.select(*QUEUE_COLUMNS), _review_order())
+    return with_rank(scored.select(*QUEUE_COLUMNS), review_order())
 
 
 def shortlist(scored: DataFrame, size: int = 1000) -> DataFrame:
     """The head of ``investigation_queue``, without ranking the rest."""
-    return top_ranked(scored.select(*QUEUE_COLUMNS), _review_order(), size)
+    return top_ranked(scored.select(*QUEUE_COLUMNS), review_order(), size)
 
 
 def workload(scored: DataFrame) -> DataFrame:
