@@ -86,7 +86,8 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows. Doubles may differ by rounding."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(tuples(actual), tuples(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} instead of {wanted}"

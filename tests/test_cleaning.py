@@ -41,7 +41,7 @@ def test_header_names(spark):
 
 def test_a_missing_time_is_latest_and_ties_go_to_the_last_arrival(spark):
     versions = [(1, at(days=1), 3), (1, None, 1), (1, at(days=2), 2), (2, at(), 1), (2, at(), 2), (2, at(days=-1), 3)]
-    rows = [{"order_id": key, "order_ts": time, "ingested_at": at(hours=no), "user_id": no} for key, time, no in versions]
+    rows = [{"order_id": key, "order_ts": ts, "ingested_at": at(hours=no), "user_id": no} for key, ts, no in versions]
     assert by_order(clean_orders(make_shop(spark, shop_orders=rows).orders), "user_id") == [1, 2]
 
 
@@ -51,9 +51,8 @@ def test_blank_and_unlisted_coupons_count_as_used(spark):
 
 
 def test_discount_is_floored_but_not_capped(spark):
-    assert by_order(orders_with(spark, "gross_amount", [0, None, -10, 10, 4], discount_amount=5), "discount_pct") == [
-        *(0, 0, 0, 50, 125)
-    ]
+    orders = orders_with(spark, "gross_amount", [0, None, -10, 10, 4], discount_amount=5)
+    assert by_order(orders, "discount_pct") == [0, 0, 0, 50, 125]
     assert by_order(orders_with(spark, "gross_amount", ["0.70"], discount_amount="0.28"), "discount_pct") == [40]
 
 
@@ -115,7 +114,10 @@ def test_outcomes(spark):
     shop = make_shop(
         spark,
         refunds=[{"order_id": order, "refund_amount": amount} for order, amount in [(0, 5), (1, 10), (1, -10)]],
-        shipments=[{"order_id": no, "shipment_status": text} for no, text in enumerate(["RTO_Delivered", "undelivered", None])],
+        shipments=[
+            {"order_id": order, "shipment_status": status}
+            for order, status in enumerate(["RTO_Delivered", "undelivered", None])
+        ],
     )
     orders = orders_with(spark, "payment_method", ["qr_code"] * 3, net_amount=100)
     outcomes = enrichment.with_outcomes(orders, shop.refunds, shop.shipments)
@@ -138,9 +140,10 @@ def test_ratios_round_exact_ties_to_even(spark):
 def scored_week(spark):
     # User 1's discounts of 33.33...% and 16.6766...% have a mean of exactly 25.005%.
     rows = [(1, 10, 300, 100), (1, 20, 300, Decimal("50.03")), (2, 60, 200, Decimal("24.71")), (None, 90, 1, 0)]
-    orders = frame(spark, "user_id bigint, risk_score int, gross_amount decimal(18,2), discount_amount decimal(18,2)", rows)
-    zeros = ("net_amount", "refund_flag", "refund_amount", "coupon_used_flag", "cod_flag", "rto_flag", "failed_attempts")
-    return orders.withColumns({"week_start": F.lit(date(2025, 1, 6)), **dict.fromkeys(zeros, F.lit(0))})
+    schema = "user_id bigint, risk_score int, gross_amount decimal(18,2), discount_amount decimal(18,2)"
+    zeros = "net_amount refund_flag refund_amount coupon_used_flag cod_flag rto_flag failed_attempts".split()
+    derived = {"week_start": F.lit(date(2025, 1, 6)), "discount_pct": F.expr("100D * discount_amount / gross_amount")}
+    return frame(spark, schema, rows).withColumns(derived | dict.fromkeys(zeros, F.lit(0)))
 
 
 def test_mean_discounts_round_exact_ties_to_even(scored_week):

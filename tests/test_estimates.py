@@ -20,7 +20,8 @@ def test_reach_is_within_five_percent(request, spark, data):
                   coalesce(lower(strip(channel)), 'unknown') AS source
               FROM shop_sessions WHERE session_ts IS NOT NULL)
         GROUP BY CUBE (week_start, source)"""
-    for got, wanted in zip(tuples(abuse.approx_weekly_reach(spark, data_dir)), tuples(select(data_dir, exact)), strict=True):
+    estimates = tuples(abuse.approx_weekly_reach(spark, data_dir))
+    for got, wanted in zip(estimates, tuples(select(data_dir, exact)), strict=True):
         assert got[:3] == wanted[:3]
         assert got[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
 

@@ -52,8 +52,8 @@ def test_a_refresh_without_new_rows_changes_nothing(spark, small_dir, output):
 def test_restating_writes_only_the_weeks_that_changed(spark, output):
     versions = [(1, 0, 10, 0), (2, 1, 10, 0), (3, 2, 10, 0), (2, 1, 25, 9), (3, 3, 10, 9)]
     rows = [
-        {"order_id": order, "user_id": 1, "order_ts": at(weeks=week), "net_amount": net, "ingested_at": at(weeks=landed)}
-        for order, week, net, landed in versions
+        {"order_id": order, "user_id": 1, "order_ts": at(weeks=week), "net_amount": net, "ingested_at": at(weeks=late)}
+        for order, week, net, late in versions
     ]
     shop, ledger = make_shop(spark, shop_orders=rows), WeeklyLedger(output)
     ledger.publish(0, shop.landed(before=at(weeks=9)))

@@ -25,8 +25,8 @@ def pandas_of(result) -> pd.DataFrame:
 
 
 def auc(labels: pd.Series, values: pd.Series) -> float:
-    positives = labels.sum()
-    return (values.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    positives, negatives = labels.sum(), (1 - labels).sum()
+    return (values.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def test_fraud_model_beats_the_rule_score_on_newer_orders(spark, large_dir, output):
@@ -39,7 +39,8 @@ def test_fraud_model_beats_the_rule_score_on_newer_orders(spark, large_dir, outp
     quality = {name: auc(judged.label, judged[name]) for name in ("fraud_probability", "risk_score")}
     assert quality["fraud_probability"] > quality["risk_score"]
     assert judged.fraud_probability.mean() == pytest.approx(judged.label.mean(), abs=0.04)
-    assert dict(tuples(output.read("fraud_model_quality").select("predictor", "auc"))) == pytest.approx(quality, abs=1e-3)
+    reported = dict(tuples(output.read("fraud_model_quality").select("predictor", "auc")))
+    assert reported == pytest.approx(quality, abs=1e-3)
 
 
 def test_verdicts_on_newer_orders_never_reach_the_fraud_model(spark, unruly_dir):
@@ -47,7 +48,8 @@ def test_verdicts_on_newer_orders_never_reach_the_fraud_model(spark, unruly_dir)
 
     def probabilities(label: str):
         labels = scored.selectExpr("order_id", f"{label} AS label").dropna()
-        return verdicts.fraud_probabilities(scored.drop("label"), labels, CUT_OFF, Output(spark)).drop("label").toArrow()
+        predictions = verdicts.fraud_probabilities(scored.drop("label"), labels, CUT_OFF, Output(spark))
+        return predictions.drop("label").toArrow()
 
     assert_same(probabilities("if(order_ts >= '2025-02-01', 1 - label, label)"), probabilities("label"))
 

@@ -35,7 +35,7 @@ def test_ranks_follow_the_order_without_gaps(sharded, random):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_carry_across_slices(sharded, random, keys):
-    rows = [(skewed_key(random), number, random.choice([None, -4, 1, 7]), random.randrange(9999)) for number in range(900)]
+    rows = [(skewed_key(random), no, random.choice([None, -4, 1, 7]), random.randrange(9999)) for no in range(900)]
     seen, expected = defaultdict(list), []
     for key, number, amount, level in rows:
         history = seen[key if keys else None]
@@ -58,7 +58,10 @@ def test_totals_as_of_include_all_events_of_the_same_instant(sharded, random):
         ["key"],
         ["amount"],
     )
-    expected = [(no, key, until, sum(e[3] for e in events if e[0] == key and e[1] <= until)) for no, key, until in probes]
+    expected = [
+        (number, wanted, until, sum(amount for key, when, _, amount in events if key == wanted and when <= until))
+        for number, wanted, until in probes
+    ]
     assert tuples(totals) == expected
 
 
@@ -74,7 +77,10 @@ def test_exact_median(sharded, random):
 
 def test_bursts_break_only_where_the_gap_is_exceeded(sharded, random):
     gap = timedelta(minutes=10)
-    times = [at(days=random.choice([0, -30000]), minutes=5 * random.randrange(150), microseconds=random.randrange(2)) for _ in range(900)]
+    times = [
+        at(days=random.choice([0, -30000]), minutes=5 * random.randrange(150), microseconds=random.randrange(2))
+        for _ in range(900)
+    ]
     events = sorted((skewed_key(random), time) for time in times)
     expected = []
     for key, group in groupby(events, key=lambda event: event[0]):
@@ -107,7 +113,8 @@ def test_z_scores(spark):
         "absurd": [0] * 999 + ["9999999999999999.99"] * 111,
         None: [0] * 7 + [100],
     }
-    rows = frame(spark, "name string, amount decimal(18,2)", [(name, x) for name, values in groups.items() for x in values])
+    amounts = [(name, amount) for name, values in groups.items() for amount in values]
+    rows = frame(spark, "name string, amount decimal(18,2)", amounts)
     scores = with_z_score(lookup(rows, group_moments(rows, "name", "amount"), "name"), "amount", "z")
     assert dict(tuples(scores.groupBy("name").agg(F.max("z")))) == {
         "too few": 0,

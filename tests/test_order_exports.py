@@ -15,6 +15,7 @@ from tillwatch.sources import order_exports
 from tillwatch.sources.order_exports import EXPECTED_COLUMNS
 
 BOM = chr(0xFEFF)
+NULL_WORDS = ("", "NA", "N/A", "NaN", "NULL", "null", "None")
 
 # These files, corrupt ones included, are made up for the test.
 ODD_FILES = [
@@ -33,7 +34,8 @@ ODD_FILES = [
 VALUES = {
     "order_id": ["7", " 8 ", " ", "NA", " NA", "", "null", 'a"b', "x,\r\ny"],
     "order_ts": [
-        *("2024-01-31", " 2024-01-31T10:00:00 ", "2024-01-31 10:00:00.1234567", "2023-02-29", "2024-1-1", "None", "2024"),
+        *("2024-01-31", " 2024-01-31T10:00:00 ", "2024-01-31 10:00:00.1234567"),
+        *("2023-02-29", "2024-1-1", "None", "2024"),
         *("2024-01-31 24:00:00", "2024-01-31 10:00", "2024-01-31 10:00:60", "2024-01-31T10:00:00Z", "0000-01-01"),
     ],
     "net_amount": [
@@ -47,7 +49,8 @@ VALUES = {
 def drifting_file(random):
     columns = random.sample(list(VALUES), random.randint(3, 4))
     text = io.StringIO()
-    writer = csv.writer(text, quoting=random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator=random.choice(["\n", "\r\n"]))
+    quoting, line_end = random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), random.choice(["\n", "\r\n"])
+    writer = csv.writer(text, quoting=quoting, lineterminator=line_end)
     writer.writerow([random.choice([name, name.upper().replace("_", " ")]) for name in columns])
     for _ in range(40):
         record = [random.choice(VALUES[name]) for name in columns]
@@ -74,11 +77,15 @@ def read_plainly(file_id, text):
     """The accepted records and the audit row of one file."""
     lines = [line for line in csv.reader(io.StringIO((text or "").removeprefix(BOM), newline="")) if line]
     header, records = [re.sub("[ -]", "_", name.strip().lower()) for line in lines[:1] for name in line], lines[1:]
-    problems = {"empty": not header, "name_collision": len(set(header)) < len(header), "no_order_id": "order_id" not in header}
+    problems = {
+        "empty": not header,
+        "name_collision": len(set(header)) < len(header),
+        "no_order_id": "order_id" not in header,
+    }
     status = next((problem for problem, found in problems.items() if found), "ok")
     accepted, bad_times, bad_amounts = [], 0, 0
     for number, record in enumerate(records, 1):
-        row = {name: field.strip() for name, field in zip(header, record) if field not in ("", "NA", "N/A", "NaN", "NULL", "null", "None")}
+        row = {name: field.strip() for name, field in zip(header, record) if field not in NULL_WORDS}
         if status != "ok" or len(record) > len(header) or "order_id" not in row:
             continue
         time = row.get("order_ts" if "order_ts" in header else "created_at")
@@ -88,12 +95,15 @@ def read_plainly(file_id, text):
             bad_amounts += name in row and plain_amount(row[name]) is None
             row[name] = plain_amount(row.get(name)) or 0
         accepted.append((file_id, number, *map(row.get, EXPECTED_COLUMNS)))
-    missing, extra = (",".join(sorted(set(a) - set(b))) for a, b in ((EXPECTED_COLUMNS, header), (header, EXPECTED_COLUMNS)))
-    return accepted, (file_id, status, missing, extra, len(records), len(records) - len(accepted), bad_times, bad_amounts)
+    missing = ",".join(sorted(set(EXPECTED_COLUMNS) - set(header)))
+    extra = ",".join(sorted(set(header) - set(EXPECTED_COLUMNS)))
+    counts = len(records), len(records) - len(accepted), bad_times, bad_amounts
+    return accepted, (file_id, status, missing, extra, *counts)
 
 
 def order_files(spark, texts):
-    return make_shop(spark, order_files=[{"file_id": no, "csv_text": text} for no, text in enumerate(texts)]).order_files
+    files = [{"file_id": number, "csv_text": text} for number, text in enumerate(texts)]
+    return make_shop(spark, order_files=files).order_files
 
 
 @pytest.fixture(scope="module")

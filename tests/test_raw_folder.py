@@ -66,9 +66,10 @@ def test_nothing_is_lost_on_the_way_through_a_raw_folder(spark, unruly_dir, raw_
 
 
 def test_columns_bind_by_name_with_defaults_and_unknown_ones_pass_through(spark, tmp_path):
-    shop = read_raw_folder(spark, export(tmp_path / "raw"), Dialect(text_ids=True, missing_words=["NA"], time_formats=["dd/MM/yyyy"]))
-    orders = clean_orders(shop.orders).select("order_id", "order_ts", "net_amount", "coupon_id", "shipping_pincode", "`utm.source`")
-    assert tuples(orders) == [
+    dialect = Dialect(text_ids=True, missing_words=["NA"], time_formats=["dd/MM/yyyy"])
+    shop = read_raw_folder(spark, export(tmp_path / "raw"), dialect)
+    shown = ("order_id", "order_ts", "net_amount", "coupon_id", "shipping_pincode", "`utm.source`")
+    assert tuples(clean_orders(shop.orders).select(*shown)) == [
         ("O1", datetime(2025, 1, 2, 10), 20, "save", "007", "second"),
         ("O2", None, 0, "none", "unknown", None),
     ]
@@ -113,7 +114,8 @@ def test_a_run_that_fails_validation_leaves_earlier_output_untouched(spark, tmp_
     texts = files_of(out / "fact_orders_enriched").values()
     fact = {row["order_id"]: row for text in texts for row in csv.DictReader(text.decode().splitlines())}
     shown = ("risk_score", "reason_1", "top_category", "channel", "coupon_id_user", "coupon_discount_pct", "utm.source")
-    assert [fact["O1"][name] for name in shown] == ["42", "HIGH_RTO_PINCODE", "toys", "Ads", "welcome", "10.0", "second"]
+    values = ["42", "HIGH_RTO_PINCODE", "toys", "Ads", "welcome", "10.0", "second"]
+    assert [fact["O1"][name] for name in shown] == values
 
     published = files_of(out)
     conflicting = export(tmp_path / "conflicting", coupons="coupon_id,discount_pct\nSAVE,10\nsave,20\n")

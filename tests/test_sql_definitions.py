@@ -16,16 +16,15 @@ UNSTATED = [name for name in jobs() if name not in STATED]
 @pytest.fixture(scope="module")
 def results(request, spark, sharded) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run several at a time: on data this small a single job leaves most cores idle."""
+    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], params["data"]) for params in chosen]
+    folders = {data: request.getfixturevalue(data) for _, data in cases}
 
-    def run(name: str, data_dir: str, data: str) -> pa.Table:
-        return jobs()[name](sharded if data == "unruly_dir" else spark, data_dir).toArrow()
+    def run(name: str, data: str) -> pa.Table:
+        return jobs()[name](sharded if data == "unruly_dir" else spark, folders[data]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]), case["data"])
-        for case in cases
-    }
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -28,7 +28,11 @@ JOBS = {
         "decisions",
     ),
     "stream_weekly_order_kpis": (lambda output, _: WeeklyOrderKpis(output), ["shop_orders"], "weekly_order_kpis"),
-    "stream_payment_failure_alerts": (lambda output, _: PaymentFailureAlerts(output), ["payments"], "payment_failure_alerts"),
+    "stream_payment_failure_alerts": (
+        lambda output, _: PaymentFailureAlerts(output),
+        ["payments"],
+        "payment_failure_alerts",
+    ),
     "stream_unpaid_orders": (lambda output, _: UnpaidOrders(output), ["shop_orders", "payments"], "held_checkouts"),
     "stream_coupon_device_alerts": (
         lambda output, shop: CouponDeviceAlerts(output, shop.users),
@@ -94,10 +98,11 @@ def test_a_late_payment_releases_a_held_checkout(spark, output, tmp_path):
     def held():
         return UnpaidOrders(output).catch_up(follow(spark, tmp_path, ["shop_orders", "payments"]))
 
+    success = {"order_id": 1, "payment_status": "SUCCESS"}
     land(tmp_path, "shop_orders", [{"order_id": 1, "order_ts": at()}])
-    land(tmp_path, "payments", [{"payment_id": 1, "order_id": 1, "payment_ts": at(minutes=31), "payment_status": "SUCCESS"}])
+    land(tmp_path, "payments", [{**success, "payment_id": 1, "payment_ts": at(minutes=31)}])
     assert tuples(held()) == [(1, at(), 0, 0, None)]
-    land(tmp_path, "payments", [{"payment_id": 2, "order_id": 1, "payment_ts": at(minutes=-5), "payment_status": "SUCCESS"}])
+    land(tmp_path, "payments", [{**success, "payment_id": 2, "payment_ts": at(minutes=-5)}])
     assert held().isEmpty()
 
 

@@ -12,6 +12,7 @@ from typing import Any
 from tests.support import Rows, at
 
 _PADDING = ("", "", "", "", " ", "\t", "\xa0", chr(0x2003), "\r\n")
+_MONTH_END = date(2025, 1, 31)
 _DAYS = (-70, -41, -40, -6, -1, 0, 1, 2, 21, 25, 26, 27, 28, 49, 50, 62)
 
 _PRODUCT_DOCS = (
@@ -26,7 +27,7 @@ _PRODUCT_DOCS = (
 )
 
 _COUPONS = (
-    {"coupon_id": "SAVE10", "max_discount": 50, "min_cart_value": 100, "end_date": date(2025, 1, 31), "discount_pct": 10},
+    {"coupon_id": "SAVE10", "max_discount": 50, "min_cart_value": 100, "end_date": _MONTH_END, "discount_pct": 10},
     {"coupon_id": " save10", "max_discount": 100, "new_user_only": 1, "end_date": date(2025, 2, 2), "discount_pct": 10},
     {"coupon_id": "NEW", "new_user_only": 1, "allowed_category": " bOOKS ", "start_date": date(2025, 1, 6)},
     {"coupon_id": "ANY", "allowed_category": " ", "new_user_only": 0},
@@ -117,7 +118,8 @@ def unruly_tables(seed: int = 7) -> dict[str, Rows]:
 
     def refund() -> dict:
         text = {"refund_reason": draw.dirty("Late", "Broken", "Öde"), "refund_status": draw.dirty("OPEN", "DISPUTED")}
-        return child() | text | {"refund_ts": draw.maybe(draw.time()), "refund_amount": draw.one_of(10, 10, "99.95", -10, 0)}
+        row = child() | text | {"refund_ts": draw.maybe(draw.time())}
+        return row | {"refund_amount": draw.one_of(10, 10, "99.95", -10, 0)}
 
     def line() -> dict:
         product = draw.dirty("P1", "2", "P3", "P4", "P5", "P6", "0")

@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command, default_format in ((monitor, "csv"), (run, "parquet")):
         command.add_argument("out_dir", help="the folder to publish into")
-        command.add_argument("--rules", type=_rules_file, help="a JSON file with settings that replace the standard ones")
+        command.add_argument("--rules", type=_rules_file, help="a JSON file with changes to the standard rules")
         command.add_argument("--format", choices=("csv", "parquet"), default=default_format, dest="file_format")
     return parser
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.detectors.rings import PUBLIC_ABOVE, device_links, ring_members, shared
 from tillwatch.functions.numbers import total
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.unions import union_all
 from tillwatch.operators.versions import first_row, first_rows
 from tillwatch.sources.scratch import materialize, materialize_measuring
 
@@ -21,11 +22,11 @@ _EVIDENCE = {"account": 4, "order": 2, "session": 1}
 def _tie_strengths(users: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """The ``weight`` of each user and device: the logarithm of the evidence, so that no heavy user dominates."""
     ordered_on = lookup(orders.select("user_id", "session_id"), sessions.drop("user_id"), "session_id", "inner")
-    account, order, session = (
+    evidence = union_all(
         uses.selectExpr("user_id AS node", "device_id AS hub", f"{_EVIDENCE[kind]} AS evidence")
         for kind, uses in {"account": users, "order": ordered_on, "session": sessions}.items()
     )
-    return account.union(order).union(session).groupBy("node", "hub").agg(F.expr("ceil(log2(1 + sum(evidence))) weight"))
+    return evidence.groupBy("node", "hub").agg(F.expr("ceil(log2(1 + sum(evidence))) AS weight"))
 
 
 def _anchored(ties: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def ring_crews(users: DataFrame, sessions: DataFrame, orders: DataFrame, split_a
     members = lookup(members, members.groupBy("ring_id").agg(F.count("*").alias("ring_users")), "ring_id")
 
     to_split = members.where(f"ring_users > {split_above}").selectExpr("user_id AS node")
-    ties = lookup(shared(links), to_split, "node", "left_semi").join(_tie_strengths(users, sessions, orders), ["node", "hub"])
+    ties = lookup(shared(links), to_split, "node", "left_semi")
+    ties = ties.join(_tie_strengths(users, sessions, orders), ["node", "hub"])
     crews = form_crews(materialize(ties, "ties")).toDF("user_id", "core_device")
 
     activity = orders.groupBy("user_id").agg(F.count("*").alias("orders"), F.sum("coupon_used_flag").alias("coupons"))
@@ -91,4 +93,5 @@ def ring_crews(users: DataFrame, sessions: DataFrame, orders: DataFrame, split_a
         total("orders").alias("crew_orders"),
         total("coupons").alias("crew_coupon_orders"),
     )
-    return lookup(members, cases, ["ring_id", "core_device"]).select("user_id", "ring_id", "ring_users", *cases.columns[2:])
+    members = lookup(members, cases, ["ring_id", "core_device"])
+    return members.select("user_id", "ring_id", "ring_users", *cases.columns[2:])

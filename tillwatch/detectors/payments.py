@@ -73,7 +73,9 @@ def failure_alerts(failures: DataFrame, within: timedelta = RAPID, count: int =
         .groupBy("order_id")
         .agg(F.min("payment_ts").alias("alert_ts"))
     )
-    totals = failures.groupBy("order_id").agg(F.expr("min(payment_ts) AS first_failure_ts"), F.expr("count(*) failures"))
+    totals = failures.groupBy("order_id").agg(
+        F.min("payment_ts").alias("first_failure_ts"), F.count("*").alias("failures")
+    )
     return alerts.join(totals, "order_id")
 
 

@@ -21,7 +21,7 @@ def _is_hotspot(orders: str, returned: str) -> Column:
 
 
 def cod_return_clusters(orders: DataFrame) -> DataFrame:
-    """The pincodes where cash-on-delivery parcels come back, worst first, with their running share of all such returns."""
+    """The pincodes where cash-on-delivery parcels come back, worst first, with their running share of such returns."""
     pincodes = (
         orders.where("cod_flag = 1")
         .groupBy("shipping_pincode")
@@ -36,7 +36,8 @@ def cod_return_clusters(orders: DataFrame) -> DataFrame:
     pincodes = materialize(pincodes.where("rto_orders > 0"), "cod-pincodes")
     listed = pincodes.where(is_known("shipping_pincode") & _is_hotspot("cod_orders", "rto_orders"))
     worst_first = [F.desc("rto_orders"), F.desc("rto_value"), "shipping_pincode"]
-    ranked = running_totals(listed.selectExpr("*", "1 AS rank", "rto_orders AS so_far"), [], worst_first, ["rank", "so_far"])
+    counted = listed.selectExpr("*", "1 AS rank", "rto_orders AS so_far")
+    ranked = running_totals(counted, keys=[], order=worst_first, sums=["rank", "so_far"])
     all_returns = pincodes.agg(F.sum("rto_orders")).scalar()
     return ranked.select("rank", *pincodes.columns, ratio("so_far", all_returns).alias("cumulative_share"))
 
@@ -49,7 +50,8 @@ def watchlist_history(orders: DataFrame) -> DataFrame:
         orders.where(is_known("shipping_pincode") & F.col("week_start").isNotNull())
         .groupBy("shipping_pincode", F.col("week_start").alias("valid_from"))
         .agg(F.count("*").alias("orders"), F.sum("rto_flag").alias("returned"))
-        .withColumns({"orders_at_entry": F.sum("orders").over(by_week), "rto_at_entry": F.sum("returned").over(by_week)})
+        .withColumn("orders_at_entry", F.sum("orders").over(by_week))
+        .withColumn("rto_at_entry", F.sum("returned").over(by_week))
         .withColumn("listed", _is_hotspot("orders_at_entry", "rto_at_entry"))
         .withColumn("was_listed", F.lag("listed", default=False).over(by_week))
         .where("listed != was_listed")
@@ -72,8 +74,9 @@ def _longest_streaks(orders: DataFrame) -> DataFrame:
 
 
 def _top_reasons(orders: DataFrame, refunds: DataFrame) -> DataFrame:
-    stated = refunds.select("refund_id", "order_id", fold("refund_reason").alias("top_reason")).where("top_reason != ''")
-    counted = lookup(stated.distinct(), orders, "order_id", "inner").groupBy("user_id", "top_reason").count()
+    stated = refunds.select("refund_id", "order_id", fold("refund_reason").alias("top_reason")).distinct()
+    counted = lookup(stated.where("top_reason != ''"), orders, "order_id", "inner")
+    counted = counted.groupBy("user_id", "top_reason").count()
     return first_row(counted, ["user_id"], [F.desc("count"), "top_reason"]).drop("count")
 
 

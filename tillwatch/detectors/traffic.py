@@ -1,17 +1,14 @@
-"""Unusual volumes: spikes of orders and sign-ups, activity before an order, and devices that flood the session log."""
+"""Unusual volumes: spikes of orders and sign-ups, and devices that flood the session log."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import stacked
 from tillwatch.functions.numbers import money_total, or_zero, ratio, total
 from tillwatch.functions.text import fold, non_blank, strip
-from tillwatch.functions.times import DAY, MICROSECOND, time_cell, week_start
-from tillwatch.operators.bursts import burst_cells, burst_edges, in_bursts
-from tillwatch.operators.joins import lookup
-from tillwatch.operators.ordered import totals_as_of
+from tillwatch.functions.times import DAY, week_start
+from tillwatch.operators.bursts import burst_cells, in_bursts
 from tillwatch.risk.cleaning import NO_COUPON, UNKNOWN
 from tillwatch.sources.scratch import materialize
 
@@ -24,68 +21,28 @@ def entity_spikes(orders: DataFrame, min_orders: int = 5, factor: int = 3, basel
 
     The first weeks of the data have no full baseline and raise no alerts. The orders need their account attached.
     """
-    entities = {"coupon": ("coupon_id", NO_COUPON), "pincode": ("shipping_pincode", UNKNOWN), "device": ("device_id", UNKNOWN)}
-    columns = [F.expr(f"nullif({column}, '{missing}') AS {kind}") for kind, (column, missing) in entities.items()]
-    dated = materialize(orders.where("week_start IS NOT NULL").select("week_start", "user_id", *columns), "dated-orders")
+    dated = orders.where("week_start IS NOT NULL").selectExpr(
+        "week_start",
+        "user_id",
+        f"nullif(coupon_id, '{NO_COUPON}') AS coupon",
+        f"nullif(shipping_pincode, '{UNKNOWN}') AS pincode",
+        f"nullif(device_id, '{UNKNOWN}') AS device",
+    )
+    dated = materialize(dated, "dated-orders")
+    # This window holds one row per entity and calendar week.
+    by_week = Window.partitionBy("entity", "entity_type").orderBy(F.unix_date("week_start"))
     days = 7 * baseline_weeks
-    weeks_before = Window.partitionBy("entity_type", "entity").orderBy(F.unix_date("week_start")).rangeBetween(-days, -1)
     return (
-        dated.unpivot(["week_start", "user_id"], list(entities), "entity_type", "entity")
+        dated.unpivot(["week_start", "user_id"], ["coupon", "pincode", "device"], "entity_type", "entity")
         .where("entity != ''")
         .groupBy("entity_type", "entity", "week_start")
         .agg(F.count("*").alias("orders"), F.count_distinct("user_id").alias("users"))
-        .withColumn("baseline", or_zero(F.sum("orders").over(weeks_before)) / baseline_weeks)
+        .withColumn("baseline", or_zero(F.sum("orders").over(by_week.rangeBetween(-days, -1))) / baseline_weeks)
         .where(f"orders >= greatest({min_orders}, {factor} * baseline)")
         .where(F.col("week_start") >= dated.agg(F.min("week_start") + days).scalar())
     )
 
 
-def _both_sides() -> Column:
-    """A row as seen from its user, with the device as partner, and as seen from its device."""
-    user, device = F.col("user_id").cast("string"), F.col("device_id")
-    return stacked(["by_device", "entity", "partner"], [(F.lit(False), user, device), (F.lit(True), device, user)])
-
-
-def pre_order_activity(orders: DataFrame, sessions: DataFrame, lookback: timedelta = DAY) -> DataFrame:
-    """Exact counts of the sessions and devices of each order's user, and the sessions and users of its device, before it.
-
-    Joining orders to sessions would be quadratic on a busy device. Instead every count is a difference of running
-    totals. For distinct counts, a partner's sessions are merged into stays without gaps longer than the lookback; a
-    window then meets at most one stay per partner: those that began by its end, less those that ended before it.
-    """
-    keys = ["entity", "by_device"]
-    sessions = sessions.selectExpr("session_id", "user_id", "session_ts AS at", "nullif(device_id, '') AS device_id")
-    sessions = materialize(sessions, "sessions")
-    timed = orders.where("order_ts IS NOT NULL").select("order_id", "user_id", "session_id", "order_ts")
-    asked = lookup(timed, sessions.select("session_id", "device_id"), "session_id").select("order_id", "order_ts", _both_sides())
-    # No session has the entity '', so orders without a user or device count nothing for it.
-    asked = materialize(asked.drop("partner").fillna({"entity": ""}), "order-entities")
-
-    cell = time_cell("order_ts", lookback)
-    near_orders = asked.select(*keys, F.explode(F.array(cell - 1, cell)).alias("cell")).distinct()
-    visits = sessions.select("session_id", "at", time_cell("at", lookback).alias("cell"), _both_sides())
-    visits = materialize(lookup(visits, near_orders, [*keys, "cell"], "left_semi").drop("cell"), "visits")
-    cells = burst_edges(visits.where("partner IS NOT NULL"), [*keys, "partner"], "at", lookback)
-    stays = cells.selectExpr("*", "explode(array_distinct(array(first, last))) AS at").selectExpr(
-        *keys, "partner", "at", "int(opens_burst AND at = first) AS began", "int(closes_burst AND at = last) AS ended"
-    )
-    events = visits.withColumn("visits", F.lit(1)).unionByName(stays.where("began + ended > 0"), allowMissingColumns=True)
-
-    window_ends = [(F.col("order_ts") - F.lit(lookback + MICROSECOND), F.lit(False)), ("order_ts", F.lit(True))]
-    probes = asked.select("order_id", *keys, stacked(["at", "closes"], window_ends))
-    visit_count, partner_count = "sum(if(closes, visits, -visits))", "sum(if(closes, began, -ended))"
-    return (
-        totals_as_of(probes, events, keys, ["visits", "began", "ended"])
-        .groupBy("order_id")
-        .agg(
-            F.expr(f"{visit_count} FILTER (WHERE NOT by_device) AS user_sessions"),
-            F.expr(f"{partner_count} FILTER (WHERE NOT by_device) AS user_devices"),
-            F.expr(f"{visit_count} FILTER (WHERE by_device) AS device_sessions"),
-            F.expr(f"{partner_count} FILTER (WHERE by_device) AS device_users"),
-        )
-    )
-
-
 def signup_bursts(users: DataFrame, orders: DataFrame, gap: timedelta = 3 * DAY, min_accounts: int = 3) -> DataFrame:
     """Runs of current accounts opened on one device, each within ``gap`` of the last, and the discounts they took."""
     signups = users.where("device_id != '' AND signup_ts IS NOT NULL")

@@ -19,5 +19,5 @@ def quoted(name: str) -> str:
 
 def stacked(names: Sequence[str], rows: Iterable[Sequence[ColumnOrName]]) -> Column:
     """A generator that turns each input row into the given rows, so that one pass can serve several groupings."""
-    structs = [F.struct(*(as_column(value).alias(name) for name, value in zip(names, row, strict=True))) for row in rows]
-    return F.inline(F.array(*structs))
+    named = ([as_column(value).alias(name) for name, value in zip(names, row, strict=True)] for row in rows)
+    return F.inline(F.array(*map(F.struct, named)))

@@ -28,10 +28,6 @@ def parse_money(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(MONEY))
 
 
-def cents(amount: ColumnOrName) -> Column:
-    return (as_column(amount) * 100).cast("bigint")
-
-
 def total(value: ColumnOrName) -> Column:
     """A sum that is 0 over no rows."""
     return or_zero(F.sum(value))

@@ -58,7 +58,8 @@ class ScoreStore:
 
     def publish_changes(self, run: int) -> DataFrame:
         """Write and return the orders that a finished run added, or whose score or action it changed."""
-        old = self._scores.read(before=run).selectExpr("order_id", "risk_score old_score", "recommended_action old_action")
+        old = self._scores.read(before=run)
+        old = old.selectExpr("order_id", "risk_score AS old_score", "recommended_action AS old_action")
         changes = (
             self._scores.upserts_of(run)
             .join(old, "order_id", "left")

@@ -32,7 +32,8 @@ def weekly_figures(shop: Shop) -> DataFrame:
 
 def compare_weeks(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each week of either version with both sets of figures and its ``status``."""
-    old, new = (weeks.select("week_start", F.struct(*_FIGURES).alias(side)) for side, weeks in (("old", old), ("new", new)))
+    old = old.select("week_start", F.struct(*_FIGURES).alias("old"))
+    new = new.select("week_start", F.struct(*_FIGURES).alias("new"))
     status = """
         CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
              WHEN old != new THEN 'restated' ELSE 'unchanged' END"""

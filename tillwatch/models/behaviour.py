@@ -74,7 +74,7 @@ def _seed_centres(points: DataFrame, clusters: int, seed: int) -> list[list[floa
 
 
 def fit_centres(shares: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """Run Lloyd's algorithm over the distinct points until no centre moves. Only too few points leave a group unused."""
+    """Run Lloyd's algorithm over the distinct points until no centre moves, refilling groups that fall empty."""
     points = materialize(shares.groupBy(*SHARES).agg(F.count("*").alias("users")), "behaviour-points")
     centres = _seed_centres(points, clusters, seed)
     farthest = F.max(F.struct("nearest.distance", F.array(*SHARES).alias("point"))).alias("farthest")
@@ -95,6 +95,6 @@ def behaviour_clusters(orders: DataFrame, output: Output, clusters: int = 5, see
     """Each buyer's shares and ``cluster_id``. Publishes ``behaviour_centres``: each group's size and mean shares."""
     shares = materialize(behaviour_shares(orders), "behaviour")
     grouped = shares.withColumn("cluster_id", _nearest(fit_centres(shares, clusters, seed))["cluster_id"])
-    centres = grouped.groupBy("cluster_id").agg(F.count("*").alias("users"), *(F.avg(name).alias(name) for name in SHARES))
-    output.publish("behaviour_centres", centres)
+    means = [F.avg(name).alias(name) for name in SHARES]
+    output.publish("behaviour_centres", grouped.groupBy("cluster_id").agg(F.count("*").alias("users"), *means))
     return grouped

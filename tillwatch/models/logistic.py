@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import stacked
-from tillwatch.functions.numbers import ratio, total
+from tillwatch.functions.numbers import total
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.output import Output
 from tillwatch.sources.scratch import materialize_measuring
@@ -79,6 +79,6 @@ def held_out_quality(predictions: DataFrame, label: str, predictors: Sequence[st
             F.expr("sum(positives + negatives)").alias("orders"),
             F.expr("sum(positives) / sum(positives + negatives)").alias("mean_label"),
             F.expr("sum(value) / sum(positives + negatives)").alias("mean_prediction"),
-            ratio(F.expr("sum(positives * negatives_beaten)"), F.expr("1D * sum(positives) * sum(negatives)")).alias("auc"),
+            F.expr("try_divide(sum(positives * negatives_beaten), 1D * sum(positives) * sum(negatives))").alias("auc"),
         )
     )

@@ -69,7 +69,8 @@ def train(orders: DataFrame, output: Output) -> None:
 def predict(orders: DataFrame, output: Output) -> DataFrame:
     """Add ``rto_probability`` by the model that ``train`` published."""
     known = _with_track_records(orders.withColumn("fold", F.lit(_UNSEEN_FOLD)), output)
-    return known.select(*orders.columns, LogisticModel.load(output, "return_model").probability().alias("rto_probability"))
+    probability = LogisticModel.load(output, "return_model").probability()
+    return known.select(*orders.columns, probability.alias("rto_probability"))
 
 
 def return_probabilities(orders: DataFrame, cut_off: date, output: Output) -> DataFrame:
@@ -78,6 +79,7 @@ def return_probabilities(orders: DataFrame, cut_off: date, output: Output) -> Da
     orders = materialize(orders.select(*columns), "checkouts")
     train(orders.where(F.col("order_ts") < instant(cut_off)), output)
     newer = predict(orders.where(F.col("order_ts") >= instant(cut_off)), output)
-    predictions = output.publish("return_predictions", newer.select("order_id", "cod_flag", "rto_flag", "rto_probability"))
+    newer = newer.select("order_id", "cod_flag", "rto_flag", "rto_probability")
+    predictions = output.publish("return_predictions", newer)
     output.publish("return_model_quality", held_out_quality(predictions, "rto_flag", ["rto_probability", "cod_flag"]))
     return predictions

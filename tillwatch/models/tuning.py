@@ -131,8 +131,8 @@ def tune_rules(
     """
     features = _Features(start, scored.columns)
     vector = F.array(*(F.expr(f"double({formula})") for formula in features.formulas))
-    labelled = scored.join(labels, "order_id").select(week_start("reviewed_ts").alias("week"), "label", vector.alias("features"))
-    examples = materialize(labelled, "verdict-features")
+    columns = week_start("reviewed_ts").alias("week"), "label", vector.alias("features")
+    examples = materialize(scored.join(labels, "order_id").select(*columns), "verdict-features")
     products = _weekly_products(examples, len(features.formulas))
     if not products:
         return literal_table(scored.sparkSession, [], _HISTORY)

@@ -7,7 +7,6 @@ checkpoint folder: plans stay short, and a lost executor costs at most one pass.
 
 import math
 from collections import defaultdict
-from functools import reduce
 from itertools import count
 
 import pandas as pd
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.unions import union_all
 from tillwatch.sources.scratch import materialize, materialize_measuring
 
 
@@ -23,7 +23,7 @@ def _with_smallest_neighbour(edges: DataFrame, of: str) -> DataFrame:
     return lookup(edges, smallest, of)
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_steps(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step. ``moved`` marks the edges that either of them changed."""
     large_star = _with_smallest_neighbour(edges, of="low").selectExpr(
         "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(lookup(links, leaders, "hub").where("node != low").selectExpr("node AS high", "low"), "edges")
     moved = True
     while moved:
-        edges, moved = materialize_measuring(_contract(edges), "edges", F.max("moved"))
+        edges, moved = materialize_measuring(_star_steps(edges), "edges", F.max("moved"))
     roots = edges.selectExpr("low AS node", "low AS component").distinct()
     return edges.selectExpr("high AS node", "low AS component").unionByName(roots)
 
@@ -54,7 +54,7 @@ def _next_level(links: DataFrame, levels: list[DataFrame], hops: int) -> DataFra
     reached = lookup(links, hubs, "hub", "inner").selectExpr("node", f"{hops} AS hops", "source")
     # Neighbours differ by at most one hop, so only the last two levels can hold nodes that were just reached again.
     return (
-        reduce(DataFrame.unionByName, levels[-2:], reached)
+        union_all([reached, *levels[-2:]])
         .groupBy("node")
         .agg(F.expr("min(hops) AS hops"), F.expr("min(source) AS source"))
         .where(f"hops = {hops}")
@@ -86,7 +86,7 @@ def _search_in_tasks(links: DataFrame) -> DataFrame:
 
 def _finish_small_parts(links: DataFrame, levels: list[DataFrame], task_links: int) -> tuple[DataFrame, DataFrame]:
     """Split the unsearched graph into its parts: the answers for the small ones, and the links of the others."""
-    behind = reduce(DataFrame.unionByName, levels[:-1])
+    behind = union_all(levels[:-1])
     ahead = materialize(lookup(links, behind, "node", "left_anti"), "unsearched")
     ahead = lookup(lookup(ahead, connected_components(ahead), "node", "inner"), levels[-1], "node")
     parts = ahead.groupBy("component").agg(F.expr("count(*) AS size"), F.expr("count(hops) AS starts"))
@@ -106,7 +106,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame, patience: int = 24, ta
     for hops in count(1):
         level, found = materialize_measuring(_next_level(links, levels, hops), "level", F.count("*"))
         if not found:
-            return reduce(DataFrame.unionByName, levels + finished)
+            return union_all(levels + finished)
         levels.append(level)
         if hops % patience == 0:
             answers, links = _finish_small_parts(links, levels, task_links)

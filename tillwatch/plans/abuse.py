@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.detectors import coupons, payments, reconciliation, returns, traffic
+from tillwatch.detectors import coupons, payments, reconciliation, returns, traffic, velocity
 from tillwatch.risk.cleaning import clean_orders, current_sessions, current_users
 from tillwatch.risk.enrichment import categorized_lines, with_accounts, with_outcomes, with_refunds, with_shipments
 from tillwatch.risk.scoring import with_signals
@@ -64,7 +64,7 @@ def weekly_entity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def pre_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's velocity signals: what its buyer and its device did in the 24 hours before."""
     shop = Shop.from_parquet(spark, data_dir)
-    return traffic.pre_order_activity(clean_orders(shop.orders), current_sessions(shop.sessions))
+    return velocity.pre_order_activity(clean_orders(shop.orders), current_sessions(shop.sessions))
 
 
 def signup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

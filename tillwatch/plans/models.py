@@ -55,7 +55,8 @@ def order_anomaly_model(spark: SparkSession, data_dir: str, out_dir: str | None
     """Learn what normal orders look like, and score how unusual each one is."""
     scored, output = scored_orders(Shop.from_parquet(spark, data_dir), carry=["total_qty"]), Output(spark, out_dir)
     anomalies.train(scored, output)
-    return anomalies.with_anomaly_score(scored, output).select("order_id", "risk_score", "anomaly_score", "anomaly_flag")
+    judged = anomalies.with_anomaly_score(scored, output)
+    return judged.select("order_id", "risk_score", "anomaly_score", "anomaly_flag")
 
 
 def user_behaviour_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:

@@ -57,14 +57,16 @@ def coupon_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment row with how its status is read: as a failure, a success, both or neither."""
-    flags = flag(cleaning.payment_failed()).alias("is_fail"), flag(cleaning.payment_succeeded()).alias("is_success")
-    return Shop.from_parquet(spark, data_dir).payments.select("payment_id", "order_id", "payment_status", *flags)
+    flags = {"is_fail": flag(cleaning.payment_failed()), "is_success": flag(cleaning.payment_succeeded())}
+    payments = Shop.from_parquet(spark, data_dir).payments
+    return payments.select("payment_id", "order_id", "payment_status").withColumns(flags)
 
 
 def shipment_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipment row with how its status is read: as returned, delivered, both or neither."""
-    flags = flag(cleaning.parcel_returned()).alias("rto_flag"), flag(cleaning.parcel_delivered()).alias("delivered_flag")
-    return Shop.from_parquet(spark, data_dir).shipments.select("shipment_id", "order_id", "shipment_status", *flags)
+    flags = {"rto_flag": flag(cleaning.parcel_returned()), "delivered_flag": flag(cleaning.parcel_delivered())}
+    shipments = Shop.from_parquet(spark, data_dir).shipments
+    return shipments.select("shipment_id", "order_id", "shipment_status").withColumns(flags)
 
 
 def line_categories(spark: SparkSession, data_dir: str) -> DataFrame:

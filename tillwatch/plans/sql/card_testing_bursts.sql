@@ -3,9 +3,9 @@ WITH attempts AS (
     WHERE user_id IS NOT NULL AND payment_ts IS NOT NULL
 ),
 marked AS (
-    SELECT *, coalesce(payment_ts > lag(payment_ts) OVER (PARTITION BY user_id ORDER BY payment_ts) + INTERVAL 10 MINUTE,
-                       true)::INT AS opens
+    SELECT *, coalesce(payment_ts > lag(payment_ts) OVER in_time + INTERVAL 10 MINUTE, true)::INT AS opens
     FROM attempts WHERE lower(payment_status) LIKE '%fail%'
+    WINDOW in_time AS (PARTITION BY user_id ORDER BY payment_ts)
 ),
 bursts AS (
     SELECT user_id, min(payment_ts) AS burst_start, max(payment_ts) AS burst_end, count(*) AS failures,

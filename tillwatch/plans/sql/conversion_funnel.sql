@@ -1,6 +1,7 @@
 WITH staged AS (
     SELECT session_id, order_id, coalesce(lower(order_status) NOT LIKE '%cancel%', true) AS is_confirmed,
-        is_confirmed AND delivered_flag = 1 AND rto_flag = 0 AS is_delivered, is_delivered AND refund_flag = 0 AS is_kept
+        is_confirmed AND delivered_flag = 1 AND rto_flag = 0 AS is_delivered,
+        is_delivered AND refund_flag = 0 AS is_kept
     FROM clean_orders JOIN order_outcomes USING (order_id)
 )
 SELECT date_trunc('week', session_ts)::DATE AS week_start, coalesce(lower(channel), 'unknown') AS channel,

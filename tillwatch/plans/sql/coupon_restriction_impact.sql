@@ -4,8 +4,8 @@ WITH uses AS (
     WHERE coupon_used_flag = 1
 ),
 judged AS (
-    SELECT *, entity NOT IN ('unknown', '')
-        AND row_number() OVER (PARTITION BY scope, coupon_id, entity ORDER BY order_ts NULLS LAST, order_id) > 2 AS blocked
+    SELECT *, row_number() OVER (PARTITION BY scope, coupon_id, entity ORDER BY order_ts NULLS LAST, order_id) > 2
+        AND entity NOT IN ('unknown', '') AS blocked
     FROM uses
 )
 SELECT scope, coupon_id, count(*) AS coupon_orders, count(*) FILTER (blocked) AS blocked_orders,

@@ -9,5 +9,5 @@ FROM (
         avg((disputed.order_id IS NOT NULL)::INT) AS dispute_rate
     FROM clean_orders
     JOIN order_payments USING (order_id)
-    LEFT JOIN (SELECT DISTINCT order_id FROM refunds WHERE lower(refund_status) LIKE '%disput%') disputed USING (order_id)
+    LEFT JOIN (SELECT DISTINCT order_id FROM refunds WHERE refund_status ILIKE '%disput%') disputed USING (order_id)
 )

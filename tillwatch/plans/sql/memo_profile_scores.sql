@@ -8,8 +8,10 @@ WITH strengths AS (
     FROM order_measures
 ),
 summed AS (
-    SELECT order_id, sum(points) AS total, list(reason_code ORDER BY points DESC, signal_no) FILTER (points > 0) AS codes
-    FROM (SELECT *, (memo_weight * strength)::DECIMAL(18, 11) AS points FROM strengths JOIN signal_list USING (signal_no))
+    SELECT order_id, sum(points) AS total,
+        list(reason_code ORDER BY points DESC, signal_no) FILTER (points > 0) AS codes
+    FROM (SELECT *, (memo_weight * strength)::DECIMAL(18, 11) AS points
+          FROM strengths JOIN signal_list USING (signal_no))
     GROUP BY order_id
 )
 SELECT *

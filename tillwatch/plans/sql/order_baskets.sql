@@ -1,4 +1,6 @@
-WITH totals AS (SELECT order_id, count(DISTINCT product_id) AS products, sum(qty) AS qty FROM line_categories GROUP BY ALL),
+WITH totals AS (
+    SELECT order_id, count(DISTINCT product_id) AS products, sum(qty) AS qty FROM line_categories GROUP BY ALL
+),
 leading_category AS (
     SELECT order_id, category FROM line_categories GROUP BY order_id, category
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY sum(qty) DESC, category) = 1

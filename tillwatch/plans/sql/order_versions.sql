@@ -1,7 +1,8 @@
 -- Every distinct raw order row, normalised. recency is 1 for the version that counts.
 SELECT *,
     CASE WHEN gross_amount = 0 THEN 0
-         ELSE greatest((discount_amount::DECIMAL(38, 2) * 10000)::HUGEINT / (gross_amount::DECIMAL(38, 2) * 100)::HUGEINT, 0)
+         ELSE greatest((discount_amount::DECIMAL(38, 2) * 10000)::HUGEINT
+                       / (gross_amount::DECIMAL(38, 2) * 100)::HUGEINT, 0)
     END::DOUBLE AS discount_pct,
     (gross_amount <> 0 AND 2 * discount_amount::DECIMAL(38, 2) * sign(gross_amount) >= abs(gross_amount))::INT
         AS high_discount_flag,

@@ -9,7 +9,8 @@ WITH members AS (
 per_user AS (
     SELECT pilot, m.user_id, treated, count(o.order_id) AS placed, coalesce(sum(loss_amount), 0)::DOUBLE AS loss
     FROM members m
-    LEFT JOIN clean_orders o ON o.user_id = m.user_id AND order_ts >= joined_ts AND order_ts < joined_ts + INTERVAL 28 DAY
+    LEFT JOIN clean_orders o
+        ON o.user_id = m.user_id AND order_ts >= joined_ts AND order_ts < joined_ts + INTERVAL 28 DAY
     LEFT JOIN order_outcomes USING (order_id)
     GROUP BY ALL
 )

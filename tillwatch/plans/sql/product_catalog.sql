@@ -1,7 +1,8 @@
 WITH parsed AS (SELECT CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM product_docs),
 listed AS (
     SELECT unnest(CASE WHEN json_type(doc) = 'ARRAY' THEN json_extract(doc, '$[*]')
-                       WHEN json_type(doc, '$.products') = 'ARRAY' THEN json_extract(doc, '$.products[*]') END) AS product
+                       WHEN json_type(doc, '$.products') = 'ARRAY' THEN json_extract(doc, '$.products[*]')
+                  END) AS product
     FROM parsed
 ),
 members AS (
@@ -13,6 +14,7 @@ members AS (
     WHERE json_type(product) = 'OBJECT'
 ),
 chosen AS (
-    SELECT coalesce(filled[1], filled[2], filled[3]) AS id, coalesce(filled[4], filled[5], 'unknown') AS name FROM members
+    SELECT coalesce(filled[1], filled[2], filled[3]) AS id, coalesce(filled[4], filled[5], 'unknown') AS name
+    FROM members
 )
 SELECT DISTINCT strip(id) AS product_id, strip(name) AS category FROM chosen WHERE id IS NOT NULL

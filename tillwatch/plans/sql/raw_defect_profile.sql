@@ -15,7 +15,8 @@ spelled AS (
     FROM cells
 )
 SELECT table_name, column_name, count(is_row) AS row_count, count(is_row) - count(value) AS null_rows,
-    count(*) FILTER (spelling = '') AS blank_rows, count(*) FILTER (spelling <> '' AND spelling <> value) AS padded_rows,
+    count(*) FILTER (spelling = '') AS blank_rows,
+    count(*) FILTER (spelling <> '' AND spelling <> value) AS padded_rows,
     count(*) FILTER (spelling <> usual) AS off_case_rows, count(DISTINCT nullif(lower(spelling), '')) AS distinct_values
 FROM (VALUES ('shop_users', 'home_pincode'), ('shop_users', 'device_id'), ('shop_sessions', 'channel'),
              ('shop_sessions', 'device'), ('shop_orders', 'payment_method'), ('shop_orders', 'coupon_id'),

@@ -13,7 +13,8 @@ fitted AS (
     SELECT high, max(smallest) AS probability
     FROM (SELECT high, min(mean) OVER (PARTITION BY low ORDER BY high DESC) AS smallest FROM spans) GROUP BY high
 )
-SELECT risk_score::INT AS risk_score, coalesce(labelled, 0) AS labelled_orders, coalesce(fraud, 0)::BIGINT AS fraud_orders,
+SELECT risk_score::INT AS risk_score, coalesce(labelled, 0) AS labelled_orders,
+    coalesce(fraud, 0)::BIGINT AS fraud_orders,
     coalesce((SELECT arg_max(probability, high) FROM fitted WHERE high <= risk_score),
              (SELECT arg_min(probability, high) FROM fitted)) AS fraud_probability
 FROM range(101) scores(risk_score) LEFT JOIN counts USING (risk_score)

@@ -22,7 +22,8 @@ strengths AS (
     LEFT JOIN by_category USING (top_category)
 ),
 summed AS (
-    SELECT order_id, sum(points) AS total, list(reason_code ORDER BY points DESC, signal_no) FILTER (points > 0) AS codes
+    SELECT order_id, sum(points) AS total,
+        list(reason_code ORDER BY points DESC, signal_no) FILTER (points > 0) AS codes
     FROM (SELECT *, (weight * least(coalesce(strength, 0), 1))::DECIMAL(4, 1) AS points
           FROM strengths JOIN signal_list USING (signal_no))
     GROUP BY order_id

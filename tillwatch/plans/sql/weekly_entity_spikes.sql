@@ -2,7 +2,8 @@ WITH weeks AS (
     SELECT entity_type, entity, week_start, count(*) AS orders, count(DISTINCT user_id) AS users
     FROM (
         SELECT week_start, o.user_id, unnest(['coupon', 'pincode', 'device']) AS entity_type,
-            unnest([nullif(coupon_id, 'none'), nullif(shipping_pincode, 'unknown'), nullif(device_id, 'unknown')]) AS entity
+            unnest([nullif(coupon_id, 'none'), nullif(shipping_pincode, 'unknown'), nullif(device_id, 'unknown')])
+                AS entity
         FROM clean_orders o JOIN order_accounts USING (order_id)
     )
     WHERE entity <> '' AND week_start IS NOT NULL

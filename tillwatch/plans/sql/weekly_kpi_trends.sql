@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start FROM clean_orders
+    SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+    FROM clean_orders
 ),
 weeks AS (
     SELECT week_start, count(order_id) AS orders, coalesce(sum(refund_amount), 0)::DECIMAL(28, 2) AS refund_amount,

@@ -33,8 +33,13 @@ def heatmap(scored: DataFrame) -> DataFrame:
     )
 
 
-def _heads(rows: DataFrame, key: str, order: Sequence[ColumnOrName], sums: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per key and ``percent``, the ``size`` and sums of that share of its first rows, rounded up, and of ``all_`` rows."""
+def _heads(
+    rows: DataFrame, key: str, order: Sequence[ColumnOrName], sums: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
+    """Per key and ``percent``, the ``size`` and sums of that share of its first rows, rounded up.
+
+    The same figures over all of the key's rows have the prefix ``all_``.
+    """
     totals = rows.groupBy(key).agg(F.count("*").alias("all_size"), *(F.sum(name).alias(f"all_{name}") for name in sums))
     return (
         lookup(running_totals(rows.withColumn("size", F.lit(1)), [key], order, ["size", *sums]), totals, key)
@@ -70,9 +75,9 @@ def loss_concentration(orders: DataFrame, percents: Sequence[int] = (1, 5, 10, 2
 
 def capacity_scenarios(scored: DataFrame, percents: Sequence[int] = (1, 2, 5, 10, 20)) -> DataFrame:
     """What analysts would catch if they could review only the first few percent of each day's queue."""
-    orders = scored.where("order_ts IS NOT NULL").selectExpr(
-        "to_date(order_ts) AS day", "risk_score", "net_amount", "order_id", "bad_outcome_flag AS bad", "loss_amount AS loss"
-    )
+    outcome = ("bad_outcome_flag AS bad", "loss_amount AS loss")
+    orders = scored.where("order_ts IS NOT NULL")
+    orders = orders.selectExpr("to_date(order_ts) AS day", "risk_score", "net_amount", "order_id", *outcome)
     return (
         _heads(materialize(orders, "daily-queues"), "day", review_order(), ["bad", "loss"], percents)
         .groupBy(F.col("percent").alias("reviewed_percent"))

@@ -25,10 +25,13 @@ def guardrail_metrics(orders: DataFrame, raw_sessions: DataFrame, refunds: DataF
             F.count("*").alias("placed"),
             F.count_if(order_cancelled()).alias("cancelled"),
             F.count("disputed").alias("disputed"),
-            *(F.sum(name).alias(name) for name in ("success_attempts", "payment_attempts", "net_amount", "refund_flag")),
+            F.sum("success_attempts").alias("success_attempts"),
+            F.sum("payment_attempts").alias("payment_attempts"),
+            F.sum("net_amount").alias("net_amount"),
+            F.sum("refund_flag").alias("refunded"),
         )
     )
-    repeat_refunders = F.expr(f"count(user_id) FILTER (WHERE refund_flag >= {STANDARD_RULES.refunded_orders})")
+    repeat_refunders = F.expr(f"count(user_id) FILTER (WHERE refunded >= {STANDARD_RULES.refunded_orders})")
     quotients = {
         "cancellation_rate": (F.sum("cancelled"), F.sum("placed")),
         "payment_success_rate": (F.sum("success_attempts"), F.sum("payment_attempts")),

@@ -114,11 +114,12 @@ def readout(assignments: DataFrame, orders: DataFrame, duration: timedelta = tim
         .agg(F.expr("count(*) AS orders"), F.expr("double(sum(loss_amount)) AS loss"))
     )
     figures = {"users": "count(*)", "loss": "avg(loss)", "orders": "avg(orders)", "variance": "var_samp(loss)"}
+    by_arm = [F.expr(f"{figures[name]} FILTER (WHERE {arm}) AS {arm}_{name}") for name in figures for arm in ARMS]
     return (
         users.join(activity, ["pilot", "user_id"], "left")
         .fillna(0, ["orders", "loss"])
         .groupBy("pilot")
-        .agg(*(F.expr(f"{value} FILTER (WHERE {arm}) AS {arm}_{name}") for name, value in figures.items() for arm in ARMS))
+        .agg(*by_arm)
         .selectExpr(
             "* EXCEPT (control_variance, treatment_variance)",
             "control_loss - treatment_loss AS loss_prevented",

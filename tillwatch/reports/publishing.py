@@ -1,11 +1,10 @@
 """Publishing sets of tables that all come from one validated scoring run."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import money_total, total
+from tillwatch.operators.unions import labelled_union
 from tillwatch.reports import patterns, pilots, queue, summary, weekly
 from tillwatch.risk.fact import enriched_orders
 from tillwatch.risk.validation import require_valid
@@ -44,12 +43,11 @@ def publish_curated_tables(fact: DataFrame, output: Output) -> DataFrame:
         "kpi_weekly": (total("orders"), "net_revenue"),
         "patterns_summary": (total("orders"), "refund_amount"),
     }
-    return _manifest(
-        {
-            name: (written[name], [orders.alias("orders"), money_total(amount).alias("amount")])
-            for name, (orders, amount) in control_totals.items()
-        }
-    )
+    measured = {
+        name: written[name].agg(_row_count(), orders.alias("orders"), money_total(amount).alias("amount"))
+        for name, (orders, amount) in control_totals.items()
+    }
+    return labelled_union("table_name", measured)
 
 
 def publish_dashboard(fact: DataFrame, output: Output) -> DataFrame:
@@ -77,12 +75,9 @@ def publish_dashboard(fact: DataFrame, output: Output) -> DataFrame:
             return total("orders")
         return F.count("*") if "order_id" in table.columns else F.lit(None).cast("bigint")
 
-    return _manifest({name: (table, [orders_in(table).alias("orders")]) for name, table in written.items()})
+    measured = {name: table.agg(_row_count(), orders_in(table).alias("orders")) for name, table in written.items()}
+    return labelled_union("table_name", measured)
 
 
-def _manifest(tables: dict[str, tuple[DataFrame, list[Column]]]) -> DataFrame:
-    rows = [
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *measures)
-        for name, (table, measures) in tables.items()
-    ]
-    return reduce(DataFrame.union, rows)
+def _row_count() -> Column:
+    return F.count("*").alias("row_count")

@@ -1,7 +1,6 @@
 """How dirty the raw tables are, and what that does to the order table."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from tillwatch.functions.columns import quoted, stacked
 from tillwatch.functions.numbers import flag, money_total, total
 from tillwatch.functions.text import fold, strip
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.unions import labelled_union, union_all
 from tillwatch.risk import cleaning
 from tillwatch.risk.validation import check_fact
 from tillwatch.sources.catalog import product_catalog
@@ -37,7 +37,7 @@ def _value_counts(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame
         columns += [(number, table, name) for number, name in numbered]
         values = [(F.lit(number), F.col(quoted(name)).cast("string")) for number, name in numbered]
         cells.append(rows.select(stacked(["column_no", "value"], values)))
-    counts = reduce(DataFrame.union, cells).groupBy("column_no", "value").agg(F.count("*").alias("occurrences"))
+    counts = union_all(cells).groupBy("column_no", "value").agg(F.count("*").alias("occurrences"))
     return literal_table(counts.sparkSession, columns, "column_no int, table_name string, column_name string"), counts
 
 
@@ -58,7 +58,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def input_profile(shop: Shop) -> DataFrame:
     """``column_profile`` of the nine inputs of scoring, the catalogue flattened as 'products'."""
-    return column_profile({**{name: shop.table(name) for name in CSV_INPUTS}, "products": product_catalog(shop.product_docs)})
+    tables = {name: shop.table(name) for name in CSV_INPUTS}
+    return column_profile({**tables, "products": product_catalog(shop.product_docs)})
 
 
 def defect_profile(shop: Shop) -> DataFrame:
@@ -72,7 +73,11 @@ def defect_profile(shop: Shop) -> DataFrame:
         .groupBy("column_no", "spelling")
         .agg(F.sum("occurrences").alias("occurrences"), _occurrences("spelling NOT IN ('', value)").alias("padded"))
         .groupBy("column_no", F.lower("spelling").alias("word"))
-        .agg(F.expr("sum(occurrences) AS occurrences"), F.expr("max(occurrences) AS usual"), F.expr("sum(padded) padded"))
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.max("occurrences").alias("usual"),
+            F.sum("padded").alias("padded"),
+        )
         .groupBy("column_no")
         .agg(
             F.sum("occurrences").alias("row_count"),
@@ -103,20 +108,20 @@ def audit_join(child_keys: DataFrame, partner_keys: DataFrame) -> DataFrame:
 def join_integrity(shop: Shop) -> DataFrame:
     """``audit_join`` for each of the eight joins behind the order table."""
     coupon = f"nullif(coupon_id, '{cleaning.NO_COUPON}') AS coupon_id"
-    orders = materialize(cleaning.clean_orders(shop.orders).selectExpr("order_id", "user_id", "session_id", coupon), "keys")
-    order_ids = orders.select("order_id")
+    keys = cleaning.clean_orders(shop.orders).selectExpr("order_id", "user_id", "session_id", coupon)
+    orders = materialize(keys, "order-keys")
+    order_ids, product_ids = orders.select("order_id"), product_catalog(shop.product_docs).select("product_id")
     relations = {
         "orders_users": (orders.select("user_id"), shop.users.select("user_id").distinct()),
         "orders_sessions": (orders.select("session_id"), shop.sessions.select("session_id").distinct()),
         "orders_coupons": (orders.select("coupon_id"), cleaning.coupon_dimension(shop.coupons).select("coupon_id")),
-        "items_products": (shop.items.select(strip("product_id")), product_catalog(shop.product_docs).select("product_id")),
+        "items_products": (shop.items.select(strip("product_id")), product_ids),
         "items_orders": (shop.items.select("order_id"), order_ids),
         "payments_orders": (shop.payments.select("order_id"), order_ids),
         "shipments_orders": (shop.shipments.select("order_id"), order_ids),
         "refunds_orders": (shop.refunds.select("order_id"), order_ids),
     }
-    audits = [audit_join(*sides).select(F.lit(name).alias("relation"), "*") for name, sides in relations.items()]
-    return reduce(DataFrame.union, audits)
+    return labelled_union("relation", {name: audit_join(*sides) for name, sides in relations.items()})
 
 
 def repeated_row_impact(shop: Shop) -> DataFrame:
@@ -129,10 +134,11 @@ def repeated_row_impact(shop: Shop) -> DataFrame:
     parts, sums = [], []
     for name, (rows, value, add_up) in measures.items():
         distinct = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
-        parts.append(distinct.select("order_id", (value * F.col("_copies")).alias(f"raw_{name}"), value.alias(f"once_{name}")))
+        repeated = value * F.col("_copies")
+        parts.append(distinct.select("order_id", repeated.alias(f"raw_{name}"), value.alias(f"once_{name}")))
         sums += [add_up(column).alias(column) for column in (f"raw_{name}", f"once_{name}")]
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        union_all(parts)
         .groupBy("order_id")
         .agg(*sums)
         .where(" OR ".join(f"raw_{name} != once_{name}" for name in measures))
@@ -157,4 +163,4 @@ def undeduplicated_join(shop: Shop) -> DataFrame:
 def validation_report(curated: DataFrame, shop: Shop) -> DataFrame:
     """The publication checks for the curated order table, and for the one that skipping deduplication would give."""
     checks = {"curated": check_fact(curated), "raw_join": check_fact(undeduplicated_join(shop), copies="copies")}
-    return reduce(DataFrame.union, [check.select(F.lit(name).alias("candidate"), "*") for name, check in checks.items()])
+    return labelled_union("candidate", checks)

@@ -12,11 +12,18 @@ def band_counts() -> list[Column]:
     return [F.expr(f"count_if(risk_band = '{band}') AS {band.lower()}_orders") for band in BANDS]
 
 
+def _mean_discount_pct() -> Column:
+    """The exact mean discount, rounded half to even to 2 decimals.
+
+    Shares are divided to 20 decimals, and cutting their mean to 18 removes that error, so a true tie is seen as one.
+    The floating mean stands in only where absurd amounts overflow the sum.
+    """
+    mean_share = "try_sum(greatest(try_divide(discount_amount, gross_amount), 0)) / count(*)"
+    return F.expr(f"coalesce(double(bround(round({mean_share}, 18), 4) * 100), avg(discount_pct))")
+
+
 def user_weeks(scored: DataFrame) -> DataFrame:
     """Each user's orders, revenue, refunds, coupon use, returns and mean risk, for the weeks in which they ordered."""
-    # Discount shares are divided to 20 decimals. Cutting their mean to 18 removes that error, so that a true tie is
-    # seen as one and rounded to even.
-    mean_share = "sum(greatest(try_divide(discount_amount, gross_amount), 0)) / count(*)"
     return (
         scored.where("user_id IS NOT NULL AND week_start IS NOT NULL")
         .groupBy("user_id", "week_start")
@@ -26,7 +33,7 @@ def user_weeks(scored: DataFrame) -> DataFrame:
             F.sum("refund_flag").alias("refunds_count"),
             money_total("refund_amount").alias("refund_amount"),
             F.sum("coupon_used_flag").alias("coupon_orders_count"),
-            F.expr(f"double(bround(round({mean_share}, 18), 4) * 100)").alias("avg_discount_pct"),
+            _mean_discount_pct().alias("avg_discount_pct"),
             F.sum("cod_flag").alias("cod_orders_count"),
             F.sum("rto_flag").alias("rto_count"),
             F.sum("failed_attempts").alias("payment_failures_count"),
@@ -49,7 +56,8 @@ def weekly_kpis(weeks_by_user: DataFrame) -> DataFrame:
             F.sum("payment_failures_count").alias("payment_failures"),
             F.expr("sum(rint(risk_score_avg * 10)) / (10 * count(*))").alias("avg_risk"),
         )
-        .withColumns({"refund_rate": rounded_ratio("refunds", "orders", 4), "rto_rate": rounded_ratio("rto", "orders", 4)})
+        .withColumn("refund_rate", rounded_ratio("refunds", "orders", 4))
+        .withColumn("rto_rate", rounded_ratio("rto", "orders", 4))
     )
 
 

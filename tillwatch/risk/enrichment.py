@@ -75,7 +75,7 @@ def with_shipments(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def with_outcomes(orders: DataFrame, refunds: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Add refunds, shipments, ``bad_outcome_flag`` and ``loss_amount``: refunds plus returned cash-on-delivery value."""
+    """Add refunds, shipments, ``bad_outcome_flag`` and ``loss_amount``: refunds plus returned cash on delivery."""
     return with_shipments(with_refunds(orders, refunds), shipments).selectExpr(
         "*",
         f"CAST(refund_amount + if(cod_flag = 1 AND rto_flag = 1, net_amount, 0) AS {MONEY_TOTAL}) AS loss_amount",

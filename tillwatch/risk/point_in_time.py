@@ -5,13 +5,13 @@ totals of its entities. All entity types share one timeline, so the whole histor
 """
 
 from collections.abc import Mapping
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import stacked
 from tillwatch.operators.ordered import totals_as_of
+from tillwatch.operators.unions import union_all
 from tillwatch.operators.zscores import moment_terms, spread, with_z_score
 from tillwatch.risk.cleaning import parcel_returned
 from tillwatch.risk.scoring import score
@@ -68,7 +68,7 @@ def _totals_per_order(history: DataFrame, events_by_entity: Mapping[str, list[Da
         for kind, (entity, sources) in enumerate(events_by_entity.items())
         for events in sources
     ]
-    events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).dropna(subset=["entity", "at"])
+    events = union_all(parts).dropna(subset=["entity", "at"])
     measures = events.drop("kind", "entity", "order_id", "at").columns
     entities = [(F.lit(kind), F.col(entity).cast("string")) for kind, entity in enumerate(events_by_entity)]
     probes = history.select("order_id", F.expr("order_ts AS at"), stacked(["kind", "entity"], entities))

@@ -55,7 +55,8 @@ def split_files(order_files: DataFrame) -> DataFrame:
              ELSE 'ok' END"""
     return (
         order_files.withColumn("lines", F.coalesce(F.regexp_extract_all("csv_text", F.lit(_RECORD)), F.array()))
-        .select("file_id", F.coalesce(header, F.array()).alias("header"), F.expr("slice(lines, 2, size(lines)) records"))
+        .withColumn("records", F.expr("slice(lines, 2, size(lines))"))
+        .select("file_id", F.coalesce(header, F.array()).alias("header"), "records")
         .withColumn("status", F.expr(status))
     )
 

@@ -38,7 +38,9 @@ class CouponDeviceAlerts(StreamJob):
             .where("known_ts IS NULL OR first_use_ts < known_ts")
         )
         uses = self._first_uses.extend(batch, news, group="device_id")
-        totals = uses.groupBy("device_id").agg(F.expr("count(*) AS coupon_users"), F.expr("min(first_use_ts) first_use_ts"))
+        totals = uses.groupBy("device_id").agg(
+            F.count("*").alias("coupon_users"), F.min("first_use_ts").alias("first_use_ts")
+        )
         earliest = first_rows(uses, ["device_id"], ["first_use_ts"], self._min_users, "use_no")
         triggers = earliest.where(f"use_no = {self._min_users}").selectExpr("device_id", "first_use_ts AS alert_ts")
         self._alerts.commit(batch, totals.join(triggers, "device_id"))
