@@ -96,9 +96,10 @@ def with_accounts(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def with_sessions(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add the session that the order was placed in; its user and device id get the suffix ``_session``."""
-    visits = cleaning.current_sessions(sessions).drop(*ARRIVAL_COLUMNS)
+    # Most sessions lead to no order. They are dropped in the partitions where they were deduplicated.
+    visits = cleaning.current_sessions(sessions).join(orders.select("session_id").distinct(), "session_id")
     visits = visits.withColumnsRenamed({"user_id": "user_id_session", "device_id": "device_id_session"})
-    return lookup_suffixed(orders, visits, "session_id", "_session")
+    return lookup_suffixed(orders, visits.drop(*ARRIVAL_COLUMNS), "session_id", "_session")
 
 
 def with_coupons(orders: DataFrame, coupons: DataFrame) -> DataFrame:
