@@ -13,6 +13,7 @@ from tillwatch.operators.ordered import totals_as_of
 from tillwatch.plans import orders, reports
 from tillwatch.risk.fact import order_facts, scored_orders, scoring_inputs
 from tillwatch.sources.shop import Shop
+from tillwatch.sources.upsert_table import UpsertTable
 
 
 @pytest.fixture
@@ -77,6 +78,13 @@ def test_arrival_cut_offs_reach_the_scan(spark, small_dir, executed_plan):
     assert "LessThan(ingested_at" in executed_plan(Shop.from_parquet(spark, small_dir).landed(before=at()).payments)
 
 
+def test_the_key_range_of_a_batch_reaches_the_scan_of_stored_state(spark, output, executed_plan):
+    table = UpsertTable(output, "table", ["id"], "id bigint")
+    table.commit(0, spark.range(100))
+    plan = executed_plan(table.read(matching=spark.range(40, 45)))
+    assert "GreaterThanOrEqual(id,40)" in plan and "LessThanOrEqual(id,44)" in plan
+
+
 def test_the_shortlist_does_not_sort_all_orders(sharded, medium_dir, executed_plan):
     plan = executed_plan(reports.review_shortlist(sharded, medium_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

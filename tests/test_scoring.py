@@ -80,9 +80,22 @@ def test_scoring_again_replaces_the_earlier_result(spark):
     assert tuples(score(score(orders, MEMO_RULES)).select("risk_score", "high_discount_flag")) == [(0, 0)]
 
 
-def test_rule_sets_survive_json_and_refuse_nonsense():
+def test_rule_sets_survive_json():
     assert RuleSet.from_json(MEMO_RULES.to_json()) == MEMO_RULES
     assert RuleSet.from_json('{"weights": {"COD_ORDER": 9}}').weights == {**STANDARD_RULES.weights, "COD_ORDER": 9}
-    for settings in ({"weights": {"TYPO": 1}}, {"weights": {"COD_ORDER": -1}}, {"medium_from": 70}):
-        with pytest.raises(ValueError):
-            STANDARD_RULES.changed(**settings)
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"weights": {"TYPO": 1}},
+        {"weights": {"COD_ORDER": -1}},
+        {"medium_from": 70},
+        {"new_user_days": "seven"},
+        {"full_reuse_orders": 0},
+        {"failure_steps": (0, 2)},
+    ],
+)
+def test_rule_sets_refuse_nonsense(settings):
+    with pytest.raises(ValueError):
+        STANDARD_RULES.changed(**settings)

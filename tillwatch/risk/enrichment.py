@@ -21,8 +21,9 @@ UNKNOWN_AGE_DAYS = 9999
 
 def categorized_lines(items: DataFrame, product_docs: DataFrame) -> DataFrame:
     """Each order line once per category of its product, or once as 'unknown'. ``listing`` numbers them from 0."""
-    # A product's set of categories can't outgrow the shop's list of category names.
-    categories = product_listings(product_docs).groupBy("product_id").agg(F.collect_set("category").alias("categories"))
+    # A product's categories can't outgrow the shop's list of category names. Sorted, they number alike on a retry.
+    listed_under = F.expr("sort_array(collect_set(category)) AS categories")
+    categories = product_listings(product_docs).groupBy("product_id").agg(listed_under)
     lines = items.select("order_id", strip("product_id").alias("product_id"), F.expr("coalesce(qty, 1) AS qty"))
     return (
         lookup(lines, categories, "product_id")

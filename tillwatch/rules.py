@@ -6,6 +6,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from decimal import Decimal
+from numbers import Real
 from typing import Any
 
 MAX_SCORE = 100
@@ -96,6 +97,12 @@ class RuleSet:
     def __post_init__(self) -> None:
         if mismatched := sorted(set(self.weights) ^ set(CODES)):
             raise ValueError(f"weights must name exactly the reason codes; check {mismatched}")
+        settings = asdict(self) | {"full_severity_pct": self.full_severity_pct or 0}
+        values = [*settings.pop("weights").values(), *settings.pop("failure_steps"), *settings.values()]
+        if not all(isinstance(value, Real) for value in values):
+            raise ValueError("weights, thresholds and bands must be numbers")
+        if self.full_reuse_orders <= 0 or not all(0 <= step <= 1 for step in self.failure_steps):
+            raise ValueError("full_reuse_orders must be positive, and failure_steps must lie between 0 and 1")
         if not all(0 <= weight <= MAX_SCORE for weight in self.weights.values()):
             raise ValueError(f"weights must lie between 0 and {MAX_SCORE}")
         if not 0 < self.medium_from <= self.high_from <= MAX_SCORE:

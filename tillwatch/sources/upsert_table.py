@@ -45,7 +45,7 @@ class UpsertTable:
             changes = changes.withColumn("_version", F.lit(version))
             if absorbed := [earlier for earlier in _folders(version) if earlier > version - _span(version)]:
                 changes = self._latest(changes.unionByName(self._changes(absorbed)))
-            self.store.publish(str(version), changes)
+            self.store.publish(str(version), changes.sortWithinPartitions(self.keys[0]))
         return self.upserts_of(version)
 
     def upserts_of(self, version: int) -> DataFrame:
@@ -54,14 +54,14 @@ class UpsertTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they stood before a version, by default the current ones.
 
-        ``matching`` restricts them to given values of some key columns. Its range in the first column is pushed into
-        the scan, so files that lie outside it are skipped.
+        ``matching`` restricts them to given values of some key columns. Its range in the first column, an id, is pushed
+        into the scan, so that files and pages outside it are skipped.
         """
         folders = _folders(self.commits() if before is None else before)
         changes = self._changes(folders)
         if matching is not None and folders:
             first = matching.columns[0]
-            in_range = F.col(first).between(matching.agg(F.min(first)).scalar(), matching.agg(F.max(first)).scalar())
+            in_range = F.col(first).between(*matching.agg(F.min(first), F.max(first)).first())
             changes = lookup(changes.where(in_range), matching.distinct(), matching.columns, "left_semi")
         return self._rows(self._latest(changes) if len(folders) > 1 else changes)
 

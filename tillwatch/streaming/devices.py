@@ -2,8 +2,9 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.functions.text import strip
 from tillwatch.operators.bursts import burst_cells, in_bursts
@@ -15,6 +16,8 @@ from tillwatch.sources.scratch import materialize
 from tillwatch.sources.upsert_table import UpsertTable
 from tillwatch.streaming.job import StreamJob
 
+_RUN_KEY = ["device_id", "burst_start", "burst_end"]
+
 
 class CouponDeviceAlerts(StreamJob):
     """Follows orders, and keeps an alert for each account device from which ``min_users`` users redeemed a coupon."""
@@ -49,6 +52,29 @@ class CouponDeviceAlerts(StreamJob):
         return self._alerts.read()
 
 
+class _DeviceHistory(UpsertTable):
+    """Rows that each cover a period of one device.
+
+    They are stored with their ``last_day``, because Spark skips Parquet files by dates but not by zoneless times.
+    """
+
+    def __init__(self, output: Output, name: str, schema: str, start: str, end: str) -> None:
+        columns = StructType.fromDDL(f"last_day date, {schema}")
+        super().__init__(output, name, columns.names, columns)
+        self._start, self._end = start, end
+
+    def dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("last_day", F.to_date(self._end))
+
+    def overlapping(self, before: int, rows: DataFrame, since: Column, until: Column) -> DataFrame:
+        """The stored rows that overlap the period which two aggregates of other rows give for their device."""
+        periods = rows.groupBy("device_id").agg(since.alias("since"), until.alias("until"))
+        recent = F.col("last_day") >= rows.agg(F.to_date(since)).first()[0]
+        stored = self.read(before, matching=rows.select("device_id")).where(recent)
+        overlaps = f"{self._end} >= since AND {self._start} <= until"
+        return lookup(stored, periods, "device_id", "inner").where(overlaps).drop("since", "until")
+
+
 class DeviceBursts(StreamJob):
     """Follows sessions, and keeps each device's unbroken runs of activity that hold ``min_sessions`` sessions.
 
@@ -60,48 +86,38 @@ class DeviceBursts(StreamJob):
         super().__init__(output)
         self._gap, self._min_sessions = gap, min_sessions
         activity = "device_id string, session_ts timestamp_ntz, session_id bigint, user_id bigint"
-        self._activity = UpsertTable(output, "activity", ["device_id", "session_ts", "session_id", "user_id"], activity)
+        self._activity = _DeviceHistory(output, "activity", activity, "session_ts", "session_ts")
         runs = "device_id string, burst_start timestamp_ntz, burst_end timestamp_ntz"
-        self._runs = UpsertTable(output, "runs", ["device_id", "burst_start", "burst_end"], runs)
-        self._bursts = UpsertTable(output, "device_bursts", self._runs.keys, f"{runs}, sessions bigint, users bigint")
+        self._runs = _DeviceHistory(output, "runs", runs, "burst_start", "burst_end")
+        self._bursts = UpsertTable(output, "device_bursts", _RUN_KEY, f"{runs}, sessions bigint, users bigint")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         seen = rows.select(strip("device_id").alias("device_id"), "session_ts", "session_id", "user_id")
-        activity = self._activity.commit(batch, seen.where("device_id != '' AND session_ts IS NOT NULL").distinct())
-        reopened = self._runs_near(activity, batch)
+        seen = seen.where("device_id != '' AND session_ts IS NOT NULL").distinct()
+        activity, reopened = self._activity.commit(batch, self._activity.dated(seen)), self._runs.read(before=0)
         if batch:
-            reopened = materialize(reopened, "reopened-runs")
-            activity = materialize(self._activity_of(reopened, batch).unionByName(activity).distinct(), "activity")
+            activity, reopened = self._with_reopened_runs(activity, batch)
 
         cells = materialize(burst_cells(activity, ["device_id"], "session_ts", self._gap), "cells")
-        runs = cells.where("opens_burst")
-        outgrown = reopened.join(runs, self._runs.keys, "anti")
         busy = cells.where(f"burst_events >= {self._min_sessions}")
         bursts = (
             in_bursts(activity, busy, ["device_id"], "session_ts", self._gap)
-            .groupBy("device_id", "burst_start", "burst_end")
+            .groupBy(_RUN_KEY)
             .agg(F.count_distinct("session_id").alias("sessions"), F.count_distinct("user_id").alias("users"))
             .where(f"sessions >= {self._min_sessions}")
         )
+        runs = self._runs.dated(cells.where("opens_burst"))
+        outgrown = reopened.join(runs, _RUN_KEY, "anti")
         self._runs.commit(batch, runs, deletes=outgrown)
         self._bursts.commit(batch, bursts, deletes=outgrown)
 
-    def _runs_near(self, activity: DataFrame, batch: int) -> DataFrame:
-        """The stored runs within a gap of the period that each device's new activity spans."""
+    def _with_reopened_runs(self, activity: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The new activity together with that of the stored runs within its reach, and those runs."""
         gap = F.lit(self._gap)
-        reach = activity.groupBy("device_id").agg(
-            (F.min("session_ts") - gap).alias("since"), (F.max("session_ts") + gap).alias("until")
-        )
-        recent = F.col("burst_end") >= reach.agg(F.min("since")).scalar()
-        runs = self._runs.read(before=batch, matching=reach.select("device_id")).where(recent)
-        return lookup(runs, reach, "device_id").where("burst_end >= since AND burst_start <= until")[runs.columns]
-
-    def _activity_of(self, runs: DataFrame, batch: int) -> DataFrame:
-        """The stored activity of consecutive runs."""
-        spans = runs.groupBy("device_id").agg(F.min("burst_start").alias("since"), F.max("burst_end").alias("until"))
-        recent = F.col("session_ts") >= spans.agg(F.min("since")).scalar()
-        stored = self._activity.read(before=batch, matching=spans.select("device_id")).where(recent)
-        return lookup(stored, spans, "device_id").where("session_ts BETWEEN since AND until")[stored.columns]
+        runs = self._runs.overlapping(batch, activity, F.min("session_ts") - gap, F.max("session_ts") + gap)
+        runs = materialize(runs, "reopened-runs")
+        earlier = self._activity.overlapping(batch, runs, F.min("burst_start"), F.max("burst_end"))
+        return materialize(earlier.unionByName(activity), "activity"), runs
 
     def result(self) -> DataFrame:
         return self._bursts.read()
