@@ -18,6 +18,10 @@ from tillwatch.sources.scratch import materialize
 RAPID = timedelta(minutes=10)
 SUSPICIOUS_FAILURES = 3
 
+# How long before and after a checkout a payment still belongs to it.
+PAID_EARLY = timedelta(minutes=5)
+PAID_LATE = timedelta(minutes=30)
+
 
 def distinct_attempts(payments: DataFrame) -> DataFrame:
     """Each payment that has an order and a time, once, with whether it ``failed`` and whether it ``succeeded``."""
@@ -61,29 +65,22 @@ def card_testing_bursts(
     )
 
 
-def failure_alerts(failures: DataFrame, within: timedelta = RAPID, count: int = SUSPICIOUS_FAILURES) -> DataFrame:
-    """The orders with ``count`` distinct failures ``within`` a period, and the time at which that first happened."""
+def alert_times(failures: DataFrame, within: timedelta = RAPID, count: int = SUSPICIOUS_FAILURES) -> DataFrame:
+    """For each order with ``count`` distinct failures ``within`` a period, the time at which that first happened."""
     # Any ``count`` failures in one cell raise the alert, so a cell's later ones can't make it earlier.
     cells = failures.withColumn("cell", time_cell("payment_ts", within))
     earliest = first_rows(cells, ["order_id", "cell"], ["payment_ts"], count, "failure_no")
     run_start = F.lag("payment_ts", count - 1).over(Window.partitionBy("order_id").orderBy("payment_ts"))
-    alerts = (
+    return (
         earliest.withColumn("completes_run", F.col("payment_ts") <= run_start + F.lit(within))
         .where("completes_run")
         .groupBy("order_id")
         .agg(F.min("payment_ts").alias("alert_ts"))
     )
-    totals = failures.groupBy("order_id").agg(
-        F.min("payment_ts").alias("first_failure_ts"), F.count("*").alias("failures")
-    )
-    return alerts.join(totals, "order_id")
 
 
 def checkout_attempts(
-    checkouts: DataFrame,
-    attempts: DataFrame,
-    before: timedelta = timedelta(minutes=5),
-    after: timedelta = timedelta(minutes=30),
+    checkouts: DataFrame, attempts: DataFrame, before: timedelta = PAID_EARLY, after: timedelta = PAID_LATE
 ) -> DataFrame:
     """For each distinct ``order_id`` and ``order_ts``, the ``distinct_attempts`` around it and whether one ``paid``."""
     ends = [

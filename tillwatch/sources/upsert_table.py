@@ -65,11 +65,6 @@ class UpsertTable:
             changes = lookup(changes.where(in_range), matching.distinct(), matching.columns, "left_semi")
         return self._rows(self._latest(changes) if len(folders) > 1 else changes)
 
-    def extend(self, version: int, rows: DataFrame, group: str) -> DataFrame:
-        """``commit`` rows, and return all stored rows of the groups that they belong to. ``group`` is a key column."""
-        stored = self.commit(version, rows)
-        return self.read(version + 1, matching=stored.select(group)) if version else stored
-
     def _changes(self, folders: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "integer")
         changes = self.store.spark.read.schema(schema).parquet(*(self.store.path(str(folder)) for folder in folders))

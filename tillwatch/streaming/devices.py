@@ -2,101 +2,104 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwatch.functions.text import strip
 from tillwatch.operators.bursts import burst_cells, in_bursts
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.unions import union_all
 from tillwatch.operators.versions import first_rows
 from tillwatch.risk.cleaning import current_users, normalize_orders
 from tillwatch.sources.output import Output
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.upsert_table import UpsertTable
+from tillwatch.streaming.history import History
 from tillwatch.streaming.job import StreamJob
 
-_RUN_KEY = ["device_id", "burst_start", "burst_end"]
+_RUN_BOUNDS = ["burst_start", "burst_end"]
+_RUN_KEY = ["device_id", *_RUN_BOUNDS]
 
 
 class CouponDeviceAlerts(StreamJob):
-    """Follows orders, and keeps an alert for each account device from which ``min_users`` users redeemed a coupon."""
+    """Follows orders, and keeps an alert for each account device from which ``min_users`` users redeemed a coupon.
+
+    Each device has a tally of its users and of the ``min_users`` earliest ones, so a crowded device is never recounted.
+    """
 
     def __init__(self, output: Output, users: DataFrame, min_users: int = 3) -> None:
         super().__init__(output)
         self._users, self._min_users = users, min_users
-        first_uses = "device_id string, user_id bigint, first_use_ts timestamp_ntz"
-        self._first_uses = UpsertTable(output, "first_uses", ["device_id", "user_id"], first_uses)
-        alerts = "device_id string, coupon_users bigint, first_use_ts timestamp_ntz, alert_ts timestamp_ntz"
-        self._alerts = UpsertTable(output, "coupon_device_alerts", ["device_id"], alerts)
+        first_use = "user_id bigint, device_id string, first_use_ts timestamp_ntz, was_known boolean"
+        self._first_uses = UpsertTable(output, "first_uses", ["user_id"], first_use)
+        earliest = "array<struct<first_use_ts timestamp_ntz, user_id bigint>>"
+        tally = f"device_id string, coupon_users bigint, earliest {earliest}"
+        self._tallies = UpsertTable(output, "device_tallies", ["device_id"], tally)
+        alert = "device_id string, coupon_users bigint, first_use_ts timestamp_ntz, alert_ts timestamp_ntz"
+        self._alerts = UpsertTable(output, "coupon_device_alerts", ["device_id"], alert)
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        uses = self._first_uses.commit(batch, self._new_or_earlier_uses(rows, batch))
+        stored = self._tallies.read(before=batch, matching=uses.select("device_id"))
+        counts = (
+            union_all([stored, uses.withColumn("coupon_users", F.expr("int(NOT was_known)"))])
+            .groupBy("device_id")
+            .agg(F.sum("coupon_users").alias("coupon_users"))
+        )
+        candidates = (
+            union_all([stored.select("device_id", F.inline("earliest")), uses])
+            .groupBy("device_id", "user_id")
+            .agg(F.min("first_use_ts").alias("first_use_ts"))
+        )
+        earliest = (
+            first_rows(candidates, ["device_id"], ["first_use_ts", "user_id"], self._min_users, "use_no")
+            .groupBy("device_id")
+            .agg(F.expr("sort_array(collect_list(struct(first_use_ts, user_id))) AS earliest"))
+        )
+        tallies = self._tallies.commit(batch, counts.join(earliest, "device_id"))
+        times = {"first_use_ts": F.array_min("earliest.first_use_ts"), "alert_ts": F.array_max("earliest.first_use_ts")}
+        self._alerts.commit(batch, tallies.where(f"coupon_users >= {self._min_users}").withColumns(times))
+
+    def _new_or_earlier_uses(self, rows: DataFrame, batch: int) -> DataFrame:
         redeemed = normalize_orders(rows).where("coupon_used_flag = 1 AND order_ts IS NOT NULL")
         redeemers = redeemed.groupBy("user_id").agg(F.min("order_ts").alias("first_use_ts"))
         accounts = current_users(lookup(self._users, redeemers, "user_id", "left_semi")).where("device_id != ''")
-        known = self._first_uses.read(before=batch, matching=redeemers.select("user_id"))
-        news = (
+        known = self._first_uses.read(before=batch, matching=redeemed.select("user_id"))
+        return (
             redeemers.join(accounts, "user_id")
-            .join(known.withColumnRenamed("first_use_ts", "known_ts"), ["device_id", "user_id"], "left")
-            .where("known_ts IS NULL OR first_use_ts < known_ts")
+            .join(known.selectExpr("user_id", "first_use_ts AS known_ts"), "user_id", "left")
+            .withColumn("was_known", F.col("known_ts").isNotNull())
+            .where("NOT was_known OR first_use_ts < known_ts")
         )
-        uses = self._first_uses.extend(batch, news, group="device_id")
-        totals = uses.groupBy("device_id").agg(
-            F.count("*").alias("coupon_users"), F.min("first_use_ts").alias("first_use_ts")
-        )
-        earliest = first_rows(uses, ["device_id"], ["first_use_ts"], self._min_users, "use_no")
-        triggers = earliest.where(f"use_no = {self._min_users}").selectExpr("device_id", "first_use_ts AS alert_ts")
-        self._alerts.commit(batch, totals.join(triggers, "device_id"))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
 
-class _DeviceHistory(UpsertTable):
-    """Rows that each cover a period of one device.
-
-    They are stored with their ``last_day``, because Spark skips Parquet files by dates but not by zoneless times.
-    """
-
-    def __init__(self, output: Output, name: str, schema: str, start: str, end: str) -> None:
-        columns = StructType.fromDDL(f"last_day date, {schema}")
-        super().__init__(output, name, columns.names, columns)
-        self._start, self._end = start, end
-
-    def dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("last_day", F.to_date(self._end))
-
-    def overlapping(self, before: int, rows: DataFrame, since: Column, until: Column) -> DataFrame:
-        """The stored rows that overlap the period which two aggregates of other rows give for their device."""
-        periods = rows.groupBy("device_id").agg(since.alias("since"), until.alias("until"))
-        recent = F.col("last_day") >= rows.agg(F.to_date(since)).first()[0]
-        stored = self.read(before, matching=rows.select("device_id")).where(recent)
-        overlaps = f"{self._end} >= since AND {self._start} <= until"
-        return lookup(stored, periods, "device_id", "inner").where(overlaps).drop("since", "until")
-
-
 class DeviceBursts(StreamJob):
     """Follows sessions, and keeps each device's unbroken runs of activity that hold ``min_sessions`` sessions.
 
-    The bounds of all runs are kept too, however short. A batch thus recounts only the stretch of each device's history
-    that its rows can extend or bridge, and withdraws the runs that grew or were merged.
+    The bounds of all runs are kept too, however short. A batch thus recounts only the runs that its rows can extend or
+    bridge, and withdraws those that grew or were merged. A device that never pauses is one run, recounted every batch.
     """
 
     def __init__(self, output: Output, gap: timedelta = timedelta(minutes=30), min_sessions: int = 5) -> None:
         super().__init__(output)
         self._gap, self._min_sessions = gap, min_sessions
         activity = "device_id string, session_ts timestamp_ntz, session_id bigint, user_id bigint"
-        self._activity = _DeviceHistory(output, "activity", activity, "session_ts", "session_ts")
-        runs = "device_id string, burst_start timestamp_ntz, burst_end timestamp_ntz"
-        self._runs = _DeviceHistory(output, "runs", runs, "burst_start", "burst_end")
-        self._bursts = UpsertTable(output, "device_bursts", _RUN_KEY, f"{runs}, sessions bigint, users bigint")
+        self._activity = History(output, "activity", activity, ["session_ts"])
+        run = "device_id string, burst_start timestamp_ntz, burst_end timestamp_ntz"
+        self._runs = History(output, "runs", run, _RUN_BOUNDS)
+        self._bursts = UpsertTable(output, "device_bursts", _RUN_KEY, f"{run}, sessions bigint, users bigint")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         seen = rows.select(strip("device_id").alias("device_id"), "session_ts", "session_id", "user_id")
-        seen = seen.where("device_id != '' AND session_ts IS NOT NULL").distinct()
-        activity, reopened = self._activity.commit(batch, self._activity.dated(seen)), self._runs.read(before=0)
+        activity = self._activity.add(batch, seen.where("device_id != '' AND session_ts IS NOT NULL").distinct())
+        reopened = self._runs.near(batch, activity, ["session_ts"], self._gap, self._gap)
         if batch:
-            activity, reopened = self._with_reopened_runs(activity, batch)
+            reopened = materialize(reopened, "reopened-runs")
+            earlier = self._activity.near(batch, reopened, _RUN_BOUNDS, timedelta(), timedelta())
+            activity = materialize(earlier.unionByName(activity), "activity")
 
         cells = materialize(burst_cells(activity, ["device_id"], "session_ts", self._gap), "cells")
         busy = cells.where(f"burst_events >= {self._min_sessions}")
@@ -106,18 +109,10 @@ class DeviceBursts(StreamJob):
             .agg(F.count_distinct("session_id").alias("sessions"), F.count_distinct("user_id").alias("users"))
             .where(f"sessions >= {self._min_sessions}")
         )
-        runs = self._runs.dated(cells.where("opens_burst"))
+        runs = cells.where("opens_burst")
         outgrown = reopened.join(runs, _RUN_KEY, "anti")
-        self._runs.commit(batch, runs, deletes=outgrown)
+        self._runs.add(batch, runs, removing=outgrown)
         self._bursts.commit(batch, bursts, deletes=outgrown)
 
-    def _with_reopened_runs(self, activity: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """The new activity together with that of the stored runs within its reach, and those runs."""
-        gap = F.lit(self._gap)
-        runs = self._runs.overlapping(batch, activity, F.min("session_ts") - gap, F.max("session_ts") + gap)
-        runs = materialize(runs, "reopened-runs")
-        earlier = self._activity.overlapping(batch, runs, F.min("burst_start"), F.max("burst_end"))
-        return materialize(earlier.unionByName(activity), "activity"), runs
-
     def result(self) -> DataFrame:
         return self._bursts.read()

@@ -3,32 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.detectors.payments import checkout_attempts, distinct_attempts, failure_alerts
+from tillwatch.detectors.payments import PAID_EARLY, PAID_LATE, RAPID, alert_times, checkout_attempts, distinct_attempts
 from tillwatch.functions.text import mentions
+from tillwatch.operators.unions import union_all
 from tillwatch.risk.cleaning import CASH_ON_DELIVERY
 from tillwatch.sources.output import Output
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.upsert_table import UpsertTable
+from tillwatch.streaming.history import History
 from tillwatch.streaming.job import StreamJob
 
-_ATTEMPT_KEY = ("order_id", "payment_id")
-_ATTEMPTS = "order_id bigint, payment_id bigint, payment_ts timestamp_ntz, failed boolean, succeeded boolean"
-_CHECKOUT_KEY = ("order_id", "order_ts")
+_PAYMENTS = "order_id bigint, payment_id bigint, payment_ts timestamp_ntz"
 _CHECKOUTS = "order_id bigint, order_ts timestamp_ntz"
+_CHECKOUT_KEY = ["order_id", "order_ts"]
 
 
 class PaymentFailureAlerts(StreamJob):
-    """Follows payments, and keeps an alert for each order that collects three failures within ten minutes."""
+    """Follows payments, and keeps an alert for each order that collects three failures within ten minutes.
+
+    A tally per order is updated from each batch's new failures and the stored ones within ten minutes of them.
+    """
 
     def __init__(self, output: Output) -> None:
         super().__init__(output)
-        self._failures = UpsertTable(output, "failures", _ATTEMPT_KEY, _ATTEMPTS)
-        alerts = "order_id bigint, alert_ts timestamp_ntz, first_failure_ts timestamp_ntz, failures bigint"
-        self._alerts = UpsertTable(output, "payment_failure_alerts", ["order_id"], alerts)
+        self._failures = History(output, "failures", _PAYMENTS, ["payment_ts"])
+        tally = "order_id bigint, alert_ts timestamp_ntz, first_failure_ts timestamp_ntz, failures bigint"
+        self._tallies = UpsertTable(output, "failure_tallies", ["order_id"], tally)
+        self._alerts = UpsertTable(output, "payment_failure_alerts", ["order_id"], tally)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        failures = self._failures.extend(batch, distinct_attempts(rows).where("failed"), group="order_id")
-        self._alerts.commit(batch, failure_alerts(failures))
+        arrived = self._failures.add(batch, distinct_attempts(rows).where("failed"))
+        known = self._failures.near(batch, arrived, ["payment_ts"], RAPID, RAPID)
+        new = arrived.join(known, "payment_id", "anti")
+        parts = [
+            self._tallies.read(before=batch, matching=arrived.select("order_id")),
+            new.selectExpr("order_id", "payment_ts AS first_failure_ts", "1 AS failures"),
+            alert_times(new.unionByName(known)),
+        ]
+        merged = F.min("alert_ts"), F.min("first_failure_ts"), F.sum("failures")
+        tallies = union_all(parts).groupBy("order_id").agg(*merged).toDF(*self._tallies.schema.names)
+        self._alerts.commit(batch, self._tallies.commit(batch, tallies).where("alert_ts IS NOT NULL"))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -37,28 +51,31 @@ class PaymentFailureAlerts(StreamJob):
 def checkouts_and_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The prepaid checkouts of an order stream and a payment stream as one stream, for ``UnpaidOrders``."""
     prepaid = orders.where(F.col("order_ts").isNotNull() & ~mentions("payment_method", CASH_ON_DELIVERY))
-    return prepaid.select(*_CHECKOUT_KEY).unionByName(payments, allowMissingColumns=True)
+    return union_all([prepaid.select(_CHECKOUT_KEY), payments])
 
 
 class UnpaidOrders(StreamJob):
-    """Holds each prepaid checkout until a successful payment for it is known, however late that arrives."""
+    """Holds each prepaid checkout until a successful payment for it is known, however late that arrives.
+
+    A batch judges its own checkouts, and judges again the stored ones that its payments may belong to.
+    """
 
     def __init__(self, output: Output) -> None:
         super().__init__(output)
-        self._checkouts = UpsertTable(output, "checkouts", _CHECKOUT_KEY, _CHECKOUTS)
-        self._attempts = UpsertTable(output, "attempts", _ATTEMPT_KEY, _ATTEMPTS)
+        self._checkouts = History(output, "checkouts", _CHECKOUTS, ["order_ts"])
+        self._attempts = History(output, "attempts", f"{_PAYMENTS}, failed boolean, succeeded boolean", ["payment_ts"])
         held = f"{_CHECKOUTS}, attempts bigint, failed_attempts bigint, last_attempt_ts timestamp_ntz"
         self._held = UpsertTable(output, "held_checkouts", _CHECKOUT_KEY, held)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        checkouts = self._checkouts.commit(batch, rows.select(*_CHECKOUT_KEY).dropna().distinct())
-        attempts = self._attempts.commit(batch, distinct_attempts(rows))
-        touched = checkouts.select("order_id").union(attempts.select("order_id"))
+        checkouts = self._checkouts.add(batch, rows.select(_CHECKOUT_KEY).dropna().distinct())
+        attempts = self._attempts.add(batch, distinct_attempts(rows))
         if batch:
-            checkouts = self._checkouts.read(before=batch + 1, matching=touched)
-            attempts = self._attempts.read(before=batch + 1, matching=touched)
+            reopened = self._checkouts.near(batch, attempts, ["payment_ts"], before=PAID_LATE, after=PAID_EARLY)
+            checkouts = materialize(checkouts.unionByName(reopened).distinct(), "checkouts")
+            attempts = self._attempts.near(batch + 1, checkouts, ["order_ts"], before=PAID_EARLY, after=PAID_LATE)
         unpaid = materialize(checkout_attempts(checkouts, attempts).where("NOT paid"), "unpaid")
-        released = self._held.read(before=batch, matching=touched).join(unpaid, list(_CHECKOUT_KEY), "anti")
+        released = self._held.read(before=batch, matching=checkouts).join(unpaid, _CHECKOUT_KEY, "anti")
         self._held.commit(batch, unpaid, deletes=released)
 
     def result(self) -> DataFrame:
