@@ -19,6 +19,8 @@ from tillwatch.sources.scratch import materialize_measuring
 
 INTERCEPT = "INTERCEPT"
 
+_DIGITS = 3
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -45,7 +47,9 @@ class LogisticModel:
             family="binomial", weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=300
         )
         fitted = estimator.fit(VectorAssembler(inputCols=columns, outputCol="features").transform(weighted))
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+        # The last digits depend on the order in which tasks finish; without them, a rerun gives the same model.
+        intercept, *coefficients = (round(float(value), _DIGITS) for value in (fitted.intercept, *fitted.coefficients))
+        return cls(intercept, dict(zip(features, coefficients)))
 
     def probability(self) -> Column:
         terms = "".join(f" + {coefficient!r}D * ({feature})" for feature, coefficient in self.coefficients.items())
