@@ -136,15 +136,16 @@ def _smoothing_step(shared_links: DataFrame, nodes: DataFrame, step: float) -> D
 def smooth(shared_links: DataFrame, nodes: DataFrame, tolerance: float) -> DataFrame:
     """Solve for a ``value`` per node that is half its ``own`` value and half the mean of its hubs' means.
 
-    ``nodes`` has ``node``, a positive ``own`` and its number of ``hubs``. ``shared_links`` are the links of hubs with
-    several nodes, whose size the caller must have bounded. Iterates until every residual is within ``tolerance`` of
-    half the own value, which proves every value to be within that relative error.
+    ``nodes`` has ``node``, ``own`` and its number of ``hubs``. ``shared_links`` are the links of hubs with several
+    nodes, whose size the caller must have bounded. Iterates until every residual is within ``tolerance`` of half the
+    own value, which for own values from 1 on proves every value to be within that relative error.
     """
     connected = nodes.withColumn("value", F.col("own"))
     error = math.inf
     while error is not None and error > tolerance:
         for step in (*_SMOOTHING_STEPS, 1):
             connected = _smoothing_step(shared_links, connected, step)
-        connected, error = materialize_measuring(connected, "smoothed", F.expr("max(2 * abs(residual) / own)"))
+        worst = F.expr("max(2 * abs(residual) / greatest(own, 1))")
+        connected, error = materialize_measuring(connected, "smoothed", worst)
     solved = nodes.join(connected.select("node", "value"), "node", "left")
     return solved.selectExpr("node", "own", "coalesce(value, own) AS value")

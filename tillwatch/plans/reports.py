@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.reports import exposure, guardrails, patterns, pilots, publishing, queue, summary, weekly
 from tillwatch.risk import enrichment
 from tillwatch.risk.cleaning import clean_orders, current_sessions
-from tillwatch.risk.fact import enriched_orders, scored_orders
+from tillwatch.risk.fact import scored_orders, with_details
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.sources.output import Output
 from tillwatch.sources.shop import Shop
@@ -176,15 +176,15 @@ def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 2,000 rows of the full order table, for spot checks."""
-    return publishing.fact_sample(enriched_orders(Shop.from_parquet(spark, data_dir)))
+    shop = Shop.from_parquet(spark, data_dir)
+    return with_details(publishing.fact_sample(scored_orders(shop, carry=["order_ts"])), shop)
 
 
 def dashboard_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: RuleSet = STANDARD_RULES
 ) -> DataFrame:
     """Publish the twelve dashboard tables from one validated scoring run, and list what was written."""
-    fact = publishing.validated_fact(Shop.from_parquet(spark, data_dir), rules)
-    return publishing.publish_dashboard(fact, Output(spark, out_dir))
+    return publishing.refresh_dashboard(Shop.from_parquet(spark, data_dir), Output(spark, out_dir), rules)
 
 
 def guardrail_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

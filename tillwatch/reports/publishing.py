@@ -1,12 +1,15 @@
 """Publishing sets of tables that all come from one validated scoring run."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import money_total, total
 from tillwatch.operators.unions import labelled_union
 from tillwatch.reports import patterns, pilots, queue, summary, weekly
-from tillwatch.risk.fact import enriched_orders
+from tillwatch.risk.enrichment import with_coupons, with_sessions
+from tillwatch.risk.fact import enriched_orders, scored_orders, with_details
 from tillwatch.risk.validation import require_valid
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.sources.output import Output
@@ -20,7 +23,7 @@ def validated_fact(shop: Shop, rules: RuleSet = STANDARD_RULES) -> DataFrame:
 
 
 def fact_sample(fact: DataFrame, size: int = 2000) -> DataFrame:
-    """The earliest orders with all their columns, for spot checks."""
+    """The earliest orders, for spot checks."""
     return fact.orderBy(F.asc_nulls_last("order_ts"), "order_id").limit(size)
 
 
@@ -50,23 +53,35 @@ def publish_curated_tables(fact: DataFrame, output: Output) -> DataFrame:
     return labelled_union("table_name", measured)
 
 
-def publish_dashboard(fact: DataFrame, output: Output) -> DataFrame:
-    """Replace the twelve dashboard tables. Returns the rows and orders of each, measured on what was written."""
-    riskiest = materialize(patterns.risk_drivers(fact), "riskiest")
+def refresh_dashboard(shop: Shop, output: Output, rules: RuleSet = STANDARD_RULES) -> DataFrame:
+    """Score, validate and ``publish_dashboard`` without building the full order table for all orders."""
+    scored = scored_orders(shop, rules)
+    stored = materialize(with_sessions(scored, shop.sessions).select(*scored.columns, "channel"), "scored")
+    require_valid(with_coupons(stored, shop.coupons))
+    return publish_dashboard(stored, output, lambda sample: with_details(sample, shop))
+
+
+def publish_dashboard(
+    fact: DataFrame, output: Output, detailed: Callable[[DataFrame], DataFrame] = lambda sample: sample
+) -> DataFrame:
+    """Replace the twelve dashboard tables. Returns the rows and orders of each, measured on what was written.
+
+    ``fact`` holds validated scored orders with their channel; ``detailed`` adds any columns that the sample lacks.
+    """
     written = output.publish_all(
         {
             "executive_summary": lambda: summary.executive_summary(fact),
             "kpi_weekly": lambda: weekly.weekly_kpis(weekly.user_weeks(fact)),
             "patterns": lambda: patterns.patterns_summary(fact),
-            "top_coupons": lambda: riskiest.where("driver = 'coupon'"),
-            "by_payment_method": lambda: riskiest.where("driver = 'payment_method'"),
-            "by_device": lambda: riskiest.where("driver = 'device'"),
-            "by_channel": lambda: riskiest.where("driver = 'channel'"),
+            "top_coupons": lambda: patterns.risk_drivers(fact, ["coupon"]),
+            "by_payment_method": lambda: patterns.risk_drivers(fact, ["payment_method"]),
+            "by_device": lambda: patterns.risk_drivers(fact, ["device"]),
+            "by_channel": lambda: patterns.risk_drivers(fact, ["channel"]),
             "investigation_queue": lambda: queue.shortlist(fact),
             "queue_summary": lambda: queue.workload(fact),
             "controls_impact": lambda: summary.controls_impact(fact),
             "experiment_plan": lambda: pilots.experiment_plan(output.spark),
-            "sample_fact": lambda: fact_sample(fact),
+            "sample_fact": lambda: detailed(fact_sample(fact)),
         }
     )
 

@@ -48,6 +48,16 @@ REPORT_INPUTS = (
     "bad_outcome_flag",
 )
 
+# The column by which each table's rows belong to an order.
+_LINKED_BY = {
+    "shop_users": "user_id",
+    "shop_sessions": "session_id",
+    "order_items": "order_id",
+    "payments": "order_id",
+    "shipments": "order_id",
+    "refunds": "order_id",
+}
+
 
 def order_facts(shop: Shop) -> DataFrame:
     """One row per order with everything that doesn't depend on other orders."""
@@ -62,9 +72,13 @@ def order_facts(shop: Shop) -> DataFrame:
 
 def narrowed_to(shop: Shop, orders: DataFrame) -> Shop:
     """A shop with only the given raw order rows and the rows that belong to them, so that no others are aggregated."""
-    keys = {"shop_users": "user_id"} | dict.fromkeys(("order_items", "payments", "shipments", "refunds"), "order_id")
-    related = {name: lookup(shop.table(name), orders[[key]].distinct(), key, "left_semi") for name, key in keys.items()}
-    return shop.replacing(shop_orders=orders, **related)
+
+    def table(name: str) -> DataFrame:
+        if key := _LINKED_BY.get(name):
+            return lookup(shop.table(name), orders.select(key).distinct(), key, "left_semi")
+        return shop.table(name)
+
+    return Shop(table).replacing(shop_orders=orders)
 
 
 def scoring_inputs(facts: DataFrame, *carry: str) -> DataFrame:
@@ -86,8 +100,24 @@ def scored_orders(shop: Shop, rules: RuleSet = STANDARD_RULES, carry: Sequence[s
     return score_facts(materialize(scoring_inputs(order_facts(shop), *carry), "order-facts"), rules)
 
 
+def _detailed_facts(shop: Shop) -> DataFrame:
+    return enrichment.with_sessions(order_facts(shop).drop(*ARRIVAL_COLUMNS), shop.sessions)
+
+
+def _completed(scored: DataFrame, shop: Shop) -> DataFrame:
+    fact = enrichment.with_coupons(scored, shop.coupons)
+    return fact.selectExpr(f"* EXCEPT ({', '.join(DECISION_COLUMNS)})", *DECISION_COLUMNS)
+
+
 def enriched_orders(shop: Shop, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """``scored_orders`` with every column of the order, its account and its session, and the coupon's percentage."""
-    facts = enrichment.with_sessions(order_facts(shop).drop(*ARRIVAL_COLUMNS), shop.sessions)
-    fact = enrichment.with_coupons(score_facts(materialize(facts, "order-facts"), rules), shop.coupons)
-    return fact.selectExpr(f"* EXCEPT ({', '.join(DECISION_COLUMNS)})", *DECISION_COLUMNS)
+    return _completed(score_facts(materialize(_detailed_facts(shop), "order-facts"), rules), shop)
+
+
+def with_details(scored: DataFrame, shop: Shop) -> DataFrame:
+    """The ``enriched_orders`` rows of a few scored orders, without carrying those columns for all the others."""
+    scored = materialize(scored, "chosen-orders")
+    versions = materialize(lookup(shop.orders, scored.select("order_id"), "order_id", "left_semi"), "chosen-versions")
+    details = _detailed_facts(narrowed_to(shop, versions))
+    judgement = scored.drop(*details.drop("order_id").columns)
+    return _completed(details.join(judgement, "order_id"), shop)

@@ -6,7 +6,7 @@ totals of its entities. All entity types share one timeline, so the whole histor
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import stacked
@@ -21,6 +21,18 @@ from tillwatch.sources.scratch import materialize
 _HISTORY_COLUMNS = ("order_id", "order_ts", "user_id", "device_id", "shipping_pincode", "coupon_used_flag")
 _OWN_MEASURES = ("net_amount", "discount_pct", "cod_flag", "days_since_signup", "failed_attempts")
 
+_KINDS = {"device_id": 0, "shipping_pincode": 1, "user_id": 2, "top_category": 3}
+
+# Each measure is an entity's running count of its orders ("placed") or of its follow-up events ("followed").
+_MEASURES = {
+    "device_orders_count": ("device_id", "placed"),
+    "pincode_orders_count": ("shipping_pincode", "placed"),
+    "coupon_orders_user": ("user_id", "placed"),
+    "coupon_users_per_device": ("device_id", "followed"),
+    "prior_refunds_count": ("user_id", "followed"),
+    "pincode_returns": ("shipping_pincode", "followed"),
+}
+
 
 def _history(orders: DataFrame, refunds: DataFrame, shipments: DataFrame) -> DataFrame:
     """The orders that have a time, with the times at which their first refund and return became known."""
@@ -35,63 +47,51 @@ def _history(orders: DataFrame, refunds: DataFrame, shipments: DataFrame) -> Dat
     return materialize(history, "order-history")
 
 
-def _signal_events(history: DataFrame) -> dict[str, list[DataFrame]]:
-    """By entity column, the events: that column, an ``order_id``, a time ``at``, and what they add to the totals."""
+def _follow_ups(history: DataFrame) -> DataFrame:
+    """The events that can come apart from an order: a device's new coupon user, a return and a refund."""
     first_redemptions = (
         history.where("coupon_used_flag = 1 AND user_id IS NOT NULL")
         .groupBy("device_id", "user_id")
-        .agg(F.expr("min(order_id) AS order_id"), F.expr("min(order_ts) AS at"))
+        .agg(F.expr("min(order_id) AS order_id"), F.expr("min(order_ts) AS redeemed_at"))
     )
-
-    def counted(orders: DataFrame, entity: str, at: str, measure: str) -> DataFrame:
-        return orders.selectExpr(entity, "order_id", f"{at} AS at", f"1 AS {measure}")
-
-    return {
-        "device_id": [
-            counted(history, "device_id", "order_ts", "device_orders_count"),
-            counted(first_redemptions, "device_id", "at", "coupon_users_per_device"),
-        ],
-        "shipping_pincode": [
-            counted(history, "shipping_pincode", "order_ts", "pincode_orders_count"),
-            counted(history, "shipping_pincode", "returned_at", "pincode_returns"),
-        ],
-        "user_id": [
-            counted(history.where("coupon_used_flag = 1"), "user_id", "order_ts", "coupon_orders_user"),
-            counted(history, "user_id", "refunded_at", "prior_refunds_count"),
-        ],
+    sources = {
+        "device_id": (first_redemptions, "redeemed_at"),
+        "shipping_pincode": (history, "returned_at"),
+        "user_id": (history, "refunded_at"),
     }
-
-
-def _totals_per_order(history: DataFrame, events_by_entity: Mapping[str, list[DataFrame]]) -> DataFrame:
-    parts = [
-        events.selectExpr(f"{kind} AS kind", f"string({entity}) AS entity", f"* EXCEPT ({entity})")
-        for kind, (entity, sources) in enumerate(events_by_entity.items())
-        for events in sources
-    ]
-    events = union_all(parts).dropna(subset=["entity", "at"])
-    measures = events.drop("kind", "entity", "order_id", "at").columns
-    entities = [(F.lit(kind), F.col(entity).cast("string")) for kind, entity in enumerate(events_by_entity)]
-    probes = history.select("order_id", F.expr("order_ts AS at"), stacked(["kind", "entity"], entities))
+    return union_all(
+        rows.selectExpr("order_id", f"{at} AS at", f"{_KINDS[entity]} AS kind", f"string({entity}) AS entity")
+        for entity, (rows, at) in sources.items()
+    ).withColumn("followed", F.lit(1))
+
+
+def _totals_per_order(history: DataFrame, category_terms: Mapping[str, Column]) -> DataFrame:
+    """``_MEASURES`` for each order, and the sums of ``category_terms`` over its category's orders so far."""
+    entities = [entity for entity in _KINDS if category_terms or entity != "top_category"]
+    sides = stacked(["kind", "entity"], [(F.lit(_KINDS[entity]), F.col(entity).cast("string")) for entity in entities])
+    orders = history.select("*", F.expr("order_ts AS at"), sides).where("entity IS NOT NULL")
+    probes = orders.select("order_id", "at", "kind", "entity")
+
+    in_category = F.col("kind") == _KINDS["top_category"]
+    terms = [F.when(in_category, term).alias(name) for name, term in category_terms.items()]
+    # Of a user's orders, only those with a coupon are counted.
+    counted = orders.where(f"kind != {_KINDS['user_id']} OR coupon_used_flag = 1")
+    events = union_all([counted.select(*probes.columns, F.expr("1 AS placed"), *terms), _follow_ups(history)])
+
+    sums = ["placed", "followed", *category_terms]
+    measures = [f"sum(if(kind = {_KINDS[key]}, {count}, 0)) AS {name}" for name, (key, count) in _MEASURES.items()]
     return (
-        totals_as_of(probes.where("entity IS NOT NULL"), events, ["kind", "entity"], measures)
+        totals_as_of(probes, events.dropna(subset=["entity", "at"]), ["entity", "kind"], sums)
         .groupBy("order_id")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+        .agg(*map(F.expr, measures), *(F.sum(name).alias(name) for name in category_terms))
         .withColumn("pincode_rto_rate", F.expr("pincode_returns / pincode_orders_count"))
+        .drop("pincode_returns")
     )
 
 
 def signals_at_order_time(orders: DataFrame, refunds: DataFrame, shipments: DataFrame) -> DataFrame:
     """The user, device and pincode measures of each order with a time, from what was known by then."""
-    history = _history(orders.select(*_HISTORY_COLUMNS), refunds, shipments)
-    return _totals_per_order(history, _signal_events(history)).select(
-        "order_id",
-        "device_orders_count",
-        "pincode_orders_count",
-        "coupon_orders_user",
-        "coupon_users_per_device",
-        "prior_refunds_count",
-        "pincode_rto_rate",
-    )
+    return _totals_per_order(_history(orders.select(*_HISTORY_COLUMNS), refunds, shipments), category_terms={})
 
 
 def scores_at_order_time(
@@ -100,9 +100,7 @@ def scores_at_order_time(
     """Each order's score from what was known when it was placed, beside its ``hindsight_score``."""
     orders = scored.selectExpr(*_HISTORY_COLUMNS, *_OWN_MEASURES, "top_category", "risk_score AS hindsight_score")
     history = _history(orders, refunds, shipments)
-    moments = [term.alias(name) for name, term in moment_terms("net_amount").items()]
-    values = history.select("top_category", "order_id", F.expr("order_ts AS at"), *moments)
-    totals = _totals_per_order(history, {**_signal_events(history), "top_category": [values]})
+    totals = _totals_per_order(history, moment_terms("net_amount"))
     known = history.select("order_id", "coupon_used_flag", "hindsight_score", *_OWN_MEASURES).join(totals, "order_id")
     rescored = score(with_z_score(known.withColumn("spread", spread()), "net_amount", "net_amount_z"), rules)
     return rescored.select("order_id", "risk_score", "risk_band", "reason_1", "hindsight_score")
