@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,6 +16,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in listed] == list(jobs())
 
 
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(jobs())
+
+
 def test_a_job_runs_under_rules_from_a_file(spark, small_dir, tmp_path):
     rules = tmp_path / "rules.json"
     rules.write_text('{"medium_from": 1, "high_from": 1}')

@@ -2,12 +2,13 @@
 
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 
 from tests.support import frame, tuples
 from tillwatch.risk.validation import ValidationError, check_fact, require_valid
-from tillwatch.sources.scratch import materialize, scratch_scope
+from tillwatch.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillwatch.sources.upsert_table import UpsertTable
 
 SCHEMA = "key int, value string"
@@ -23,6 +24,12 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
 def test_an_upsert_table_behaves_like_a_dict_at_every_version(spark, output):
     table, random, states = UpsertTable(output, "table", ["key"], SCHEMA), Random(6), [{}]
     for version in range(18):

@@ -42,7 +42,10 @@ def product_listings(product_docs: DataFrame) -> DataFrame:
     # One product that repeats a member name fails its whole list, which is then read product by product.
     whole, one_by_one = _PRODUCTS.format("whole"), f"transform({_PRODUCTS.format('texts')}, p -> try_parse_json(p))"
     return (
-        product_docs.select("body", _parsed("variant").alias("whole"))
+        product_docs.select("body")
+        # Parsing costs far more than reading, so the documents of one well-compressed file deserve several tasks.
+        .hint("rebalance")
+        .withColumn("whole", _parsed("variant"))
         .select("whole", F.when(F.expr("whole.error IS NOT NULL"), _parsed("string")).alias("texts"))
         .selectExpr(f"explode(coalesce({whole}, {one_by_one})) AS product")
         .select(
