@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_same, select, to_spark, tuples
 from tillwatch import cli
@@ -96,6 +97,12 @@ def test_unusable_inputs_are_named(spark, tmp_path, changes, error, message):
         read_raw_folder(spark, export(tmp_path / "raw", **changes))
 
 
+def test_ids_that_are_not_numbers_fail_instead_of_turning_into_guests(spark, tmp_path):
+    shop = read_raw_folder(spark, export(tmp_path / "raw", orders="order_id,user_id\n1,\n2,7.0\n3,U1\n"))
+    with pytest.raises(SparkRuntimeException, match="orders.csv needs text ids, since it has the user_id U1"):
+        shop.orders.select("user_id").collect()
+
+
 def test_the_run_publishes_the_five_tables_over_what_a_stopped_run_left(spark, unruly_dir, raw_dir, tmp_path):
     (tmp_path / "kpi_weekly").mkdir()
     (tmp_path / "kpi_weekly" / "part-00000.csv").write_text("week_start,orders\n2025-01-06,")

@@ -74,7 +74,10 @@ def ranked_patterns(scored: DataFrame, kind: str) -> DataFrame:
 
 def patterns_summary(scored: DataFrame, count: int = 10) -> DataFrame:
     """The most suspicious coupons, pincodes and devices in one table; figures that a type lacks are null."""
-    return _leading(profiles(scored, list(PATTERN_FIGURES)), _suspicion_order(), count).select(
+    kinds = list(PATTERN_FIGURES)
+    leading = _leading(profiles(scored, kinds), _suspicion_order(), count)
+    in_order = leading.orderBy(F.array_position(F.lit(kinds), F.col("kind")), "rank").limit(count * len(kinds))
+    return in_order.select(
         _only_for("entity", "coupon").alias("coupon_id"),
         "orders",
         "refund_amount",

@@ -71,7 +71,7 @@ def publish_dashboard(
     written = output.publish_all(
         {
             "executive_summary": lambda: summary.executive_summary(fact),
-            "kpi_weekly": lambda: weekly.weekly_kpis(weekly.user_weeks(fact)),
+            "kpi_weekly": lambda: weekly.weekly_kpis(weekly.user_weeks(fact)).orderBy("week_start"),
             "patterns": lambda: patterns.patterns_summary(fact),
             "top_coupons": lambda: patterns.risk_drivers(fact, ["coupon"]),
             "by_payment_method": lambda: patterns.risk_drivers(fact, ["payment_method"]),

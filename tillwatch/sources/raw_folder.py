@@ -75,7 +75,10 @@ def _typed(text: Column, data_type: DataType, dialect: Dialect) -> Column:
 
 
 def conform(text_rows: DataFrame, table: str, dialect: Dialect) -> DataFrame:
-    """Give columns of text a table's names and types. Unusable values become null; unknown columns pass through."""
+    """Give columns of text a table's names and types.
+
+    Unknown columns pass through. Unusable values become null, except that an unusable id fails the job that reads it.
+    """
     spec, header = CSV_INPUTS[table], text_rows.columns
     if spec.required not in header:
         raise ValueError(f"{spec.file_name} lacks the required column {spec.required}")
@@ -87,7 +90,12 @@ def conform(text_rows: DataFrame, table: str, dialect: Dialect) -> DataFrame:
         text = F.col(quoted(name))
         if dialect.missing_words:
             text = F.when(~text.isin(*dialect.missing_words), text)
-        return _typed(strip(text), data_type, dialect).alias(name)
+        value = _typed(strip(text), data_type, dialect)
+        if name.endswith("_id") and isinstance(data_type, IntegralType):
+            # Reading such an id as null would quietly cut the row off from its user, session or order.
+            problem = F.concat(F.lit(f"{spec.file_name} needs text ids, since it has the {name} "), text)
+            value = F.coalesce(value, F.when(strip(text) != "", F.raise_error(problem)))
+        return value.alias(name)
 
     types = {declared.name: declared.dataType for declared in schema_of(table)}
     types |= {name: StringType() for name in types if dialect.text_ids and name.endswith("_id")}

@@ -32,7 +32,10 @@ class UpsertTable:
 
     def commits(self) -> int:
         """The number of commits so far, which is also the next version."""
-        return bisect_left(range(2**31), True, key=lambda version: not self.is_committed(version))
+        bound = 1
+        while self.is_committed(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=lambda version: not self.is_committed(version))
 
     def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         """Store changes, at most one per key, as ``version``; versions count from 0. Returns the stored upserts."""
