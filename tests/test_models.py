@@ -176,6 +176,12 @@ def test_tuning_finds_the_real_signal_and_promotes_only_winners(misjudged):
     assert in_production > history[-1].starting_quality + 0.15
 
 
+def test_verdicts_before_the_first_contest_still_train_the_challengers(misjudged):
+    history = tuned(misjudged, contests=2)
+    assert [(week.training_verdicts, week.week_verdicts) for week in history] == [(0, 1800), (1800, 600), (2400, 600)]
+    assert history[-1].challenger_quality == tuned(misjudged)[-1].challenger_quality
+
+
 def test_tuning_never_looks_ahead_and_needs_enough_verdicts(misjudged):
     assert tuned(misjudged.where("order_id % 5 < 3")) == tuned(misjudged)[:3]
     assert {week.rules_in_force for week in tuned(misjudged, min_each=600)} == {STANDARD_RULES.to_json()}

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -71,6 +72,8 @@ def _job_options(args: argparse.Namespace) -> dict[str, object]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
     if args.command == "list":
         for name, job in jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")

@@ -8,7 +8,7 @@ least-squares fit, and once for each challenger's score histogram. Both summarie
 options below, not by the number of orders.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 import numpy as np
@@ -84,13 +84,13 @@ def _fit_challenger(products: np.ndarray, features: _Features, start: RuleSet) -
 
 
 def _score_histograms(examples: DataFrame, features: _Features, candidates: Mapping[date, RuleSet]) -> np.ndarray:
-    """The verdicts by candidate, week, label and score. Candidates and weeks are numbered alike."""
+    """The verdicts by candidate, week of a candidate, label and score. Earlier weeks count as the first."""
     rows = [
         (number, features.used_by(rules), [rules.weights[code] * POINT for code in CODES])
         for number, rules in enumerate(candidates.values())
     ]
     points = " + ".join(f"rint(features[used[{index}]] * weights[{index}])" for index in range(len(CODES)))
-    week_number = F.array_position(F.lit(list(candidates)), F.col("week")) - 1
+    week_number = F.greatest(F.array_position(F.lit(list(candidates)), F.col("week")) - 1, F.lit(0))
     counts = (
         examples.withColumn("week", week_number)
         .select("*", literal_rows(rows, "candidate int, used array<int>, weights array<double>"))
@@ -121,13 +121,39 @@ def _band_quality(histogram: np.ndarray, rules: RuleSet) -> float | None:
     return float(fraud @ (legit.cumsum() - legit / 2) / pairs) if pairs else None
 
 
+def _contests(
+    candidates: Mapping[date, RuleSet], histograms: np.ndarray, min_each: int, margin: float
+) -> Iterator[tuple]:
+    """A row of ``_HISTORY`` for each week, in which that week's candidate challenges the rules in force."""
+    start = next(iter(candidates.values()))
+    champion, in_force = 0, start
+    for number, (week, challenger) in enumerate(candidates.items()):
+        training, held_out = histograms[:, :number].sum(axis=1), histograms[:, number]
+        if number:
+            challenger = _with_equal_workload(challenger, training[number], start, training[0])
+        contestants = ((0, start), (champion, in_force), (number, challenger))
+        starting, to_beat, reached = (_band_quality(held_out[index], rules) for index, rules in contestants)
+        legit, fraud = map(int, held_out[0].sum(axis=1))
+        promoted = min(legit, fraud) >= max(min_each, 1) and reached > to_beat + margin
+        if promoted:
+            champion, in_force = number, challenger
+        verdicts = int(training[0].sum()), legit + fraud, fraud
+        yield week, *verdicts, starting, to_beat, reached, promoted, in_force.to_json()
+
+
 def tune_rules(
-    scored: DataFrame, labels: DataFrame, start: RuleSet = STANDARD_RULES, min_each: int = 5, margin: float = 0.01
+    scored: DataFrame,
+    labels: DataFrame,
+    start: RuleSet = STANDARD_RULES,
+    min_each: int = 5,
+    margin: float = 0.01,
+    contests: int = 52,
 ) -> DataFrame:
     """One row per week of verdicts: how the starting rules, the champion and the challenger did, and who won.
 
-    A challenger must win by ``margin`` in a week with ``min_each`` verdicts of both kinds. ``rules_in_force`` is the
-    rule set after that week, as JSON for ``RuleSet.from_json``.
+    A challenger must win by ``margin`` in a week with ``min_each`` verdicts of both kinds. The last ``contests`` weeks
+    each hold a contest; the first row stands for all verdicts before them. ``rules_in_force`` is the rule set after a
+    week, as JSON for ``RuleSet.from_json``.
     """
     features = _Features(start, scored.columns)
     vector = F.array(*(F.expr(f"double({formula})") for formula in features.formulas))
@@ -137,22 +163,8 @@ def tune_rules(
     if not products:
         return literal_table(scored.sparkSession, [], _HISTORY)
 
-    # The first week has nothing to learn from, so its candidate is the starting rule set.
-    known_before = np.cumsum(list(products.values()), axis=0)[:-1]
-    candidates = dict(zip(products, [start, *(_fit_challenger(known, features, start) for known in known_before)]))
-    histograms = _score_histograms(examples, features, candidates)
-
-    history, champion, in_force = [], 0, start
-    for number, (week, challenger) in enumerate(candidates.items()):
-        training, held_out = histograms[:, :number].sum(axis=1), histograms[:, number]
-        if number:
-            challenger = _with_equal_workload(challenger, training[number], start, training[0])
-        contestants = ((0, start), (champion, in_force), (number, challenger))
-        starting, to_beat, reached = (_band_quality(held_out[index], rules) for index, rules in contestants)
-        legit, fraud = map(int, held_out[0].sum(axis=1))
-        promoted = min(legit, fraud) >= max(min_each, 1) and reached > to_beat + margin
-        if promoted:
-            champion, in_force = number, challenger
-        verdicts = int(training[0].sum()), legit + fraud, fraud
-        history.append((week, *verdicts, starting, to_beat, reached, promoted, in_force.to_json()))
+    weeks, known_after = list(products)[-contests - 1 :], np.cumsum(list(products.values()), axis=0)[-contests - 1 :]
+    challengers = [_fit_challenger(known, features, start) for known in known_after[:-1]]
+    candidates = dict(zip(weeks, [start, *challengers]))
+    history = _contests(candidates, _score_histograms(examples, features, candidates), min_each, margin)
     return literal_table(scored.sparkSession, history, _HISTORY)

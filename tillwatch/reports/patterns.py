@@ -76,6 +76,7 @@ def patterns_summary(scored: DataFrame, count: int = 10) -> DataFrame:
     """The most suspicious coupons, pincodes and devices in one table; figures that a type lacks are null."""
     kinds = list(PATTERN_FIGURES)
     leading = _leading(profiles(scored, kinds), _suspicion_order(), count)
+    # Stating the size lets Spark order these few rows without sampling and shuffling them.
     in_order = leading.orderBy(F.array_position(F.lit(kinds), F.col("kind")), "rank").limit(count * len(kinds))
     return in_order.select(
         _only_for("entity", "coupon").alias("coupon_id"),

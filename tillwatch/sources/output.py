@@ -1,5 +1,6 @@
 """Published tables."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Literal
@@ -13,6 +14,8 @@ from tillwatch.sources.scratch import scratch_folder
 
 FileFormat = Literal["parquet", "csv"]
 
+_log = logging.getLogger(__name__)
+
 
 class Output:
     """A folder with one subfolder per table. Without a folder, a new one in the checkpoint folder is used."""
@@ -27,6 +30,7 @@ class Output:
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, and return it as it was written. Only Parquet tables are partitioned."""
+        _log.info("writing %s", self.path(name))
         if self.file_format == "csv":
             write_csv(rows, self.path(name))
             return read_csv(self.spark, self.path(name), rows.schema)

@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillwatch.sources.files import locate
 
+_log = logging.getLogger(__name__)
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -52,6 +54,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     optimizer a real size to choose joins by.
     """
     path = scratch_folder(rows.sparkSession, label)
+    _log.info("computing %s", label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
