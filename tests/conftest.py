@@ -1,11 +1,14 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import write_shop
 from tests.unruly import unruly_tables
+from tillwatch.plans import jobs
 from tillwatch.session import start_session
 from tillwatch.sources.output import Output
 
@@ -66,3 +69,20 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def output(spark: SparkSession, tmp_path) -> Output:
     return Output(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_runs(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """The jobs of the selected ``runs_job`` tests, run in the background: on small data one job leaves cores idle."""
+
+    def run(name: str, session: SparkSession, data_dir: str) -> pa.Table:
+        return jobs()[name](session, data_dir).toArrow()
+
+    pool, runs = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.get_closest_marker("runs_job"):
+            name, data = item.callspec.params["name"], item.callspec.params["data"]
+            session = request.getfixturevalue("sharded" if data == "unruly_dir" else "spark")
+            runs[name, data] = pool.submit(run, name, session, request.getfixturevalue(data))
+    yield runs
+    pool.shutdown(cancel_futures=True)

@@ -104,15 +104,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_before(*tables: str) -> Iterator[None]:
-    """Make the first attempt to write each of the given tables raise ``Stopped``."""
-    pending, publish = set(tables), Output.publish
+def stopping_before(*paths: str) -> Iterator[None]:
+    """Make the first attempt to write a table to each of the given paths raise ``Stopped``."""
+    pending, publish = set(paths), Output.publish
 
     def interrupted(output: Output, name: str, *args: Any, **kwargs: Any) -> DataFrame:
-        for table in tables:
-            if table in pending and output.path(name).endswith(f"/{table}"):
-                pending.remove(table)
-                raise Stopped(table)
+        if output.path(name) in pending:
+            pending.remove(output.path(name))
+            raise Stopped(name)
         return publish(output, name, *args, **kwargs)
 
     with patch.object(Output, "publish", interrupted):

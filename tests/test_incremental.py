@@ -11,7 +11,7 @@ from tillwatch.sources.shop import Shop
 
 
 def test_order_loads_resume_after_a_stop_and_repeats_change_nothing(spark, unruly_dir, output):
-    with stopping_before("current_orders/2"), pytest.raises(Stopped):
+    with stopping_before(output.path("current_orders/2")), pytest.raises(Stopped):
         updates.orders_upsert(spark, unruly_dir, output.folder)
     store = OrderStore(output)
     assert store.loads_done() == 2
@@ -26,7 +26,7 @@ def test_order_loads_resume_after_a_stop_and_repeats_change_nothing(spark, unrul
 @pytest.mark.parametrize("data", ["unruly_dir", "medium_dir"])
 def test_a_refresh_equals_scoring_from_scratch_even_after_a_stop(request, spark, output, data):
     data_dir = request.getfixturevalue(data)
-    with stopping_before("order_scores/1"), pytest.raises(Stopped):
+    with stopping_before(output.path("order_scores/1")), pytest.raises(Stopped):
         updates.incremental_rescore(spark, data_dir, output.folder)
 
     query = "SELECT order_id, risk_score, recommended_action FROM scored_orders"

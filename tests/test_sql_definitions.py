@@ -1,40 +1,23 @@
 """Every job returns what its SQL definition states: on the sample shop, on an unruly one and on an empty one."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
 
 from tests.support import assert_same, run_sql
 from tillwatch.plans import jobs, sql
 
+pytestmark = pytest.mark.runs_job
+
 STATED = [name for name in jobs() if name in sql.definitions()]
 UNSTATED = [name for name in jobs() if name not in STATED]
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, sharded) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases, run several at a time: on data this small a single job leaves most cores idle."""
-    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
-    cases = [(params["name"], params["data"]) for params in chosen]
-    folders = {data: request.getfixturevalue(data) for _, data in cases}
-
-    def run(name: str, data: str) -> pa.Table:
-        return jobs()[name](sharded if data == "unruly_dir" else spark, folders[data]).toArrow()
-
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("data", ["medium_dir", "unruly_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_definition(request, results, name, data):
-    assert_same(results[name, data].result(), run_sql(request.getfixturevalue(data), sql.statement(name)))
+def test_job_matches_its_definition(request, job_runs, name, data):
+    assert_same(job_runs[name, data].result(), run_sql(request.getfixturevalue(data), sql.statement(name)))
 
 
 @pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", UNSTATED)
-def test_other_jobs_accept_an_empty_shop(results, name, data):
-    assert results[name, data].result().num_rows == (14 if name == "signal_weight_refit" else 0)
+def test_other_jobs_accept_an_empty_shop(job_runs, name, data):
+    assert job_runs[name, data].result().num_rows == (14 if name == "signal_weight_refit" else 0)

@@ -1,6 +1,5 @@
 """Streaming jobs reach the batch result whatever the arrival order, the split into batches, or a stop in between."""
 
-from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -56,7 +55,7 @@ def follow(spark, folder: Path, tables: list[str]):
 
 
 @pytest.fixture(scope="module")
-def interrupted_runs(spark, unruly_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+def interrupted_runs(spark, unruly_dir, tmp_path_factory) -> dict[str, Future]:
     """Each job, fed shuffled and partly resent rows in three batches, and stopped halfway through the second."""
 
     def run(name: str, folder: Path) -> pa.Table:
@@ -71,9 +70,10 @@ def interrupted_runs(spark, unruly_dir, tmp_path_factory) -> Iterator[dict[str,
             build(output, shop).catch_up(follow(spark, folder, tables))
         return build(output, shop).catch_up(follow(spark, folder, tables)).toArrow()
 
-    with stopping_before(*(f"{last}/1" for *_, last in JOBS.values())), ThreadPoolExecutor(len(JOBS)) as pool:
-        runs = {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in JOBS}
-    yield runs
+    folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
+    last_commits = [f"{folders[name]}/out/{last}/1" for name, (*_, last) in JOBS.items()]
+    with stopping_before(*last_commits), ThreadPoolExecutor(len(JOBS)) as pool:
+        return {name: pool.submit(run, name, folder) for name, folder in folders.items()}
 
 
 @pytest.mark.parametrize("name", JOBS)
