@@ -138,8 +138,10 @@ def test_a_run_that_fails_validation_leaves_earlier_output_untouched(spark, tmp_
         ("session_id\nS1\nS2\n", [("unknown", ""), ("unknown", "")]),
     ],
 )
-def test_exports_whose_accounts_have_no_device(spark, tmp_path, sessions, expected):
-    raw = export(tmp_path / "raw", users="user_id\nU1\n", sessions=sessions, orders="order_id,session_id\n8,S1\n9,S2\n")
+def test_exports_without_account_devices_and_products(spark, tmp_path, sessions, expected):
+    bare = {"users": "user_id\nU1\n", "orders": "order_id,session_id\n8,S1\n9,S2\n", "order_items": "order_id\n8\n8\n"}
+    raw = export(tmp_path / "raw", sessions=sessions, **bare)
     run_monitoring(spark, raw, str(tmp_path), dialect=Dialect(text_ids=True), file_format="parquet")
     fact = spark.read.parquet(str(tmp_path / "fact_orders_enriched"))
     assert tuples(fact.select("device_id", "reason_2")) == expected
+    assert tuples(fact.select("order_id", "item_count", "top_category")) == [("8", 2, "unknown"), ("9", 0, "unknown")]

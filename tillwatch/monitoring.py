@@ -1,6 +1,7 @@
 """The whole batch run, from a raw folder to the curated tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
 from tillwatch.reports.publishing import publish_curated_tables, publish_dashboard, validated_fact
@@ -25,6 +26,14 @@ def _settle_device_source(shop: Shop, rules: RuleSet) -> tuple[Shop, RuleSet]:
     return shop, rules.changed(weights={"DEVICE_REUSE": 0, "COUPON_DEVICE_REUSE": 0})
 
 
+def _settle_products(shop: Shop) -> Shop:
+    """If order lines name no products, let each line count as an unlisted product of its own."""
+    if was_exported(shop.items, "product_id"):
+        return shop
+    line = F.concat(F.lit("unnamed line "), F.monotonically_increasing_id().cast("string"))
+    return shop.replacing(order_items=shop.items.withColumn("product_id", line))
+
+
 def run_monitoring(
     spark: SparkSession,
     raw_dir: str,
@@ -39,7 +48,7 @@ def run_monitoring(
     A missing input or a failed validation raises before anything is written, and a run that was stopped can simply be
     started again. With ``dashboard``, its tables go to ``<out_dir>/dashboard``.
     """
-    shop, rules = _settle_device_source(read_raw_folder(spark, raw_dir, dialect), rules)
+    shop, rules = _settle_device_source(_settle_products(read_raw_folder(spark, raw_dir, dialect)), rules)
     with scratch_scope(spark):
         fact = validated_fact(shop, rules)
         manifest = publish_curated_tables(fact, Output(spark, out_dir, file_format))

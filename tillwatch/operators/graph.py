@@ -88,7 +88,7 @@ def _finish_small_parts(links: DataFrame, levels: list[DataFrame], task_links: i
     """Split the unsearched graph into its parts: the answers for the small ones, and the links of the others."""
     behind = union_all(levels[:-1])
     ahead = materialize(lookup(links, behind, "node", "left_anti"), "unsearched")
-    ahead = lookup(lookup(ahead, connected_components(ahead), "node", "inner"), levels[-1], "node")
+    ahead = lookup(ahead, connected_components(ahead).join(levels[-1], "node", "left"), "node", "inner")
     parts = ahead.groupBy("component").agg(F.expr("count(*) AS size"), F.expr("count(hops) AS starts"))
     ahead = materialize(lookup(ahead, parts.where("starts > 0"), "component", "inner"), "unsearched")
     return _search_in_tasks(ahead.where(f"size <= {task_links}")), ahead.where(f"size > {task_links}")[["node", "hub"]]
