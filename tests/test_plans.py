@@ -55,6 +55,12 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(crowded):
     assert largest_share(lookup(crowded, counts, "key").where(uses_both_sides)) < 0.1
 
 
+def test_consecutive_lookups_on_a_hot_key_are_both_split(crowded, executed_plan):
+    counts, lasts = crowded.groupBy("key").count(), crowded.groupBy("key").agg(F.max("id").alias("last_id"))
+    plan = executed_plan(lookup(lookup(crowded, counts, "key"), lasts, "key"))
+    assert len(re.findall(r"\* SortMergeJoin\(skew=true\)", plan)) == 2
+
+
 def test_totals_as_of_split_a_hot_key_even_at_a_single_instant(crowded):
     rows = crowded.withColumns({"at": instant(at()), "one": F.lit(1)})
     totals = totals_as_of(rows.drop("one"), rows, ["key"], ["one"])

@@ -61,12 +61,13 @@ def form_crews(ties: DataFrame, min_bond: float = 0.25, max_crew: int = PUBLIC_A
 
     A crew joins a larger one if at least ``min_bond`` of its ties' weight lies on devices that they share.
     """
-    ties, moved = materialize(_anchored(ties), "crews"), True
-    while moved:
-        merged = lookup(ties, _absorptions(ties, min_bond, max_crew), "crew")
-        merged = merged.selectExpr("node", "hub", "weight", "coalesce(host, crew) AS crew", "host IS NOT NULL AS moved")
-        ties, moved = materialize_measuring(merged, "crews", F.max("moved"))
-    return ties.select("node", "crew").distinct()
+    ties = _anchored(ties)
+    while True:
+        ties = materialize(ties, "crews")
+        hosts, moving = materialize_measuring(_absorptions(ties, min_bond, max_crew), "hosts", F.count("*"))
+        if not moving:
+            return ties.select("node", "crew").distinct()
+        ties = lookup(ties, hosts, "crew").withColumn("crew", F.coalesce("host", "crew")).drop("host")
 
 
 def ring_crews(users: DataFrame, sessions: DataFrame, orders: DataFrame, split_above: int = 12) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 
     Spark broadcasts the dimension if it measures it as small. Otherwise adaptive execution splits oversized
     partitions, but only if both sides come straight from a shuffle and nothing later relies on the join's
-    partitioning. A dimension that was just aggregated by the key defeats that. Joining on the key's hash as well
-    gives the join a partitioning of its own, which meets both conditions.
+    partitioning. A dimension that was just aggregated by the key defeats that, and so does a second join on the same
+    key. Joining also on a hash of the key, seeded by the dimension, gives each join a partitioning of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
     partners = {key: f"_partner_{key}" for key in keys}
-    equal = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(partners.values())})"]
+    seed = crc32(",".join(dimension.columns).encode())
+    equal = [f"xxhash64({seed}, {', '.join(keys)}) = xxhash64({seed}, {', '.join(partners.values())})"]
     equal += [f"{key} = {partner}" for key, partner in partners.items()]
     return rows.join(dimension.withColumnsRenamed(partners), F.expr(" AND ".join(equal)), how).drop(*partners.values())
 
