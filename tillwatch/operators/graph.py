@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.unions import union_all
-from tillwatch.sources.scratch import materialize, materialize_measuring
+from tillwatch.sources.scratch import materialize, materialize_measuring, release
 
 
 def _with_smallest_neighbour(edges: DataFrame, of: str) -> DataFrame:
@@ -24,31 +24,39 @@ def _with_smallest_neighbour(edges: DataFrame, of: str) -> DataFrame:
 
 
 def _star_steps(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step. ``moved`` marks the edges that either of them changed."""
-    large_star = _with_smallest_neighbour(edges, of="low").selectExpr(
-        "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
-    )
-    small_star = _with_smallest_neighbour(large_star, of="high").selectExpr(
-        "if(low = smallest, high, low) AS high", "smallest AS low", "moved OR low != smallest AS moved"
-    )
-    return small_star.groupBy("high", "low").agg(F.expr("max(moved) AS moved"))
+    """One large-star and one small-star step."""
+    large_star = _with_smallest_neighbour(edges, of="low").selectExpr("high", "coalesce(smallest, low) AS low")
+    small_star = _with_smallest_neighbour(large_star, of="high")
+    return small_star.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` that has a neighbour, with the smallest node that it is connected to as its ``component``.
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node either has one edge, to a smaller node, or only edges to larger ones."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points_down)")
+    return ends.groupBy("node").agg(F.expr("max(points_down) AND count(*) > 1 AS is_open")).where("is_open").isEmpty()
+
+
+def components_of(pairs: DataFrame) -> DataFrame:
+    """Each ``node`` that two columns pair with another, with the smallest node it is connected to as ``component``.
 
     Uses star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), whose number of
-    passes grows with the logarithm of a chain's length and whose edges never outnumber the links.
+    passes grows with the logarithm of a chain's length and whose edges never outnumber the pairs.
     """
-    leaders = links.groupBy("hub").agg(F.expr("min(node) AS low"))
-    edges = materialize(lookup(links, leaders, "hub").where("node != low").selectExpr("node AS high", "low"), "edges")
-    moved = True
-    while moved:
-        edges, moved = materialize_measuring(_star_steps(edges), "edges", F.max("moved"))
+    edges = pairs.toDF("one", "other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+    edges = materialize(edges.where("high != low").distinct(), "edges")
+    while not _are_stars(edges):
+        previous, edges = edges, materialize(_star_steps(edges), "edges")
+        release(previous)
     roots = edges.selectExpr("low AS node", "low AS component").distinct()
     return edges.selectExpr("high AS node", "low AS component").unionByName(roots)
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` that has a neighbour, with the smallest node that it is connected to as its ``component``."""
+    leaders = links.groupBy("hub").agg(F.expr("min(node) AS leader"))
+    return components_of(lookup(links, leaders, "hub").select("node", "leader"))
+
+
 def _next_level(links: DataFrame, levels: list[DataFrame], hops: int) -> DataFrame:
     hubs = lookup(links, levels[-1], "node", "inner").groupBy("hub").agg(F.expr("min(source) AS source"))
     reached = lookup(links, hubs, "hub", "inner").selectExpr("node", f"{hops} AS hops", "source")

@@ -1,34 +1,41 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import logging
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillwatch.sources.files import locate
 
+LOCAL_FOLDER_VARIABLE = "TILLWATCH_SCRATCH_DIR"
+
 _log = logging.getLogger(__name__)
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``, which a cluster must set.
 
-def _shared_folder(spark: SparkSession) -> str:
+    A local session without it uses the folder that ``TILLWATCH_SCRATCH_DIR`` names, or else one in its warehouse.
+    """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/tillwatch-scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path on shared storage that nothing has used before."""
-    return f"{_scope.get() or _shared_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_scope.get() or shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -56,7 +63,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(rows.sparkSession, label)
     _log.info("computing %s", label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written[stored] = path
+    return stored
 
 
 def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
@@ -64,3 +73,11 @@ def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")), label)
     return stored, observation.get["value"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Any DataFrame not made by ``materialize`` is left alone."""
+    for table in tables:
+        if path := _written.pop(table, None):
+            file_system, location = locate(table.sparkSession, path)
+            file_system.delete(location, True)
