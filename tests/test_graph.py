@@ -61,16 +61,23 @@ def test_components(sharded, links):
     assert tuples(graph.connected_components(frame(sharded, LINKS, links))) == expected
 
 
-@pytest.mark.parametrize(("every", "settings"), [(97, {"patience": 2}), (23, {"patience": 6, "task_links": 30})])
-def test_nearest_sources(spark, links, every, settings):
-    neighbours = neighbours_of(links)
-    sources = [*sorted(neighbours)[::every], 7]
-    nearest = {}
+def test_nearest_sources_in_few_passes(spark, links, caplog):
+    nodes = sorted({node for node, _ in links})
+    twin = [(node + 1000, f"twin-{hub}") for node, hub in links]
+    long_chain = [(node, f"long-{node + side}") for node in range(10_000, 15_000) for side in (0, 1)]
+    ladder = [(node, f"rung-{node // 2 + side}") for node in range(20_000, 21_000) for side in (0, 1)]
+    dense = [(node, f"dense-{node * factor % 37}") for node in range(30_000, 30_100) for factor in (1, 2, 3, 5, 7)]
+    links = sorted({*links, *twin, *long_chain, *ladder, *dense})
+    sources = [*nodes[::97], *(node + 1000 for node in nodes[::23]), 7, 10_000, 20_000, 20_997, 30_001, 30_050]
+    neighbours, nearest = neighbours_of(links), {}
     for source in sources:
         for node, hops in distances_from(source, neighbours).items():
             nearest[node] = min(nearest.get(node, (hops, source)), (hops, source))
-    found = graph.nearest_sources(frame(spark, LINKS, links), frame(spark, "node bigint", zip(sources * 2)), **settings)
+    with caplog.at_level("INFO", "tillwatch"):
+        found = graph.nearest_sources(frame(spark, LINKS, links), frame(spark, "node bigint", zip(sources * 2)))
     assert tuples(found) == sorted((node, *answer) for node, answer in nearest.items())
+    own_steps = [record.message for record in caplog.records if record.threadName == "MainThread"]
+    assert own_steps.count("computing leaving") < 40
 
 
 @pytest.mark.parametrize("tolerance", [1e-3, 1e-7])

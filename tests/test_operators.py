@@ -109,6 +109,9 @@ def test_z_scores(spark):
         "on the memo threshold": [0, 0, 0, None, "33.33"],
         "on the standard threshold": ["0.07"] * 25 + ["1234.56"] * 4,
         "outlier": [0] * 7 + [100],
+        "far from zero": [10**11] * 7 + [10**11 + 100],
+        "at the limit": ["-9999999999999999.99"] * 4 + ["-9999999999999999.98"],
+        "across a carry": ["9999999.99"] * 4 + ["10000000.00"],
         "a cent apart": ["9000000000.00"] * 4 + ["9000000000.01"],
         "absurd": [0] * 999 + ["9999999999999999.99"] * 111,
         None: [0] * 7 + [100],
@@ -122,6 +125,9 @@ def test_z_scores(spark):
         "on the memo threshold": 2,
         "on the standard threshold": 2.5,
         "outlier": pytest.approx(7**0.5),
+        "far from zero": pytest.approx(7**0.5),
+        "at the limit": 2,
+        "across a carry": 2,
         "a cent apart": 2,
         "absurd": pytest.approx(3),
         None: 0,

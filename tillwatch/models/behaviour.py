@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.sources.output import Output
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, release
 
 # The share of a buyer's orders for which each of these holds.
 SHARES = {
@@ -21,7 +21,7 @@ SHARES = {
 
 _GRID_STEPS = 10
 _SEEDINGS = 20
-_MAX_PASSES = 100
+_SEEDING_PASSES = 100
 _SETTLED = 1e-10
 
 
@@ -61,7 +61,7 @@ def _seed_centres(points: DataFrame, clusters: int, seed: int) -> list[list[floa
         for _ in range(clusters):
             centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
+        for _ in range(_SEEDING_PASSES):
             nearest = distances(centres).argmin(axis=1)
             members = weights * (nearest == np.unique(nearest)[:, None])
             centres, before = members @ places / members.sum(axis=1, keepdims=True), centres
@@ -73,12 +73,15 @@ def _seed_centres(points: DataFrame, clusters: int, seed: int) -> list[list[floa
     return sorted(min(attempts, key=lambda centres: weights @ distances(centres).min(axis=1)).tolist())
 
 
-def fit_centres(shares: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """Run Lloyd's algorithm over the distinct points until no centre moves, refilling groups that fall empty."""
+def fit_centres(shares: DataFrame, clusters: int, seed: int, max_passes: int = 1000) -> list[list[float]]:
+    """Run Lloyd's algorithm over the distinct points until no centre moves, refilling groups that fall empty.
+
+    Raises rather than return centres that still move after ``max_passes``.
+    """
     points = materialize(shares.groupBy(*SHARES).agg(F.count("*").alias("users")), "behaviour-points")
     centres = _seed_centres(points, clusters, seed)
     farthest = F.max(F.struct("nearest.distance", F.array(*SHARES).alias("point"))).alias("farthest")
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         assigned = points.withColumn("nearest", _nearest(centres))
         groups = sorted(assigned.groupBy("nearest.cluster_id").agg(_centre(), farthest).collect())
         moved = [group.centre for group in groups] or centres
@@ -86,9 +89,10 @@ def fit_centres(shares: DataFrame, clusters: int, seed: int) -> list[list[float]
         if len(moved) < clusters and outliers:
             moved.append(max(outliers).point)
         if len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=_SETTLED):
-            break
+            release(points)
+            return centres
         centres = moved
-    return centres
+    raise RuntimeError(f"the behaviour clusters have not settled after {max_passes} passes")
 
 
 def behaviour_clusters(orders: DataFrame, output: Output, clusters: int = 5, seed: int = 0) -> DataFrame:

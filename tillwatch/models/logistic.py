@@ -30,21 +30,25 @@ class LogisticModel:
     coefficients: Mapping[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], penalty: float) -> LogisticModel:
+    def fit(
+        cls, examples: DataFrame, features: Sequence[str], penalty: float, tolerance: float = 1e-9, merge: bool = True
+    ) -> LogisticModel:
         """Minimise the mean log loss on ``label`` plus ``penalty`` times the squared coefficients.
 
+        With ``merge``, equal examples are first counted, which pays if features take few values.
         If either label is missing there is nothing to tell apart, and the model is only a smoothed base rate.
         """
         columns = [f"feature_{index}" for index in range(len(features))]
         values = [F.expr(f"double({feature}) AS {column}") for feature, column in zip(features, columns)]
-        # Equal examples are merged, so each of the optimizer's passes reads only the distinct ones.
-        weighted = examples.groupBy("label", *values).agg(F.count("*").alias("weight"))
+        weighted = examples.select("label", *values, F.lit(1).alias("weight"))
+        if merge:
+            weighted = weighted.groupBy("label", *columns).agg(F.count("*").alias("weight"))
         class_sizes = F.array(total(F.expr("weight * label")), total(F.expr("weight * (1 - label)")))
         weighted, (positives, negatives) = materialize_measuring(weighted, "examples", class_sizes)
         if not positives or not negatives:
             return cls(math.log((positives + 1) / (negatives + 1)), {})
         estimator = LogisticRegression(
-            family="binomial", weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=300
+            weightCol="weight", regParam=2 * penalty, standardization=False, tol=tolerance, maxIter=300
         )
         fitted = estimator.fit(VectorAssembler(inputCols=columns, outputCol="features").transform(weighted))
         # The last digits depend on the order in which tasks finish; without them, a rerun gives the same model.

@@ -54,16 +54,20 @@ def _with_track_records(orders: DataFrame, output: Output) -> DataFrame:
     return orders
 
 
-def train(orders: DataFrame, output: Output) -> None:
-    """Learn from orders with their account and ``rto_flag``, and publish the model and the records that it uses."""
+def train(orders: DataFrame, output: Output, max_examples: int = 2_000_000) -> None:
+    """Learn from orders with their account and ``rto_flag``, and publish the model and the records that it uses.
+
+    The records count all orders. The few coefficients are fitted to at most about ``max_examples``, drawn by hash.
+    """
     rates = dict(orders.groupBy("cod_flag").agg(F.avg("rto_flag")).collect())
     expected = F.when(F.col("cod_flag") == 1, rates.get(1, 0.0)).otherwise(rates.get(0, 0.0))
     training = orders.withColumns({"expected": expected, "fold": F.pmod(F.hash("order_id"), F.lit(_FOLDS))})
     output.publish_all(
         {f"return_{name}": partial(_track_record, training, entity) for name, entity in _TRACK_RECORDS.items()}
     )
-    examples = _with_track_records(training, output).withColumnRenamed("rto_flag", "label")
-    LogisticModel.fit(examples, _FEATURES, penalty=0.0002).save(output, "return_model")
+    drawn = training.where(f"pmod(xxhash64(order_id), {orders.count() // max_examples + 1}) = 0")
+    examples = _with_track_records(drawn, output).withColumnRenamed("rto_flag", "label")
+    LogisticModel.fit(examples, _FEATURES, penalty=0.0002, tolerance=1e-6, merge=False).save(output, "return_model")
 
 
 def predict(orders: DataFrame, output: Output) -> DataFrame:

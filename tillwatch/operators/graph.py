@@ -6,10 +6,7 @@ checkpoint folder: plans stay short, and a lost executor costs at most one pass.
 """
 
 import math
-from collections import defaultdict
-from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,68 +54,79 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components_of(lookup(links, leaders, "hub").select("node", "leader"))
 
 
-def _next_level(links: DataFrame, levels: list[DataFrame], hops: int) -> DataFrame:
-    hubs = lookup(links, levels[-1], "node", "inner").groupBy("hub").agg(F.expr("min(source) AS source"))
-    reached = lookup(links, hubs, "hub", "inner").selectExpr("node", f"{hops} AS hops", "source")
-    # Neighbours differ by at most one hop, so only the last two levels can hold nodes that were just reached again.
+def _leaving(arcs: DataFrame, nearest: int, seed: int) -> DataFrame:
+    """The vertices to take out in this pass, each with the ``ways``, at most four, that its distance can come by.
+
+    One as near to a source as any that remains is settled. One with at most three neighbours can be bypassed without
+    adding arcs, unless a neighbour that drew a smaller lot leaves instead.
+    """
+    lots = (
+        arcs.groupBy("vertex")
+        .agg(F.expr("count(neighbour) AS degree"), F.expr(f"max(neighbour IS NULL AND steps = {nearest}) AS settled"))
+        .where("settled OR degree <= 3")
+        .selectExpr("vertex", f"if(settled, -1, shiftleft(degree, 60) + (xxhash64({seed}, vertex) >>> 4)) AS lot")
+    )
     return (
-        union_all([reached, *levels[-2:]])
-        .groupBy("node")
-        .agg(F.expr("min(hops) AS hops"), F.expr("min(source) AS source"))
-        .where(f"hops = {hops}")
+        lookup(lookup(arcs, lots, "vertex", "inner"), lots.toDF("neighbour", "other_lot"), "neighbour")
+        .where("lot >= 0 OR neighbour IS NULL")
+        .groupBy("vertex")
+        .agg(F.expr("collect_list(struct(neighbour, steps, source)) AS ways"), F.expr("max(other_lot <= lot) AS waits"))
+        .where("waits IS NOT TRUE")
+        .drop("waits")
     )
 
 
-def _search_in_tasks(links: DataFrame) -> DataFrame:
-    """Finish the search in each ``component`` of the links, starting from the nodes that have ``hops``."""
-
-    def search(part: pd.DataFrame) -> pd.DataFrame:
-        hubs_of, nodes_of = defaultdict(list), defaultdict(list)
-        for node, hub in zip(part["node"], part["hub"]):
-            hubs_of[node].append(hub)
-            nodes_of[hub].append(node)
-        starts = part[part["hops"] >= 0].drop_duplicates("node").sort_values("source")
-        # The queue is ordered by hops and then source, so the first to reach a node is its smallest nearest source.
-        queue = list(zip(starts["node"], starts["hops"], starts["source"]))
-        seen = set(starts["node"])
-        for node, hops, source in queue:
-            fresh = {other for hub in hubs_of[node] for other in nodes_of.pop(hub, ())} - seen
-            seen |= fresh
-            queue.extend((other, hops + 1, source) for other in fresh)
-        return pd.DataFrame(queue[len(starts) :], columns=["node", "hops", "source"])
-
-    # Without nulls, pandas keeps 64-bit ids as integers.
-    filled = links.withColumns({"hops": F.expr("coalesce(hops, -1)"), "source": F.coalesce("source", "node")})
-    return filled.groupBy("component").applyInPandas(search, links.select("node", "hops", "source").schema)
-
-
-def _finish_small_parts(links: DataFrame, levels: list[DataFrame], task_links: int) -> tuple[DataFrame, DataFrame]:
-    """Split the unsearched graph into its parts: the answers for the small ones, and the links of the others."""
-    behind = union_all(levels[:-1])
-    ahead = materialize(lookup(links, behind, "node", "left_anti"), "unsearched")
-    ahead = lookup(ahead, connected_components(ahead).join(levels[-1], "node", "left"), "node", "inner")
-    parts = ahead.groupBy("component").agg(F.expr("count(*) AS size"), F.expr("count(hops) AS starts"))
-    ahead = materialize(lookup(ahead, parts.where("starts > 0"), "component", "inner"), "unsearched")
-    return _search_in_tasks(ahead.where(f"size <= {task_links}")), ahead.where(f"size > {task_links}")[["node", "hub"]]
-
-
-def nearest_sources(links: DataFrame, sources: DataFrame, patience: int = 24, task_links: int = 500_000) -> DataFrame:
+def _shortest(arcs: DataFrame, *keys: str) -> DataFrame:
+    return arcs.groupBy(*keys).agg(F.expr("min(struct(steps, source)) AS best")).select(*keys, "best.*")
+
+
+def _bypassing(arcs: DataFrame, leaving: DataFrame) -> DataFrame:
+    """The arcs of the vertices that stay. Those to a leaving vertex go on along each of its ways."""
+    staying = lookup(arcs, leaving.select("vertex"), "vertex", "left_anti")
+    extended = (
+        lookup(staying, leaving.toDF("neighbour", "ways"), "neighbour")
+        .withColumn("way", F.explode_outer("ways"))
+        .selectExpr(
+            "vertex",
+            "if(way IS NULL, neighbour, way.neighbour) AS neighbour",
+            "steps + coalesce(way.steps, 0) AS steps",
+            "coalesce(source, way.source) AS source",
+        )
+    )
+    return _shortest(extended.where("vertex IS DISTINCT FROM neighbour"), "vertex", "neighbour")
+
+
+def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` connected to one of ``sources``, with its ``hops`` to the nearest and the smallest such ``source``.
 
-    A breadth-first search costs one Spark job per level, which long thin chains would make endless. So after every
-    ``patience`` levels, each remaining part of the graph with at most ``task_links`` links is finished inside a task,
-    and only larger parts go on level by level.
+    A plain breadth-first search takes one pass per hop, which long chains would make endless. Here each pass settles
+    the frontier and also replaces about a third of all thinly connected nodes and hubs by shortcuts, so that chains,
+    ladders and trees shrink geometrically. The passes are then undone in reverse to give those their distances.
     """
-    levels = [materialize(sources.selectExpr("node", "0 AS hops", "node AS source").distinct(), "level")]
-    finished = []
-    for hops in count(1):
-        level, found = materialize_measuring(_next_level(links, levels, hops), "level", F.count("*"))
-        if not found:
-            return union_all(levels + finished)
-        levels.append(level)
-        if hops % patience == 0:
-            answers, links = _finish_small_parts(links, levels, task_links)
-            finished.append(answers)
+    # Nodes and hubs are both vertices, a step apart. An arc without a neighbour leads straight to its source.
+    node, hub = "concat('n', node)", "concat('h', hub)"
+    both_ways = links.selectExpr(f"stack(2, {node}, {hub}, {hub}, {node}) AS (vertex, neighbour)", "1 AS steps")
+    arcs = union_all([both_ways, sources.selectExpr(f"{node} AS vertex", "0 AS steps", "node AS source").distinct()])
+    frontier = F.expr("min(if(neighbour IS NULL, steps, NULL))")
+    (arcs, nearest), passes = materialize_measuring(arcs, "arcs", frontier), []
+    while nearest is not None:
+        passes.append(materialize(_leaving(arcs, nearest, seed=len(passes)), "leaving"))
+        previous, (arcs, nearest) = arcs, materialize_measuring(_bypassing(arcs, passes[-1]), "arcs", frontier)
+        release(previous)
+
+    found = arcs.select("vertex", "steps", "source").limit(0)
+    for leaving in reversed(passes):
+        onward = found.toDF("neighbour", "rest", "origin")
+        ways = lookup(leaving.select("vertex", F.inline("ways")), onward, "neighbour")
+        ways = ways.selectExpr("vertex", "steps + coalesce(rest, 0) AS steps", "coalesce(source, origin) AS source")
+        previous, found = found, materialize(found.union(_shortest(ways.dropna(), "vertex")), "distances")
+        release(previous, leaving)
+    release(arcs)
+    return found.where("startswith(vertex, 'n')").select(
+        F.expr("substr(vertex, 2)").cast(links.schema["node"].dataType).alias("node"),
+        F.expr("int(steps div 2) AS hops"),
+        "source",
+    )
 
 
 # Step sizes that damp every error component of the smoothing equations about equally: the reciprocals of the

@@ -1,33 +1,41 @@
 """Z-scores of amounts, from sums that can be merged, stored or accumulated over time.
 
-The sums are exact, in cents, so a z-score doesn't depend on row order and "no variation" is exactly 0. A floating
-sum of squares takes over only where absurd amounts would overflow the exact one.
+The sums are exact, in cents, for all amounts that the money type holds. So a z-score depends neither on row order nor
+on how far from 0 the amounts lie, and "no variation" is exactly 0.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_GROUP_SIZE = 5
-_EXACT_CENTS = 10**13
+
+# A sum of squares can outgrow Spark's 38 digits, so the digits above and below this are summed apart.
+_SPLIT = 10**18
+
+
+def _halves_of_square(cents: str) -> list[str]:
+    return [f"CAST(({cents} * {cents}) {operator} {_SPLIT} AS decimal(28,0))" for operator in ("div", "%")]
 
 
 def moment_terms(amount: str) -> dict[str, Column]:
     """What one row adds to each of the sums."""
     cents = f"CAST(coalesce({amount}, 0) * 100 AS decimal(18,0))"
-    return {
-        "group_size": F.lit(1),
-        "cents_sum": F.expr(cents),
-        "squares_sum": F.expr(f"if(abs({cents}) <= {_EXACT_CENTS}, {cents} * {cents}, 0)"),
-        "rough_squares_sum": F.expr(f"pow({cents}, 2)"),
-    }
+    high, low = map(F.expr, _halves_of_square(cents))
+    return {"group_size": F.lit(1), "cents_sum": F.expr(cents), "squares_high": high, "squares_low": low}
 
 
 def spread() -> Column:
-    """The group's size times its population standard deviation in cents, from the summed ``moment_terms``."""
-    return F.expr(f"""
-        sqrt(if(rough_squares_sum < {float(_EXACT_CENTS) ** 2},
-                double(group_size * squares_sum - cents_sum * cents_sum),
-                greatest(group_size * rough_squares_sum - pow(cents_sum, 2), 0)))""")
+    """The group's size times its population standard deviation in cents, from the summed ``moment_terms``.
+
+    The squares are first moved, exactly, to be about the rounded mean. What remains can't cancel in floating point.
+    """
+    mean = "CAST(try_divide(cents_sum, group_size) AS decimal(18,0))"
+    remainder = f"(cents_sum - group_size * {mean})"
+    mean_high, mean_low = _halves_of_square(mean)
+    low = f"(squares_low - group_size * {mean_low} - 2 * {mean} * {remainder})"
+    high = f"(squares_high - group_size * {mean_high} + ({low} - pmod({low}, {_SPLIT})) div {_SPLIT})"
+    squares = f"(double({high}) * {_SPLIT} + double(pmod({low}, {_SPLIT})))"
+    return F.expr(f"sqrt(group_size * {squares} - pow({remainder}, 2))")
 
 
 def group_moments(rows: DataFrame, group: str, amount: str) -> DataFrame:
