@@ -143,6 +143,12 @@ def test_close_points_still_fill_the_clusters(spark, output, distinct):
     assert tuples(result.select("cluster_id").distinct()) == list(zip(range(min(distinct, 5))))
 
 
+def test_clusters_that_have_not_settled_are_refused(spark):
+    rows = [(user, int(order < user), 0, 0, 0) for user in range(9) for order in range(300)]
+    with pytest.raises(RuntimeError, match="not settled"):
+        behaviour.fit_centres(behaviour.behaviour_shares(frame(spark, BEHAVIOUR, rows)), 5, seed=0, max_passes=1)
+
+
 @pytest.fixture(scope="module")
 def misjudged(spark):
     """Orders whose fraud comes with a 30% discount, which the standard rules miss while they punish failed payments."""
@@ -176,10 +182,13 @@ def test_tuning_finds_the_real_signal_and_promotes_only_winners(misjudged):
     assert in_production > history[-1].starting_quality + 0.15
 
 
-def test_verdicts_before_the_first_contest_still_train_the_challengers(misjudged):
-    history = tuned(misjudged, contests=2)
-    assert [(week.training_verdicts, week.week_verdicts) for week in history] == [(0, 1800), (1800, 600), (2400, 600)]
-    assert history[-1].challenger_quality == tuned(misjudged)[-1].challenger_quality
+def test_every_one_of_eighty_weeks_holds_a_contest(misjudged):
+    spread_out = misjudged.where("order_id < 1600").withColumn(
+        "reviewed_ts", F.expr("timestamp_ntz'2024-01-01 12:00:00' + make_dt_interval(order_id % 80 * 7)")
+    )
+    history = tuned(spread_out, min_each=2)
+    assert [(week.training_verdicts, week.week_verdicts) for week in history] == [(20 * no, 20) for no in range(80)]
+    assert any(week.promoted for week in history[:10])
 
 
 def test_tuning_never_looks_ahead_and_needs_enough_verdicts(misjudged):

@@ -3,13 +3,14 @@
 For each week a challenger is fitted to all earlier verdicts and then judged on that week's, which it has never seen.
 It replaces the rules in force only if its bands separate fraud from legit orders better.
 
-Spark passes over the labelled orders twice, whatever the number of weeks: once for the sums that determine every
-least-squares fit, and once for each challenger's score histogram. Both summaries are sized by the calendar and the
-options below, not by the number of orders.
+One pass gives each week's sums, whose running total determines every least-squares fit. A contest then scores three
+rule sets on its own week and the few before it, so its cost doesn't grow with the length of the history.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from tillwatch.functions.times import week_start
 from tillwatch.risk.scoring import POINT, score_of, signal_values
 from tillwatch.rules import CODES, MAX_SCORE, STANDARD_RULES, RuleSet
 from tillwatch.sources.literals import literal_rows, literal_table
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, release
 
 # The values that a challenger may give each threshold. No signal depends on more than one of these.
 THRESHOLD_OPTIONS = {
@@ -37,6 +38,9 @@ THRESHOLD_OPTIONS = {
 # The starting weights count as much as this many verdicts on orders with the signal.
 _PRIOR_VERDICTS = 20
 
+# A challenger's bands give the same workload as the starting rules over this many weeks of verdicts before its own.
+_WORKLOAD_WEEKS = 4
+
 _HISTORY = """
     week_start date, training_verdicts bigint, week_verdicts bigint, week_fraud_verdicts bigint,
     starting_quality double, champion_quality double, challenger_quality double, promoted boolean,
@@ -55,14 +59,16 @@ class _Features:
         return [self.formulas.index(value) for value in signal_values(rules, self.columns)]
 
 
-def _weekly_products(examples: DataFrame, size: int) -> dict[date, np.ndarray]:
-    """Per week in order, the sums of the products of each two features."""
+def _weekly_products(examples: DataFrame, size: int) -> Iterator[tuple[date, np.ndarray]]:
+    """Week by week, the sums of the products of each two features."""
     sums = F.array(*(F.expr(f"sum(value * features[{index}])") for index in range(size)))
     nonzero = examples.selectExpr("*", "posexplode(features) AS (feature, value)").where("value != 0")
-    products: dict[date, np.ndarray] = {}
-    for week, feature, row in sorted(nonzero.groupBy("week", "feature").agg(sums).collect()):
-        products.setdefault(week, np.zeros((size, size)))[feature] = np.round(row, 6)
-    return products
+    rows = nonzero.groupBy("week", "feature").agg(sums).orderBy("week").toLocalIterator()
+    for week, own_rows in groupby(rows, lambda row: row.week):
+        products = np.zeros((size, size))
+        for _, feature, row in own_rows:
+            products[feature] = np.round(row, 6)
+        yield week, products
 
 
 def _fit_challenger(products: np.ndarray, features: _Features, start: RuleSet) -> RuleSet:
@@ -83,24 +89,21 @@ def _fit_challenger(products: np.ndarray, features: _Features, start: RuleSet) -
     return best.changed(weights={code: round(MAX_SCORE * weight) for code, weight in zip(CODES, fit(best)[1])})
 
 
-def _score_histograms(examples: DataFrame, features: _Features, candidates: Mapping[date, RuleSet]) -> np.ndarray:
-    """The verdicts by candidate, week of a candidate, label and score. Earlier weeks count as the first."""
+def _score_histograms(examples: DataFrame, features: _Features, rivals: Sequence[RuleSet], week: date) -> np.ndarray:
+    """The verdicts before a week and those in it, by rule set, label and score."""
     rows = [
         (number, features.used_by(rules), [rules.weights[code] * POINT for code in CODES])
-        for number, rules in enumerate(candidates.values())
+        for number, rules in enumerate(rivals)
     ]
     points = " + ".join(f"rint(features[used[{index}]] * weights[{index}])" for index in range(len(CODES)))
-    week_number = F.greatest(F.array_position(F.lit(list(candidates)), F.col("week")) - 1, F.lit(0))
     counts = (
-        examples.withColumn("week", week_number)
-        .select("*", literal_rows(rows, "candidate int, used array<int>, weights array<double>"))
-        .groupBy("candidate", "week", "label", score_of(points).alias("score"))
+        examples.select("*", literal_rows(rows, "rival int, used array<int>, weights array<double>"))
+        .groupBy((F.col("week") == week).cast("int"), "rival", "label", score_of(points))
         .count()
-        .toArrow()
     )
-    *cell, verdicts = (column.to_numpy() for column in counts.columns)
-    histograms = np.zeros((len(rows), len(rows), 2, MAX_SCORE + 1))
-    histograms[tuple(cell)] = verdicts
+    histograms = np.zeros((2, len(rivals), 2, MAX_SCORE + 1))
+    for *cell, verdicts in counts.collect():
+        histograms[tuple(cell)] = verdicts
     return histograms
 
 
@@ -122,49 +125,41 @@ def _band_quality(histogram: np.ndarray, rules: RuleSet) -> float | None:
 
 
 def _contests(
-    candidates: Mapping[date, RuleSet], histograms: np.ndarray, min_each: int, margin: float
+    examples: DataFrame, features: _Features, start: RuleSet, min_each: int, margin: float
 ) -> Iterator[tuple]:
-    """A row of ``_HISTORY`` for each week, in which that week's candidate challenges the rules in force."""
-    start = next(iter(candidates.values()))
-    champion, in_force = 0, start
-    for number, (week, challenger) in enumerate(candidates.items()):
-        training, held_out = histograms[:, :number].sum(axis=1), histograms[:, number]
-        if number:
-            challenger = _with_equal_workload(challenger, training[number], start, training[0])
-        contestants = ((0, start), (champion, in_force), (number, challenger))
-        starting, to_beat, reached = (_band_quality(held_out[index], rules) for index, rules in contestants)
+    """A row of ``_HISTORY`` for each week, in which a challenger fitted to all earlier ones meets the champion."""
+    size = len(features.formulas)
+    champion, known, recent = start, np.zeros((size, size)), deque(maxlen=_WORKLOAD_WEEKS + 1)
+    for week, products in _weekly_products(examples, size):
+        recent.append(week)
+        training_verdicts = int(known[0, 0])
+        challenger = _fit_challenger(known, features, start) if training_verdicts else start
+        lately = examples.where(F.col("week").between(recent[0], week))
+        before, held_out = _score_histograms(lately, features, (start, champion, challenger), week)
+        if training_verdicts:
+            challenger = _with_equal_workload(challenger, before[2], start, before[0])
+        starting, to_beat, reached = map(_band_quality, held_out, (start, champion, challenger))
         legit, fraud = map(int, held_out[0].sum(axis=1))
         promoted = min(legit, fraud) >= max(min_each, 1) and reached > to_beat + margin
-        if promoted:
-            champion, in_force = number, challenger
-        verdicts = int(training[0].sum()), legit + fraud, fraud
-        yield week, *verdicts, starting, to_beat, reached, promoted, in_force.to_json()
+        champion = challenger if promoted else champion
+        yield week, training_verdicts, legit + fraud, fraud, starting, to_beat, reached, promoted, champion.to_json()
+        known += products
 
 
 def tune_rules(
-    scored: DataFrame,
-    labels: DataFrame,
-    start: RuleSet = STANDARD_RULES,
-    min_each: int = 5,
-    margin: float = 0.01,
-    contests: int = 52,
+    orders: DataFrame, labels: DataFrame, start: RuleSet = STANDARD_RULES, min_each: int = 5, margin: float = 0.01
 ) -> DataFrame:
     """One row per week of verdicts: how the starting rules, the champion and the challenger did, and who won.
 
-    A challenger must win by ``margin`` in a week with ``min_each`` verdicts of both kinds. The last ``contests`` weeks
-    each hold a contest; the first row stands for all verdicts before them. ``rules_in_force`` is the rule set after a
-    week, as JSON for ``RuleSet.from_json``.
+    ``orders`` should hold their measures as of the time they were placed. A challenger must win by ``margin`` in a week
+    with ``min_each`` verdicts of both kinds. ``rules_in_force`` is the rule set after a week, as JSON for
+    ``RuleSet.from_json``.
     """
-    features = _Features(start, scored.columns)
+    features = _Features(start, orders.columns)
     vector = F.array(*(F.expr(f"double({formula})") for formula in features.formulas))
     columns = week_start("reviewed_ts").alias("week"), "label", vector.alias("features")
-    examples = materialize(scored.join(labels, "order_id").select(*columns), "verdict-features")
-    products = _weekly_products(examples, len(features.formulas))
-    if not products:
-        return literal_table(scored.sparkSession, [], _HISTORY)
-
-    weeks, known_after = list(products)[-contests - 1 :], np.cumsum(list(products.values()), axis=0)[-contests - 1 :]
-    challengers = [_fit_challenger(known, features, start) for known in known_after[:-1]]
-    candidates = dict(zip(weeks, [start, *challengers]))
-    history = _contests(candidates, _score_histograms(examples, features, candidates), min_each, margin)
-    return literal_table(scored.sparkSession, history, _HISTORY)
+    # Stored in order, the examples of other weeks are skipped when a contest reads its own.
+    examples = materialize(orders.join(labels, "order_id").select(*columns).orderBy("week", "order_id"), "verdicts")
+    history = literal_table(orders.sparkSession, _contests(examples, features, start, min_each, margin), _HISTORY)
+    release(examples)
+    return history

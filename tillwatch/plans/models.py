@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.models import anomalies, behaviour, returns, tuning, verdicts
 from tillwatch.risk.cleaning import clean_orders, order_labels
 from tillwatch.risk.enrichment import with_accounts, with_outcomes, with_payments, with_shipments
-from tillwatch.risk.fact import scored_orders
+from tillwatch.risk.fact import order_facts, scored_orders
+from tillwatch.risk.point_in_time import measures_at_order_time
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.sources.output import Output
 from tillwatch.sources.shop import Shop
@@ -71,5 +72,6 @@ def feedback_rule_tuning(
 ) -> DataFrame:
     """Retune the rules from each week's verdicts, promote only winners, and publish that history."""
     shop = Shop.from_parquet(spark, data_dir)
-    history = tuning.tune_rules(scored_orders(shop, carry=()), order_labels(shop.reviews), rules)
+    orders = measures_at_order_time(order_facts(shop), shop.refunds, shop.shipments)
+    history = tuning.tune_rules(orders, order_labels(shop.reviews, weekly=True), rules)
     return Output(spark, out_dir).publish("rule_history", history)

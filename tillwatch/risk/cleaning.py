@@ -92,9 +92,13 @@ def coupon_dimension(coupons: DataFrame) -> DataFrame:
     return coupons.select(code, F.col("discount_pct").alias("coupon_discount_pct")).distinct()
 
 
-def order_labels(reviews: DataFrame) -> DataFrame:
-    """Each reviewed order's latest decisive verdict, as ``label`` 1 for fraud or 0 for legit, and its time."""
+def order_labels(reviews: DataFrame, weekly: bool = False) -> DataFrame:
+    """Each reviewed order's latest decisive verdict, as ``label`` 1 for fraud or 0 for legit, and its time.
+
+    With ``weekly`` there is one for each week with such a verdict, so that a later review changes no past week.
+    """
     label = F.when(fold("verdict") == "fraud", 1).when(fold("verdict") == "legit", 0)
     decisive = reviews.withColumn("label", label).where("label IS NOT NULL")
-    latest = first_row(decisive, ["order_id"], [F.desc("reviewed_ts"), F.desc("review_id")])
+    keys = ["order_id", week_start("reviewed_ts")] if weekly else ["order_id"]
+    latest = first_row(decisive, keys, [F.desc("reviewed_ts"), F.desc("review_id")])
     return latest.select("order_id", "label", "reviewed_ts")

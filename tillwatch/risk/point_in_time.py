@@ -94,13 +94,19 @@ def signals_at_order_time(orders: DataFrame, refunds: DataFrame, shipments: Data
     return _totals_per_order(_history(orders.select(*_HISTORY_COLUMNS), refunds, shipments), category_terms={})
 
 
+def measures_at_order_time(orders: DataFrame, refunds: DataFrame, shipments: DataFrame, *carry: str) -> DataFrame:
+    """All that ``score`` needs of each order with a time, as known when it was placed, and the columns to ``carry``."""
+    columns = dict.fromkeys([*_HISTORY_COLUMNS, *_OWN_MEASURES, "top_category", *carry])
+    history = _history(orders.select(*columns), refunds, shipments)
+    totals = _totals_per_order(history, moment_terms("net_amount"))
+    known = history.select("order_id", "coupon_used_flag", *_OWN_MEASURES, *carry).join(totals, "order_id")
+    return with_z_score(known.withColumn("spread", spread()), "net_amount", "net_amount_z")
+
+
 def scores_at_order_time(
     scored: DataFrame, refunds: DataFrame, shipments: DataFrame, rules: RuleSet = STANDARD_RULES
 ) -> DataFrame:
     """Each order's score from what was known when it was placed, beside its ``hindsight_score``."""
-    orders = scored.selectExpr(*_HISTORY_COLUMNS, *_OWN_MEASURES, "top_category", "risk_score AS hindsight_score")
-    history = _history(orders, refunds, shipments)
-    totals = _totals_per_order(history, moment_terms("net_amount"))
-    known = history.select("order_id", "coupon_used_flag", "hindsight_score", *_OWN_MEASURES).join(totals, "order_id")
-    rescored = score(with_z_score(known.withColumn("spread", spread()), "net_amount", "net_amount_z"), rules)
+    orders = scored.withColumnRenamed("risk_score", "hindsight_score")
+    rescored = score(measures_at_order_time(orders, refunds, shipments, "hindsight_score"), rules)
     return rescored.select("order_id", "risk_score", "risk_band", "reason_1", "hindsight_score")
