@@ -1,12 +1,15 @@
 """Stored tables reach the same state however often their jobs stop or repeat."""
 
+from functools import partial
+
 import pytest
 
-from tests.support import Stopped, assert_same, at, make_shop, select, stopping_before, tuples
+from tests.support import Stopped, assert_same, at, make_shop, select, stopping_before, tuples, write_shop
 from tillwatch.incremental.orders import OrderStore
 from tillwatch.incremental.scores import ScoreStore
 from tillwatch.incremental.weeks import WeeklyLedger
 from tillwatch.plans import updates
+from tillwatch.sources.concurrency import concurrently
 from tillwatch.sources.shop import Shop
 
 
@@ -63,3 +66,26 @@ def test_restating_writes_only_the_weeks_that_changed(spark, output):
 
     assert tuples(ledger.publish(2, shop).select("status").distinct()) == [("unchanged",)]
     assert tuples(ledger.read().select("net_revenue")) == [(10,), (10,), (25,)]
+
+
+def test_later_runs_take_in_new_rows_and_equal_a_run_from_scratch(spark, tmp_path):
+    def order(number: int, landed_week: int, amount: int = 10) -> dict:
+        times = {"order_ts": at(weeks=number), "ingested_at": at(weeks=landed_week)}
+        return {"order_id": number, "user_id": 1, "net_amount": amount, **times}
+
+    # Order 4 turns up with an arrival time before that of rows already seen, and order 1 is corrected.
+    arrivals = [[order(1, 0), order(2, 10)], [order(3, 12)], [order(4, 9), order(1, 12, amount=25)]]
+
+    def run_repeatedly(job) -> None:
+        folder, orders = tmp_path / job.__name__, []
+        for new_orders in arrivals:
+            orders += new_orders
+            data_dir = write_shop(folder / str(len(orders)), shop_orders=orders)
+            result = tuples(job(spark, data_dir, str(folder / "out")))
+        stored = sorted((folder / "out").rglob("*"))
+        assert len(result) == 4
+        assert result == tuples(job(spark, data_dir)) == tuples(job(spark, data_dir, str(folder / "out")))
+        assert sorted((folder / "out").rglob("*")) == stored
+
+    jobs = updates.orders_upsert, updates.incremental_rescore, updates.kpi_restatement
+    concurrently(spark, *(partial(run_repeatedly, job) for job in jobs))

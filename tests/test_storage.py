@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import frame, tuples
 from tillwatch.risk.validation import ValidationError, check_fact, require_valid
-from tillwatch.sources.scratch import materialize, scratch_folder, scratch_scope
+from tillwatch.sources.scratch import materialize, release, scratch_folder, scratch_scope
 from tillwatch.sources.upsert_table import UpsertTable
 
 SCHEMA = "key int, value string"
@@ -24,6 +24,16 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_release_removes_scratch_tables_and_nothing_else(spark, output):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    published = output.publish("kept", spark.range(3))
+    scratch = materialize(published, "to-be-released")
+    release(published, scratch.select("id"))
+    assert list(shared.glob("to-be-released-*"))
+    release(scratch)
+    assert not list(shared.glob("to-be-released-*")) and published.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -46,6 +56,15 @@ def test_an_upsert_table_behaves_like_a_dict_at_every_version(spark, output):
     assert tuples(found) == sorted(item for item in states[-1].items() if item[0] in wanted)
 
 
+def test_a_table_without_history_removes_only_absorbed_folders_of_its_own(spark, output):
+    earlier, table = (UpsertTable(output, "table", ["key"], SCHEMA, keep_history=False) for _ in range(2))
+    for version in range(10):
+        (table if version else earlier).commit(version, frame(spark, SCHEMA, [(version % 4, str(version))]))
+    assert sorted(path.name for path in Path(output.path("table")).iterdir()) == ["0", "7", "8", "9"]
+    assert tuples(table.read(before=9)) == [(0, "8"), (1, "5"), (2, "6"), (3, "7")]
+    assert earlier.commits() == 10
+
+
 def test_commits_happen_once_in_order_and_only_when_complete(spark, output):
     table = UpsertTable(output, "table", ["key"], SCHEMA)
     with pytest.raises(ValueError, match="before version 0"):

@@ -4,15 +4,19 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from random import Random
+from threading import current_thread, main_thread
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
-from tests.support import arrow_table, assert_same, at, select, stopping_before, tuples
+from tests.support import arrow_table, assert_same, at, make_shop, select, stopping_before, tuples
 from tillwatch.sources.output import Output
 from tillwatch.sources.schemas import SCHEMAS
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.shop import Shop
 from tillwatch.streaming.devices import CouponDeviceAlerts, DeviceBursts
 from tillwatch.streaming.job import StreamJob, read_stream
@@ -94,6 +98,33 @@ def test_a_late_session_joins_two_bursts_into_one(spark, output, tmp_path):
     assert arrive(34) == [(at(), 11), (at(minutes=500), 5)]
 
 
+def test_a_device_that_never_pauses_costs_the_same_in_every_batch(spark, output):
+    job = DeviceBursts(output)
+    for batch in range(4):
+        sent = range(100 * batch - 10, 100 * batch + 100)
+        rows = [{"session_id": no, "user_id": no % 7, "device_id": "bot", "session_ts": at(minutes=no)} for no in sent]
+        job.process(make_shop(spark, shop_sessions=rows).sessions, batch)
+    assert [output.read(f"run_sessions/{batch}").count() for batch in range(4)] == [110, 100, 100, 100]
+    assert tuples(job.result()) == [("bot", at(minutes=-10), at(minutes=399), 410, 7)]
+
+
+@pytest.mark.parametrize("name", ["stream_order_scoring", "stream_coupon_device_alerts"])
+def test_later_batches_never_read_the_static_tables(spark, small_dir, output, name):
+    shop = Shop.from_parquet(spark, small_dir)
+    job, scanned, publish = JOBS[name][0](output, shop), [], DataFrameWriter.parquet
+    arrived = materialize(shop.orders, "arrived")
+    job.process(arrived.where("order_id % 2 = 0"), 0)
+
+    def recording(writer: DataFrameWriter, *args, **kwargs) -> None:
+        if current_thread() is main_thread():
+            scanned.extend(writer._df.inputFiles())
+        publish(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        job.process(arrived.where("order_id % 2 = 1"), 1)
+    assert scanned and not [path for path in scanned if small_dir in path]
+
+
 def test_a_late_payment_releases_a_held_checkout(spark, output, tmp_path):
     def held():
         return UnpaidOrders(output).catch_up(follow(spark, tmp_path, ["shop_orders", "payments"]))

@@ -1,42 +1,59 @@
 """A stored table of current orders, merged load by load."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.versions import superseding
-from tillwatch.risk.cleaning import clean_orders
+from tillwatch.functions.times import instant
+from tillwatch.incremental.coverage import pending_loads
+from tillwatch.operators.versions import latest_version
+from tillwatch.risk.cleaning import normalize_orders
 from tillwatch.sources.output import Output
+from tillwatch.sources.shop import Shop
 from tillwatch.sources.upsert_table import UpsertTable
 
+MONTHLY_LOADS = (date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 1))
+
 _SCHEMA = """
     order_id bigint, user_id bigint, order_ts timestamp_ntz, net_amount decimal(18,2), payment_method string,
     coupon_id string, shipping_pincode string, ingested_at timestamp_ntz, first_load int, last_load int"""
 
 
 class OrderStore:
-    """One row per order, with the load that first brought it and the load that brought its current version."""
+    """One row per order, with the load that first brought it and the load that brought its current version.
 
-    def __init__(self, output: Output) -> None:
+    A row belongs to load 1 if it arrived before the first of ``boundaries``, and to one more for each that it passed.
+    """
+
+    def __init__(self, output: Output, boundaries: Sequence[date] = MONTHLY_LOADS) -> None:
+        self._records, self._boundaries = output.within("current_orders_covered"), boundaries
         self._orders = UpsertTable(output, "current_orders", ["order_id"], _SCHEMA)
+        self._load = sum(((F.col("ingested_at") >= instant(day)).cast("int") for day in boundaries), F.lit(1))
 
     def loads_done(self) -> int:
         return self._orders.commits()
 
-    def merge(self, load: int, rows: DataFrame) -> None:
-        """Merge raw order rows as a load, counting from 1. Only new orders and winning versions are written.
+    def catch_up(self, shop: Shop) -> None:
+        """Merge each load that isn't done, and then any rows that have arrived since the last merge."""
+        for load in pending_loads(self._records, {"orders": shop.orders}, self.loads_done(), self._boundaries):
+            self.merge(load.version + 1, shop.landed(load.since, load.before).orders)
+
+    def merge(self, number: int, rows: DataFrame) -> None:
+        """Merge raw order rows, counting merges from 1. Only new and changed orders are written.
 
-        A load that is done already is skipped, so after a stop all loads can simply be merged again.
+        A merge that is done already is skipped, and rows that were merged before change nothing.
         """
-        version = load - 1
+        version = number - 1
         if self._orders.is_committed(version):
             return
         stored = self._orders.read(before=version, matching=rows.select("order_id"))
-        winners = (
-            superseding(clean_orders(rows), stored, "order_id", "order_ts", keep=["first_load"])
-            .fillna({"first_load": load})
-            .withColumn("last_load", F.lit(load))
-        )
-        self._orders.commit(version, winners)
+        arrived = normalize_orders(rows).withColumns({"first_load": self._load, "last_load": self._load})
+        versions = stored.unionByName(arrived.select(*stored.columns))
+        firsts = versions.groupBy("order_id").agg(F.min("first_load").alias("first_load"))
+        winners = latest_version(versions, "order_id", "order_ts").drop("first_load").join(firsts, "order_id")
+        self._orders.commit(version, winners.select(*stored.columns).subtract(stored))
 
     def read(self) -> DataFrame:
         return self._orders.read()

@@ -3,7 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillwatch.incremental.coverage import pending_loads
 from tillwatch.operators.joins import lookup
 from tillwatch.risk.fact import narrowed_to, order_facts, score_facts, scoring_inputs
 from tillwatch.risk.validation import require_valid
@@ -27,6 +29,12 @@ def touched_since(shop: Shop, since: date) -> Shop:
     return narrowed_to(shop, materialize(lookup(shop.orders, order_ids.distinct(), "order_id", "left_semi"), "touched"))
 
 
+def _dated_lines(shop: Shop) -> DataFrame:
+    """The order lines, which have no arrival time, as if they had come with the first version of their order."""
+    arrivals = shop.orders.groupBy("order_id").agg(F.min("ingested_at").alias("ingested_at"))
+    return lookup(shop.items.select("order_id", "product_id", "qty"), arrivals, "order_id", "inner")
+
+
 class ScoreStore:
     """Keeps each order's own facts and its decision.
 
@@ -38,6 +46,16 @@ class ScoreStore:
         self._output, self._rules = output, rules
         self._scores = UpsertTable(output, "order_scores", ["order_id"], DECISION_SCHEMA)
 
+    def catch_up(self, shop: Shop, cut_off: date) -> None:
+        """Make a first run as of the cut-off, and another with its list of changes whenever rows have arrived."""
+        names = ("shop_orders", "shop_users", "payments", "shipments", "refunds", "product_docs")
+        inputs = {name: shop.table(name) for name in names} | {"order_items": _dated_lines(shop)}
+        for load in pending_loads(self._output.within("order_scores_covered"), inputs, self.runs_done(), [cut_off]):
+            self.refresh(load.version, shop.landed(before=load.before), load.since)
+        for run in range(1, self.runs_done()):
+            if not self._output.has(f"score_changes/{run}"):
+                self.publish_changes(run)
+
     def refresh(self, run: int, shop: Shop, since: date | None = None) -> None:
         """Bring the table up to date as a run, counting from 0. A run that is done already is skipped.
 
@@ -56,13 +74,16 @@ class ScoreStore:
             changed = require_valid(decisions).join(self._scores.read(before=run), decisions.columns, "anti")
             self._scores.commit(run, changed)
 
-    def publish_changes(self, run: int) -> DataFrame:
-        """Write and return the orders that a finished run added, or whose score or action it changed."""
-        old = self._scores.read(before=run)
+    def runs_done(self) -> int:
+        return self._scores.commits()
+
+    def changes(self, first_run: int, last_run: int) -> DataFrame:
+        """The orders that some consecutive finished runs added, or whose score or action they changed."""
+        old = self._scores.read(before=first_run)
         old = old.selectExpr("order_id", "risk_score AS old_score", "recommended_action AS old_action")
-        changes = (
-            self._scores.upserts_of(run)
-            .join(old, "order_id", "left")
+        new = self._scores.upserts_of(last_run) if first_run == last_run else self._scores.read(before=last_run + 1)
+        return (
+            new.join(old, "order_id", "left")
             .selectExpr(
                 "order_id",
                 "if(old_score IS NULL, 'insert', 'update') AS change_type",
@@ -73,7 +94,10 @@ class ScoreStore:
             )
             .where("old_score IS NULL OR old_score != new_score OR old_action != new_action")
         )
-        return self._output.publish(f"score_changes/{run}", changes)
+
+    def publish_changes(self, run: int) -> DataFrame:
+        """Write and return the ``changes`` of one run."""
+        return self._output.publish(f"score_changes/{run}", self.changes(run, run))
 
     def read(self) -> DataFrame:
         return self._scores.read()

@@ -1,9 +1,12 @@
 """Published weekly figures that get restated when late rows come in."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import money_total
+from tillwatch.incremental.coverage import pending_loads
 from tillwatch.risk.cleaning import clean_orders
 from tillwatch.risk.enrichment import with_outcomes
 from tillwatch.sources.output import Output
@@ -45,9 +48,15 @@ class WeeklyLedger:
     """The weekly table in editions. An edition writes only the weeks that it adds, removes or restates."""
 
     def __init__(self, output: Output) -> None:
-        self._spark = output.spark
+        self._spark, self._records = output.spark, output.within("weekly_figures_covered")
         self._weeks = UpsertTable(output, "weekly_figures", ["week_start"], _SCHEMA)
 
+    def catch_up(self, shop: Shop, cut_off: date) -> None:
+        """Publish a first edition as of the cut-off, and another whenever rows have arrived since the last."""
+        inputs = {name: shop.table(name) for name in ("shop_orders", "refunds", "shipments")}
+        for load in pending_loads(self._records, inputs, self.editions(), [cut_off]):
+            self.publish(load.version, shop.landed(before=load.before))
+
     def publish(self, edition: int, shop: Shop) -> DataFrame:
         """Store an edition, counting from 0, unless it exists. Returns its comparison with the one before."""
         old = self._weeks.read(before=edition)
@@ -55,7 +64,13 @@ class WeeklyLedger:
             with scratch_scope(self._spark):
                 new = materialize(weekly_figures(shop), "weekly-figures")
                 self._weeks.commit(edition, new.join(old, new.columns, "anti"), old.join(new, "week_start", "anti"))
-        return compare_weeks(old, self._weeks.read(before=edition + 1))
+        return self.compare(edition - 1, edition)
+
+    def editions(self) -> int:
+        return self._weeks.commits()
+
+    def compare(self, old_edition: int, new_edition: int) -> DataFrame:
+        return compare_weeks(self._weeks.read(before=old_edition + 1), self._weeks.read(before=new_edition + 1))
 
     def read(self) -> DataFrame:
         return self._weeks.read()

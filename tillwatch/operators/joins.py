@@ -1,9 +1,13 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from itertools import groupby
+from operator import or_
 from zlib import crc32
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +31,26 @@ def lookup_suffixed(rows: DataFrame, dimension: DataFrame, key: str, suffix: str
     """``lookup`` that appends ``suffix`` to the dimension's columns whose names the rows already use."""
     clashes = (set(rows.columns) & set(dimension.columns)) - {key}
     return lookup(rows, dimension.withColumnsRenamed({name: name + suffix for name in clashes}), key)
+
+
+def _on_days(column: str, days: Sequence[date]) -> Column:
+    """A test for some sorted days, as ranges, since Spark reduces a long list of values to its two ends."""
+    runs = (list(run) for _, run in groupby(enumerate(days), lambda pair: pair[1].toordinal() - pair[0]))
+    return reduce(or_, (F.col(column).between(run[0][1], run[-1][1]) for run in runs), F.lit(False))
+
+
+def rows_matching(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a stored table that agree with one of a few ``wanted`` rows in all of its columns.
+
+    The wanted days, and the range of any other column, are pushed into the scan, which skips files and pages by them.
+    """
+    dates = {name for name, kind in wanted.dtypes if kind == "date"}
+    extents = (
+        F.sort_array(F.collect_set(name)) if name in dates else F.array(F.min(name), F.max(name))
+        for name in wanted.columns
+    )
+    for (name, kind), extent in zip(wanted.dtypes, wanted.agg(*extents).first()):
+        # Spark skips nothing by zoneless times.
+        if kind != "timestamp_ntz":
+            stored = stored.where(_on_days(name, extent) if name in dates else F.col(name).between(*extent))
+    return lookup(stored, wanted.distinct(), wanted.columns, "left_semi")

@@ -1,27 +1,23 @@
-"""Building stored tables load by load, in the order in which their rows arrived."""
+"""Building stored tables load by load. With the same ``out_dir``, a later run adds whatever has arrived since."""
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.incremental.orders import OrderStore
+from tillwatch.incremental.orders import MONTHLY_LOADS, OrderStore
 from tillwatch.incremental.scores import ScoreStore
 from tillwatch.incremental.weeks import WeeklyLedger
 from tillwatch.sources.output import Output
 from tillwatch.sources.shop import Shop
 
-MONTHLY_LOADS = (date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 1))
-
 
 def orders_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, boundaries: Sequence[date] = MONTHLY_LOADS
 ) -> DataFrame:
     """Merge the orders that arrived before, between and after the boundaries into a stored table, and return it."""
-    shop, store = Shop.from_parquet(spark, data_dir), OrderStore(Output(spark, out_dir))
-    for load, (since, before) in enumerate(pairwise([None, *boundaries, None]), 1):
-        store.merge(load, shop.landed(since, before).orders)
+    store = OrderStore(Output(spark, out_dir), boundaries)
+    store.catch_up(Shop.from_parquet(spark, data_dir))
     return store.read()
 
 
@@ -29,16 +25,15 @@ def incremental_rescore(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = date(2025, 2, 24)
 ) -> DataFrame:
     """Store the scores as of the cut-off, refresh them with what arrived since, and list the new and changed orders."""
-    shop, store = Shop.from_parquet(spark, data_dir), ScoreStore(Output(spark, out_dir))
-    store.refresh(0, shop.landed(before=cut_off))
-    store.refresh(1, shop, since=cut_off)
-    return store.publish_changes(1)
+    store = ScoreStore(Output(spark, out_dir))
+    store.catch_up(Shop.from_parquet(spark, data_dir), cut_off)
+    return store.changes(1, store.runs_done() - 1)
 
 
 def kpi_restatement(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = date(2025, 2, 1)
 ) -> DataFrame:
     """Publish the weekly figures as of the cut-off, restate them from all rows, and show what changed."""
-    shop, ledger = Shop.from_parquet(spark, data_dir), WeeklyLedger(Output(spark, out_dir))
-    ledger.publish(0, shop.landed(before=cut_off))
-    return ledger.publish(1, shop)
+    ledger = WeeklyLedger(Output(spark, out_dir))
+    ledger.catch_up(Shop.from_parquet(spark, data_dir), cut_off)
+    return ledger.compare(0, ledger.editions() - 1)

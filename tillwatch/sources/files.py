@@ -15,6 +15,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders; none if it doesn't exist."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, and fail if it exists."""
     file_system, location = locate(spark, path)

@@ -1,5 +1,7 @@
 """Published tables."""
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -28,6 +30,10 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> Output:
+        """A subfolder for tables of the same format."""
+        return Output(self.spark, self.path(name), self.file_format)
+
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, and return it as it was written. Only Parquet tables are partitioned."""
         _log.info("writing %s", self.path(name))

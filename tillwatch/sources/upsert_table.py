@@ -1,14 +1,14 @@
 """A Parquet table that takes upserts and deletes by key, safely across restarts."""
 
-from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import rows_matching
 from tillwatch.operators.versions import first_row
+from tillwatch.sources.files import locate, names_in
 from tillwatch.sources.output import Output
 
 _MERGE_EVERY = 8
@@ -20,27 +20,31 @@ class UpsertTable:
     Nothing is rewritten in place, so a job can stop anywhere: a folder without its success marker doesn't count, and
     committing a number twice changes nothing. Every 8th commit also takes in the seven before it, every 64th the
     sixty-three before it, and so on, so that a read opens few folders and a row is copied few times.
+
+    Without ``keep_history``, folders that this object wrote are removed once a later one has taken them in, and only
+    the last two versions can be read.
     """
 
-    def __init__(self, output: Output, name: str, keys: Sequence[str], schema: StructType | str) -> None:
+    def __init__(
+        self, output: Output, name: str, keys: Sequence[str], schema: StructType | str, keep_history: bool = True
+    ) -> None:
         self.store = Output(output.spark, output.path(name))
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._keep_history, self._written = keep_history, set()
 
     def is_committed(self, version: int) -> bool:
-        return self.store.has(str(version))
+        return version < self.commits()
 
     def commits(self) -> int:
         """The number of commits so far, which is also the next version."""
-        bound = 1
-        while self.is_committed(bound):
-            bound *= 2
-        return bisect_left(range(bound), True, key=lambda version: not self.is_committed(version))
+        versions = sorted(int(name) for name in names_in(self.store.spark, self.store.folder) if name.isdigit())
+        return next((version + 1 for version in reversed(versions) if self.store.has(str(version))), 0)
 
     def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         """Store changes, at most one per key, as ``version``; versions count from 0. Returns the stored upserts."""
-        if not self.is_committed(version):
-            if version > 0 and not self.is_committed(version - 1):
+        if version >= (commits := self.commits()):
+            if version > commits:
                 raise ValueError(f"{self.store.folder} can't take version {version} before version {version - 1}")
             changes = upserts.selectExpr(*self.schema.names, "false AS _deleted")
             if deletes is not None:
@@ -48,7 +52,10 @@ class UpsertTable:
             changes = changes.withColumn("_version", F.lit(version))
             if absorbed := [earlier for earlier in _folders(version) if earlier > version - _span(version)]:
                 changes = self._latest(changes.unionByName(self._changes(absorbed)))
-            self.store.publish(str(version), changes.sortWithinPartitions(self.keys[0]))
+            self.store.publish(str(version), changes.sortWithinPartitions(*self.keys))
+            self._written.add(version)
+            if not self._keep_history:
+                self._remove_absorbed(version)
         return self.upserts_of(version)
 
     def upserts_of(self, version: int) -> DataFrame:
@@ -57,17 +64,21 @@ class UpsertTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they stood before a version, by default the current ones.
 
-        ``matching`` restricts them to given values of some key columns. Its range in the first column, an id, is pushed
-        into the scan, so that files and pages outside it are skipped.
+        ``matching`` restricts them to given values of some key columns, by ``rows_matching``.
         """
         folders = _folders(self.commits() if before is None else before)
         changes = self._changes(folders)
         if matching is not None and folders:
-            first = matching.columns[0]
-            in_range = F.col(first).between(*matching.agg(F.min(first), F.max(first)).first())
-            changes = lookup(changes.where(in_range), matching.distinct(), matching.columns, "left_semi")
+            changes = rows_matching(changes, matching)
         return self._rows(self._latest(changes) if len(folders) > 1 else changes)
 
+    def _remove_absorbed(self, version: int) -> None:
+        """Remove the folders that this object wrote and that the table as it stood before a version doesn't need."""
+        for absorbed in self._written - {version, *_folders(version)}:
+            file_system, location = locate(self.store.spark, self.store.path(str(absorbed)))
+            file_system.delete(location, True)
+            self._written.remove(absorbed)
+
     def _changes(self, folders: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "integer")
         changes = self.store.spark.read.schema(schema).parquet(*(self.store.path(str(folder)) for folder in folders))

@@ -1,42 +1,54 @@
 """Alerts on devices, from the order and session streams."""
 
 from datetime import timedelta
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import total
 from tillwatch.functions.text import strip
-from tillwatch.operators.bursts import burst_cells, in_bursts
-from tillwatch.operators.joins import lookup
+from tillwatch.functions.times import time_cell
+from tillwatch.operators.joins import lookup, rows_matching
 from tillwatch.operators.unions import union_all
 from tillwatch.operators.versions import first_rows
 from tillwatch.risk.cleaning import current_users, normalize_orders
+from tillwatch.sources.concurrency import concurrently
 from tillwatch.sources.output import Output
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.upsert_table import UpsertTable
 from tillwatch.streaming.history import History
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import StreamJob, state_table
 
 _RUN_BOUNDS = ["burst_start", "burst_end"]
 _RUN_KEY = ["device_id", *_RUN_BOUNDS]
+# A run is known by its device and the time at which it began when it was first seen, whatever its bounds become.
+_RUN_ID = ["origin_day", "device_id", "origin"]
+# Each tally of a run, with the column whose distinct values it counts.
+_TALLIES = {"sessions": "session_id", "users": "user_id"}
 
 
 class CouponDeviceAlerts(StreamJob):
     """Follows orders, and keeps an alert for each account device from which ``min_users`` users redeemed a coupon.
 
     Each device has a tally of its users and of the ``min_users`` earliest ones, so a crowded device is never recounted.
+    The accounts' devices are stored once per job object, in order of user, for batches to look up.
     """
 
     def __init__(self, output: Output, users: DataFrame, min_users: int = 3) -> None:
         super().__init__(output)
         self._users, self._min_users = users, min_users
         first_use = "user_id bigint, device_id string, first_use_ts timestamp_ntz, was_known boolean"
-        self._first_uses = UpsertTable(output, "first_uses", ["user_id"], first_use)
+        self._first_uses = state_table(output, "first_uses", ["user_id"], first_use)
         earliest = "array<struct<first_use_ts timestamp_ntz, user_id bigint>>"
         tally = f"device_id string, coupon_users bigint, earliest {earliest}"
-        self._tallies = UpsertTable(output, "device_tallies", ["device_id"], tally)
+        self._tallies = state_table(output, "device_tallies", ["device_id"], tally)
         alert = "device_id string, coupon_users bigint, first_use_ts timestamp_ntz, alert_ts timestamp_ntz"
-        self._alerts = UpsertTable(output, "coupon_device_alerts", ["device_id"], alert)
+        self._alerts = state_table(output, "coupon_device_alerts", ["device_id"], alert)
+
+    @cached_property
+    def _account_devices(self) -> DataFrame:
+        devices = current_users(self._users).where("device_id != ''").select("user_id", "device_id")
+        return self.output.publish("account_devices", devices.sortWithinPartitions("user_id"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         uses = self._first_uses.commit(batch, self._new_or_earlier_uses(rows, batch))
@@ -63,7 +75,7 @@ class CouponDeviceAlerts(StreamJob):
     def _new_or_earlier_uses(self, rows: DataFrame, batch: int) -> DataFrame:
         redeemed = normalize_orders(rows).where("coupon_used_flag = 1 AND order_ts IS NOT NULL")
         redeemers = redeemed.groupBy("user_id").agg(F.min("order_ts").alias("first_use_ts"))
-        accounts = current_users(lookup(self._users, redeemers, "user_id", "left_semi")).where("device_id != ''")
+        accounts = rows_matching(self._account_devices, redeemed.select("user_id"))
         known = self._first_uses.read(before=batch, matching=redeemed.select("user_id"))
         return (
             redeemers.join(accounts, "user_id")
@@ -79,40 +91,63 @@ class CouponDeviceAlerts(StreamJob):
 class DeviceBursts(StreamJob):
     """Follows sessions, and keeps each device's unbroken runs of activity that hold ``min_sessions`` sessions.
 
-    The bounds of all runs are kept too, however short. A batch thus recounts only the runs that its rows can extend or
-    bridge, and withdraws those that grew or were merged. A device that never pauses is one run, recounted every batch.
+    Every run, however short, has its bounds, tallies and members stored. A batch adds to the tallies only the members
+    that a run doesn't have yet, so a device that never pauses is never recounted. Where late rows bridge runs, the
+    largest takes in the members of the others, so a member moves only a few times in all.
     """
 
     def __init__(self, output: Output, gap: timedelta = timedelta(minutes=30), min_sessions: int = 5) -> None:
         super().__init__(output)
         self._gap, self._min_sessions = gap, min_sessions
-        activity = "device_id string, session_ts timestamp_ntz, session_id bigint, user_id bigint"
-        self._activity = History(output, "activity", activity, ["session_ts"])
-        run = "device_id string, burst_start timestamp_ntz, burst_end timestamp_ntz"
-        self._runs = History(output, "runs", run, _RUN_BOUNDS)
-        self._bursts = UpsertTable(output, "device_bursts", _RUN_KEY, f"{run}, sessions bigint, users bigint")
+        member = "origin_day date, device_id string, origin timestamp_ntz, member bigint"
+        self._members = {name: state_table(output, f"run_{name}", [*_RUN_ID, "member"], member) for name in _TALLIES}
+        burst = "device_id string, burst_start timestamp_ntz, burst_end timestamp_ntz, sessions bigint, users bigint"
+        self._runs = History(output, "runs", f"{burst}, origin timestamp_ntz", _RUN_BOUNDS)
+        self._bursts = state_table(output, "device_bursts", _RUN_KEY, burst)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        seen = rows.select(strip("device_id").alias("device_id"), "session_ts", "session_id", "user_id")
-        activity = self._activity.add(batch, seen.where("device_id != '' AND session_ts IS NOT NULL").distinct())
-        reopened = self._runs.near(batch, activity, ["session_ts"], self._gap, self._gap)
-        if batch:
-            reopened = materialize(reopened, "reopened-runs")
-            earlier = self._activity.near(batch, reopened, _RUN_BOUNDS, timedelta(), timedelta())
-            activity = materialize(earlier.unionByName(activity), "activity")
-
-        cells = materialize(burst_cells(activity, ["device_id"], "session_ts", self._gap), "cells")
-        busy = cells.where(f"burst_events >= {self._min_sessions}")
-        bursts = (
-            in_bursts(activity, busy, ["device_id"], "session_ts", self._gap)
-            .groupBy(_RUN_KEY)
-            .agg(F.count_distinct("session_id").alias("sessions"), F.count_distinct("user_id").alias("users"))
-            .where(f"sessions >= {self._min_sessions}")
-        )
-        runs = cells.where("opens_burst")
+        seen = rows.select(strip("device_id").alias("device_id"), "session_ts", *_TALLIES.values())
+        seen = seen.where("device_id != '' AND session_ts IS NOT NULL")
+        activity = materialize(seen.withColumn("cell", time_cell("session_ts", self._gap)), "activity")
+        reopened = materialize(self._runs.near(batch, activity, ["session_ts"], self._gap, self._gap), "reopened")
+        pieces = materialize(self._pieces(activity, reopened), "pieces")
+
+        admissions = (partial(self._admit, name, activity, pieces, batch) for name in _TALLIES)
+        inherited = pieces.withColumns({name: F.expr(f"if(old_origin = origin, {name}, 0)") for name in _TALLIES})
+        figures = [F.max(name).alias(name) for name in _RUN_BOUNDS] + [total(name).alias(name) for name in _TALLIES]
+        shares = union_all([inherited, *concurrently(rows.sparkSession, *admissions)])
+        runs = materialize(shares.groupBy("device_id", "origin").agg(*figures), "runs")
+        self._runs.add(batch, runs, removing=reopened.join(runs, reopened.columns, "anti"))
         outgrown = reopened.join(runs, _RUN_KEY, "anti")
-        self._runs.add(batch, runs, removing=outgrown)
-        self._bursts.commit(batch, bursts, deletes=outgrown)
+        self._bursts.commit(batch, runs.where(f"sessions >= {self._min_sessions}"), deletes=outgrown)
+
+    def _pieces(self, activity: DataFrame, reopened: DataFrame) -> DataFrame:
+        """The batch's cells of the calendar and the reopened runs, each with the bounds and origin of its new run."""
+        bounds = F.min("session_ts").alias("first"), F.max("session_ts").alias("last")
+        cells = activity.groupBy("device_id", "cell").agg(*bounds)
+        stored = reopened.withColumnsRenamed({"burst_start": "first", "burst_end": "last", "origin": "old_origin"})
+        in_order = Window.partitionBy("device_id").orderBy("first", "last")
+        reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(self._gap)
+        run = Window.partitionBy("device_id", "burst_start")
+        largest = F.max(F.struct("sessions", "old_origin")).over(run)["old_origin"]
+        return (
+            union_all([cells, stored])
+            .withColumn("opening", F.when(~(F.col("first") <= reached).eqNullSafe(True), F.col("first")))
+            .withColumn("burst_start", F.max("opening").over(in_order))
+            .withColumns({"burst_end": F.max("last").over(run), "origin": F.coalesce(largest, "burst_start")})
+        )
+
+    def _admit(self, tally: str, activity: DataFrame, pieces: DataFrame, batch: int) -> DataFrame:
+        """Store the members that are new to their run, and return a row with 1 in the tally's column for each."""
+        table, day = self._members[tally], {"origin_day": F.to_date("origin")}
+        arrived = lookup(activity, pieces.select("device_id", "cell", "origin"), ["device_id", "cell"], "inner")
+        absorbed = pieces.where("old_origin != origin").selectExpr("device_id", "old_origin origin", "origin heir")
+        leaving = table.read(before=batch, matching=absorbed.withColumns(day).select(_RUN_ID))
+        moving = lookup(leaving, absorbed, ["device_id", "origin"], "inner").select("device_id", "heir", "member")
+        members = arrived.selectExpr("device_id", "origin", f"{_TALLIES[tally]} AS member").dropna().union(moving)
+        members = members.distinct().withColumns(day)
+        new = members.join(table.read(before=batch, matching=members), members.columns, "anti")
+        return table.commit(batch, new, deletes=leaving).withColumn(tally, F.lit(1))
 
     def result(self) -> DataFrame:
         return self._bursts.read()

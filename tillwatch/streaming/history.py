@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.operators.joins import lookup
 from tillwatch.sources.output import Output
-from tillwatch.sources.upsert_table import UpsertTable
+from tillwatch.streaming.job import state_table
 
 
 class History:
@@ -18,7 +18,7 @@ class History:
     def __init__(self, output: Output, name: str, schema: str, times: Sequence[str]) -> None:
         # The day is stored as well because Spark skips Parquet files by dates, but not by zoneless times.
         columns = StructType.fromDDL(f"last_day date, {schema}")
-        self._table = UpsertTable(output, name, columns.names, columns)
+        self._table = state_table(output, name, columns.names, columns)
         self._key, self._start, self._end = columns.names[1], times[0], times[-1]
 
     def add(self, batch: int, rows: DataFrame, removing: DataFrame | None = None) -> DataFrame:

@@ -7,14 +7,17 @@ batch's number. A batch that is replayed after a stop sees the same earlier stat
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwatch.sources.output import Output
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.scratch import scratch_scope
+from tillwatch.sources.upsert_table import UpsertTable
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -26,6 +29,11 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 
 
+def state_table(output: Output, name: str, keys: Sequence[str], schema: StructType | str) -> UpsertTable:
+    """A table with a commit per batch. Only the latest batch is ever replayed, so it keeps no history."""
+    return UpsertTable(output, name, keys, schema, keep_history=False)
+
+
 class StreamJob(ABC):
     """A job whose tables and checkpoint live in ``output``. Starting it on the same output again resumes it."""
 

@@ -1,53 +1,76 @@
 """Decisions and weekly figures from the order stream."""
 
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import instant
 from tillwatch.incremental.scores import DECISION_SCHEMA
-from tillwatch.operators.versions import latest_version, superseding
-from tillwatch.risk.cleaning import clean_orders
+from tillwatch.operators.joins import rows_matching
+from tillwatch.operators.versions import superseding
+from tillwatch.risk.cleaning import UNKNOWN, clean_orders, current_users
+from tillwatch.risk.enrichment import with_accounts, with_baskets, with_payments
 from tillwatch.risk.entities import EntityStatistics
-from tillwatch.risk.fact import narrowed_to, order_facts, scoring_inputs
+from tillwatch.risk.fact import order_facts, scoring_inputs
 from tillwatch.risk.scoring import score, with_signals
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.sources.output import Output
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.shop import Shop
-from tillwatch.sources.upsert_table import UpsertTable
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import StreamJob, state_table
 
 _VERSION = "order_ts timestamp_ntz, ingested_at timestamp_ntz"
+# What scoring needs from an order's lines and payments, for an order that has none.
+_NO_ROLLUP = {"top_category": UNKNOWN, "failed_attempts": 0}
+
+
+def _in_key_order(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(rows.columns[0])
 
 
 def stored_snapshot(shop: Shop, before: date, output: Output) -> EntityStatistics:
     """The statistics of the orders placed before a date. They are stored once; later calls read that copy."""
-    names = {f"snapshot_{field}": field for field in EntityStatistics._fields}
+    names = [f"snapshot_{field}" for field in EntityStatistics._fields]
     if not all(map(output.has, names)):
         with scratch_scope(output.spark):
             facts = scoring_inputs(order_facts(shop).where(F.col("order_ts") < instant(before)))
             statistics = EntityStatistics.of(materialize(facts, "order-facts"))
-            tables = output.publish_all({name: partial(getattr, statistics, field) for name, field in names.items()})
+            tables = output.publish_all({name: partial(_in_key_order, rows) for name, rows in zip(names, statistics)})
             return EntityStatistics(*tables.values())
     return EntityStatistics(*map(output.read, names))
 
 
 class OrderScoring(StreamJob):
-    """Follows orders, and keeps a decision for each one's current version, judged against a fixed snapshot."""
+    """Follows orders, and keeps a decision for each one's current version, judged against a fixed snapshot.
+
+    Accounts, baskets and payments are rolled up and stored in key order once per job object. A batch only looks up its
+    own keys in them.
+    """
 
     def __init__(self, output: Output, shop: Shop, snapshot: EntityStatistics, rules: RuleSet = STANDARD_RULES) -> None:
         super().__init__(output)
         self._shop, self._snapshot, self._rules = shop, snapshot, rules
-        self._decisions = UpsertTable(output, "decisions", ["order_id"], f"{DECISION_SCHEMA}, {_VERSION}")
+        self._decisions = state_table(output, "decisions", ["order_id"], f"{DECISION_SCHEMA}, {_VERSION}")
+
+    @cached_property
+    def _lookups(self) -> dict[str, DataFrame]:
+        shop = self._shop
+        orders = shop.items.select("order_id").union(shop.payments.select("order_id")).distinct()
+        rollups = with_payments(with_baskets(orders, shop.items, shop.product_docs), shop.payments)
+        tables = {"accounts": current_users(shop.users), "order_rollups": rollups.select("order_id", *_NO_ROLLUP)}
+        return self.output.publish_all({name: partial(_in_key_order, rows) for name, rows in tables.items()})
 
     def process(self, rows: DataFrame, batch: int) -> None:
         decided = self._decisions.read(before=batch, matching=rows.select("order_id"))
-        winners = superseding(latest_version(rows, "order_id", "order_ts"), decided, "order_id", "order_ts")
-        facts = order_facts(narrowed_to(self._shop, materialize(winners, "winners")))
-        self._decisions.commit(batch, score(self._snapshot.attach_to(facts), self._rules))
+        winners = superseding(clean_orders(rows), decided, "order_id", "order_ts")
+        rollups = rows_matching(self._lookups["order_rollups"], rows.select("order_id"))
+        accounts = rows_matching(self._lookups["accounts"], rows.select("user_id"))
+        facts = with_accounts(winners.join(rollups, "order_id", "left").fillna(_NO_ROLLUP), accounts)
+        facts = materialize(facts, "order-facts")
+        relevant = EntityStatistics(*(rows_matching(table, facts.select(table.columns[0])) for table in self._snapshot))
+        self._decisions.commit(batch, score(relevant.attach_to(facts), self._rules))
 
     def result(self) -> DataFrame:
         return self._decisions.read().drop("order_ts", "ingested_at")
@@ -72,11 +95,11 @@ class WeeklyOrderKpis(StreamJob):
         counted = f"""
             order_id bigint, {_VERSION}, week_start date, net_amount decimal(18,2), discount_amount decimal(18,2),
             coupon_used_flag int, cod_flag int, high_discount_flag int"""
-        self._counted = UpsertTable(output, "counted_orders", ["order_id"], counted)
+        self._counted = state_table(output, "counted_orders", ["order_id"], counted)
         weeks = """
             week_start date, orders bigint, net_revenue decimal(28,2), discount_amount decimal(28,2),
             coupon_orders bigint, cod_orders bigint, high_discount_orders bigint"""
-        self._weeks = UpsertTable(output, "weekly_order_kpis", ["week_start"], weeks)
+        self._weeks = state_table(output, "weekly_order_kpis", ["week_start"], weeks)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         counted = self._counted.read(before=batch, matching=rows.select("order_id"))

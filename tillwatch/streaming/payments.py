@@ -9,9 +9,8 @@ from tillwatch.operators.unions import union_all
 from tillwatch.risk.cleaning import CASH_ON_DELIVERY
 from tillwatch.sources.output import Output
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.upsert_table import UpsertTable
 from tillwatch.streaming.history import History
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import StreamJob, state_table
 
 _PAYMENTS = "order_id bigint, payment_id bigint, payment_ts timestamp_ntz"
 _CHECKOUTS = "order_id bigint, order_ts timestamp_ntz"
@@ -28,8 +27,8 @@ class PaymentFailureAlerts(StreamJob):
         super().__init__(output)
         self._failures = History(output, "failures", _PAYMENTS, ["payment_ts"])
         tally = "order_id bigint, alert_ts timestamp_ntz, first_failure_ts timestamp_ntz, failures bigint"
-        self._tallies = UpsertTable(output, "failure_tallies", ["order_id"], tally)
-        self._alerts = UpsertTable(output, "payment_failure_alerts", ["order_id"], tally)
+        self._tallies = state_table(output, "failure_tallies", ["order_id"], tally)
+        self._alerts = state_table(output, "payment_failure_alerts", ["order_id"], tally)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived = self._failures.add(batch, distinct_attempts(rows).where("failed"))
@@ -65,7 +64,7 @@ class UnpaidOrders(StreamJob):
         self._checkouts = History(output, "checkouts", _CHECKOUTS, ["order_ts"])
         self._attempts = History(output, "attempts", f"{_PAYMENTS}, failed boolean, succeeded boolean", ["payment_ts"])
         held = f"{_CHECKOUTS}, attempts bigint, failed_attempts bigint, last_attempt_ts timestamp_ntz"
-        self._held = UpsertTable(output, "held_checkouts", _CHECKOUT_KEY, held)
+        self._held = state_table(output, "held_checkouts", _CHECKOUT_KEY, held)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         checkouts = self._checkouts.add(batch, rows.select(_CHECKOUT_KEY).dropna().distinct())
