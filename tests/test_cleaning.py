@@ -86,6 +86,8 @@ def test_catalogue_takes_the_first_filled_member_and_skips_bad_documents(spark):
     # The malformed documents are made up for the test.
     bodies = [json.dumps({"products": products}), '[{"id": "cut"', '[{"id": "tail"}]]', '[{"id": "a"}],[]', "", None]
     bodies += ['[{"id": "b"}], "more": 1', '[{"id": "twice", "id": "named"}, {"id": "T"}]']
+    bodies += ['[{"id":"c"}]],"x":[1', '[{"id":"d"}],[]],"x":[1', '[1]],"lists":[[{"id":"e"}]']
+    bodies += ['{"products":[{"id":"f"}]}],"complete":true}']
     shop = make_shop(spark, product_docs=[{"body": body} for body in bodies])
     assert tuples(product_catalog(shop.product_docs)) == [
         ("0", "false"),

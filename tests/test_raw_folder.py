@@ -3,6 +3,7 @@
 import csv
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -15,7 +16,7 @@ from tillwatch.reports.quality import column_profile
 from tillwatch.risk.cleaning import clean_orders
 from tillwatch.risk.validation import ValidationError
 from tillwatch.sources.catalog import product_catalog
-from tillwatch.sources.csv_files import read_csv
+from tillwatch.sources.csv_files import read_csv, read_csv_text
 from tillwatch.sources.raw_folder import CSV_INPUTS, Dialect, read_raw_folder, write_raw_folder
 from tillwatch.sources.shop import Shop
 
@@ -106,7 +107,7 @@ def test_ids_that_are_not_numbers_fail_instead_of_turning_into_guests(spark, tmp
 def test_the_run_publishes_the_five_tables_over_what_a_stopped_run_left(spark, unruly_dir, raw_dir, tmp_path):
     (tmp_path / "kpi_weekly").mkdir()
     (tmp_path / "kpi_weekly" / "part-00000.csv").write_text("week_start,orders\n2025-01-06,")
-    manifest = run_monitoring(spark, raw_dir, str(tmp_path)).collect()
+    manifest = run_monitoring(spark, raw_dir, str(tmp_path)).totals.collect()
     assert len(manifest) == 5
     for entry in manifest:
         expected = select(unruly_dir, f"FROM {entry.table_name}")
@@ -116,8 +117,9 @@ def test_the_run_publishes_the_five_tables_over_what_a_stopped_run_left(spark, u
 
 def test_a_run_that_fails_validation_leaves_earlier_output_untouched(spark, tmp_path):
     out = tmp_path / "out"
-    cli.main(["monitor", export(tmp_path / "raw"), str(out), "--text-ids", "--missing-words", "--dashboard"])
-    assert len(list((out / "dashboard").iterdir())) == 12
+    options = ["--text-ids", "--missing-words", "--dashboard", "--memo"]
+    cli.main(["monitor", export(tmp_path / "raw"), str(out), *options])
+    assert len(list((out / "dashboard").iterdir())) == 12 and len(list((out / "memo").iterdir())) == 8
     texts = files_of(out / "fact_orders_enriched").values()
     fact = {row["order_id"]: row for text in texts for row in csv.DictReader(text.decode().splitlines())}
     shown = ("risk_score", "reason_1", "top_category", "channel", "coupon_id_user", "coupon_discount_pct", "utm.source")
@@ -135,7 +137,7 @@ def test_a_run_that_fails_validation_leaves_earlier_output_untouched(spark, tmp_
     ("sessions", "expected"),
     [
         ("session_id,device_id\nS1,phone\nS2,tablet\n", [("phone", "DEVICE_REUSE"), ("tablet", "DEVICE_REUSE")]),
-        ("session_id\nS1\nS2\n", [("unknown", ""), ("unknown", "")]),
+        ("session_id\nS1\nS2\n", [(None, ""), (None, "")]),
     ],
 )
 def test_exports_without_account_devices_and_products(spark, tmp_path, sessions, expected):
@@ -145,3 +147,59 @@ def test_exports_without_account_devices_and_products(spark, tmp_path, sessions,
     fact = spark.read.parquet(str(tmp_path / "fact_orders_enriched"))
     assert tuples(fact.select("device_id", "reason_2")) == expected
     assert tuples(fact.select("order_id", "item_count", "top_category")) == [("8", 2, "unknown"), ("9", 0, "unknown")]
+
+
+def test_an_export_without_devices_gives_no_device_evidence_and_keeps_fractions(spark, tmp_path):
+    orders = "order_id,user_id,coupon_id\n" + "".join(f"{number},{number},SAVE\n" for number in range(25))
+    items = "order_id,product_id,qty\n1,P1,2.5\n1,P2,2.25\n"
+    raw = export(tmp_path / "raw", users="user_id\n1\n", orders=orders, order_items=items)
+    with pytest.raises(SparkRuntimeException, match="needs fractional quantities, since it has the qty 2.5"):
+        read_raw_folder(spark, raw).items.collect()
+
+    curated = run_monitoring(spark, raw, str(tmp_path), dialect=Dialect(True, fractional_quantities=True)).curated
+    fact = curated["fact_orders_enriched"]
+    evidence = ("device_orders_count", "device_reuse_score", "coupon_users_per_device", "coupon_device_reuse_flag")
+    assert tuples(fact.select(*evidence)) == [(1, 0, 0, 0)] * 25
+    assert tuples(fact.where("order_id = '1'").select("total_qty", "top_category")) == [(4.75, "toys")]
+    assert tuples(curated["patterns_summary"].select("pattern_type")) == [("coupon",), ("pincode",)]
+
+
+def test_the_files_of_one_input_may_have_different_headers(spark, tmp_path):
+    raw, odd = export(tmp_path / "raw", payments=None), chr(0xFFFF)
+    files = {
+        "a.csv": "order_id,payment_status\n1,OK\n",
+        "b [2%].csv": f"Payment Status,order_id\n{odd},2\n",
+        "c+d.csv": "amount,status,order_id\n5,FAILED,3\n",
+        "empty.csv": "",
+    }
+    (tmp_path / "raw" / "payments.csv").mkdir()
+    for name, text in files.items():
+        (tmp_path / "raw" / "payments.csv" / name).write_text(text, encoding="utf-8")
+    payments = read_raw_folder(spark, raw).payments.select("order_id", "payment_status", "amount")
+    assert tuples(payments) == [(1, "OK", None), (2, odd, None), (3, "FAILED", 5)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_with_quoted_line_breaks_is_read_in_many_blocks(spark, tmp_path, line_end):
+    long_note = 'a "b",\n' * 900
+    spellings = {
+        "": None,
+        '""': "",
+        '5" disk': '5" disk',
+        '12"': '12"',
+        '"a,""b"""': 'a,"b"',
+        '"\n"': "\n",
+        '"one\n\n7,x,y\n,""é"': 'one\n\n7,x,y\n,"é',
+        '"' + long_note.replace('"', '""') + '"': long_note,
+    }
+    chance = Random(4)
+    records = [chance.choices(list(spellings), [60] * 7 + [1], k=2) for _ in range(900)]
+    lines = ["id,first,second", *(f"{number},{first},{second}" for number, (first, second) in enumerate(records))]
+    (tmp_path / "large.csv").write_bytes(line_end.join(lines).encode())
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    (table,) = read_csv_text(session, str(tmp_path / "large.csv"), split_bytes=2000)
+    found = sorted(table.collect(), key=lambda row: row.file_position)
+    assert [row[:3] for row in found] == [(str(no), *map(spellings.get, record)) for no, record in enumerate(records)]
+    assert len({row.file_position.block for row in found}) > 10

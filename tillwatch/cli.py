@@ -33,10 +33,12 @@ def _parser() -> argparse.ArgumentParser:
     monitor = commands.add_parser("monitor", help="score a raw folder and publish the five curated tables")
     monitor.add_argument("raw_dir", help="the folder with the eight CSV inputs and products.json")
     monitor.add_argument("--dashboard", action="store_true", help="also publish the twelve dashboard tables")
+    monitor.add_argument("--memo", action="store_true", help="also publish the eight tables of the leadership memo")
+    monitor.add_argument("--fractional-quantities", action="store_true", help="goods are sold in fractions of a unit")
     monitor.add_argument("--text-ids", action="store_true", help="ids are text, not numbers")
     monitor.add_argument("--missing-words", action="store_true", help="read NA, NULL and the like as missing")
     monitor.add_argument("--time-format", action="append", default=[], help="a pattern for times that aren't ISO")
-    monitor.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files")
+    monitor.add_argument("--single-line", action="store_true", help="no field holds a line break, which is faster")
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     run.add_argument("job", choices=jobs(), metavar="job")
@@ -57,9 +59,11 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         missing_words=MISSING_WORDS if args.missing_words else (),
         time_formats=args.time_format,
         multiline=not args.single_line,
+        fractional_quantities=args.fractional_quantities,
     )
     rules = args.rules or STANDARD_RULES
-    return run_monitoring(spark, args.raw_dir, args.out_dir, rules, dialect, args.file_format, args.dashboard)
+    extras = {"dashboard": args.dashboard, "memo": args.memo}
+    return run_monitoring(spark, args.raw_dir, args.out_dir, rules, dialect, args.file_format, **extras).totals
 
 
 def _job_options(args: argparse.Namespace) -> dict[str, object]:

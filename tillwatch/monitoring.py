@@ -1,29 +1,38 @@
 """The whole batch run, from a raw folder to the curated tables."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
-from tillwatch.reports.publishing import publish_curated_tables, publish_dashboard, validated_fact
+from tillwatch.reports import publishing
 from tillwatch.risk.cleaning import current_sessions
+from tillwatch.risk.fact import REPORT_INPUTS, detailed_facts, score_facts, scoring_inputs, widened
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.sources.output import FileFormat, Output
-from tillwatch.sources.raw_folder import Dialect, read_raw_folder, was_exported
-from tillwatch.sources.scratch import scratch_scope
+from tillwatch.sources.raw_folder import Dialect, read_raw_folder
+from tillwatch.sources.schemas import was_exported
+from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.shop import Shop
 
 
-def _settle_device_source(shop: Shop, rules: RuleSet) -> tuple[Shop, RuleSet]:
-    """Use the session's device if neither orders nor accounts name one, and score no devices if nothing does.
+class Published(NamedTuple):
+    """What a run wrote, read back: the ``curated`` tables by name, their ``totals``, and any ``memo`` lines."""
 
-    Otherwise all orders of such an export would share the device 'unknown' and earn its reuse points.
-    """
-    if was_exported(shop.orders, "device_id") or was_exported(shop.users, "device_id"):
-        return shop, rules
-    if was_exported(shop.sessions, "device_id"):
-        devices = current_sessions(shop.sessions).select("session_id", "device_id")
-        return shop.replacing(shop_orders=lookup(shop.orders, devices, "session_id")), rules
-    return shop, rules.changed(weights={"DEVICE_REUSE": 0, "COUPON_DEVICE_REUSE": 0})
+    curated: dict[str, DataFrame]
+    totals: DataFrame
+    memo: DataFrame | None
+
+
+def _settle_device_source(shop: Shop) -> Shop:
+    """Use the session's device if neither orders nor accounts name one."""
+    has_own = was_exported(shop.orders, "device_id") or was_exported(shop.users, "device_id")
+    if has_own or not was_exported(shop.sessions, "device_id"):
+        return shop
+    devices = current_sessions(shop.sessions).select("session_id", "device_id")
+    return shop.replacing(shop_orders=lookup(shop.orders, devices, "session_id"))
 
 
 def _settle_products(shop: Shop) -> Shop:
@@ -42,16 +51,23 @@ def run_monitoring(
     dialect: Dialect = Dialect(),
     file_format: FileFormat = "csv",
     dashboard: bool = False,
-) -> DataFrame:
-    """Load, score, validate and publish. Returns the rows, orders and amount of each curated table as it was written.
+    memo: bool = False,
+) -> Published:
+    """Load, score, validate and publish, all tables from the same scores.
 
     A missing input or a failed validation raises before anything is written, and a run that was stopped can simply be
-    started again. With ``dashboard``, its tables go to ``<out_dir>/dashboard``.
+    started again. With ``dashboard`` and ``memo``, their tables go to subfolders of those names.
     """
-    shop, rules = _settle_device_source(_settle_products(read_raw_folder(spark, raw_dir, dialect)), rules)
+    shop = _settle_device_source(_settle_products(read_raw_folder(spark, raw_dir, dialect)))
+    output = Output(spark, out_dir, file_format)
     with scratch_scope(spark):
-        fact = validated_fact(shop, rules)
-        manifest = publish_curated_tables(fact, Output(spark, out_dir, file_format))
+        # The files are parsed once. Scoring and reports work on few columns, and the others are joined at the end.
+        details = materialize(detailed_facts(shop), "order-details")
+        narrow = scoring_inputs(details, *REPORT_INPUTS, "channel")
+        scored = publishing.validated_scores(score_facts(narrow, rules), shop)
+        detailed = partial(widened, details=details, shop=shop)
+        curated = publishing.publish_curated_tables(scored, output, detailed)
         if dashboard:
-            publish_dashboard(fact, Output(spark, f"{out_dir}/dashboard", file_format))
-    return manifest
+            publishing.publish_dashboard(scored, output.within("dashboard"), detailed)
+        memo_lines = publishing.publish_memo(scored, curated, output.within("memo")) if memo else None
+    return Published(curated, publishing.curated_totals(curated), memo_lines)

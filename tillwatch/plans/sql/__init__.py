@@ -23,14 +23,14 @@ def _used_by(query: str) -> list[str]:
     return sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", query)) & set(definitions()))
 
 
-def standalone(query: str) -> str:
-    """A query preceded by all the definitions that it needs."""
-    needs, pending = {}, _used_by(query)
+def standalone(query: str, **replacements: str) -> str:
+    """A query preceded by all the definitions that it needs, or by the given replacements for them."""
+    texts, needs, pending = definitions() | replacements, {}, _used_by(query)
     while pending:
         if (name := pending.pop()) not in needs:
-            needs[name] = _used_by(definitions()[name])
+            needs[name] = _used_by(texts[name])
             pending += needs[name]
-    tables = [f"{name} AS MATERIALIZED (\n{definitions()[name]})" for name in TopologicalSorter(needs).static_order()]
+    tables = [f"{name} AS MATERIALIZED (\n{texts[name]})" for name in TopologicalSorter(needs).static_order()]
     text = "WITH " + ",\n".join([*tables, f"result AS (\n{query}\n)"]) + "\nSELECT * FROM result"
     stripped = f"'^{_WHITE_SPACE}|{_WHITE_SPACE}$', '', 'g'"
     return re.sub(r"\bstrip\(([\w.]+)\)", lambda call: f"regexp_replace({call[1]}, {stripped})", text)

@@ -74,8 +74,13 @@ def ranked_patterns(scored: DataFrame, kind: str) -> DataFrame:
 
 def patterns_summary(scored: DataFrame, count: int = 10) -> DataFrame:
     """The most suspicious coupons, pincodes and devices in one table; figures that a type lacks are null."""
+    return most_suspicious(profiles(scored, list(PATTERN_FIGURES)), count)
+
+
+def most_suspicious(entities: DataFrame, count: int = 10) -> DataFrame:
+    """``patterns_summary`` from ``profiles`` that are at hand."""
     kinds = list(PATTERN_FIGURES)
-    leading = _leading(profiles(scored, kinds), _suspicion_order(), count)
+    leading = _leading(entities.where(F.col("kind").isin(kinds)), _suspicion_order(), count)
     # Stating the size lets Spark order these few rows without sampling and shuffling them.
     in_order = leading.orderBy(F.array_position(F.lit(kinds), F.col("kind")), "rank").limit(count * len(kinds))
     return in_order.select(
@@ -94,10 +99,10 @@ def patterns_summary(scored: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def leading_patterns(scored: DataFrame) -> DataFrame:
-    """The single most suspicious coupon, pincode and device."""
+def leading_patterns(summary: DataFrame) -> DataFrame:
+    """The single most suspicious coupon, pincode and device of a ``patterns_summary``."""
     entity = "coalesce(coupon_id, shipping_pincode, device_id) AS entity"
-    leaders = patterns_summary(scored, count=1)
+    leaders = summary.where("rank = 1")
     return leaders.selectExpr("pattern_type", entity, "orders", "avg_risk", "refund_amount", "rto_rate", "users")
 
 
@@ -113,7 +118,12 @@ def risk_drivers(
     scored: DataFrame, kinds: Sequence[str] = ("payment_method", "channel", "device", "coupon"), count: int = 50
 ) -> DataFrame:
     """The entities of each kind with the highest mean risk. Channels need orders that have their session attached."""
-    return _leading(profiles(scored, kinds), _risk_order(), count).select(
+    return riskiest(profiles(scored, kinds), count)
+
+
+def riskiest(entities: DataFrame, count: int = 50) -> DataFrame:
+    """``risk_drivers`` from ``profiles`` that are at hand."""
+    return _leading(entities, _risk_order(), count).select(
         F.col("kind").alias("driver"),
         "rank",
         "entity",

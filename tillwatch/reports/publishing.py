@@ -1,6 +1,6 @@
 """Publishing sets of tables that all come from one validated scoring run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +9,29 @@ from tillwatch.functions.numbers import money_total, total
 from tillwatch.operators.unions import labelled_union
 from tillwatch.reports import patterns, pilots, queue, summary, weekly
 from tillwatch.risk.enrichment import with_coupons, with_sessions
-from tillwatch.risk.fact import enriched_orders, scored_orders, with_details
+from tillwatch.risk.fact import REPORT_INPUTS, ROLLUPS, enriched_orders, scored_orders, with_details
 from tillwatch.risk.validation import require_valid
 from tillwatch.rules import STANDARD_RULES, RuleSet
+from tillwatch.sources.concurrency import concurrently
 from tillwatch.sources.output import Output
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.shop import Shop
 
+# Turns scored orders into their rows of the full order table.
+Detailer = Callable[[DataFrame], DataFrame]
+
+# The position, label and value that the memo shows of each row of its tables.
+_MEMO_LINES = {
+    "memo_headline_figures": ("1", "'all'", "estimated_savings"),
+    "risk_band_distribution": ("position", "risk_band", "orders"),
+    "top_reasons": ("rank", "reason_code", "orders"),
+    "top_pattern_per_type": ("find_in_set(pattern_type, 'coupon,pincode,device')", "entity", "avg_risk"),
+    "queue_examples": ("rank", "order_id", "risk_score"),
+    "coupon_risk": ("rank", "coupon_id", "avg_risk"),
+    "payment_method_risk": ("rank", "payment_method", "avg_risk"),
+    "refund_trend": ("row_number() OVER (ORDER BY week_start)", "week_start", "refund_amount"),
+}
+
 
 def validated_fact(shop: Shop, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """The full order table, computed once and checked. If this raises, nothing has been published."""
@@ -27,18 +43,29 @@ def fact_sample(fact: DataFrame, size: int = 2000) -> DataFrame:
     return fact.orderBy(F.asc_nulls_last("order_ts"), "order_id").limit(size)
 
 
-def publish_curated_tables(fact: DataFrame, output: Output) -> DataFrame:
-    """Replace the five curated tables. Returns the rows, orders and amount of each, measured on what was written."""
-    weeks = materialize(weekly.user_weeks(fact), "user-weeks")
-    written = output.publish_all(
+def validated_scores(scored: DataFrame, shop: Shop) -> DataFrame:
+    """Scored orders, computed once and checked as the full order table would be."""
+    stored = materialize(scored, "scored")
+    require_valid(with_coupons(stored, shop.coupons))
+    return stored
+
+
+def publish_curated_tables(scored: DataFrame, output: Output, detailed: Detailer) -> dict[str, DataFrame]:
+    """Replace the five curated tables, and return them as written. Each file of the queue is in order of rank."""
+    weeks = materialize(weekly.user_weeks(scored), "user-weeks")
+    return output.publish_all(
         {
-            "fact_orders_enriched": lambda: fact,
+            "fact_orders_enriched": lambda: detailed(scored),
             "fact_user_risk_weekly": lambda: weeks,
-            "investigation_queue": lambda: queue.investigation_queue(fact).orderBy("rank"),
+            "investigation_queue": lambda: queue.investigation_queue(scored).sortWithinPartitions("rank"),
             "kpi_weekly": lambda: weekly.weekly_kpis(weeks).orderBy("week_start"),
-            "patterns_summary": lambda: patterns.patterns_summary(fact),
+            "patterns_summary": lambda: patterns.patterns_summary(scored),
         }
     )
+
+
+def curated_totals(written: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, orders and amount of each curated table."""
     control_totals = {
         "fact_orders_enriched": (F.count_distinct("order_id"), "net_amount"),
         "fact_user_risk_weekly": (total("orders_count"), "net_revenue"),
@@ -53,35 +80,63 @@ def publish_curated_tables(fact: DataFrame, output: Output) -> DataFrame:
     return labelled_union("table_name", measured)
 
 
+def publish_memo(scored: DataFrame, curated: Mapping[str, DataFrame], output: Output) -> DataFrame:
+    """Replace the eight tables behind the leadership memo and its charts, taking what it can from the curated ones.
+
+    Returns each written row's table, ``position``, and the ``label`` and ``value`` that the memo shows of it.
+    """
+    coupons = curated["patterns_summary"].where("pattern_type = 'coupon'")
+    written = output.publish_all(
+        {
+            "memo_headline_figures": lambda: summary.headline_figures(summary.grand_totals(scored)),
+            "risk_band_distribution": lambda: summary.band_distribution(scored),
+            "top_reasons": lambda: summary.top_reasons(scored),
+            "top_pattern_per_type": lambda: patterns.leading_patterns(curated["patterns_summary"]),
+            "queue_examples": lambda: queue.shortlist(scored, 5),
+            "coupon_risk": lambda: coupons.select("rank", "coupon_id", *patterns.PATTERN_FIGURES["coupon"]),
+            "payment_method_risk": lambda: patterns.ranked_by_risk(scored, "payment_method"),
+            "refund_trend": lambda: curated["kpi_weekly"].select("week_start", "refund_amount"),
+        }
+    )
+    shown = {
+        name: written[name].selectExpr(f"bigint({place}) position", f"string({label}) label", f"double({value}) value")
+        for name, (place, label, value) in _MEMO_LINES.items()
+    }
+    return labelled_union("table_name", shown)
+
+
 def refresh_dashboard(shop: Shop, output: Output, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Score, validate and ``publish_dashboard`` without building the full order table for all orders."""
-    scored = scored_orders(shop, rules)
-    stored = materialize(with_sessions(scored, shop.sessions).select(*scored.columns, "channel"), "scored")
-    require_valid(with_coupons(stored, shop.coupons))
+    scored = scored_orders(shop, rules, carry=REPORT_INPUTS + ROLLUPS)
+    stored = validated_scores(with_sessions(scored, shop.sessions).select(*scored.columns, "channel"), shop)
     return publish_dashboard(stored, output, lambda sample: with_details(sample, shop))
 
 
-def publish_dashboard(
-    fact: DataFrame, output: Output, detailed: Callable[[DataFrame], DataFrame] = lambda sample: sample
-) -> DataFrame:
+def publish_dashboard(fact: DataFrame, output: Output, detailed: Detailer = lambda sample: sample) -> DataFrame:
     """Replace the twelve dashboard tables. Returns the rows and orders of each, measured on what was written.
 
     ``fact`` holds validated scored orders with their channel; ``detailed`` adds any columns that the sample lacks.
     """
+    totals, entities, sample = concurrently(
+        output.spark,
+        lambda: materialize(summary.grand_totals(fact), "totals"),
+        lambda: materialize(patterns.profiles(fact, list(patterns.ENTITY_COLUMNS)), "profiles"),
+        lambda: detailed(fact_sample(fact)),
+    )
     written = output.publish_all(
         {
-            "executive_summary": lambda: summary.executive_summary(fact),
+            "executive_summary": lambda: summary.executive_summary(totals),
             "kpi_weekly": lambda: weekly.weekly_kpis(weekly.user_weeks(fact)).orderBy("week_start"),
-            "patterns": lambda: patterns.patterns_summary(fact),
-            "top_coupons": lambda: patterns.risk_drivers(fact, ["coupon"]),
-            "by_payment_method": lambda: patterns.risk_drivers(fact, ["payment_method"]),
-            "by_device": lambda: patterns.risk_drivers(fact, ["device"]),
-            "by_channel": lambda: patterns.risk_drivers(fact, ["channel"]),
+            "patterns": lambda: patterns.most_suspicious(entities),
+            "top_coupons": lambda: patterns.riskiest(entities.where("kind = 'coupon'")),
+            "by_payment_method": lambda: patterns.riskiest(entities.where("kind = 'payment_method'")),
+            "by_device": lambda: patterns.riskiest(entities.where("kind = 'device'")),
+            "by_channel": lambda: patterns.riskiest(entities.where("kind = 'channel'")),
             "investigation_queue": lambda: queue.shortlist(fact),
             "queue_summary": lambda: queue.workload(fact),
-            "controls_impact": lambda: summary.controls_impact(fact),
+            "controls_impact": lambda: summary.controls_impact(totals),
             "experiment_plan": lambda: pilots.experiment_plan(output.spark),
-            "sample_fact": lambda: detailed(fact_sample(fact)),
+            "sample_fact": lambda: sample,
         }
     )
 

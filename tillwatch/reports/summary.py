@@ -23,7 +23,8 @@ PILOT_TERMS = {
 }
 
 
-def _totals(scored: DataFrame) -> DataFrame:
+def grand_totals(scored: DataFrame) -> DataFrame:
+    """The one row of sums and counts that the summaries below are made from."""
     action = F.col("recommended_action")
     return scored.agg(
         F.count("*").alias("total_orders"),
@@ -48,7 +49,7 @@ def _metric_rows(values: Mapping[str, ColumnOrName], notes: Mapping[str, str]) -
     return stacked(["position", "metric", "value", "note"], rows)
 
 
-def executive_summary(scored: DataFrame) -> DataFrame:
+def executive_summary(totals: DataFrame) -> DataFrame:
     """Nine figures on volume, loss and risk mix.
 
     'Payment Fail Rate' is failed attempts per order and can exceed 1. 'Coupon Abuse Rate' counts any coupon use.
@@ -68,10 +69,10 @@ def executive_summary(scored: DataFrame) -> DataFrame:
         "Medium Risk Orders": "medium_orders",
         "Low Risk Orders": "low_orders",
     }
-    return _totals(scored).select(_metric_rows(values, notes={})).drop("note")
+    return totals.select(_metric_rows(values, notes={})).drop("note")
 
 
-def controls_impact(scored: DataFrame) -> DataFrame:
+def controls_impact(totals: DataFrame) -> DataFrame:
     """The refunds that controls are expected to prevent, the work that they cause, and the terms of the pilots."""
     values = {
         "Projected Prevented Loss": F.bround(part_of("refund_amount", SAVED_SHARE), 2),
@@ -79,12 +80,12 @@ def controls_impact(scored: DataFrame) -> DataFrame:
         "Expected OTP Volume": "otp_checks",
         "Expected Call Verification Volume": "calls",
     }
-    return _totals(scored).select(_metric_rows(values, PILOT_TERMS))
+    return totals.select(_metric_rows(values, PILOT_TERMS))
 
 
-def headline_figures(scored: DataFrame) -> DataFrame:
+def headline_figures(totals: DataFrame) -> DataFrame:
     """One row with loss, refund and return rates, the risk mix and the savings expected over the whole period."""
-    return _totals(scored).select(
+    return totals.select(
         "total_orders",
         "refund_amount",
         "refunded_orders",

@@ -15,6 +15,7 @@ from tillwatch.operators.versions import ARRIVAL_COLUMNS
 from tillwatch.risk import cleaning
 from tillwatch.risk.cleaning import UNKNOWN
 from tillwatch.sources.catalog import product_listings
+from tillwatch.sources.schemas import was_exported
 
 UNKNOWN_AGE_DAYS = 9999
 
@@ -85,11 +86,15 @@ def with_outcomes(orders: DataFrame, refunds: DataFrame, shipments: DataFrame) -
 
 
 def with_accounts(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the buyer's current account, with its ``device_id``, and ``days_since_signup``."""
+    """Add the buyer's current account, with its ``device_id``, and ``days_since_signup``.
+
+    A missing device is 'unknown', unless the shop records no devices at all; then it stays null.
+    """
+    has_devices = was_exported(users, "device_id") or was_exported(orders, "device_id")
     accounts = cleaning.current_users(users).drop(*ARRIVAL_COLUMNS)
     return lookup_suffixed(orders, accounts, "user_id", "_user").withColumns(
         {
-            "device_id": F.coalesce("device_id", F.lit(UNKNOWN)),
+            "device_id": F.coalesce("device_id", F.lit(UNKNOWN if has_devices else None)),
             "days_since_signup": F.coalesce(periods_between("signup_ts", "order_ts", DAY), F.lit(UNKNOWN_AGE_DAYS)),
         }
     )

@@ -68,10 +68,14 @@ class EntityStatistics(NamedTuple):
         )
 
     def attach_to(self, orders: DataFrame) -> DataFrame:
-        """Give each order the statistics of its entities; an entity without any has 0 throughout."""
+        """Give each order the statistics of its entities; an entity without any has 0 throughout.
+
+        An order of a shop that records no devices is the only one on its device.
+        """
         added = []
         for statistics in (self.users, self.devices, self.pincodes):
             key, *measures = statistics.columns
             orders = lookup(orders, statistics, key)
             added += measures
+        orders = orders.withColumn("device_orders_count", F.expr("if(device_id IS NULL, 1, device_orders_count)"))
         return with_value_z(orders, self.categories).fillna(0, added)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillwatch.functions.columns import quoted
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.versions import ARRIVAL_COLUMNS
 from tillwatch.risk import enrichment
@@ -48,6 +49,18 @@ REPORT_INPUTS = (
     "bad_outcome_flag",
 )
 
+# What an order's lines, payments, parcels and refunds add up to, apart from scoring inputs.
+ROLLUPS = (
+    "item_count",
+    "total_qty",
+    "payment_attempts",
+    "success_attempts",
+    "refund_amount",
+    "delivered_flag",
+    "loss_amount",
+    "bad_outcome_flag",
+)
+
 # The column by which each table's rows belong to an order.
 _LINKED_BY = {
     "shop_users": "user_id",
@@ -100,7 +113,8 @@ def scored_orders(shop: Shop, rules: RuleSet = STANDARD_RULES, carry: Sequence[s
     return score_facts(materialize(scoring_inputs(order_facts(shop), *carry), "order-facts"), rules)
 
 
-def _detailed_facts(shop: Shop) -> DataFrame:
+def detailed_facts(shop: Shop) -> DataFrame:
+    """``order_facts`` with each order's session."""
     return enrichment.with_sessions(order_facts(shop).drop(*ARRIVAL_COLUMNS), shop.sessions)
 
 
@@ -111,13 +125,17 @@ def _completed(scored: DataFrame, shop: Shop) -> DataFrame:
 
 def enriched_orders(shop: Shop, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """``scored_orders`` with every column of the order, its account and its session, and the coupon's percentage."""
-    return _completed(score_facts(materialize(_detailed_facts(shop), "order-facts"), rules), shop)
+    return _completed(score_facts(materialize(detailed_facts(shop), "order-facts"), rules), shop)
+
+
+def widened(scored: DataFrame, details: DataFrame, shop: Shop) -> DataFrame:
+    """The ``enriched_orders`` rows of scored orders, taking the columns that they lack from ``detailed_facts``."""
+    joined = scored.join(details.drop(*scored.drop("order_id").columns), "order_id")
+    return _completed(joined.select(*map(quoted, dict.fromkeys([*details.columns, *scored.columns]))), shop)
 
 
 def with_details(scored: DataFrame, shop: Shop) -> DataFrame:
-    """The ``enriched_orders`` rows of a few scored orders, without carrying those columns for all the others."""
+    """The ``enriched_orders`` rows of a few scored orders. If they carry ``ROLLUPS``, no child table is read again."""
     scored = materialize(scored, "chosen-orders")
     versions = materialize(lookup(shop.orders, scored.select("order_id"), "order_id", "left_semi"), "chosen-versions")
-    details = _detailed_facts(narrowed_to(shop, versions))
-    judgement = scored.drop(*details.drop("order_id").columns)
-    return _completed(details.join(judgement, "order_id"), shop)
+    return widened(scored, detailed_facts(narrowed_to(shop, versions)), shop)

@@ -49,6 +49,8 @@ def _signal_formulas(rules: RuleSet, measures: Collection[str]) -> dict[str, str
         "PINCODE_REUSE": _clipped(f"pincode_orders_count / {rules.full_reuse_orders}"),
         "DEVICE_REUSE": _clipped(f"device_orders_count / {rules.full_reuse_orders}"),
     }
+    if "device_id" in measures:
+        formulas["DEVICE_REUSE"] = f"if(device_id IS NULL, 0D, {formulas['DEVICE_REUSE']})"
     if rules.full_severity_pct:
         formulas["DISCOUNT_SEVERITY"] = _clipped(f"discount_pct / {rules.full_severity_pct}")
     return {s.column: formulas[s.code] for s in SIGNALS if s.code in formulas and s.evidence in measures}

@@ -1,5 +1,7 @@
 """The product catalogue, flattened from its JSON documents."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +13,23 @@ CATEGORY_MEMBERS = ("category", "product_category")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-# The product list in a result of ``_parsed``; null unless the body was exactly one well-formed value.
-_PRODUCTS = """
-    if({0}.complete AND {0}.error IS NULL AND coalesce(array_size({0}.lists), array_size({0}.objects)) = 1,
-       coalesce({0}.lists[0], {0}.objects[0].products),
-       NULL)"""
+# A text that no document holds.
+_SEAL = uuid4().hex
+
+
+def _products(parsed: str) -> str:
+    """The product list in a result of ``_parsed``; null unless the body was exactly one well-formed value."""
+    lists = f"coalesce({parsed}.lists_{_SEAL}, {parsed}.objects_{_SEAL}.products)"
+    return f"if({parsed}.error IS NULL AND string(get(get({lists}, 1), 0)) = '{_SEAL}', get({lists}, 0), NULL)"
 
 
 def _parsed(element_type: str) -> Column:
-    # The parser ignores whatever follows a complete value, so the body is wrapped and must leave the wrapper intact.
-    opening = F.when(F.col("body").rlike(r"^\s*+\["), '{"lists":[').otherwise('{"objects":[')
+    # The parser ignores whatever follows a complete value. So the body goes in an array, with the seal right after it.
     products = f"array<{element_type}>"
-    schema = f"lists array<{products}>, objects array<struct<products: {products}>>, complete boolean, error string"
-    return F.from_json(F.concat(opening, "body", F.lit('],"complete":true}')), schema, _STRICT_JSON)
+    schema = f"lists_{_SEAL} array<{products}>, objects_{_SEAL} array<struct<products: {products}>>, error string"
+    as_list = F.concat(F.lit(f'{{"lists_{_SEAL}":['), "body", F.lit(f',["{_SEAL}"]]}}'))
+    as_object = F.concat(F.lit(f'{{"objects_{_SEAL}":['), "body", F.lit(f',{{"products":["{_SEAL}"]}}]}}'))
+    return F.from_json(F.when(F.col("body").rlike(r"^\s*+\["), as_list).otherwise(as_object), schema, _STRICT_JSON)
 
 
 def _filled(member: str) -> Column:
@@ -40,7 +46,7 @@ def product_listings(product_docs: DataFrame) -> DataFrame:
     A document is a list of objects, bare or under ``products``. Anything else gives no rows and harms no others.
     """
     # One product that repeats a member name fails its whole list, which is then read product by product.
-    whole, one_by_one = _PRODUCTS.format("whole"), f"transform({_PRODUCTS.format('texts')}, p -> try_parse_json(p))"
+    whole, one_by_one = _products("whole"), f"transform({_products('texts')}, p -> try_parse_json(p))"
     return (
         product_docs.select("body")
         # Parsing costs far more than reading, so the documents of one well-compressed file deserve several tasks.

@@ -1,19 +1,29 @@
 """Headed UTF-8 CSV that loses nothing on the way out or back in."""
 
 import csv
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwatch.functions.text import snake_case
+from tillwatch.operators.versions import first_row
+from tillwatch.sources.csv_records import file_position, read_records
+
+# A larger file is cut into records first, so that several tasks can read it.
+SPLIT_BYTES = 128 << 20
 
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # Null is written as nothing and empty text as "". The reader tells them apart only if its null value is something
-# else, so it gets a Unicode noncharacter.
-_NULL_VALUE = chr(0xFFFF)
+# else, so it gets a text that no file holds.
+_NULL_VALUE = uuid4().hex
 
-# A file that may hold quoted line breaks can't be split among tasks, so no file may grow large.
+# A file that may hold quoted line breaks takes extra work to split among tasks, so no file may grow large.
 _RECORDS_PER_FILE = 1_000_000
 
 
@@ -24,7 +34,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, multiline: bool = True) -> DataFrame:
     """Read files whose headers name the schema's columns; a file with another header fails the job.
 
     Without ``multiline``, fields can't hold line breaks, but a single large file is read by many tasks.
@@ -33,14 +43,42 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     return reader.csv(path, multiLine=multiline)
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read every column as text, under its header name in snake case."""
-    first_line = spark.read.text(path).first()
-    if first_line is None:
-        raise ValueError(f"{path} has no header line")
-    header = next(csv.reader([first_line.value]))
-    names = [snake_case(name) for name in header]
+def _first_lines(spark: SparkSession, path: str) -> list[tuple[str, int, str]]:
+    """Each file that isn't empty, as a pattern that matches only it, with its size and first line."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    lines = lines.selectExpr("value", "_metadata.file_path", "_metadata.file_size", "monotonically_increasing_id() row")
+    firsts = first_row(lines, ["file_path"], ["row"]).select("file_path", "file_size", "value").collect()
+    return [(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)), size, line) for file, size, line in sorted(firsts)]
+
+
+def _column_names(path: str, header: list[str]) -> list[str]:
+    names = [*map(snake_case, header), "file_position"]
     if colliding := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"{path} has several columns named {', '.join(colliding)}")
-    schema = StructType([StructField(name, StringType()) for name in header])
-    return read_csv(spark, path, schema, multiline).toDF(*names)
+    return names
+
+
+def read_csv_text(
+    spark: SparkSession, path: str, multiline: bool = True, split_bytes: int = SPLIT_BYTES
+) -> list[DataFrame]:
+    """A file or a folder of files as one or more tables, the files of each having the same header.
+
+    Every column is text, under its header name in snake case, and ``file_position`` follows them.
+    """
+    groups = defaultdict(list)
+    for file, size, line in _first_lines(spark, path):
+        groups[line, multiline and size > split_bytes].append(file)
+    if not groups:
+        raise ValueError(f"{path} has no header line")
+
+    tables = []
+    for (line, is_large), files in groups.items():
+        header = next(csv.reader([line]))
+        names, schema = _column_names(path, header), StructType([StructField(name, StringType()) for name in header])
+        if is_large:
+            fields = F.from_csv("record", schema.toDDL(), {"escape": '"', "nullValue": _NULL_VALUE})
+            rows = read_records(spark, files).withColumn("fields", fields).select("fields.*", "file_position")
+        else:
+            rows = read_csv(spark, files, schema, multiline).select("*", file_position())
+        tables.append(rows.toDF(*names))
+    return tables

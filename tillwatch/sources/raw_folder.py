@@ -6,14 +6,15 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 from tillwatch.functions.columns import quoted
 from tillwatch.functions.text import strip
+from tillwatch.operators.unions import union_all
 from tillwatch.sources.concurrency import concurrently
-from tillwatch.sources.csv_files import read_csv_text, write_csv
+from tillwatch.sources.csv_files import SPLIT_BYTES, read_csv_text, write_csv
 from tillwatch.sources.files import exists
-from tillwatch.sources.schemas import schema_of
+from tillwatch.sources.schemas import ADDED, schema_of, was_exported
 from tillwatch.sources.shop import Shop
 
 
@@ -40,7 +41,7 @@ FILE_NAMES = {**{table: spec.file_name for table, spec in CSV_INPUTS.items()}, "
 
 # The values of absent columns; all others are null.
 DEFAULTS = {"qty": 1, "refund_amount": 0}
-_ADDED = {"absent_from_files": True}
+_FRACTIONAL = DecimalType(18, 6)
 
 # A JSON file holds one document, or many that are separated by this character (RFC 7464) and read in parallel.
 _DOCUMENT_SEPARATOR = "\x1e"
@@ -51,14 +52,17 @@ class Dialect:
     """How a shop writes its exports.
 
     ``text_ids`` is for ids that aren't numbers. ``missing_words`` are read as null. ``time_formats`` are Spark datetime
-    patterns to try on times that aren't ISO. Turn ``multiline`` off if no field holds a line break and the files are
-    too large for one task each.
+    patterns to try on times that aren't ISO. ``fractional_quantities`` keeps six decimals of ``qty``. Files larger than
+    ``split_bytes`` are read by several tasks; turning ``multiline`` off makes that cheaper if no field holds a line
+    break.
     """
 
     text_ids: bool = False
     missing_words: Sequence[str] = ()
     time_formats: Sequence[str] = ()
     multiline: bool = True
+    fractional_quantities: bool = False
+    split_bytes: int = SPLIT_BYTES
 
 
 def _typed(text: Column, data_type: DataType, dialect: Dialect) -> Column:
@@ -77,7 +81,8 @@ def _typed(text: Column, data_type: DataType, dialect: Dialect) -> Column:
 def conform(text_rows: DataFrame, table: str, dialect: Dialect) -> DataFrame:
     """Give columns of text a table's names and types.
 
-    Unknown columns pass through. Unusable values become null, except that an unusable id fails the job that reads it.
+    Unknown columns pass through. Unusable values become null, except that an unusable id, or a fractional quantity
+    that the dialect doesn't expect, fails the job that reads it.
     """
     spec, header = CSV_INPUTS[table], text_rows.columns
     if spec.required not in header:
@@ -86,7 +91,7 @@ def conform(text_rows: DataFrame, table: str, dialect: Dialect) -> DataFrame:
 
     def column(name: str, data_type: DataType) -> Column:
         if name not in rows.columns:
-            return F.lit(DEFAULTS.get(name)).cast(data_type).alias(name, metadata=_ADDED)
+            return F.lit(DEFAULTS.get(name)).cast(data_type).alias(name, metadata=ADDED)
         text = F.col(quoted(name))
         if dialect.missing_words:
             text = F.when(~text.isin(*dialect.missing_words), text)
@@ -95,21 +100,29 @@ def conform(text_rows: DataFrame, table: str, dialect: Dialect) -> DataFrame:
             # Reading such an id as null would quietly cut the row off from its user, session or order.
             problem = F.concat(F.lit(f"{spec.file_name} needs text ids, since it has the {name} "), text)
             value = F.coalesce(value, F.when(strip(text) != "", F.raise_error(problem)))
+        if name == "qty" and not dialect.fractional_quantities:
+            problem = F.concat(F.lit(f"{spec.file_name} needs fractional quantities, since it has the qty "), text)
+            value = F.coalesce(value, F.when(strip(text).try_cast(_FRACTIONAL) % 1 != 0, F.raise_error(problem)))
         return value.alias(name)
 
     types = {declared.name: declared.dataType for declared in schema_of(table)}
     types |= {name: StringType() for name in types if dialect.text_ids and name.endswith("_id")}
-    types |= {name: StringType() for name in rows.columns if name not in types}
+    types |= {name: _FRACTIONAL for name in types if dialect.fractional_quantities and name == "qty"}
+    types |= {name: StringType() for name in rows.columns if name not in (*types, "file_position")}
     columns = [column(name, data_type) for name, data_type in types.items()]
     if "ingested_at" in types and "ingested_at" not in header:
         # Without arrival times, the later of two versions is the one further down in the files.
-        columns.append(F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("file_position"))
+        columns.append(F.col("file_position"))
     return rows.select(*columns)
 
 
-def was_exported(rows: DataFrame, column: str) -> bool:
-    """Whether a loaded table's files had a column, as opposed to it being added with its default."""
-    return column in rows.columns and rows.schema[column].metadata != _ADDED
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    """The parts of one input. A column counts as exported if it does in any of them."""
+    rows = union_all(parts)
+    for name in parts[0].columns:
+        if not was_exported(rows, name) and any(was_exported(part, name) for part in parts):
+            rows = rows.withMetadata(name, {"absent_from_some_files": True})
+    return rows
 
 
 def read_raw_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> Shop:
@@ -120,7 +133,8 @@ def read_raw_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect
     def read(table: str) -> DataFrame:
         path = f"{folder}/{FILE_NAMES[table]}"
         if table in CSV_INPUTS:
-            return conform(read_csv_text(spark, path, dialect.multiline), table, dialect)
+            texts = read_csv_text(spark, path, dialect.multiline, dialect.split_bytes)
+            return _stacked([conform(rows, table, dialect) for rows in texts])
         return spark.read.text(path, lineSep=_DOCUMENT_SEPARATOR).toDF("body")
 
     tables = concurrently(spark, *(partial(read, table) for table in FILE_NAMES))

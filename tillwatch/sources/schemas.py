@@ -1,5 +1,6 @@
 """The columns and types of the shop's tables."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
@@ -34,6 +35,14 @@ SCHEMAS = {
     "pilot_assignments": "user_id bigint, pilot string, arm string, assigned_ts timestamp_ntz",
 }
 
+# The metadata of a column that an export lacked.
+ADDED = {"absent_from_files": True}
+
 
 def schema_of(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
+
+
+def was_exported(rows: DataFrame, column: str) -> bool:
+    """Whether a loaded table's files had a column, as opposed to it being added with its default."""
+    return column in rows.columns and rows.schema[column].metadata != ADDED
