@@ -3,34 +3,58 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import stacked
 from tillwatch.functions.numbers import MONEY_TOTAL
 from tillwatch.functions.text import fold
-from tillwatch.risk.cleaning import order_cancelled
+from tillwatch.operators.versions import latest_version
+from tillwatch.risk.cleaning import CASH_ON_DELIVERY, order_cancelled
 
-# The amount at stake in each kind of exception; an order has the exception if that is positive.
+# When an order has each kind of exception, and the amount at stake. ``paid`` and ``refunded`` sum the known amounts.
 EXCEPTIONS = {
-    "OVERCHARGED": "paid - greatest(net_amount, 0)",
-    "SHIPPED_UNPAID": "if(shipped AND payment_method != 'cod', net_amount - paid, 0)",
-    "SHIPPED_CANCELLED": "if(shipped AND cancelled, net_amount, 0)",
-    "REFUND_ABOVE_VALUE": "refunded - greatest(net_amount, paid, 0)",
+    "OVERCHARGED": ("paid > due", "paid - due"),
+    "SHIPPED_UNPAID": ("shipped AND prepaid AND paid_rows = 0 AND (due > 0 OR due IS NULL)", "due"),
+    "SHIPPED_UNDERPAID": ("shipped AND prepaid AND paid_rows > 0 AND paid_unknown = 0 AND paid < due", "due - paid"),
+    "SHIPPED_CANCELLED": ("shipped AND cancelled AND (due > 0 OR due IS NULL)", "due"),
+    "REFUND_ABOVE_VALUE": (
+        "refunded > due AND refunded > paid AND paid_unknown + refunded_unknown = 0",
+        "refunded - greatest(due, paid)",
+    ),
+    "UNKNOWN_ORDER_VALUE": ("due IS NULL AND (shipped OR paid_rows + refunded_rows > 0)", "NULL"),
+    "UNKNOWN_PAYMENT_AMOUNT": ("paid_unknown > 0", "NULL"),
+    "UNKNOWN_REFUND_AMOUNT": ("refunded_unknown > 0", "NULL"),
 }
 
 
-def money_exceptions(orders: DataFrame, payments: DataFrame, shipments: DataFrame, refunds: DataFrame) -> DataFrame:
-    """One row per clean order and exception, with the ``amount`` at stake.
+def _with_transfers(orders: DataFrame, transfers: DataFrame, key: str, amount: str, name: str) -> DataFrame:
+    figures = f"sum({amount}) AS {name}", f"count(*) AS {name}_rows", f"count_if({amount} IS NULL) AS {name}_unknown"
+    totals = transfers.select(key, "order_id", amount).distinct().groupBy("order_id").agg(*map(F.expr, figures))
+    return orders.join(totals, "order_id", "left").fillna(0, totals.columns[1:])
+
+
+def money_exceptions(raw_orders: DataFrame, payments: DataFrame, shipments: DataFrame, refunds: DataFrame) -> DataFrame:
+    """One row per current order and exception, with the ``amount`` at stake, which is null where it isn't known.
 
     This is about money that really moved. So, unlike in the risk signals, statuses and the payment method must match
-    exactly, and a repeated row counts once.
+    exactly, a repeated row counts once, and a missing amount is an exception of its own instead of 0.
     """
-    charges = payments.where(fold("payment_status") == "success").select("payment_id", "order_id", "amount")
-    payouts = refunds.where(fold("refund_status") == "paid_out").select("refund_id", "order_id", "refund_amount")
-    amounts = [F.expr(amount).cast(MONEY_TOTAL).alias(name) for name, amount in EXCEPTIONS.items()]
+    charges = payments.where(fold("payment_status") == "success")
+    payouts = refunds.where(fold("refund_status") == "paid_out")
+    checks = [
+        (F.lit(name), F.expr(condition), F.expr(amount).cast(MONEY_TOTAL))
+        for name, (condition, amount) in EXCEPTIONS.items()
+    ]
+    terms = {
+        "due": F.expr("if(net_amount < 0, 0, net_amount)"),
+        "prepaid": ~fold("payment_method").isin(CASH_ON_DELIVERY, ""),
+        "cancelled": order_cancelled(),
+    }
     return (
-        orders.withColumn("cancelled", order_cancelled())
-        .join(charges.distinct().groupBy("order_id").agg(F.sum("amount").alias("paid")), "order_id", "left")
-        .join(payouts.distinct().groupBy("order_id").agg(F.sum("refund_amount").alias("refunded")), "order_id", "left")
+        latest_version(raw_orders, "order_id", "order_ts")
+        .withColumns(terms)
+        .transform(_with_transfers, charges, "payment_id", "amount", "paid")
+        .transform(_with_transfers, payouts, "refund_id", "refund_amount", "refunded")
         .join(shipments.selectExpr("order_id", "true AS shipped").distinct(), "order_id", "left")
-        .fillna(0, ["paid", "refunded"])
-        .unpivot(["order_id", "user_id"], amounts, "exception", "amount")
-        .where("amount > 0")
+        .select("order_id", "user_id", stacked(["exception", "holds", "amount"], checks))
+        .where("holds")
+        .drop("holds")
     )

@@ -1,4 +1,4 @@
-"""Orders whose value is unusual for their leading category."""
+"""Orders whose value is unusual for their leading category, or whose quantity is for a product."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import stacked
+from tillwatch.functions.text import strip
+from tillwatch.operators.joins import lookup
+from tillwatch.operators.ordered import exact_median
 from tillwatch.risk.entities import category_statistics, with_value_z
 from tillwatch.risk.scoring import with_signals
 from tillwatch.rules import STANDARD_RULES, RuleSet
@@ -31,3 +34,29 @@ def value_percentiles(
         .select("top_category", "orders", stacked(["percentile", "amount"], rows))
         .select("top_category", "percentile", "orders", "amount")
     )
+
+
+def bulk_purchases(orders: DataFrame, items: DataFrame, factor: int = 10, min_purchases: int = 5) -> DataFrame:
+    """The purchases of at least ``factor`` times a product's exact median units, if it has ``min_purchases``.
+
+    A purchase is all lines of one order and product, if their units add up to more than 0.
+    """
+    purchases = (
+        items.groupBy("order_id", strip("product_id").alias("product_id"))
+        .agg(F.expr("sum(coalesce(qty, 1)) AS units"))
+        .where("product_id != '' AND units > 0")
+    )
+    purchases = materialize(lookup(purchases, orders.select("order_id", "user_id"), "order_id", "inner"), "purchases")
+    sizes = materialize(purchases.groupBy("product_id", "units").agg(F.count("*").alias("orders")), "purchase-sizes")
+    products = (
+        sizes.groupBy("product_id")
+        .agg(F.expr("sum(orders) AS product_orders"), F.expr("sum(orders * units) AS all_units"))
+        .where(f"product_orders >= {min_purchases}")
+        .join(exact_median(sizes, "product_id", "units", "orders").toDF("product_id", "usual_units"), "product_id")
+    )
+    return (
+        lookup(purchases, products, "product_id", "inner")
+        .where(f"units >= {factor} * usual_units")
+        .withColumn("unit_share", F.expr("units / all_units"))
+        .select("order_id", "product_id", "user_id", "units", "usual_units", "product_orders", "unit_share")
+    )

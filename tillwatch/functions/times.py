@@ -29,6 +29,10 @@ def week_start(time: ColumnOrName) -> Column:
     return F.trunc(F.to_date(time), "week")
 
 
+def month_start(time: ColumnOrName) -> Column:
+    return F.trunc(F.to_date(time), "month")
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed microseconds. Unlike ``timestampdiff``, this ignores the daylight saving gaps of the session's zone."""
     return F.call_function("div", as_column(end) - as_column(start), F.lit(MICROSECOND))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.detectors import coupons, payments, reconciliation, returns, traffic, velocity
+from tillwatch.detectors import coupons, payments, reconciliation, returns, traffic, values, velocity
 from tillwatch.risk.cleaning import clean_orders, current_sessions, current_users
 from tillwatch.risk.enrichment import categorized_lines, with_accounts, with_outcomes, with_refunds, with_shipments
 from tillwatch.risk.scoring import with_signals
@@ -31,9 +31,15 @@ def card_testing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def money_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that were overcharged, shipped though unpaid or cancelled, or refunded above their value."""
+    """Orders that were overcharged, shipped though unpaid or cancelled, refunded too much, or lack an amount."""
     shop = Shop.from_parquet(spark, data_dir)
-    return reconciliation.money_exceptions(clean_orders(shop.orders), shop.payments, shop.shipments, shop.refunds)
+    return reconciliation.money_exceptions(shop.orders, shop.payments, shop.shipments, shop.refunds)
+
+
+def bulk_quantity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that buy at least ten times as many units of a product as its buyers usually do."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return values.bulk_purchases(clean_orders(shop.orders), shop.items)
 
 
 def cod_rto_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

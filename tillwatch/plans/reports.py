@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.reports import exposure, guardrails, patterns, pilots, publishing, queue, summary, weekly
+from tillwatch.reports import exposure, guardrails, patterns, pilots, publishing, queue, summary, timelines, weekly
+from tillwatch.reports.maturation import loss_triangle, projected_losses
+from tillwatch.reports.payment_control import control_sizing
 from tillwatch.risk import enrichment
 from tillwatch.risk.cleaning import clean_orders, current_sessions
-from tillwatch.risk.fact import scored_orders, with_details
+from tillwatch.risk.fact import ROLLUPS, order_facts, scored_orders, with_details
+from tillwatch.risk.point_in_time import measures_at_order_time
+from tillwatch.risk.scoring import score
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.sources.output import Output
 from tillwatch.sources.shop import Shop
@@ -39,6 +43,11 @@ def review_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.shortlist(_scored(spark, data_dir, *_QUEUE_FACTS))
 
 
+def case_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history, in time order, of every account with a high-risk order."""
+    return timelines.case_timelines(_scored(spark, data_dir, "order_ts"), Shop.from_parquet(spark, data_dir))
+
+
 def queue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workload of operations: orders and value per band and action."""
     return queue.workload(_scored(spark, data_dir))
@@ -71,6 +80,12 @@ def monthly_loss_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.monthly_loss(_orders_with_outcomes(Shop.from_parquet(spark, data_dir)))
 
 
+def loss_maturation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order week's final loss, projected from how late refunds and returns came in earlier weeks."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return projected_losses(loss_triangle(clean_orders(shop.orders), shop.refunds, shop.shipments))
+
+
 def coupon_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All coupons ranked by the mean risk of their orders."""
     return patterns.ranked_patterns(_scored(spark, data_dir, "coupon_id", "refund_amount"), "coupon")
@@ -94,7 +109,8 @@ def patterns_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def top_pattern_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most suspicious coupon, pincode and device."""
-    return patterns.leading_patterns(_scored(spark, data_dir, "coupon_id", "refund_amount"))
+    scored = _scored(spark, data_dir, "coupon_id", "refund_amount")
+    return patterns.leading_patterns(patterns.patterns_summary(scored, count=1))
 
 
 def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +157,9 @@ def loss_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_capacity_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad orders and loss that analysts would catch by reviewing 1 to 20 percent of each day's queue."""
-    return exposure.capacity_scenarios(_scored(spark, data_dir, "order_ts", "loss_amount", "bad_outcome_flag"))
+    shop, carry = Shop.from_parquet(spark, data_dir), ("order_ts", "loss_amount", "bad_outcome_flag")
+    known = measures_at_order_time(order_facts(shop), shop.refunds, shop.shipments, *carry)
+    return exposure.capacity_scenarios(score(known))
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,17 +169,17 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine figures of the dashboard's first page."""
-    return summary.executive_summary(_scored(spark, data_dir, "refund_amount"))
+    return summary.executive_summary(summary.grand_totals(_scored(spark, data_dir, "refund_amount")))
 
 
 def memo_headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss, refund and return rates, risk mix and estimated savings, for leadership."""
-    return summary.headline_figures(_scored(spark, data_dir, "refund_amount"))
+    return summary.headline_figures(summary.grand_totals(_scored(spark, data_dir, "refund_amount")))
 
 
 def controls_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss that the controls would prevent, and the reviews, one-time passwords and calls they would cause."""
-    return summary.controls_impact(_scored(spark, data_dir, "refund_amount"))
+    return summary.controls_impact(summary.grand_totals(_scored(spark, data_dir, "refund_amount")))
 
 
 def risk_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +195,7 @@ def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 2,000 rows of the full order table, for spot checks."""
     shop = Shop.from_parquet(spark, data_dir)
-    return with_details(publishing.fact_sample(scored_orders(shop, carry=["order_ts"])), shop)
+    return with_details(publishing.fact_sample(scored_orders(shop, carry=["order_ts", *ROLLUPS])), shop)
 
 
 def dashboard_publish(
@@ -209,3 +227,15 @@ def pilot_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treated against untreated users in each pilot: loss prevented, its uncertainty, and the effect on ordering."""
     shop = Shop.from_parquet(spark, data_dir)
     return pilots.readout(shop.pilot_assignments, _orders_with_outcomes(shop))
+
+
+def monthly_loss_prevented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's baseline loss minus the loss under the controls, per pilot and for the whole shop."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return pilots.monthly_loss_prevented(shop.pilot_assignments, _orders_with_outcomes(shop))
+
+
+def payment_control_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workload, effect, honest revenue at risk and pilot size of a call after two or three failed payments."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return control_sizing(_orders_with_outcomes(shop), shop.payments)

@@ -2,8 +2,7 @@ WITH queued AS (
     SELECT *, order_ts::DATE AS order_date,
         100 * (row_number() OVER (PARTITION BY order_date ORDER BY risk_score DESC, net_amount DESC, order_id) - 1)
             / count(*) OVER (PARTITION BY order_date) AS percent_ahead
-    FROM scored_orders
-    WHERE order_ts IS NOT NULL
+    FROM point_in_time_scores JOIN clean_orders USING (order_id) JOIN order_outcomes USING (order_id)
 ),
 daily AS (
     SELECT reviewed_percent, count(*) AS reviewed, min(risk_score) AS cut_off, sum(bad_outcome_flag) AS bad,

@@ -17,6 +17,9 @@ from tillwatch.sources.scratch import materialize
 DRIFTED_FROM = 0.1
 
 _SCORE_BINS = 10
+# Chance alone gives an index of about chi-squared with nine degrees of freedom, times the sum of the reciprocals of
+# both sample sizes. This is that distribution's 99th percentile.
+_CHANCE_LIMIT = 21.67
 
 
 def heatmap(scored: DataFrame) -> DataFrame:
@@ -74,7 +77,10 @@ def loss_concentration(orders: DataFrame, percents: Sequence[int] = (1, 5, 10, 2
 
 
 def capacity_scenarios(scored: DataFrame, percents: Sequence[int] = (1, 2, 5, 10, 20)) -> DataFrame:
-    """What analysts would catch if they could review only the first few percent of each day's queue."""
+    """What analysts would catch if they could review only the first few percent of each day's queue.
+
+    Give it scores as of each order's time. Scores in hindsight already hold the outcomes that are to be caught.
+    """
     outcome = ("bad_outcome_flag AS bad", "loss_amount AS loss")
     orders = scored.where("order_ts IS NOT NULL")
     orders = orders.selectExpr("to_date(order_ts) AS day", "risk_score", "net_amount", "order_id", *outcome)
@@ -97,11 +103,14 @@ def score_drift(scored: DataFrame, baseline_weeks: int = 4) -> DataFrame:
     """Each week's population stability index: how far its scores, in bins of ten, moved from the weeks before.
 
     A jump means a new attack or a broken input. Half an order is added to every bin so that empty ones stay finite.
+    A week has ``drifted`` if all its ``baseline_weeks`` had orders and its index reaches ``drift_threshold``, which is
+    higher where there are few orders.
     """
     bins = [f"bin_{number}" for number in range(_SCORE_BINS)]
     in_bin = [f"count_if(least(risk_score div 10, {_SCORE_BINS - 1}) = {no}) AS {name}" for no, name in enumerate(bins)]
     # This window runs over one row per calendar week.
     before = Window.orderBy(F.unix_date("week_start")).rangeBetween(-7 * baseline_weeks, -1)
+    by_chance = f"{_CHANCE_LIMIT}D * (1 / orders + 1 / baseline_orders)"
 
     def term(name: str) -> str:
         now, usual = (f"(({side}{name} + 0.5D) / ({side}orders + {_SCORE_BINS / 2}D))" for side in ("", "baseline_"))
@@ -113,6 +122,8 @@ def score_drift(scored: DataFrame, baseline_weeks: int = 4) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.avg("risk_score").alias("avg_risk"), *map(F.expr, in_bin))
         .withColumns({f"baseline_{name}": F.sum(name).over(before) for name in ("orders", *bins)})
         .withColumn("stability_index", F.expr(" + ".join(map(term, bins))))
-        .withColumn("drifted", F.expr(f"(stability_index >= {DRIFTED_FROM}) IS TRUE"))
-        .select("week_start", "orders", "avg_risk", "baseline_orders", "stability_index", "drifted")
+        .select("week_start", "orders", "avg_risk", "baseline_orders", "stability_index")
+        .withColumn("baseline_weeks", F.count("*").over(before))
+        .withColumn("drift_threshold", F.expr(f"greatest({DRIFTED_FROM}D, {by_chance})"))
+        .withColumn("drifted", F.expr(f"baseline_weeks = {baseline_weeks} AND stability_index >= drift_threshold"))
     )

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import stacked
 from tillwatch.functions.numbers import money_total, ratio, total
 from tillwatch.functions.text import fold
+from tillwatch.functions.times import DAY, MICROSECOND, micros_between, month_start
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.unions import union_all
 from tillwatch.sources.literals import literal_table
 
 ARMS = ("control", "treatment")
@@ -67,6 +69,24 @@ def experiment_plan(spark: SparkSession) -> DataFrame:
     return literal_table(spark, rows, "control string, target_segment string, success_metrics string")
 
 
+def with_sample_size(targets: DataFrame, relative_fall: Decimal = Decimal("0.1")) -> DataFrame:
+    """Add what a pilot needs to detect a relative fall in bad outcomes: ``orders_per_arm`` and ``weeks_needed``.
+
+    Each row has its ``target_orders`` over some ``weeks`` and the ``bad_orders`` among them; the last two are dropped.
+    """
+    # With p = bad / orders and q = kept * p, the textbook size factor * (p(1-p) + q(1-q)) / (p-q)^2 is a quotient of
+    # two exact decimals, so rounding it up can't be tipped by a floating error.
+    kept = 1 - relative_fall
+    dividend = f"({POWER_FACTOR * (1 + kept)} * target_orders - {POWER_FACTOR * (1 + kept**2)} * bad_orders)"
+    divisor = f"({relative_fall**2} * nullif(bad_orders, 0))"
+    return (
+        targets.withColumn("baseline_rate", ratio("bad_orders", "target_orders"))
+        .withColumn("orders_per_arm", F.expr(f"{dividend} div {divisor} + int({dividend} % {divisor} > 0)"))
+        .withColumn("weeks_needed", ratio(F.expr("2D * orders_per_arm * weeks"), "target_orders"))
+        .drop("bad_orders", "weeks")
+    )
+
+
 def sample_sizes(scored: DataFrame, relative_fall: Decimal = Decimal("0.1")) -> DataFrame:
     """The orders per arm and the weeks that each pilot needs to detect a relative fall in bad outcomes."""
     by_week, overall = [], []
@@ -75,21 +95,12 @@ def sample_sizes(scored: DataFrame, relative_fall: Decimal = Decimal("0.1")) ->
             by_week.append(F.expr(f"sum({value}) FILTER (WHERE {pilot.condition}) AS {pilot.name}_{name}"))
         sums = total(f"{pilot.name}_orders"), total(f"{pilot.name}_bad"), money_total(f"{pilot.name}_loss")
         overall.append((F.lit(pilot.name), *sums, F.count("*")))
-
-    # With p = bad / orders and q = kept * p, the textbook size factor * (p(1-p) + q(1-q)) / (p-q)^2 is a quotient of
-    # two exact decimals, so rounding it up can't be tipped by a floating error.
-    kept = 1 - relative_fall
-    dividend = f"({POWER_FACTOR * (1 + kept)} * target_orders - {POWER_FACTOR * (1 + kept**2)} * bad_orders)"
-    divisor = f"({relative_fall**2} * nullif(bad_orders, 0))"
     return (
         scored.where("week_start IS NOT NULL")
         .groupBy("week_start")
         .agg(*by_week)
         .select(stacked(["pilot", "target_orders", "bad_orders", "loss_amount", "weeks"], overall))
-        .withColumn("baseline_rate", ratio("bad_orders", "target_orders"))
-        .withColumn("orders_per_arm", F.expr(f"{dividend} div {divisor} + int({dividend} % {divisor} > 0)"))
-        .withColumn("weeks_needed", ratio(F.expr("2D * orders_per_arm * weeks"), "target_orders"))
-        .drop("bad_orders", "weeks")
+        .transform(with_sample_size, relative_fall)
     )
 
 
@@ -104,12 +115,16 @@ def participants(assignments: DataFrame) -> DataFrame:
     )
 
 
+def _orders_in_pilots(orders: DataFrame, users: DataFrame, duration: timedelta) -> DataFrame:
+    in_window = (F.col("order_ts") >= F.col("joined_ts")) & (F.col("order_ts") < F.col("joined_ts") + F.lit(duration))
+    return lookup(orders, users, "user_id", "inner").where(in_window)
+
+
 def readout(assignments: DataFrame, orders: DataFrame, duration: timedelta = timedelta(days=28)) -> DataFrame:
     """Per pilot, the mean loss and orders per user in each arm, and the loss prevented with its standard error."""
     users = participants(assignments)
     activity = (
-        lookup(orders, users, "user_id", "inner")
-        .where((F.col("order_ts") >= F.col("joined_ts")) & (F.col("order_ts") < F.col("joined_ts") + F.lit(duration)))
+        _orders_in_pilots(orders, users, duration)
         .groupBy("pilot", "user_id")
         .agg(F.expr("count(*) AS orders"), F.expr("double(sum(loss_amount)) AS loss"))
     )
@@ -127,3 +142,29 @@ def readout(assignments: DataFrame, orders: DataFrame, duration: timedelta = tim
             " AS std_error",
         )
     )
+
+
+def monthly_loss_prevented(assignments: DataFrame, orders: DataFrame, duration: timedelta = 28 * DAY) -> DataFrame:
+    """Per pilot and month, the treated users' loss against a baseline: the control users' loss per day in the pilot.
+
+    The rows with a null ``pilot`` are for the whole shop. They take all pilots as one, so that nobody counts twice.
+    """
+    users = participants(union_all([assignments, assignments.drop("pilot")]))
+    joined, leaves = F.col("joined_ts"), F.col("joined_ts") + F.lit(duration)
+    months = F.sequence(month_start(joined), month_start(leaves - F.lit(MICROSECOND)), F.expr("INTERVAL 1 MONTH"))
+    opens, closes = (F.add_months("month_start", ahead).cast("timestamp_ntz") for ahead in (0, 1))
+    micros = micros_between(F.greatest(joined, opens), F.least(leaves, closes)).cast("decimal(18,0)")
+    exposure = users.withColumn("month_start", F.explode(months)).withColumn("micros", micros)
+    losses = _orders_in_pilots(orders, users, duration).withColumn("month_start", month_start("order_ts"))
+    days = {arm: ratio(total(F.when(F.col(arm), F.col("micros"))), F.lit(DAY // MICROSECOND)) for arm in ARMS}
+    return (
+        union_all([exposure, losses.select("pilot", "month_start", *ARMS, "loss_amount")])
+        .groupBy("pilot", "month_start")
+        .agg(
+            *(days[arm].alias(f"{arm}_days") for arm in ARMS),
+            money_total("loss_amount", where=F.col("control")).alias("control_loss"),
+            money_total("loss_amount", where=F.col("treatment")).alias("post_control_loss"),
+        )
+        .withColumn("baseline_loss", ratio(F.expr("control_loss * treatment_days"), "control_days"))
+        .withColumn("loss_prevented", F.expr("baseline_loss - post_control_loss"))
+    )
