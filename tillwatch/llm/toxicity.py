@@ -153,7 +153,9 @@ def train_toxicity_model(
     """
     verdicts = labels.where("CAST(toxic AS int) IN (0, 1)").groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
     usable = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = stored_for_join(usable.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples), "chosen")
+    # The lots thin the labels out where they are read, so that only about twice the limit meet in one task.
+    lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(usable.count() + 1))
+    chosen = stored_for_join(usable.where(lot < 2 * max_examples).orderBy(lot, "doc_id").limit(max_examples), "chosen")
     with shuffles_released(docs.sparkSession):
         stored = materialize(docs.select("doc_id", whole_text()).join(chosen, "doc_id"), "toxicity-examples")
         examples = one_row_per_id(stored, "doc_id", "text")
