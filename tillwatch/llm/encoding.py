@@ -7,14 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Ragged
 from tillwatch.llm.batches import BATCH_BYTES, batch_function, map_batches, share_file
 from tillwatch.llm.bpe import Vocabulary
-from tillwatch.llm.frames import whole_text
+from tillwatch.llm.frames import shuffles_released, whole_text
 from tillwatch.llm.transducer import Transducer, compile_transducer
+from tillwatch.sources.scratch import materialize, release
 
 _LONGEST_LEXICON_WORD = 64
 
@@ -32,13 +33,19 @@ def word_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 65_536) -> bytes:
-    """A transducer file of the ``max_words`` most frequent words of up to 64 bytes; ties go by spelling.
+    """A transducer file of the at most ``max_words`` most frequent words of up to 64 bytes; ties stay together.
 
     It only saves work, and never changes an id. So it can be stored and used for other corpora with this vocabulary.
     """
     short = word_frequencies(docs, vocabulary).where(F.octet_length("word") <= _LONGEST_LEXICON_WORD)
-    frequent = short.orderBy(F.desc("occurrences"), "word").limit(max_words).select(F.col("word").cast("binary"))
-    words = frequent.toArrow()["word"].combine_chunks()
+    with shuffles_released(docs.sparkSession):
+        counts = materialize(short, "word-counts")
+    # A corpus of n words has fewer than the root of 2n different counts, so one task can add these up.
+    reaching = F.sum("count").over(Window.orderBy(F.desc("occurrences")))
+    fitting = counts.groupBy("occurrences").count().withColumn("words", reaching).where(F.col("words") <= max_words)
+    frequent = counts.where(F.col("occurrences") >= fitting.agg(F.min("occurrences")).first()[0])
+    words = frequent.select(F.col("word").cast("binary")).toArrow()["word"].combine_chunks()
+    release(counts)
     ids = vocabulary.merge(Ragged.from_strings(words)).to_lists()
     return compile_transducer(dict(zip(words.to_pylist(), ids.to_pylist())))
 
