@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.bpe import Vocabulary, tokenizer_file
 from tillwatch.llm.decontamination import drop_contaminated
-from tillwatch.llm.encoding import with_decoded_text, with_token_ids
+from tillwatch.llm.encoding import with_round_trip
 from tillwatch.llm.near_duplicates import drop_near_duplicates
 from tillwatch.llm.queries import BYTE_RANKS, WORD_VOCABULARY, read_table, toxicity_model, use_small_batches
 from tillwatch.llm.secret_scan import SecretScanner, redact_secrets
@@ -50,7 +50,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``token_ids`` and ``n_tokens``, and a digest of the text that they decode to."""
     use_small_batches(spark)
     vocabulary = Vocabulary.from_file(tokenizer_file(WORD_VOCABULARY))
-    return with_decoded_text(with_token_ids(docs, vocabulary), vocabulary).select(
+    return with_round_trip(docs, vocabulary).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

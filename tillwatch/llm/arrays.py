@@ -148,14 +148,15 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
     def to_binary(self) -> pa.Array:
-        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.values)]
+        """The bytes of each row's values, lowest first."""
+        values = self.values.astype(self.values.dtype.newbyteorder("<"), copy=False)
+        buffers = [None, pa.py_buffer(self.offsets * values.itemsize), pa.py_buffer(values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
 
 def rows_as_binary(matrix: np.ndarray) -> pa.Array:
     """The bytes of each row of a matrix."""
-    width = matrix.shape[1] * matrix.itemsize
-    return Ragged(matrix.ravel().view(np.uint8), np.arange(len(matrix) + 1) * width).to_binary()
+    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_binary()
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:

@@ -1,19 +1,20 @@
 """BPE encoding through a compiled lexicon of a corpus's frequent words, and decoding."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from posixpath import basename
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import Ragged
+from tillwatch.llm.arrays import Ragged, struct_of
 from tillwatch.llm.batches import BATCH_BYTES, batch_function, map_batches, share_file
 from tillwatch.llm.bpe import Vocabulary
-from tillwatch.llm.frames import shuffles_released, whole_text
+from tillwatch.llm.frames import shuffles_released, whole_text, with_fields
 from tillwatch.llm.transducer import Transducer, compile_transducer
 from tillwatch.sources.scratch import materialize, release
 
@@ -50,6 +51,37 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 65
     return compile_transducer(dict(zip(words.to_pylist(), ids.to_pylist())))
 
 
+@dataclass(frozen=True)
+class _Encoder:
+    vocabulary: Vocabulary
+    lexicon_file: str
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        known = Transducer.open(SparkFiles.get(self.lexicon_file)).look_up(Ragged.from_strings(words))
+        unseen = np.flatnonzero(known.lengths == 0)
+        rows = np.arange(len(words))
+        rows[unseen] = len(words) + np.arange(len(unseen))
+        return Ragged.stack(known, self.vocabulary.merge(Ragged.from_strings(words.take(unseen)))).take(rows)
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        return self.vocabulary.encode(texts, self._encode_words)
+
+
+def _shared_encoder(docs: DataFrame, vocabulary: Vocabulary, lexicon: bytes | None) -> Broadcast[_Encoder]:
+    spark = docs.sparkSession
+    path = share_file(spark, "lexicon.fst", lexicon or compile_lexicon(docs, vocabulary))
+    spark.sparkContext.addFile(path)
+    return spark.sparkContext.broadcast(_Encoder(vocabulary, basename(path)))
+
+
+def _decode(ids: Ragged, vocabulary: Vocabulary) -> pa.Array:
+    if not vocabulary.decodes_bytes:
+        return pc.binary_join(pa.LargeListArray.from_arrays(ids.offsets, vocabulary.tokens.take(ids.values)), " ")
+    spelled = vocabulary.token_bytes.take(ids.values)
+    texts = Ragged(spelled.values, spelled.offsets[ids.offsets]).to_binary().to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, lexicon: bytes | None = None) -> DataFrame:
     """Add ``token_ids``: ``text`` encoded as the tokenizers library does it, without adding special tokens.
 
@@ -59,22 +91,12 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, lexicon: bytes | Non
     Every row is encoded on its own, whatever its id, and in full, however long. Null and empty texts give no ids, and a
     special token's string gives its id. An empty table stays empty. A column named ``token_ids`` is replaced.
     """
-    spark = docs.sparkSession
-    path = share_file(spark, "lexicon.fst", lexicon or compile_lexicon(docs, vocabulary))
-    spark.sparkContext.addFile(path)
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    def encode_words(words: pa.Array) -> Ragged:
-        known = Transducer.open(SparkFiles.get(basename(path))).look_up(Ragged.from_strings(words))
-        unseen = np.flatnonzero(known.lengths == 0)
-        rows = np.arange(len(words))
-        rows[unseen] = len(words) + np.arange(len(unseen))
-        return Ragged.stack(known, shared.value.merge(Ragged.from_strings(words.take(unseen)))).take(rows)
+    shared = _shared_encoder(docs, vocabulary, lexicon)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts, encode_words).to_lists()
+        return shared.value.encode(texts).to_lists()
 
-    return docs.withColumn("token_ids", batch_function(spark, encode, "array<int>")(whole_text()))
+    return docs.withColumn("token_ids", batch_function(docs.sparkSession, encode, "array<int>")(whole_text()))
 
 
 def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -83,16 +105,28 @@ def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A vocabulary without a decoder gives its tokens with blanks between them. Null and empty lists give empty text,
     and ids that are null or outside the vocabulary are skipped. A column named ``decoded`` is replaced.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared, size = rows.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary.tokens)
 
     def decode(lists: pa.ListArray) -> pa.Array:
-        rules, numbers = shared.value, lists.flatten().fill_null(-1).to_numpy()
-        ids = Ragged.of_lengths(numbers, lists.value_lengths().fill_null(0).to_numpy())
-        ids = ids.where((numbers >= 0) & (numbers < len(rules.tokens)))
-        if not rules.decodes_bytes:
-            return pc.binary_join(pa.LargeListArray.from_arrays(ids.offsets, rules.tokens.take(ids.values)), " ")
-        spelled = rules.token_bytes.take(ids.values)
-        texts = Ragged(spelled.values, spelled.offsets[ids.offsets]).to_binary().to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        ids = Ragged.of_lengths(lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().fill_null(0).to_numpy())
+        return _decode(ids.where((ids.values >= 0) & (ids.values < size)), shared.value)
 
     return rows.withColumn("decoded", batch_function(rows.sparkSession, decode, "string")("token_ids"))
+
+
+def with_round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, lexicon: bytes | None = None, as_bytes: bool = False
+) -> DataFrame:
+    """``with_token_ids`` and ``with_decoded_text`` in one step, which takes one Python worker per task instead of two.
+
+    With ``as_bytes``, a row's ``token_ids`` are one binary value of little-endian 32-bit integers.
+    """
+    shared = _shared_encoder(docs, vocabulary, lexicon)
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        decoded = _decode(ids, shared.value.vocabulary)
+        return struct_of(token_ids=ids.to_binary() if as_bytes else ids.to_lists(), decoded=decoded)
+
+    result_type = f"token_ids {'binary' if as_bytes else 'array<int>'}, decoded string"
+    return with_fields(docs, batch_function(docs.sparkSession, encode_and_decode, result_type)(whole_text()))

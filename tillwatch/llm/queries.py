@@ -16,7 +16,7 @@ from tillwatch.llm.batches import BATCH_BYTES, batch_function
 from tillwatch.llm.bpe import Vocabulary, tokenizer_file
 from tillwatch.llm.decontamination import with_benchmark_overlap
 from tillwatch.llm.embedding_duplicates import embedding_duplicate_classes
-from tillwatch.llm.encoding import with_decoded_text, with_token_ids
+from tillwatch.llm.encoding import with_round_trip
 from tillwatch.llm.frames import whole_text
 from tillwatch.llm.language import train_language_model, with_language
 from tillwatch.llm.near_duplicates import near_duplicate_classes
@@ -105,10 +105,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     vocabulary = Vocabulary.from_file(tokenizer_file(WORD_VOCABULARY, tokenizer_dir))
-    encoded = with_token_ids(read_table(spark, data_dir, "documents"), vocabulary)
-    digest = _digest_of_ids(spark, lambda ids: hashlib.sha256(ids).hexdigest(), "string")
-    return with_decoded_text(encoded.withColumn("ids_sha256", digest), vocabulary).select(
-        "doc_id", _size("token_ids").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    return with_round_trip(read_table(spark, data_dir, "documents"), vocabulary, as_bytes=True).selectExpr(
+        "doc_id",
+        "octet_length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
