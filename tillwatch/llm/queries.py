@@ -3,16 +3,10 @@
 They return counts and digests, for comparing runs. The operators that they call return the texts, spans and ids.
 """
 
-import hashlib
-import zlib
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import Ragged
-from tillwatch.llm.batches import BATCH_BYTES, batch_function
+from tillwatch.llm.batches import BATCH_BYTES
 from tillwatch.llm.bpe import Vocabulary, tokenizer_file
 from tillwatch.llm.decontamination import with_benchmark_overlap
 from tillwatch.llm.embedding_duplicates import embedding_duplicate_classes
@@ -49,16 +43,6 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def _digest_of_ids(spark: SparkSession, digest: Callable[[bytes], str | int], result_type: str) -> Column:
-    """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def digest_ids(lists: pa.ListArray) -> pa.Array:
-        ids = Ragged.from_lists(lists)
-        return pa.array([digest(ids[row].astype("<u4").tobytes()) for row in range(len(ids))])
-
-    return batch_function(spark, digest_ids, result_type)("token_ids")
-
-
 def _size(array: Column | str) -> Column:
     return F.size(array).cast("long")
 
@@ -168,5 +152,6 @@ def packed_token_files(
     folder = out_dir or scratch_folder(spark, "token-files")
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer_file(WORD_VOCABULARY, tokenizer_dir), end_id=2)
-    checksum = _digest_of_ids(spark, zlib.crc32, "long").alias("ids_crc32")
-    return read_token_files(spark, folder).select("doc_id", "start", _size("token_ids").alias("n_tokens"), checksum)
+    return read_token_files(spark, folder, as_bytes=True).selectExpr(
+        "doc_id", "start", "octet_length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
+    )

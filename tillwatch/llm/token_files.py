@@ -164,10 +164,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     release(places)
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None, as_bytes: bool = False
+) -> DataFrame:
     """``doc_id``, ``start`` and ``token_ids`` of a dataset's documents, or of those whose ``doc_id`` is ``wanted``.
 
-    Of each block, only the bytes from its first to its last wanted document are read.
+    Of each block, only the bytes from its first to its last wanted document are read. With ``as_bytes``, a row's
+    ``token_ids`` are one binary value of little-endian 32-bit integers.
     """
     folder = _absolute(folder)
     index = spark.read.schema(_PLACES).parquet(f"{folder}/index")
@@ -189,8 +192,10 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
                 content = shard.read_at(size, offsets[first] + skipped * bits // 8)
             if not bits or len(content) < size:
                 raise ValueError(f"{names[first]} is cut short or is no token file")
-            ids = Ragged.of_lengths(unpack(content, bits, inside), lengths[rows]).to_lists()
+            ids = Ragged.of_lengths(unpack(content, bits, inside), lengths[rows])
+            ids = ids.to_binary() if as_bytes else ids.to_lists()
             yield pa.record_batch({"doc_id": doc_ids[rows], "start": starts[rows], "token_ids": ids})
 
     by_block = index.repartition(shuffle_partitions(spark), "shard", "block_offset").sortWithinPartitions("start")
-    return map_batches(by_block, read_blocks, "doc_id long, start long, token_ids array<int>")
+    ids_type = "binary" if as_bytes else "array<int>"
+    return map_batches(by_block, read_blocks, f"doc_id long, start long, token_ids {ids_type}")
