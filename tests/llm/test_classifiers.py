@@ -45,6 +45,24 @@ def test_interactions_are_learned_that_weights_alone_cannot_express(remarks, tox
     assert flagged_pairs(train_toxicity_model(*remarks, rank=0)) != INSULTS
 
 
+def test_words_that_say_nothing_alone_are_learned_in_pairs(spark):
+    chance, pairs = random.Random(3), [pair for pair in PAIRS if all(pair)]
+    texts = [" ".join([*prose(chance, 6), word, *prose(chance, 6), group]) for word, group in pairs * 200]
+    verdicts = labels(spark, [(doc_id, int(pair in INSULTS)) for doc_id, pair in enumerate(pairs * 200)])
+    model = train_toxicity_model(documents(spark, texts), verdicts)
+    scores = model.scores(pa.array([f"Those {group} are {word}" for word, group in pairs]))
+    assert len(model.terms) == 4
+    assert scores == pytest.approx([float(pair in INSULTS) for pair in pairs], abs=0.1)
+
+
+def test_a_tirade_is_told_from_a_passing_mention(spark):
+    chance = random.Random(4)
+    texts = [" ".join([*prose(chance, 30), *["slimy"] * uses]) for uses in [0, 1, 1, 5] * 101]
+    verdicts = labels(spark, [(doc_id, int(doc_id % 4 == 3)) for doc_id in range(400)])
+    scores = train_toxicity_model(documents(spark, texts), verdicts).scores(pa.array(texts[400:]))
+    assert (scores >= 0.5).tolist() == [False, False, False, True]
+
+
 def test_toxicity_model_does_not_depend_on_partitioning(remarks, toxicity_model):
     again = train_toxicity_model(*(table.repartition(3) for table in remarks))
     assert (again.weights == toxicity_model.weights).all() and (again.factors == toxicity_model.factors).all()

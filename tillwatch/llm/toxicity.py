@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import Ragged, mix
+from tillwatch.llm.arrays import Ragged, mix, rows_as_binary
 from tillwatch.llm.batches import batch_function, map_batches
 from tillwatch.llm.frames import one_row_per_id, shuffles_released, stored_for_join, whole_text
 from tillwatch.llm.words import DIGIT, character_classes, split_words, string_hashes
@@ -22,8 +22,11 @@ from tillwatch.sources.scratch import materialize, release
 
 # A word's first letters are terms too, so that what is learned carries over to its other forms.
 _STEM_LENGTHS = range(3, 9)
-# The likelihood-ratio statistic that an unrelated term exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
+# The lowest bits of a term's hash say how a text uses it, and whether it is a stem.
+_USAGE_BITS, _STEM_BIT = 0b011, 0b100
+_REPEATED_USES, _DENSE_WORDS = 3, 100
+# The chi-squared statistics that an unrelated term exceeds once in a thousand times, and a pair once in a billion.
+_SIGNIFICANT, _SIGNIFICANT_PAIR = 10.83, 37.3
 _STEPS, _STEP_EXAMPLES, _LEARNING_RATE = 600, 256, 0.5
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 2e-3, 1e-3
 # The share of terms hidden in each step, so that a term which mostly comes with others learns to count without them.
@@ -31,28 +34,34 @@ _DROPOUT = 0.3
 
 
 def _word_terms(words: pa.Array) -> Ragged:
-    """The hashes of each word and of its stems, all even."""
+    """The hashes of each word and of its stems, with the usage bits clear."""
     stems = (mix(string_hashes(pc.utf8_slice_codeunits(words, 0, length))) for length in _STEM_LENGTHS)
+    hashes = np.column_stack([string_hashes(words), *stems]).view(np.int64) & ~(_USAGE_BITS | _STEM_BIT)
+    hashes[:, 1:] |= _STEM_BIT
     exists = pc.utf8_length(words).to_numpy()[:, None] >= [0, *_STEM_LENGTHS]
-    return Ragged.of_lengths(np.column_stack([string_hashes(words), *stems])[exists].view(np.int64) & ~1, exists.sum(1))
+    return Ragged.of_lengths(hashes[exists], exists.sum(1))
 
 
 def _hashed_terms(texts: pa.Array, wanted: pd.Index | None = None) -> Ragged:
     """The different terms of each text in lower case, skipping most that aren't ``wanted``.
 
-    A stem that begins several different words of the text also gives the odd hash after its own.
+    A word or stem gives a term for each way that the text uses it: at all, in several forms, repeatedly, and densely.
+    That tells a tirade from a long text which mentions the word in passing.
     """
     lowered = Ragged.from_strings(pc.utf8_lower(texts))
     words, sequence = split_words(lowered, character_classes(lowered) >= DIGIT).distinct()
     hashes = _word_terms(words)
-    candidates = pd.Index(hashes.values if wanted is None else wanted.to_numpy() & ~1).unique()
+    candidates = pd.Index(hashes.values if wanted is None else wanted.to_numpy() & ~_USAGE_BITS).unique()
     of_words = _numbered(hashes, candidates)
-    sequence = sequence.where((of_words.lengths > 0)[sequence.values])
-    present = Ragged.of_distinct(sequence.values, sequence.owners, len(texts))
-    numbers = of_words.take(present.values)
-    pairs, forms = np.unique(present.owners[numbers.owners] << 32 | numbers.values, return_counts=True)
-    terms, owners, several = candidates.to_numpy()[pairs & 0xFFFFFFFF], pairs >> 32, forms > 1
-    return Ragged.of_owners(np.append(terms, terms[several] | 1), np.append(owners, owners[several]), len(texts))
+    relevant = sequence.where((of_words.lengths > 0)[sequence.values])
+    text_words, word_uses = np.unique(relevant.owners << 32 | relevant.values, return_counts=True)
+    numbers = of_words.take(text_words & 0xFFFFFFFF)
+    which, text_terms = pd.factorize(np.repeat(text_words >> 32, numbers.lengths) << 32 | numbers.values)
+    forms, uses = np.bincount(which), np.bincount(which, np.repeat(word_uses, numbers.lengths))
+    terms, owners = candidates.to_numpy()[text_terms & 0xFFFFFFFF], text_terms >> 32
+    is_dense = (uses > 1) & (uses * _DENSE_WORDS >= sequence.lengths[owners])
+    usages, rows = np.nonzero([uses > 0, forms > 1, uses >= _REPEATED_USES, is_dense])
+    return Ragged.of_owners(terms[rows] | usages, owners[rows], len(texts))
 
 
 def _numbered(hashes: Ragged, terms: pd.Index) -> Ragged:
@@ -118,12 +127,49 @@ def _fit(terms: pd.Index, present: Ragged, toxic: np.ndarray, rank: int, seed: i
     return model
 
 
+def _interacting(present: Ragged, errors: np.ndarray, size: int, first: int) -> np.ndarray:
+    """Which of ``size`` terms, from the ``first`` on, explain a model's errors when paired with any term.
+
+    This is a score test of each product of two centred terms. The variance comes from the errors themselves, so a few
+    wrong labels can't make a rare pair significant.
+    """
+    shares = (np.bincount(present.values, minlength=size) / max(len(present), 1)).astype(np.float32)
+    effects, variances = np.zeros((2, size - first, size), np.float32)
+    for rows in np.array_split(np.arange(len(present)), len(present) // 1024 + 1):
+        some, centred = present.take(rows), np.tile(-shares, (len(rows), 1))
+        centred[some.owners, some.values] += 1
+        weighted = centred[:, first:] * errors[rows, None].astype(np.float32)
+        effects += weighted.T @ centred
+        variances += (weighted**2).T @ centred**2
+    return (effects**2 > _SIGNIFICANT_PAIR * variances).any(axis=1)
+
+
+def _fit_with_partners(
+    terms: pd.Index, n_telling: int, present: Ragged, toxic: np.ndarray, rank: int, seed: int
+) -> ToxicityModel:
+    """Fit the first ``n_telling`` terms, and once more if some of the others turn out to matter in pairs."""
+
+    def fit_only(is_used: np.ndarray) -> tuple[ToxicityModel, Ragged]:
+        used = present.where(is_used[present.values])
+        used = Ragged.of_distinct((np.cumsum(is_used) - 1)[used.values], used.owners, len(used))
+        return _fit(terms[is_used], used, toxic, rank, seed), used
+
+    model, telling = fit_only(np.arange(len(terms)) < n_telling)
+    slices = np.array_split(np.arange(len(toxic)), len(toxic) // _STEP_EXAMPLES + 1)
+    errors = toxic - np.concatenate([model.forward(telling.take(rows))[0] for rows in slices])
+    partners = _interacting(present, errors, len(terms), n_telling)
+    return fit_only(np.append(np.ones(n_telling, bool), partners))[0] if partners.any() else model
+
+
 def _log_likelihood(toxic: Column, total: Column) -> Column:
     return sum(F.when(count > 0, count * F.log(count / total)).otherwise(0) for count in (toxic, total - toxic))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
-    """The hashes of the terms whose presence says most about the label, by a likelihood-ratio test."""
+def _candidate_terms(examples: DataFrame, max_terms: int, max_partners: int) -> tuple[pd.Index, int]:
+    """The terms that say most about the label by a likelihood-ratio test, then the commonest words that say nothing.
+
+    Also returns the number of the former.
+    """
 
     def count_terms(texts: pa.Array, toxic: pa.Array) -> Iterator[pa.RecordBatch]:
         present = _hashed_terms(texts)
@@ -135,18 +181,31 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
     all_toxic, all_rows = map(F.lit, examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first())
     toxic, total = F.sum("toxic"), F.sum("total")
     split = _log_likelihood(toxic, total) + _log_likelihood(all_toxic - toxic, all_rows - total)
-    tested = counts.groupBy("term").agg((2 * (split - _log_likelihood(all_toxic, all_rows))).alias("statistic"))
-    best = tested.where(F.col("statistic") >= _SIGNIFICANT).orderBy(F.desc("statistic"), "term").limit(max_terms)
-    return pd.Index(best.toArrow()["term"].to_numpy())
+    statistic = 2 * (split - _log_likelihood(all_toxic, all_rows))
+    tested = counts.groupBy("term").agg(statistic.alias("statistic"), total.alias("total"))
+    is_telling, is_word = F.col("statistic") >= _SIGNIFICANT, F.col("term").bitwiseAND(_USAGE_BITS | _STEM_BIT) == 0
+    tested = materialize(tested.where(is_telling | is_word), "toxicity-terms")
+    telling = tested.where(is_telling).orderBy(F.desc("statistic"), "term").limit(max_terms).toArrow()["term"]
+    neutral = tested.where(~is_telling).orderBy(F.desc("total"), "term").limit(max_partners).toArrow()["term"]
+    release(tested)
+    return pd.Index(np.append(telling.to_numpy(), neutral.to_numpy())), len(telling)
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 2048, rank: int = 8, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 30_000,
+    max_terms: int = 2048,
+    max_partners: int = 512,
+    rank: int = 8,
+    seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model with vectors of length ``rank`` to the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     At most ``max_examples`` of them are used, chosen by a seeded hash. Spark counts their terms and picks the
-    ``max_terms`` that depend most on the label; only which of these each example holds is collected.
+    ``max_terms`` that depend most on the label, and the ``max_partners`` commonest words that don't depend on it. Only
+    which of these each example holds is collected, one bit each. A word of the second kind joins the model if it
+    matters in a pair, as when it is an insult beside one word and takes the sting out of another.
 
     Null ids and labels teach nothing. A document labelled both ways is toxic, and of rows that share an id the one with
     the greatest text counts. Without examples, or without toxic ones, all scores are equal and below 0.5.
@@ -159,15 +218,20 @@ def train_toxicity_model(
     with shuffles_released(docs.sparkSession):
         stored = materialize(docs.select("doc_id", whole_text()).join(chosen, "doc_id"), "toxicity-examples")
         examples = one_row_per_id(stored, "doc_id", "text")
-        terms = _telling_terms(examples, max_terms)
+        terms, n_telling = _candidate_terms(examples, max_terms, max_partners)
 
     def find_terms(texts: pa.Array) -> pa.Array:
-        return _known_terms(texts, terms).to_lists().cast(pa.list_(pa.int32()))
+        known, is_held = _known_terms(texts, terms), np.zeros((len(texts), len(terms)), bool)
+        is_held[known.owners, known.values] = True
+        return rows_as_binary(np.packbits(is_held, axis=1))
 
-    present = batch_function(docs.sparkSession, find_terms, "array<int>")("text").alias("terms")
-    table = examples.select("doc_id", "toxic", present).toArrow().sort_by("doc_id")
+    held = batch_function(docs.sparkSession, find_terms, "binary")("text").alias("held")
+    table = examples.select("doc_id", "toxic", held).toArrow().sort_by("doc_id")
     release(stored)
-    return _fit(terms, Ragged.from_lists(table["terms"].combine_chunks()), table["toxic"].to_numpy(), rank, seed)
+    bitmaps = Ragged.from_strings(table["held"].combine_chunks())
+    rows = [np.flatnonzero(np.unpackbits(bitmaps[row])).astype(np.int32) for row in range(len(bitmaps))]
+    present = Ragged.from_lists(pa.array(rows, pa.list_(pa.int32())))
+    return _fit_with_partners(terms, n_telling, present, table["toxic"].to_numpy(), rank, seed)
 
 
 def _toxicity(docs: DataFrame, model: ToxicityModel) -> Column:
