@@ -1,5 +1,6 @@
 """Publishing sets of tables that all come from one validated scoring run."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -117,28 +118,40 @@ def publish_dashboard(fact: DataFrame, output: Output, detailed: Detailer = lamb
 
     ``fact`` holds validated scored orders with their channel; ``detailed`` adds any columns that the sample lacks.
     """
-    totals, entities, sample = concurrently(
-        output.spark,
-        lambda: materialize(summary.grand_totals(fact), "totals"),
-        lambda: materialize(patterns.profiles(fact, list(patterns.ENTITY_COLUMNS)), "profiles"),
-        lambda: detailed(fact_sample(fact)),
-    )
-    written = output.publish_all(
-        {
-            "executive_summary": lambda: summary.executive_summary(totals),
-            "kpi_weekly": lambda: weekly.weekly_kpis(weekly.user_weeks(fact)).orderBy("week_start"),
-            "patterns": lambda: patterns.most_suspicious(entities),
-            "top_coupons": lambda: patterns.riskiest(entities.where("kind = 'coupon'")),
-            "by_payment_method": lambda: patterns.riskiest(entities.where("kind = 'payment_method'")),
-            "by_device": lambda: patterns.riskiest(entities.where("kind = 'device'")),
-            "by_channel": lambda: patterns.riskiest(entities.where("kind = 'channel'")),
-            "investigation_queue": lambda: queue.shortlist(fact),
-            "queue_summary": lambda: queue.workload(fact),
-            "controls_impact": lambda: summary.controls_impact(totals),
-            "experiment_plan": lambda: pilots.experiment_plan(output.spark),
-            "sample_fact": lambda: sample,
-        }
-    )
+
+    def from_totals() -> dict[str, DataFrame]:
+        totals = materialize(summary.grand_totals(fact), "totals")
+        return output.publish_all(
+            {
+                "executive_summary": lambda: summary.executive_summary(totals),
+                "controls_impact": lambda: summary.controls_impact(totals),
+            }
+        )
+
+    def from_profiles() -> dict[str, DataFrame]:
+        entities = materialize(patterns.profiles(fact, list(patterns.ENTITY_COLUMNS)), "profiles")
+        return output.publish_all(
+            {
+                "patterns": lambda: patterns.most_suspicious(entities),
+                "top_coupons": lambda: patterns.riskiest(entities.where("kind = 'coupon'")),
+                "by_payment_method": lambda: patterns.riskiest(entities.where("kind = 'payment_method'")),
+                "by_device": lambda: patterns.riskiest(entities.where("kind = 'device'")),
+                "by_channel": lambda: patterns.riskiest(entities.where("kind = 'channel'")),
+            }
+        )
+
+    def from_orders() -> dict[str, DataFrame]:
+        return output.publish_all(
+            {
+                "sample_fact": lambda: detailed(fact_sample(fact)),
+                "kpi_weekly": lambda: weekly.weekly_kpis(weekly.user_weeks(fact)).orderBy("week_start"),
+                "investigation_queue": lambda: queue.shortlist(fact),
+                "queue_summary": lambda: queue.workload(fact),
+                "experiment_plan": lambda: pilots.experiment_plan(output.spark),
+            }
+        )
+
+    written = ChainMap(*concurrently(output.spark, from_orders, from_profiles, from_totals))
 
     def orders_in(table: DataFrame) -> Column:
         if "orders" in table.columns:
