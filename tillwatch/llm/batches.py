@@ -52,6 +52,12 @@ def _row_bytes(column: pa.Array) -> np.ndarray:
     return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
 
 
+def _release_memory() -> None:
+    """Hand back what the allocators have kept, since a worker may now lie idle while others run."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def batch_function(
     spark: SparkSession, compute: Callable[..., pa.Array], result_type: str, batch_bytes: int = BATCH_BYTES
 ) -> Callable[..., Column]:
@@ -62,6 +68,7 @@ def batch_function(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in chunks(sum(map(_row_bytes, columns)), batch_bytes):
                 yield compute(*(column[rows] for column in columns))
+        _release_memory()
 
     _ship_package(spark)
     apply.__name__ = compute.__name__
@@ -72,8 +79,12 @@ def batch_function(
 def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        _release_memory()
+
     _ship_package(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def map_batches(
