@@ -56,6 +56,7 @@ def test_digests_identifiers_and_long_words_are_not_random(scanner):
     harmless = [
         hashlib.sha256(b"x").hexdigest().upper(),
         f"id={uuid.uuid5(uuid.NAMESPACE_DNS, 'x')}",
+        f"--parent-request-id={uuid.uuid5(uuid.NAMESPACE_DNS, 'x')}",
         "01ARZ3NDEKTSV4RRFFQ69G5FAV",
         f"sha512-{KEY}{KEY}==",
         f"checksum: {KEY}",
@@ -70,6 +71,12 @@ def test_digests_identifiers_and_long_words_are_not_random(scanner):
     assert [text for text in harmless if found_in(scanner, text)] == []
 
 
+@pytest.mark.parametrize("piece", ["-", "_", "-=", "a-", "a_b/", "+--", "sha1-", "Ab", "token ", " "])
+@pytest.mark.parametrize("repeats", [80, 50_000])
+def test_ruled_lines_and_other_repetitions_are_passed_over(scanner, piece, repeats):
+    assert found_in(scanner, f"Title\n{piece * repeats}\n{KEY}") == [("random", KEY)]
+
+
 def test_odd_rows_are_scanned_in_full(spark, scanner):
     texts = [*ODD_TEXTS, "é word " * 200_000 + KEY, "AaBb" * 50_000 + "1a2"]
     rows = by_id(with_secrets(documents(spark, texts).withColumn("secrets", F.lit(1)), scanner).drop("text"))

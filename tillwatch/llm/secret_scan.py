@@ -29,8 +29,9 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 _MATCHERS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in PATTERNS.items()}
 # Strings that look random but are public: MD5 to SHA-512 digests, integrity hashes, UUIDs and ULIDs.
+# The names before one can be read in one way only, or a line of dashes would make the search backtrack without end.
 _KNOWN = re.compile(
-    r"""(?:[A-Za-z_-]{1,32}[=/_-]){0,8}
+    r"""(?:[A-Za-z]{0,32}[=/_-]){0,16}
         (?: [0-9a-fA-F]{32} | [0-9a-fA-F]{40} | [0-9a-fA-F]{56} | [0-9a-fA-F]{64} | [0-9a-fA-F]{96} | [0-9a-fA-F]{128}
           | sha(?:1|256|384|512)[=-][A-Za-z0-9+/_-]+=*
           | [0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}
