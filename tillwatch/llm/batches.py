@@ -87,14 +87,20 @@ def map_partitions(
     return rows.mapInArrow(apply, schema)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``batch_bytes``."""
+    for batch in batches:
+        for piece in chunks(sum(map(_row_bytes, batch.columns)), batch_bytes):
+            yield batch[piece]
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[..., Iterable[pa.RecordBatch]], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows that a function makes of the columns of each batch of about ``batch_bytes``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in chunks(sum(map(_row_bytes, batch.columns)), batch_bytes):
-                yield from compute(*batch[piece].columns)
+        for batch in small_batches(batches, batch_bytes):
+            yield from compute(*batch.columns)
 
     return map_partitions(rows, apply, schema)
