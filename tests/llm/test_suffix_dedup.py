@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, plain_repeats, prose
+from tillwatch.llm import suffix_dedup
 from tillwatch.llm.multikey import multikey_quicksort
 from tillwatch.llm.suffix_dedup import remove_repeated_passages
 
@@ -41,6 +43,29 @@ def test_a_passage_in_most_documents_is_compared_across_bucket_boundaries(sharde
     assert_exact(sharded, texts, 50, bucket_suffixes=150)
 
 
+@pytest.mark.parametrize(("gathered_bytes", "blocks_per_bucket"), [(1, 6), (1 << 30, 1)])
+def test_gathered_batches_share_their_blocks_and_lose_no_suffix(monkeypatch, gathered_bytes, blocks_per_bucket):
+    monkeypatch.setattr(suffix_dedup, "_GATHERED_BYTES", gathered_bytes)
+    monkeypatch.setattr(suffix_dedup, "_CUT_SUFFIXES", 700)
+    chance, shape = random.Random(3), suffix_dedup._Shape(50)
+    texts = ["short", *(" ".join(prose(chance, 2000)) for _ in range(6))]
+    batches = [suffix_dedup._Anchors(pa.array([doc_id]), pa.array([text]), shape) for doc_id, text in enumerate(texts)]
+    splitters = np.array([[letter] * (shape.lead + 8) for letter in b"cgm"], np.uint8)
+    blocks = pa.Table.from_batches(suffix_dedup._gathered_blocks(batches, splitters))
+    assert sorted(blocks["bucket"].to_pylist()) == sorted([0, 1, 2, 3] * blocks_per_bucket)
+    sent = (pair for anchors in batches for pair in zip(anchors.contexts(slice(None)), anchors.places(slice(None))))
+    received = zip(*suffix_dedup._unpacked(blocks))
+    assert sorted((bytes(row), *place) for row, place in received) == sorted((bytes(row), *at) for row, at in sent)
+
+
+def test_a_task_with_many_batches_finds_the_same_repeats(spark):
+    session, chance = spark.newSession(), random.Random(4)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 1000)
+    passages = [" ".join(prose(chance, 15)) for _ in range(40)]
+    assert_exact(session, [" ".join(chance.sample(passages, chance.randrange(5))) for _ in range(90)], 50, 200)
+
+
 def test_odd_and_long_texts(spark):
     long_text = " ".join(prose(random.Random(2), 60_000))
     assert_exact(spark, [*ODD_TEXTS, *ODD_TEXTS, long_text, long_text.replace("ab", "ba")], 50, bucket_suffixes=8000)

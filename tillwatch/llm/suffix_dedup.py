@@ -11,7 +11,7 @@ bytes of the windows that chose it. Every window is thus compared byte for byte,
 3. Where a splitter cuts through a lead, the buckets' first occurrences are compared across that boundary.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -33,7 +33,7 @@ from tillwatch.llm.arrays import (
     run_offsets,
     struct_of,
 )
-from tillwatch.llm.batches import batch_function, map_batches, map_partitions
+from tillwatch.llm.batches import batch_function, map_batches, map_partitions, small_batches
 from tillwatch.llm.frames import one_row_per_id, shuffles_released, whole_text, with_fields
 from tillwatch.llm.multikey import multikey_quicksort
 from tillwatch.llm.spans import SPANS_TYPE, Spans
@@ -43,6 +43,8 @@ from tillwatch.sources.scratch import materialize, release
 MAX_BUCKETS = 1 << 20
 
 _SAMPLES_PER_BUCKET = 64
+# How much of texts and anchors a task holds before it sends them, and how many contexts it cuts out at a time.
+_GATHERED_BYTES, _CUT_SUFFIXES = 64 << 20, 50_000
 # Fills a context outside its windows: a byte that UTF-8 never uses.
 _BLANK = 0xFF
 _FINDINGS = "doc_id long, start long, end long, undecided binary"
@@ -76,12 +78,13 @@ class _Anchors:
         chosen = self._choices(len(flat.values))
         too_short = np.minimum(flat.lengths, shape.window - 1)
         chosen[ranges(flat.offsets[1:] - too_short, too_short)] = -1
-        runs = run_offsets(changes(chosen))
+        runs = run_offsets(changes(chosen)).astype(np.int32)
         real = np.flatnonzero(chosen[runs[:-1]] >= 0)
         self._first_windows, self._last_windows, self._at = runs[real], runs[real + 1] - 1, chosen[runs[real]]
-        owners = Ragged(self._at, np.searchsorted(self._at, flat.offsets)).owners
-        self.places = np.column_stack([doc_ids.to_numpy()[owners], self._at - flat.offsets[owners]])
-        self.salts = mix(mix(self.places[:, 0]) + self.places[:, 1].astype(np.uint64))
+        self._owners = Ragged(self._at, np.searchsorted(self._at, flat.offsets)).owners.astype(np.int32)
+        # A view of the ids would keep the whole Arrow batch in memory.
+        self._doc_ids, self._offsets = doc_ids.to_numpy().copy(), flat.offsets
+        self.nbytes = self._padded.nbytes + 4 * self._at.nbytes + 2 * self._offsets.nbytes
 
     def _choices(self, size: int) -> np.ndarray:
         """For the window at each position, where its leftmost lead with the smallest hash begins."""
@@ -96,10 +99,23 @@ class _Anchors:
             keys = np.minimum(keys[:-step], keys[step:])
         return keys.astype(np.int32)
 
-    def keys(self) -> np.ndarray:
-        """What splitters are compared with: the lead, then the salt."""
-        leads = sliding_window_view(self._padded, self._shape.lead)[self._at + self._shape.reach]
-        return np.hstack([leads, self.salts.astype(">u8").view(np.uint8).reshape(-1, 8)])
+    def places(self, rows: np.ndarray | slice) -> np.ndarray:
+        """The document's id and the byte offset in it."""
+        owners = self._owners[rows]
+        return np.column_stack([self._doc_ids[owners], self._at[rows] - self._offsets[owners]])
+
+    def keys(self, stride: int = 1) -> np.ndarray:
+        """What splitters are compared with, for about one anchor in ``stride``: the lead, then the salt."""
+        doc_ids, offsets = self.places(slice(None)).T
+        salts = mix(mix(doc_ids) + offsets.astype(np.uint64))
+        rows = np.flatnonzero(salts % stride == 0)
+        leads = sliding_window_view(self._padded, self._shape.lead)[self._at[rows] + self._shape.reach]
+        return np.hstack([leads, salts[rows].astype(">u8").view(np.uint8).reshape(-1, 8)])
+
+    def by_bucket(self, splitters: np.ndarray) -> np.ndarray:
+        """Sorted numbers that hold an anchor's bucket in their upper 32 bits and its row in the lower."""
+        buckets = np.searchsorted(_as_strings(splitters), _as_strings(self.keys()))
+        return np.sort(buckets << 32 | np.arange(len(buckets)))
 
     def contexts(self, rows: np.ndarray) -> np.ndarray:
         reach, window, at = self._shape.reach, self._shape.window, self._at[rows]
@@ -115,8 +131,7 @@ def _splitters(docs: DataFrame, shape: _Shape, bucket_suffixes: int) -> np.ndarr
     stride = max(1, bucket_suffixes // _SAMPLES_PER_BUCKET)
 
     def sample_keys(doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        anchors = _Anchors(doc_ids, texts, shape)
-        yield pa.record_batch({"key": rows_as_binary(anchors.keys()[anchors.salts % stride == 0])})
+        yield pa.record_batch({"key": rows_as_binary(_Anchors(doc_ids, texts, shape).keys(stride))})
 
     sample = materialize(map_batches(docs, sample_keys, "key binary"), "suffix-sample")
     spacing = max(bucket_suffixes // stride, sample.count() // MAX_BUCKETS + 1)
@@ -125,22 +140,46 @@ def _splitters(docs: DataFrame, shape: _Shape, bucket_suffixes: int) -> np.ndarr
     return np.frombuffer(b"".join(sorted(keys)), np.uint8).reshape(-1, shape.lead + 8)
 
 
-def _blocks(anchors: _Anchors, splitters: np.ndarray) -> pa.RecordBatch:
-    """A batch's suffixes, as one compressed row per bucket."""
-    buckets = np.searchsorted(_as_strings(splitters), _as_strings(anchors.keys())).astype(np.int32)
-    order = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
-    buckets, contexts, places = buckets[order], anchors.contexts(order), anchors.places[order].view(np.uint8)
+def _compressed(buckets: np.ndarray, contexts: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """Suffixes as one row per bucket."""
+    order = np.argsort(buckets, kind="stable")
+    buckets, contexts, places = buckets[order], contexts.take(order, axis=0), places.take(order, axis=0).view(np.uint8)
     bounds, compress = run_offsets(changes(buckets)), zstandard.ZstdCompressor(level=1).compress
     pieces = [slice(start, stop) for start, stop in pairwise(bounds)]
     return pa.record_batch(
         {
-            "bucket": buckets[bounds[:-1]],
+            "bucket": buckets[bounds[:-1]].astype(np.int32),
             "contexts": pa.array([compress(contexts[piece].tobytes()) for piece in pieces], pa.binary()),
             "places": pa.array([compress(places[piece].T.tobytes()) for piece in pieces], pa.binary()),
         }
     )
 
 
+def _blocks(batches: list[_Anchors], splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One compressed row per bucket for some batches. Contexts outweigh the texts, so few are cut out at a time."""
+    dealt, sizes = [anchors.by_bucket(splitters) for anchors in batches], np.zeros(len(splitters) + 1, np.int64)
+    for numbers in dealt:
+        sizes += np.bincount(numbers >> 32, minlength=len(sizes))
+    for buckets in chunks(sizes, _CUT_SUFFIXES) if sizes.any() else ():
+        parts = []
+        for anchors, numbers in zip(batches, dealt):
+            first, stop = np.searchsorted(numbers, [buckets.start << 32, buckets.stop << 32])
+            rows = numbers[first:stop] & 0xFFFFFFFF
+            parts.append((numbers[first:stop] >> 32, anchors.contexts(rows), anchors.places(rows)))
+        yield _compressed(*map(np.concatenate, zip(*parts)))
+
+
+def _gathered_blocks(batches: Iterable[_Anchors], splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The blocks of many batches at once, as one alone gives each of many buckets too few suffixes to compress."""
+    gathered, held = [], 0
+    for anchors in batches:
+        gathered.append(anchors)
+        if (held := held + anchors.nbytes) >= _GATHERED_BYTES:
+            yield from _blocks(gathered, splitters)
+            gathered, held = [], 0
+    yield from _blocks(gathered, splitters)
+
+
 def _unpacked(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     decompress = zstandard.ZstdDecompressor().decompress
     contexts, places = (
@@ -215,8 +254,8 @@ def _repeated_spans(docs: DataFrame, shape: _Shape, bucket_suffixes: int) -> Dat
     splitters = _splitters(docs, shape, bucket_suffixes)
     shared = docs.sparkSession.sparkContext.broadcast(splitters)
 
-    def deal_suffixes(doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        yield _blocks(_Anchors(doc_ids, texts, shape), shared.value)
+    def deal_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _gathered_blocks((_Anchors(*batch.columns, shape) for batch in small_batches(batches)), shared.value)
 
     def compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if blocks := list(batches):
@@ -224,7 +263,7 @@ def _repeated_spans(docs: DataFrame, shape: _Shape, bucket_suffixes: int) -> Dat
             cut_leads = shared.value[max(0, bucket - 1) : bucket + 1, : shape.lead]
             yield from _compare_bucket(*_unpacked(pa.Table.from_batches(blocks)), cut_leads, shape)
 
-    blocks = map_batches(docs, deal_suffixes, "bucket int, contexts binary, places binary")
+    blocks = map_partitions(docs, deal_suffixes, "bucket int, contexts binary, places binary")
     buckets = blocks.repartitionById(len(splitters) + 1, "bucket")
     with shuffles_released(docs.sparkSession):
         findings = materialize(map_partitions(buckets, compare_bucket, _FINDINGS), "repeats")
