@@ -3,12 +3,14 @@
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from tests.support import frame, tuples
 from tillwatch.risk.validation import ValidationError, check_fact, require_valid
-from tillwatch.sources.scratch import materialize, release, scratch_folder, scratch_scope
+from tillwatch.sources.files import full_uri
+from tillwatch.sources.scratch import materialize, materialize_result, release, scratch_folder, scratch_scope
 from tillwatch.sources.upsert_table import UpsertTable
 
 SCHEMA = "key int, value string"
@@ -34,6 +36,25 @@ def test_release_removes_scratch_tables_and_nothing_else(spark, output):
     assert not list(shared.glob("to-be-released-*")) and published.count() == 3
 
 
+def test_a_result_outlives_the_scratch_tables_that_it_was_built_from(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    given = materialize(spark.range(5), "given")
+    result = materialize_result(spark, lambda: materialize(given, "on-the-way").where("id > 1"), "only-result")
+    assert not list(shared.rglob("on-the-way-*"))
+    assert tuples(result) == [(2,), (3,), (4,)] and given.count() == 5
+    release(result)
+    assert not list(shared.glob("only-result-*"))
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop = spark._jvm.org.apache.hadoop.conf.Configuration()
+    hadoop.set("fs.defaultFS", "viewfs://cluster/")
+    hadoop.set("fs.viewfs.mounttable.cluster.link./data", tmp_path.as_uri())
+    cluster = SimpleNamespace(_jvm=spark._jvm, _jsc=SimpleNamespace(hadoopConfiguration=lambda: hadoop))
+    assert full_uri(cluster, "/data/run #1") == "viewfs://cluster/data/run%20%231"
+    assert urlsplit(full_uri(cluster, "file:/data")) == urlsplit(full_uri(spark, "/data")) == urlsplit("file:/data")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

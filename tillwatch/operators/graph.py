@@ -159,9 +159,11 @@ def smooth(shared_links: DataFrame, nodes: DataFrame, tolerance: float) -> DataF
     connected = nodes.withColumn("value", F.col("own"))
     error = math.inf
     while error is not None and error > tolerance:
+        previous = connected
         for step in (*_SMOOTHING_STEPS, 1):
             connected = _smoothing_step(shared_links, connected, step)
         worst = F.expr("max(2 * abs(residual) / greatest(own, 1))")
         connected, error = materialize_measuring(connected, "smoothed", worst)
+        release(previous)
     solved = nodes.join(connected.select("node", "value"), "node", "left")
     return solved.selectExpr("node", "own", "coalesce(value, own) AS value")

@@ -2,7 +2,7 @@
 
 import logging
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -54,18 +54,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+def _store(rows: DataFrame, path: str, label: str) -> DataFrame:
+    _log.info("computing %s", label)
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table and continue from there.
 
     The table outlives lost executors, cuts the lineage, lets each reader scan only its own columns and gives the
     optimizer a real size to choose joins by.
     """
-    path = scratch_folder(rows.sparkSession, label)
-    _log.info("computing %s", label)
-    rows.write.parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _written[stored] = path
-    return stored
+    return _store(rows, scratch_folder(rows.sparkSession, label), label)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what a function builds, and remove all scratch tables that it made on the way."""
+    path = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return _store(build(), path, label)
 
 
 def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
