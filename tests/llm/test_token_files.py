@@ -72,3 +72,11 @@ def test_a_shard_that_was_cut_short_is_noticed(spark, tmp_path):
     shard.write_bytes(shard.read_bytes()[:20])
     with pytest.raises(Exception, match="cut short"):
         read_token_files(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_shards_lie_beside_the_index_whatever_the_folder_is_called(spark, tmp_path, scheme):
+    folder = tmp_path / "run #1 é 5%"
+    write_token_files(documents(spark, [""]), f"{scheme}{folder}", tokenizer_file(WORD_VOCABULARY), 2)
+    assert sorted(path.name for path in folder.iterdir()) == ["index", "shards"]
+    assert read_token_files(spark, str(folder)).collect() == [(0, 0, [2])]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Ragged, chunks
-from tillwatch.sources.files import write_new_file
+from tillwatch.sources.files import full_uri, write_new_file
 from tillwatch.sources.scratch import shared_folder
 
 BATCH_BYTES = 2 << 20
@@ -27,7 +27,7 @@ def share_file(spark: SparkSession, name: str, content: bytes) -> str:
     """Store a file for ``addFile``. It outlives scratch scopes, as executors that join later fetch it too."""
     path = f"{shared_folder(spark)}/{uuid4().hex}-{name}"
     write_new_file(spark, path, content)
-    return path
+    return full_uri(spark, path)
 
 
 def _ship_package(spark: SparkSession) -> None:

@@ -10,18 +10,17 @@ Each task attempt writes a shard under a new name, and only the index, which Spa
 lost or repeated task therefore can't leave half a file in the dataset.
 """
 
-import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
-from urllib.parse import urlparse
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from tillwatch.llm.arrays import Ragged, changes, chunks, eight_bytes_at, ranges
 from tillwatch.llm.batches import BATCH_BYTES, map_batches, map_partitions
 from tillwatch.llm.bpe import Vocabulary, byte_characters
 from tillwatch.llm.frames import shuffle_partitions, shuffles_released, whole_text
-from tillwatch.sources.files import exists
+from tillwatch.sources.files import exists, full_uri
 from tillwatch.sources.scratch import materialize, release
 
 _MAGIC = b"TOKPACK"
@@ -104,32 +103,26 @@ class _LibraryEncoder:
         return self.vocabulary.encode(texts, self._encode_words)
 
 
-def _shard_folder(folder: str) -> tuple[FileSystem, str]:
-    location = urlparse(folder)
-    if location.scheme in ("", "file"):
-        return LocalFileSystem(), f"{location.path}/shards"
-    return FileSystem.from_uri(f"{folder}/shards")
-
-
-def _absolute(folder: str) -> str:
-    return folder if urlparse(folder).scheme else os.path.abspath(folder)
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for one of Hadoop's URIs."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Encode each ``text``, append ``end_id``, and write a new dataset in ascending order of ``doc_id``.
 
-    Ids take the fewest bits that hold the vocabulary and ``end_id``. ``folder`` must be on storage that executors
-    can reach through PyArrow, and must not hold a dataset yet.
+    Ids take the fewest bits that hold the vocabulary and ``end_id``. ``folder`` means what it means to Spark. It
+    must be on storage that executors can reach through PyArrow, and must not hold a dataset yet.
 
     Every row is a document, however long: null ids come first, and rows of one id are ordered by a hash of their text.
     A null or empty text is just ``end_id``. An empty table gives an empty index. Other columns are ignored.
     """
-    spark, folder = docs.sparkSession, _absolute(folder)
+    spark = docs.sparkSession
     if exists(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds token files")
     encoder = _LibraryEncoder(tokenizer_path)
     bits = bits_per_id(max(len(encoder.vocabulary.tokens), end_id + 1))
-    shared = spark.sparkContext.broadcast(encoder)
+    shared, shards_uri = spark.sparkContext.broadcast(encoder), full_uri(spark, f"{folder}/shards")
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (
@@ -137,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         )
         if (first := next(blocks, None)) is None:
             return
-        file_system, shards = _shard_folder(folder)
+        file_system, shards = _open_folder(shards_uri)
         file_system.create_dir(shards)
         name, written = f"{TaskContext.get().partitionId():08d}-{uuid4().hex}.bin", 0
         with file_system.open_output_stream(f"{shards}/{name}") as shard:
@@ -172,14 +165,14 @@ def read_token_files(
     Of each block, only the bytes from its first to its last wanted document are read. With ``as_bytes``, a row's
     ``token_ids`` are one binary value of little-endian 32-bit integers.
     """
-    folder = _absolute(folder)
+    shards_uri = full_uri(spark, f"{folder}/shards")
     index = spark.read.schema(_PLACES).parquet(f"{folder}/index")
     if wanted is not None:
         index = index.join(wanted.select("doc_id"), "doc_id", "left_semi")
 
     def read_blocks(doc_ids: pa.Array, names: pa.Array, *numbers: pa.Array) -> Iterator[pa.RecordBatch]:
         offsets, positions, lengths, starts = (column.to_numpy() for column in numbers)
-        file_system, shards = _shard_folder(folder)
+        file_system, shards = _open_folder(shards_uri)
         for first, stop in pairwise(run_offsets(changes(names.dictionary_encode().indices.to_numpy(), offsets))):
             rows = slice(first, stop)
             # Eight ids fill whole bytes, whatever their width.
