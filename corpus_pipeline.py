@@ -9,6 +9,7 @@ with the near duplicates. An empty table stays empty.
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tillwatch.llm.queries import BYTE_RANKS, WORD_VOCABULARY, read_table, toxic
 from tillwatch.llm.secret_scan import SecretScanner, redact_secrets
 from tillwatch.llm.toxicity import drop_toxic
 from tillwatch.session import start_session
-from tillwatch.sources.scratch import materialize, release, scratch_scope
+from tillwatch.sources.scratch import materialize_result, release, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet, and removed once it is used up."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        previous, docs = docs, materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
         release(previous)
     return docs
 

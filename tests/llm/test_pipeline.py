@@ -1,6 +1,7 @@
 """The stages from raw documents to token ids. The insults and credentials here are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -69,6 +70,9 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, data_dir):
     }
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_only_the_result_stays(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_tables = set(shared.rglob("_SUCCESS"))
     result = corpus_pipeline.run(spark, write_folder(tmp_path, []))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"] and result.collect() == []
+    assert [mark.parent.name.split("-")[0] for mark in set(shared.rglob("_SUCCESS")) - earlier_tables] == ["bpe"]

@@ -43,12 +43,15 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return firsts.union(rows.where(F.col(key).isNull()))
 
 
-def stored_for_join(narrow_rows: DataFrame, label: str) -> DataFrame:
-    """Store and count rows of a few numbers. Up to ``MAX_BROADCAST_ROWS`` are broadcast, and more are shuffled."""
-    stored = materialize(narrow_rows, label)
+def counted_for_join(stored: DataFrame) -> DataFrame:
+    """Count stored rows of a few numbers. Up to ``MAX_BROADCAST_ROWS`` are broadcast, and more are shuffled."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def stored_for_join(narrow_rows: DataFrame, label: str) -> DataFrame:
+    return counted_for_join(materialize(narrow_rows, label))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """For shuffles of small rows that stand for much work, whose partitions Spark would otherwise merge."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -34,6 +34,7 @@ from tillwatch.llm.arrays import (
 )
 from tillwatch.llm.batches import batch_function, map_batches
 from tillwatch.llm.frames import (
+    counted_for_join,
     one_row_per_id,
     shuffle_partitions,
     shuffles_released,
@@ -44,7 +45,7 @@ from tillwatch.llm.frames import (
 from tillwatch.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, shingle_sets, sketch
 from tillwatch.operators.graph import components_of
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.scratch import materialize, release
+from tillwatch.sources.scratch import materialize, materialize_result, release
 
 # The most that a pair right at the threshold may risk of sharing no band.
 _MISS_CHANCE = 1e-5
@@ -261,7 +262,10 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents that ``near_duplicate_classes`` keeps, with all their columns."""
-    classes = near_duplicate_classes(docs, shingle_words, threshold)
-    dropped = stored_for_join(classes.where("NOT kept").select("doc_id"), "near-duplicates")
-    docs = one_row_per_id(docs, "doc_id", "text")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+    def duplicate_ids() -> DataFrame:
+        return near_duplicate_classes(docs, shingle_words, threshold).where("NOT kept").select("doc_id")
+
+    dropped = counted_for_join(materialize_result(docs.sparkSession, duplicate_ids, "near-duplicates"))
+    rows = one_row_per_id(docs, "doc_id", "text")
+    return rows.join(dropped, rows["doc_id"] == dropped["doc_id"], "left_anti")
