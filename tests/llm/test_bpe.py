@@ -72,6 +72,14 @@ def test_words_of_every_length_are_merged_as_by_the_library(name):
     assert merged_ids(name, texts) == library_ids(name, texts)
 
 
+@both_vocabularies
+@pytest.mark.parametrize("first", [0x430, 0xE01, 0x3041, 0x4E00, 0xAC00, 0x1F600])
+def test_long_runs_of_other_scripts_are_merged_as_by_the_library(name, first):
+    chance, characters = random.Random(first), [*map(chr, range(first, first + 46)), "e", "s"]
+    texts = ["".join(chance.choices(characters, k=length)) for length in (*range(1, 60), 5000)]
+    assert merged_ids(name, texts) == library_ids(name, texts)
+
+
 def test_transducer_accepts_its_words_and_nothing_else(tmp_path):
     chance = random.Random(2)
     words = sorted({word.encode() for word in prose(chance, 3000, "abcé?\x00")})

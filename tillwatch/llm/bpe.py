@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from tokenizers import normalizers
 
-from tillwatch.llm.arrays import Ragged, offsets_of
+from tillwatch.llm.arrays import Ragged, changes, offsets_of, run_offsets
 from tillwatch.llm.words import DIGIT, SPACE, Words, character_classes
 
 # What may follow an apostrophe to make a pre-token of its own.
@@ -133,6 +133,14 @@ class Vocabulary:
         ]
         return Ragged.from_strings(pa.array(spelled))
 
+    @cached_property
+    def _joins(self) -> np.ndarray:
+        """For two bytes, whether any token holds them side by side."""
+        spelled, joins = self.token_bytes, np.zeros((256, 256), bool)
+        seconds = np.flatnonzero(~changes(spelled.owners))
+        joins[spelled.values[seconds - 1], spelled.values[seconds]] = True
+        return joins
+
     def _normalized(self, text: str) -> str:
         if not self.word_ends:
             return text
@@ -162,14 +170,25 @@ class Vocabulary:
     def merge(self, words: Ragged) -> Ragged:
         """The ids of pre-tokens: in each, the leftmost pair of the lowest rank is merged until none is left.
 
-        All words of one length take a step together as a matrix, and then join those that are one shorter. A long
-        word would take many steps on its own, so it uses a heap.
+        No merge crosses two bytes that no token holds side by side, so words are first cut there. That makes short
+        pieces of the long runs in scripts without blanks.
+        """
+        data, symbols = words.values, self.byte_ids[words.values]
+        symbols[words.offsets[1:] - 1] = self.last_byte_ids[data[words.offsets[1:] - 1]]
+        begins = ~self._joins[np.roll(data, 1), data]
+        begins[words.offsets[:-1]] = True
+        bounds = run_offsets(begins)
+        ids = self._merge_pieces(Ragged(symbols, bounds))
+        return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, words.offsets)])
+
+    def _merge_pieces(self, pieces: Ragged) -> Ragged:
+        """All pieces of one length take a step together as a matrix, and then join those that are one shorter.
+
+        A long piece would take many steps on its own, so it uses a heap.
         """
-        lengths, symbols = words.lengths, self.byte_ids[words.values]
-        symbols[words.offsets[1:] - 1] = self.last_byte_ids[words.values[words.offsets[1:] - 1]]
-        done_rows, done_ids = [], []
+        lengths, done_rows, done_ids = pieces.lengths, [], []
         for row in np.flatnonzero(lengths > _LONGEST_IN_MATRIX):
-            done_ids.append(self._merge_long(Ragged(symbols, words.offsets)[row].tolist()))
+            done_ids.append(self._merge_long(pieces[row].tolist()))
             done_rows.append(np.full(len(done_ids[-1]), row))
 
         longest = int(np.clip(lengths.max(initial=0), 1, _LONGEST_IN_MATRIX))
@@ -177,7 +196,7 @@ class Vocabulary:
         never = len(self.merged_by_rank)
         for width in range(longest, 0, -1):
             new_rows = np.flatnonzero(lengths == width)
-            new_ids = symbols[words.offsets[new_rows, None] + np.arange(width)]
+            new_ids = pieces.values[pieces.offsets[new_rows, None] + np.arange(width)]
             new_ranks = np.full(new_ids.shape, never, np.uint32)
             new_ranks[:, :-1] = self._ranks(new_ids[:, :-1], new_ids[:, 1:])
             rows, ids, ranks = map(np.concatenate, ((rows, new_rows), (ids, new_ids), (ranks, new_ranks)))
@@ -195,7 +214,7 @@ class Vocabulary:
             ranks[before - 1] = self._ranks(ids[before - 1], ids[before])
             ranks[after] = self._ranks(ids[after], ids[after + 2])
             ids, ranks = ids[stays].reshape(len(rows), width - 1), ranks[stays].reshape(len(rows), width - 1)
-        return Ragged.of_owners(np.concatenate(done_ids), np.concatenate(done_rows), len(words))
+        return Ragged.of_owners(np.concatenate(done_ids), np.concatenate(done_rows), len(pieces))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, and the largest 32-bit number for pairs that don't merge."""
