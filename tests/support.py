@@ -121,9 +121,10 @@ def stopping_before(*paths: str) -> Iterator[None]:
 def run_sql(data_dir: str, query: str, landed_before: str = "infinity") -> pa.Table:
     """Run complete DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name, schema in SCHEMAS.items():
+        for path in Path(data_dir).glob("*.parquet"):
+            schema = SCHEMAS.get(path.stem, "")
             landed = f"WHERE ingested_at < TIMESTAMP '{landed_before}'" if "ingested_at" in schema else ""
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet' {landed}")
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}' {landed}")
         return connection.sql(query).to_arrow_table()
 
 
