@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -55,6 +56,30 @@ def test_words_that_say_nothing_alone_are_learned_in_pairs(spark):
     assert scores == pytest.approx([float(pair in INSULTS) for pair in pairs], abs=0.1)
 
 
+@pytest.mark.parametrize(("vocabulary", "copies"), [(3000, 0), (200, 1000)])
+def test_every_toxic_word_is_learned_however_many_there_are_and_whatever_is_copied(spark, vocabulary, copies):
+    chance = random.Random(5)
+    insults, harmless = ["".join(chance.choices(ascii_lowercase, k=8)) for _ in range(vocabulary)], prose(chance, 300)
+
+    def remark(toxic: bool) -> str:
+        return " ".join(chance.sample(harmless, 12) + chance.sample(insults, 5 * toxic))
+
+    kinds = [number % 5 == 0 for number in range(10 * vocabulary)]
+    texts = [*map(remark, kinds), *[" ".join(prose(chance, 1500))] * copies]
+    verdicts = labels(spark, list(enumerate(map(int, kinds + [False] * copies))))
+    model = train_toxicity_model(documents(spark, texts), verdicts)
+    caught, false_alarms = (sum(model.scores(pa.array([remark(kind) for _ in range(500)])) >= 0.5) for kind in (1, 0))
+    assert caught >= 490 and false_alarms <= 5
+
+
+def test_equal_texts_are_one_example_with_the_label_of_most_copies(spark):
+    texts, kinds = [f"{word} {number}" for number in range(20) for word in ("kind", "slimy")], [0, 1] * 20
+    plain = train_toxicity_model(documents(spark, texts), labels(spark, list(enumerate(kinds))), max_examples=40)
+    docs = documents(spark, [*texts, *[texts[0]] * 200, "a lesser text"], [*range(240), 1])
+    copied = train_toxicity_model(docs, labels(spark, list(enumerate([*kinds, 1, *[0] * 199]))), max_examples=40)
+    assert len(plain.terms) and copied.terms.equals(plain.terms) and (copied.weights == plain.weights).all()
+
+
 def test_a_tirade_is_told_from_a_passing_mention(spark):
     chance = random.Random(4)
     texts = [" ".join([*prose(chance, 30), *["slimy"] * uses]) for uses in [0, 1, 1, 5] * 101]

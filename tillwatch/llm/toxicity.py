@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import Ragged, mix, rows_as_binary
+from tillwatch.llm.arrays import Ragged, mix
 from tillwatch.llm.batches import batch_function, map_batches
-from tillwatch.llm.frames import one_row_per_id, shuffles_released, stored_for_join, whole_text
+from tillwatch.llm.frames import counted_for_join, one_row_per_id, shuffles_released, stored_for_join, whole_text
 from tillwatch.llm.words import DIGIT, character_classes, split_words, string_hashes
 from tillwatch.sources.scratch import materialize, release
 
@@ -165,8 +165,8 @@ def _log_likelihood(toxic: Column, total: Column) -> Column:
     return sum(F.when(count > 0, count * F.log(count / total)).otherwise(0) for count in (toxic, total - toxic))
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int, max_partners: int) -> tuple[pd.Index, int]:
-    """The terms that say most about the label by a likelihood-ratio test, then the commonest words that say nothing.
+def _candidate_terms(examples: DataFrame, max_partners: int) -> tuple[pd.Index, int]:
+    """All terms that depend on the label by a likelihood-ratio test, then the commonest words that don't.
 
     Also returns the number of the former.
     """
@@ -185,52 +185,65 @@ def _candidate_terms(examples: DataFrame, max_terms: int, max_partners: int) ->
     tested = counts.groupBy("term").agg(statistic.alias("statistic"), total.alias("total"))
     is_telling, is_word = F.col("statistic") >= _SIGNIFICANT, F.col("term").bitwiseAND(_USAGE_BITS | _STEM_BIT) == 0
     tested = materialize(tested.where(is_telling | is_word), "toxicity-terms")
-    telling = tested.where(is_telling).orderBy(F.desc("statistic"), "term").limit(max_terms).toArrow()["term"]
+    telling = tested.where(is_telling).orderBy(F.desc("statistic"), "term").toArrow()["term"]
     neutral = tested.where(~is_telling).orderBy(F.desc("total"), "term").limit(max_partners).toArrow()["term"]
     release(tested)
     return pd.Index(np.append(telling.to_numpy(), neutral.to_numpy())), len(telling)
 
 
+def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """A stored row for each different labelled text: its smallest ``doc_id``, and ``toxic`` as most copies have it."""
+    verdicts = labels.where("CAST(toxic AS int) IN (0, 1)").groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
+    texts, digest = docs.select("doc_id", whole_text()), F.unhex(F.sha2("text", 256)).alias("digest")
+    # Only the texts of repeated ids are shuffled; the others travel as digests.
+    repeated = materialize(docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1"), "repeated-ids")
+    ids = counted_for_join(repeated)
+    single = texts.select("doc_id", digest).join(ids, "doc_id", "left_anti")
+    greatest = texts.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
+    copies = single.union(greatest.select("doc_id", digest)).join(verdicts, "doc_id").groupBy("digest")
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"), F.expr("int(avg(toxic) >= 0.5) AS toxic"))
+    distinct = materialize(distinct.drop("digest"), "toxicity-labels")
+    release(repeated)
+    return distinct
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_terms: int = 2048,
     max_partners: int = 512,
     rank: int = 8,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model with vectors of length ``rank`` to the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    At most ``max_examples`` of them are used, chosen by a seeded hash. Spark counts their terms and picks the
-    ``max_terms`` that depend most on the label, and the ``max_partners`` commonest words that don't depend on it. Only
-    which of these each example holds is collected, one bit each. A word of the second kind joins the model if it
-    matters in a pair, as when it is an insult beside one word and takes the sting out of another.
+    At most ``max_examples`` different texts are used, chosen by a seeded hash. Spark counts their terms, and every term
+    that depends on the label joins the model, however many do. So does any of the ``max_partners`` commonest words that
+    matters in a pair, as when it is an insult beside one word and takes the sting out of another. Only the numbers of
+    each example's terms are collected.
 
     Null ids and labels teach nothing. A document labelled both ways is toxic, and of rows that share an id the one with
-    the greatest text counts. Without examples, or without toxic ones, all scores are equal and below 0.5.
+    the greatest text counts. Equal texts count once, as toxic if at least half of their labelled documents are. Without
+    examples, or without toxic ones, all scores are equal and below 0.5.
     """
-    verdicts = labels.where("CAST(toxic AS int) IN (0, 1)").groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
-    usable = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    with shuffles_released(docs.sparkSession):
+        usable = _distinct_examples(docs, labels)
     # The lots thin the labels out where they are read, so that only about twice the limit meet in one task.
     lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(usable.count() + 1))
     chosen = stored_for_join(usable.where(lot < 2 * max_examples).orderBy(lot, "doc_id").limit(max_examples), "chosen")
     with shuffles_released(docs.sparkSession):
         stored = materialize(docs.select("doc_id", whole_text()).join(chosen, "doc_id"), "toxicity-examples")
         examples = one_row_per_id(stored, "doc_id", "text")
-        terms, n_telling = _candidate_terms(examples, max_terms, max_partners)
+        terms, n_telling = _candidate_terms(examples, max_partners)
 
     def find_terms(texts: pa.Array) -> pa.Array:
-        known, is_held = _known_terms(texts, terms), np.zeros((len(texts), len(terms)), bool)
-        is_held[known.owners, known.values] = True
-        return rows_as_binary(np.packbits(is_held, axis=1))
+        known = _known_terms(texts, terms)
+        return Ragged.of_distinct(known.values, known.owners, len(known)).to_lists().cast(pa.list_(pa.int32()))
 
-    held = batch_function(docs.sparkSession, find_terms, "binary")("text").alias("held")
+    held = batch_function(docs.sparkSession, find_terms, "array<int>")("text").alias("held")
     table = examples.select("doc_id", "toxic", held).toArrow().sort_by("doc_id")
-    release(stored)
-    bitmaps = Ragged.from_strings(table["held"].combine_chunks())
-    rows = [np.flatnonzero(np.unpackbits(bitmaps[row])).astype(np.int32) for row in range(len(bitmaps))]
-    present = Ragged.from_lists(pa.array(rows, pa.list_(pa.int32())))
+    release(usable, stored)
+    present = Ragged.from_lists(table["held"].combine_chunks())
     return _fit_with_partners(terms, n_telling, present, table["toxic"].to_numpy(), rank, seed)
 
 
