@@ -56,6 +56,16 @@ def test_words_that_say_nothing_alone_are_learned_in_pairs(spark):
     assert scores == pytest.approx([float(pair in INSULTS) for pair in pairs], abs=0.1)
 
 
+def test_a_pair_is_learned_though_a_thousand_words_are_commoner_than_its_group(spark):
+    chance, pairs = random.Random(6), [pair for pair in PAIRS if all(pair)]
+    common, mentions = [f"{number:03}" for number in range(1000)], pairs * 60 + [("slimy", ""), ("rusty", "")] * 600
+    texts = [" ".join([*chance.sample(common, 200), *pair]) for pair in mentions]
+    # Half of all texts are toxic, as are half of those that name either group.
+    verdicts = [(doc_id, int(pair in {*INSULTS, ("slimy", "")})) for doc_id, pair in enumerate(mentions)]
+    model = train_toxicity_model(documents(spark, texts), labels(spark, verdicts))
+    assert flagged_pairs(model) & set(pairs) == INSULTS
+
+
 @pytest.mark.parametrize(("vocabulary", "copies"), [(3000, 0), (200, 1000)])
 def test_every_toxic_word_is_learned_however_many_there_are_and_whatever_is_copied(spark, vocabulary, copies):
     chance = random.Random(5)

@@ -6,15 +6,16 @@ the model can learn that two words are toxic together though each is harmless al
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import Ragged, mix
+from tillwatch.llm.arrays import Ragged, changes, chunks, mix, ranges, run_offsets
 from tillwatch.llm.batches import batch_function, map_batches
 from tillwatch.llm.frames import counted_for_join, one_row_per_id, shuffles_released, stored_for_join, whole_text
 from tillwatch.llm.words import DIGIT, character_classes, split_words, string_hashes
@@ -31,6 +32,7 @@ _STEPS, _STEP_EXAMPLES, _LEARNING_RATE = 600, 256, 0.5
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 2e-3, 1e-3
 # The share of terms hidden in each step, so that a term which mostly comes with others learns to count without them.
 _DROPOUT = 0.3
+_SUMMED_AT_ONCE = 1 << 17
 
 
 def _word_terms(words: pa.Array) -> Ragged:
@@ -127,37 +129,75 @@ def _fit(terms: pd.Index, present: Ragged, toxic: np.ndarray, rank: int, seed: i
     return model
 
 
-def _interacting(present: Ragged, errors: np.ndarray, size: int, first: int) -> np.ndarray:
+def _term_sums(present: Ragged, rows: np.ndarray, lengths: np.ndarray, measures: np.ndarray, size: int) -> np.ndarray:
+    """Per measure and term, the sum over those of the ``rows`` that have the term among their first ``lengths``."""
+    sums = np.zeros((len(measures), size))
+    for some in chunks(lengths, _SUMMED_AT_ONCE):
+        terms = present.values[ranges(present.offsets[rows[some]], lengths[some])].astype(np.intp)
+        for total, measure in zip(sums, measures):
+            total += np.bincount(terms, np.repeat(measure[rows[some]], lengths[some]), size)
+    return sums
+
+
+def _interacting(spark: SparkSession, present: Ragged, errors: np.ndarray, size: int, first: int) -> np.ndarray:
     """Which of ``size`` terms, from the ``first`` on, explain a model's errors when paired with any term.
 
-    This is a score test of each product of two centred terms. The variance comes from the errors themselves, so a few
-    wrong labels can't make a rare pair significant.
+    This is a score test of the product of each two centred terms that meet in an example. The variance comes from the
+    errors themselves, so a few wrong labels can't make a rare pair significant. Each counts at least as the mean one,
+    so tiny errors of one sign can't either.
+
+    Tasks share out the terms, and pair each with those before it in the ascending rows of ``present``.
     """
-    shares = (np.bincount(present.values, minlength=size) / max(len(present), 1)).astype(np.float32)
-    effects, variances = np.zeros((2, size - first, size), np.float32)
-    for rows in np.array_split(np.arange(len(present)), len(present) // 1024 + 1):
-        some, centred = present.take(rows), np.tile(-shares, (len(rows), 1))
-        centred[some.owners, some.values] += 1
-        weighted = centred[:, first:] * errors[rows, None].astype(np.float32)
-        effects += weighted.T @ centred
-        variances += (weighted**2).T @ centred**2
-    return (effects**2 > _SIGNIFICANT_PAIR * variances).any(axis=1)
+    measures = np.stack([np.ones(len(errors)), errors, np.maximum(errors**2, np.mean(errors**2))])
+    singles = _term_sums(present, np.arange(len(present)), present.lengths, measures, size)
+    shared, tasks = spark.sparkContext.broadcast((present, measures, singles)), spark.sparkContext.defaultParallelism
+
+    def find_pairs(task_numbers: pa.Array) -> Iterator[pa.RecordBatch]:
+        held, by_row, (counts, error_sums, square_sums) = shared.value
+        all_rows, all_errors, all_squares = by_row.sum(axis=1)
+        shares = counts / all_rows
+        # A term x is 0 or 1, so (x - share)² is x * slope + share².
+        slopes, squared_shares = 1 - 2 * shares, shares**2
+        own_effects = error_sums - shares * all_errors
+        own_variances = slopes * square_sums + squared_shares * all_squares
+        is_mine = (np.arange(size) >= first) & np.isin(np.arange(size) % tasks, task_numbers.to_numpy())
+        places = np.flatnonzero(is_mine[held.values])
+        places = places[np.argsort(held.values[places], kind="stable")]
+        is_paired = np.zeros(size, bool)
+        for start, stop in pairwise(run_offsets(changes(held.values[places]))):
+            term, rows = held.values[places[start]], np.searchsorted(held.offsets, places[start:stop], "right") - 1
+            joint_errors, joint_squares = _term_sums(
+                held, rows, places[start:stop] - held.offsets[rows], by_row[1:], term
+            )
+            met = np.flatnonzero(joint_squares)
+            effects = joint_errors[met] - shares[met] * error_sums[term] - shares[term] * own_effects[met]
+            with_term = slopes[met] * joint_squares[met] + squared_shares[met] * square_sums[term]
+            variances = slopes[term] * with_term + squared_shares[term] * own_variances[met]
+            if len(partners := met[effects**2 > _SIGNIFICANT_PAIR * variances]):
+                is_paired[term] = is_paired[partners] = True
+        yield pa.record_batch({"term": np.flatnonzero(is_paired)})
+
+    paired = map_batches(spark.range(0, tasks, 1, tasks), find_pairs, "term long").toArrow()["term"].to_numpy()
+    shared.destroy()
+    return np.isin(np.arange(first, size), paired)
 
 
 def _fit_with_partners(
-    terms: pd.Index, n_telling: int, present: Ragged, toxic: np.ndarray, rank: int, seed: int
+    spark: SparkSession, terms: pd.Index, n_telling: int, present: Ragged, toxic: np.ndarray, rank: int, seed: int
 ) -> ToxicityModel:
     """Fit the first ``n_telling`` terms, and once more if some of the others turn out to matter in pairs."""
 
     def fit_only(is_used: np.ndarray) -> tuple[ToxicityModel, Ragged]:
         used = present.where(is_used[present.values])
-        used = Ragged.of_distinct((np.cumsum(is_used) - 1)[used.values], used.owners, len(used))
+        used = Ragged((np.cumsum(is_used) - 1)[used.values], used.offsets)
         return _fit(terms[is_used], used, toxic, rank, seed), used
 
     model, telling = fit_only(np.arange(len(terms)) < n_telling)
+    if n_telling == len(terms):
+        return model
     slices = np.array_split(np.arange(len(toxic)), len(toxic) // _STEP_EXAMPLES + 1)
     errors = toxic - np.concatenate([model.forward(telling.take(rows))[0] for rows in slices])
-    partners = _interacting(present, errors, len(terms), n_telling)
+    partners = _interacting(spark, present, errors, len(terms), n_telling)
     return fit_only(np.append(np.ones(n_telling, bool), partners))[0] if partners.any() else model
 
 
@@ -165,10 +205,11 @@ def _log_likelihood(toxic: Column, total: Column) -> Column:
     return sum(F.when(count > 0, count * F.log(count / total)).otherwise(0) for count in (toxic, total - toxic))
 
 
-def _candidate_terms(examples: DataFrame, max_partners: int) -> tuple[pd.Index, int]:
-    """All terms that depend on the label by a likelihood-ratio test, then the commonest words that don't.
+def _candidate_terms(examples: DataFrame) -> tuple[pd.Index, int]:
+    """All terms that depend on the label by a likelihood-ratio test, then all other words that a pair test can judge.
 
-    Also returns the number of the former.
+    A word's examples can't yield a pair statistic above their number, so that takes more than ``_SIGNIFICANT_PAIR`` of
+    them. Also returns the number of the terms of the first kind.
     """
 
     def count_terms(texts: pa.Array, toxic: pa.Array) -> Iterator[pa.RecordBatch]:
@@ -184,9 +225,9 @@ def _candidate_terms(examples: DataFrame, max_partners: int) -> tuple[pd.Index,
     statistic = 2 * (split - _log_likelihood(all_toxic, all_rows))
     tested = counts.groupBy("term").agg(statistic.alias("statistic"), total.alias("total"))
     is_telling, is_word = F.col("statistic") >= _SIGNIFICANT, F.col("term").bitwiseAND(_USAGE_BITS | _STEM_BIT) == 0
-    tested = materialize(tested.where(is_telling | is_word), "toxicity-terms")
+    tested = materialize(tested.where(is_telling | is_word & (F.col("total") > _SIGNIFICANT_PAIR)), "toxicity-terms")
     telling = tested.where(is_telling).orderBy(F.desc("statistic"), "term").toArrow()["term"]
-    neutral = tested.where(~is_telling).orderBy(F.desc("total"), "term").limit(max_partners).toArrow()["term"]
+    neutral = tested.where(~is_telling).orderBy(F.desc("total"), "term").toArrow()["term"]
     release(tested)
     return pd.Index(np.append(telling.to_numpy(), neutral.to_numpy())), len(telling)
 
@@ -208,19 +249,14 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 30_000,
-    max_partners: int = 512,
-    rank: int = 8,
-    seed: int = 0,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, rank: int = 8, seed: int = 0
 ) -> ToxicityModel:
     """Fit a model with vectors of length ``rank`` to the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     At most ``max_examples`` different texts are used, chosen by a seeded hash. Spark counts their terms, and every term
-    that depends on the label joins the model, however many do. So does any of the ``max_partners`` commonest words that
-    matters in a pair, as when it is an insult beside one word and takes the sting out of another. Only the numbers of
-    each example's terms are collected.
+    that depends on the label joins the model, however many do. So does every other word that matters in a pair, as when
+    it is an insult beside one word and takes the sting out of another. Only the numbers of each example's terms are
+    collected.
 
     Null ids and labels teach nothing. A document labelled both ways is toxic, and of rows that share an id the one with
     the greatest text counts. Equal texts count once, as toxic if at least half of their labelled documents are. Without
@@ -234,7 +270,7 @@ def train_toxicity_model(
     with shuffles_released(docs.sparkSession):
         stored = materialize(docs.select("doc_id", whole_text()).join(chosen, "doc_id"), "toxicity-examples")
         examples = one_row_per_id(stored, "doc_id", "text")
-        terms, n_telling = _candidate_terms(examples, max_partners)
+        terms, n_telling = _candidate_terms(examples)
 
     def find_terms(texts: pa.Array) -> pa.Array:
         known = _known_terms(texts, terms)
@@ -244,7 +280,7 @@ def train_toxicity_model(
     table = examples.select("doc_id", "toxic", held).toArrow().sort_by("doc_id")
     release(usable, stored)
     present = Ragged.from_lists(table["held"].combine_chunks())
-    return _fit_with_partners(terms, n_telling, present, table["toxic"].to_numpy(), rank, seed)
+    return _fit_with_partners(docs.sparkSession, terms, n_telling, present, table["toxic"].to_numpy(), rank, seed)
 
 
 def _toxicity(docs: DataFrame, model: ToxicityModel) -> Column:
