@@ -163,6 +163,20 @@ def test_language_model_keeps_to_its_size(spark):
     assert 0 < len(train_language_model(corpus, max_entries=1000).gains) <= 1000
 
 
+def test_rare_words_stay_known_in_a_model_too_large_for_memory(spark):
+    chance = random.Random(7)
+    first, second = prose(chance, 3000, "abcx"), [*prose(chance, 2000, "öxyz"), "abcabcabc", "ab"]
+    corpus = labelled(spark, [("aa", " ".join(first)), ("öö", " ".join(second))])
+    texts = ["abcabcabc", "ab", "жжж", *ODD_TEXTS, *(" ".join(prose(chance, 2, "abcöxyzm")) for _ in range(200))]
+    docs = documents(spark, texts * 2).withColumn("lang_pred", F.lit(0))
+    joined = by_id(with_language(docs, train_language_model(corpus, max_entries=100)))
+    assert joined[0].lang_pred == "öö"
+    in_memory = by_id(with_language(docs, train_language_model(corpus)))
+    assert joined.keys() == in_memory.keys()
+    for doc_id, row in in_memory.items():
+        assert tuple(joined[doc_id]) == (*row[:3], pytest.approx(row.lang_score, abs=1e-4))
+
+
 def test_without_examples_every_language_is_undetermined(spark):
     model = train_language_model(labelled(spark, []))
     assert with_language(documents(spark, ["word"]), model).first().lang_pred == "und"

@@ -5,18 +5,19 @@ The method follows Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backo
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Ragged, changes, mix, ranges, run_offsets, struct_of
 from tillwatch.llm.batches import BATCH_BYTES, batch_function, map_batches
-from tillwatch.llm.frames import shuffles_released, whole_text, with_fields
+from tillwatch.llm.frames import shuffles_released, unused_name, whole_text, with_fields
 from tillwatch.llm.words import LETTER, character_classes, span_hashes, split_words, string_hashes
 from tillwatch.operators.joins import lookup
 from tillwatch.sources.scratch import materialize, release
@@ -24,8 +25,11 @@ from tillwatch.sources.scratch import materialize, release
 UNDETERMINED = "und"
 
 _WHOLE_WORD = 0
-# What a language has never shown counts as this much rarer than the rarest thing that a model keeps.
+# What a language has never shown counts as this much rarer than the rarest thing that any has shown.
 _UNSEEN_FACTOR = 10
+# A small corpus shows nothing rare, so its frequency tables together count as at least this many occurrences for that.
+_LEAST_OCCURRENCES = 5_000_000
+_VERDICT = "lang_pred string, lang_score double"
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
@@ -47,11 +51,22 @@ def _features(words: pa.Array, length: int) -> Ragged:
     return Ragged.of_lengths(hashes.view(np.int64), counts)
 
 
+def _verdicts(languages: list[str], totals: np.ndarray, n_words: np.ndarray) -> pa.StructArray:
+    """The best language of each text and the confidence in it, from its words' summed scores per language."""
+    # Words of one text are far from independent, so evidence grows only with the root of their number.
+    odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(n_words, 1)))
+    has_words = n_words > 0
+    best = np.where(has_words, totals.argmax(axis=0), len(languages))
+    names = pa.array([*languages, UNDETERMINED])
+    return struct_of(lang_pred=names.take(best), lang_score=has_words / odds.sum(axis=0))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """For each known word and n-gram, the languages that use it and its log frequency there above that of the unseen.
 
-    ``languages`` are ordered by their amount of training text, the most first.
+    ``languages`` are ordered by their amount of training text, the most first. A model too large for memory holds just
+    its commonest words in the arrays, and has every ``feature`` with its ``gains`` by language in ``table``.
     """
 
     languages: list[str]
@@ -59,6 +74,7 @@ class LanguageModel:
     features: pd.Index
     users: Ragged
     gains: np.ndarray
+    table: DataFrame | None = None
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """Per language and word, the mean gain of its known features of the first kind of which any is known."""
@@ -75,18 +91,18 @@ class LanguageModel:
             unknown = unknown[known == 0]
         return scores
 
+    def text_scores(self, words: pa.Array, sequence: Ragged) -> np.ndarray:
+        """Per language and text, the sum of the scores of the ``words`` at its positions."""
+        by_language = (scores.astype(np.float64)[sequence.values] for scores in self.word_scores(words))
+        return np.stack([Ragged(scores, sequence.offsets).sums() for scores in by_language])
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
+        if self.table is not None:
+            raise ValueError("this model is held in a table, so use with_language")
         if not self.languages:
             return struct_of(lang_pred=pa.repeat(UNDETERMINED, len(texts)), lang_score=np.zeros(len(texts)))
         words, sequence = _words(texts)
-        by_language = (scores.astype(np.float64)[sequence.values] for scores in self.word_scores(words))
-        totals = np.stack([Ragged(scores, sequence.offsets).sums() for scores in by_language])
-        # Words of one text are far from independent, so evidence grows only with the root of their number.
-        odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(sequence.lengths, 1)))
-        has_words = sequence.lengths > 0
-        best = np.where(has_words, totals.argmax(axis=0), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED])
-        return struct_of(lang_pred=names.take(best), lang_score=has_words / odds.sum(axis=0))
+        return _verdicts(self.languages, self.text_scores(words, sequence), sequence.lengths)
 
 
 def _feature_counts(labelled: DataFrame, longest_ngram: int) -> DataFrame:
@@ -117,27 +133,101 @@ def _feature_counts(labelled: DataFrame, longest_ngram: int) -> DataFrame:
     return features.groupBy("lang", "length", "feature").agg(total)
 
 
+def _commonest_words(counts: DataFrame, max_entries: int) -> DataFrame:
+    """The ``feature`` of the most used words, which together have at most ``max_entries`` rows in ``counts``."""
+    words = counts.where(F.col("length") == _WHOLE_WORD).groupBy("feature")
+    words = words.agg(F.sum("occurrences").alias("uses"), F.count("*").alias("entries"))
+    histogram = sorted(words.groupBy("uses").sum("entries").collect(), reverse=True)
+    sizes = accumulate(entries for _, entries in histogram)
+    too_rare = next((row.uses for row, size in zip(histogram, sizes) if size > max_entries), 0)
+    return words.where(F.col("uses") > too_rare).select("feature")
+
+
 def train_language_model(labelled: DataFrame, longest_ngram: int = 5, max_entries: int = 5_000_000) -> LanguageModel:
     """Count the words and n-grams of every ``text`` that has a ``lang``; repeated rows count each time.
 
-    The model keeps what has a relative frequency of at least the number of frequency tables divided by ``max_entries``.
-    Each table's frequencies add up to 1, so it never has more entries than that, however large the corpus.
+    The model keeps them all, however rare. With more than ``max_entries`` it is held in a scratch table, and only the
+    commonest words are in memory too. That changes the cost of using it, and results only by rounding.
     """
     with shuffles_released(labelled.sparkSession):
         counts = materialize(_feature_counts(labelled, longest_ngram), "language-counts")
-    totals = counts.groupBy("lang", "length").agg(F.sum("occurrences").alias("total"))
-    by_size = totals.where(F.col("length") == _WHOLE_WORD).orderBy(F.desc("total"), "lang")
-    languages = [row.lang for row in by_size.collect()]
-    rarest = max(len(languages), 1) * (longest_ngram + 1) / max_entries
-    frequency = F.col("occurrences") / F.col("total")
-    kept = lookup(counts, totals, ["lang", "length"], "inner").where(frequency >= rarest)
-    gain = F.log(frequency * _UNSEEN_FACTOR / rarest).cast("float").alias("gain")
-    entries = kept.select("feature", "lang", gain).toArrow().sort_by("feature")
+    measures = map(F.expr, ["sum(occurrences) AS total", "min(occurrences) AS least", "count(*) AS entries"])
+    totals = counts.groupBy("lang", "length").agg(*measures)
+    sizes = sorted(totals.collect(), key=lambda row: (-row.total, row.lang))
+    languages = [row.lang for row in sizes if row.length == _WHOLE_WORD]
+    rare = max(len(languages), 1) * (longest_ngram + 1) / _LEAST_OCCURRENCES
+    rarest = min([rare, *(row.least / row.total for row in sizes)])
+    gain = F.log(F.col("occurrences") / F.col("total") * _UNSEEN_FACTOR / rarest).cast("float").alias("gain")
+    held, table = lookup(counts, totals, ["lang", "length"], "inner").select("feature", "lang", gain), None
+    if sum(row.entries for row in sizes) > max_entries:
+        gains = F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("gains")
+        distinct = held.groupBy("feature", "lang").agg(F.sum("gain").cast("float").alias("gain"))
+        with shuffles_released(labelled.sparkSession):
+            table = materialize(distinct.groupBy("feature").agg(gains), "language-model")
+        held = held.join(_commonest_words(counts, max_entries), "feature", "left_semi")
+    entries = held.toArrow().sort_by("feature")
     release(counts)
     features = entries["feature"].to_numpy()
     offsets = run_offsets(changes(features))
     users = Ragged(pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy(), offsets)
-    return LanguageModel(languages, longest_ngram, pd.Index(features[offsets[:-1]]), users, entries["gain"].to_numpy())
+    known = pd.Index(features[offsets[:-1]])
+    return LanguageModel(languages, longest_ngram, known, users, entries["gain"].to_numpy(), table)
+
+
+def _table_word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each different ``word`` with its ``scores`` from the model's table, as ``word_scores`` defines them."""
+    lengths = (_WHOLE_WORD, *range(model.longest_ngram, 0, -1))
+
+    def list_features(keys: pa.Array, spellings: pa.Array) -> Iterator[pa.RecordBatch]:
+        for step, length in enumerate(lengths):
+            features = _features(spellings, length)
+            columns = [keys.take(features.owners), np.full(len(features.values), step), features.values]
+            yield pa.record_batch(columns, names=["word_key", "step", "feature"])
+
+    distinct = words.select("word_key", "word").distinct()
+    features = map_batches(distinct, list_features, "word_key string, step long, feature long")
+    means = F.array(*(F.avg(F.coalesce(F.col("gains")[name], F.lit(0))) for name in model.languages))
+    by_step = lookup(features, model.table, "feature", "inner").groupBy("word_key", "step").agg(means.alias("scores"))
+    return by_step.groupBy("word_key").agg(F.min_by("scores", "step").alias("scores"))
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def _table_verdicts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The stored ``verdict`` on each text's ``digest``. Words that aren't in memory are joined to the model's table."""
+    spark, languages = docs.sparkSession, model.languages
+    shared = spark.sparkContext.broadcast(replace(model, table=None))
+
+    def score_common_words(digests: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        words, sequence = _words(texts)
+        is_common = shared.value.features.get_indexer(_features(words, _WHOLE_WORD).values) >= 0
+        common, rare = sequence.where(is_common[sequence.values]), sequence.where(~is_common[sequence.values])
+        common = Ragged((np.cumsum(is_common) - 1)[common.values], common.offsets)
+        totals = shared.value.text_scores(words.filter(is_common), common)
+        scores = Ragged.of_lengths(totals.T.ravel(), np.full(len(texts), len(languages))).to_lists()
+        others = pa.ListArray.from_arrays(pa.array(rare.offsets, pa.int32()), words.take(rare.values).cast(pa.string()))
+        yield pa.record_batch({"digest": digests, "n_words": sequence.lengths, "scores": scores, "others": others})
+
+    def choose_language(scores: pa.Array, n_words: pa.Array) -> pa.Array:
+        return _verdicts(languages, scores.flatten().to_numpy().reshape(-1, len(languages)).T, n_words.to_numpy())
+
+    schema = "digest binary, n_words long, scores array<double>, others array<string>"
+    texts = map_batches(docs.select(_text_digest().alias("digest"), whole_text()), score_common_words, schema)
+    texts = materialize(texts.dropDuplicates(["digest"]), "language-texts")
+    # The key travels with each n-gram of its word, so a long word goes by its digest.
+    word_key = F.expr("if(octet_length(word) < 64, word, sha2(word, 256))")
+    others = texts.select("digest", F.explode("others").alias("word")).withColumn("word_key", word_key)
+    scored = lookup(others, _table_word_scores(others, model), "word_key", "inner")
+    # Decimals add up alike in any order, so that ties stay ties.
+    sums = F.array(*(F.expr(f"double(sum(CAST(scores[{at}] AS decimal(18, 12))))") for at in range(len(languages))))
+    parts = texts.drop("others").unionByName(scored.selectExpr("digest", "0L AS n_words", "scores")).groupBy("digest")
+    totals = parts.agg(sums.alias("scores"), F.sum("n_words").alias("n_words"))
+    verdict = batch_function(spark, choose_language, _VERDICT)("scores", "n_words")
+    verdicts = materialize(totals.select("digest", verdict.alias("verdict")), "language-verdicts")
+    release(texts)
+    return verdicts
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -146,11 +236,18 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Every row is judged on its own text alone, in full, however long. A text that is null or has no letter is ``und``
     with score 0, as is every text under a model that learned nothing. A tie, as for an unknown script, goes to the
     language with the most training words. An empty table stays empty. Columns of those two names are replaced.
+
+    With a model held in a table, the texts are judged at once and ``docs`` is read again for the result.
     """
+    if model.table is not None:
+        key, verdict = unused_name(), unused_name()
+        with shuffles_released(docs.sparkSession):
+            verdicts = _table_verdicts(docs, model).toDF(key, verdict)
+        judged = lookup(docs.withColumn(key, _text_digest()), verdicts, key)
+        return with_fields(judged, F.col(verdict)).drop(key, verdict)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify_language(texts: pa.Array) -> pa.Array:
         return shared.value.predict(texts)
 
-    identify = batch_function(docs.sparkSession, identify_language, "lang_pred string, lang_score double")
-    return with_fields(docs, identify(whole_text()))
+    return with_fields(docs, batch_function(docs.sparkSession, identify_language, _VERDICT)(whole_text()))
