@@ -191,6 +191,16 @@ def test_every_one_of_eighty_weeks_holds_a_contest(misjudged):
     assert any(week.promoted for week in history[:10])
 
 
+def test_bands_come_from_all_earlier_verdicts_even_after_thin_weeks(misjudged):
+    def last_contest(week: str):
+        reviewed = F.expr(f"timestamp_ntz'2024-01-01 12:00:00' + make_dt_interval(7 * if(order_id < 2400, {week}, 5))")
+        # Only the last week has enough verdicts and an earlier week to learn from.
+        return tuned(misjudged.withColumn("reviewed_ts", reviewed))[-1]
+
+    after_thin_weeks = last_contest("greatest(order_id - 2395, 0)")
+    assert after_thin_weeks == last_contest("0") and after_thin_weeks.promoted
+
+
 def test_tuning_never_looks_ahead_and_needs_enough_verdicts(misjudged):
     assert tuned(misjudged.where("order_id % 5 < 3")) == tuned(misjudged)[:3]
     assert {week.rules_in_force for week in tuned(misjudged, min_each=600)} == {STANDARD_RULES.to_json()}

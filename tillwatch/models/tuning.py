@@ -4,10 +4,9 @@ For each week a challenger is fitted to all earlier verdicts and then judged on
 It replaces the rules in force only if its bands separate fraud from legit orders better.
 
 One pass gives each week's sums, whose running total determines every least-squares fit. A contest then scores three
-rule sets on its own week and the few before it, so its cost doesn't grow with the length of the history.
+rule sets on its own week and all before it, and collects only histograms of the scores.
 """
 
-from collections import deque
 from collections.abc import Iterator, Sequence
 from datetime import date
 from itertools import groupby
@@ -38,9 +37,6 @@ THRESHOLD_OPTIONS = {
 # The starting weights count as much as this many verdicts on orders with the signal.
 _PRIOR_VERDICTS = 20
 
-# A challenger's bands give the same workload as the starting rules over this many weeks of verdicts before its own.
-_WORKLOAD_WEEKS = 4
-
 _HISTORY = """
     week_start date, training_verdicts bigint, week_verdicts bigint, week_fraud_verdicts bigint,
     starting_quality double, champion_quality double, challenger_quality double, promoted boolean,
@@ -129,13 +125,12 @@ def _contests(
 ) -> Iterator[tuple]:
     """A row of ``_HISTORY`` for each week, in which a challenger fitted to all earlier ones meets the champion."""
     size = len(features.formulas)
-    champion, known, recent = start, np.zeros((size, size)), deque(maxlen=_WORKLOAD_WEEKS + 1)
+    champion, known = start, np.zeros((size, size))
     for week, products in _weekly_products(examples, size):
-        recent.append(week)
         training_verdicts = int(known[0, 0])
         challenger = _fit_challenger(known, features, start) if training_verdicts else start
-        lately = examples.where(F.col("week").between(recent[0], week))
-        before, held_out = _score_histograms(lately, features, (start, champion, challenger), week)
+        so_far = examples.where(F.col("week") <= week)
+        before, held_out = _score_histograms(so_far, features, (start, champion, challenger), week)
         if training_verdicts:
             challenger = _with_equal_workload(challenger, before[2], start, before[0])
         starting, to_beat, reached = map(_band_quality, held_out, (start, champion, challenger))
@@ -158,7 +153,7 @@ def tune_rules(
     features = _Features(start, orders.columns)
     vector = F.array(*(F.expr(f"double({formula})") for formula in features.formulas))
     columns = week_start("reviewed_ts").alias("week"), "label", vector.alias("features")
-    # Stored in order, the examples of other weeks are skipped when a contest reads its own.
+    # Stored in order, the examples of later weeks are skipped when a contest reads the others.
     examples = materialize(orders.join(labels, "order_id").select(*columns).orderBy("week", "order_id"), "verdicts")
     history = literal_table(orders.sparkSession, _contests(examples, features, start, min_each, margin), _HISTORY)
     release(examples)
