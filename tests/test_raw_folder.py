@@ -1,6 +1,7 @@
 """Loading a raw folder, and the monitoring run on top of it."""
 
 import csv
+import json
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -15,7 +16,7 @@ from tillwatch.monitoring import run_monitoring
 from tillwatch.reports.quality import column_profile
 from tillwatch.risk.cleaning import clean_orders
 from tillwatch.risk.validation import ValidationError
-from tillwatch.sources.catalog import product_catalog
+from tillwatch.sources.catalog import product_catalog, product_listings
 from tillwatch.sources.csv_files import read_csv, read_csv_text
 from tillwatch.sources.raw_folder import CSV_INPUTS, Dialect, read_raw_folder, write_raw_folder
 from tillwatch.sources.shop import Shop
@@ -67,6 +68,31 @@ def test_nothing_is_lost_on_the_way_through_a_raw_folder(spark, unruly_dir, raw_
     assert tuples(product_catalog(loaded.product_docs)) == tuples(product_catalog(source.product_docs))
 
 
+@pytest.mark.parametrize("as_lines", [True, False])
+def test_one_catalogue_file_is_shared_between_tasks(spark, tmp_path, as_lines):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    products = [{"sku": f"P{number:04}", "category": "Toys"} for number in range(2000)]
+    folder = export(tmp_path / "raw", products=None if as_lines else json.dumps(products))
+    if as_lines:
+        Path(folder, "products.jsonl").write_text("\n".join(map(json.dumps, products)))
+    docs = read_raw_folder(session, folder).product_docs
+    rows = product_listings(docs).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == [tuple(product.values()) for product in products]
+    assert len({row.task for row in rows}) > 1
+    assert (docs.selectExpr("spark_partition_id()").distinct().count() > 1) == as_lines
+
+
+def test_product_lines_count_beside_documents_and_a_broken_line_harms_no_other(spark, tmp_path):
+    folder = export(tmp_path / "raw")
+    # Made up for the test: a line that is cut off, an empty one and one without an id, between two good ones.
+    lines = b'{"id": 7}\r\n{"sku": "P2", "cat\n\n{"category": "Toys"}\n{"sku": "P3", "category": "Books"}\n'
+    Path(folder, "products.jsonl").write_bytes(lines)
+    catalog = product_catalog(read_raw_folder(spark, folder).product_docs)
+    assert tuples(catalog) == [("7", "unknown"), ("P1", "Toys"), ("P3", "Books")]
+
+
 def test_columns_bind_by_name_with_defaults_and_unknown_ones_pass_through(spark, tmp_path):
     dialect = Dialect(text_ids=True, missing_words=["NA"], time_formats=["dd/MM/yyyy"])
     shop = read_raw_folder(spark, export(tmp_path / "raw"), dialect)

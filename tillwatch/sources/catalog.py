@@ -54,8 +54,11 @@ def product_listings(product_docs: DataFrame) -> DataFrame:
         .withColumn("whole", _parsed("variant"))
         .select("whole", F.when(F.expr("whole.error IS NOT NULL"), _parsed("string")).alias("texts"))
         .selectExpr(f"explode(coalesce({whole}, {one_by_one})) AS product")
+        # One task parses a document, but many can clean its products.
+        .hint("rebalance")
         .select(
-            strip(F.coalesce(*map(_filled, ID_MEMBERS))).alias("product_id"),
+            # Exploding the one id keeps the optimizer from moving its filter, and so its cleaning, before the shuffle.
+            F.explode(F.array(strip(F.coalesce(*map(_filled, ID_MEMBERS))))).alias("product_id"),
             strip(F.coalesce(*map(_filled, CATEGORY_MEMBERS), F.lit("unknown"))).alias("category"),
         )
         .where("product_id IS NOT NULL")

@@ -45,6 +45,8 @@ _FRACTIONAL = DecimalType(18, 6)
 
 # A JSON file holds one document, or many that are separated by this character (RFC 7464) and read in parallel.
 _DOCUMENT_SEPARATOR = "\x1e"
+# JSON Lines with one product each, beside the documents or in their place. Spark splits such a file between tasks.
+_PRODUCT_LINES = "products.jsonl"
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,9 @@ def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
 
 def read_raw_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> Shop:
     """Open all nine inputs, failing at once if one of them or a required column is missing."""
-    if missing := [name for name in FILE_NAMES.values() if not exists(spark, f"{folder}/{name}")]:
+    found = {name for name in (*FILE_NAMES.values(), _PRODUCT_LINES) if exists(spark, f"{folder}/{name}")}
+    optional = {FILE_NAMES["product_docs"]} if _PRODUCT_LINES in found else set()
+    if missing := [name for name in FILE_NAMES.values() if name not in found | optional]:
         raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
 
     def read(table: str) -> DataFrame:
@@ -135,7 +139,11 @@ def read_raw_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect
         if table in CSV_INPUTS:
             texts = read_csv_text(spark, path, dialect.multiline, dialect.split_bytes)
             return _stacked([conform(rows, table, dialect) for rows in texts])
-        return spark.read.text(path, lineSep=_DOCUMENT_SEPARATOR).toDF("body")
+        parts = [spark.read.text(path, lineSep=_DOCUMENT_SEPARATOR)] if FILE_NAMES[table] in found else []
+        if _PRODUCT_LINES in found:
+            lines = spark.read.text(f"{folder}/{_PRODUCT_LINES}")
+            parts.append(lines.select(F.concat(F.lit("["), "value", F.lit("]"))))
+        return union_all([part.toDF("body") for part in parts])
 
     tables = concurrently(spark, *(partial(read, table) for table in FILE_NAMES))
     return Shop(dict(zip(FILE_NAMES, tables)).__getitem__)
