@@ -12,7 +12,7 @@ import corpus_pipeline
 from tests.llm.support import prose
 from tillwatch.llm.bpe import tokenizer_file
 from tillwatch.llm.queries import WORD_VOCABULARY
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, scratch_folder, scratch_scope
 
 CLASHING = ["toxicity", "kept", "toxic", "n_hit", "spans", "secrets", "token_ids", "decoded", "count", "a.b"]
 
@@ -71,8 +71,8 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, data_dir):
 
 
 def test_an_empty_corpus_runs_through_and_only_the_result_stays(spark, tmp_path):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    earlier_tables = set(shared.rglob("_SUCCESS"))
-    result = corpus_pipeline.run(spark, write_folder(tmp_path, []))
-    assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"] and result.collect() == []
-    assert [mark.parent.name.split("-")[0] for mark in set(shared.rglob("_SUCCESS")) - earlier_tables] == ["bpe"]
+    with scratch_scope(spark):
+        own_folder = Path(scratch_folder(spark, "unused")).parent
+        result = corpus_pipeline.run(spark, write_folder(tmp_path, []))
+        assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"] and result.collect() == []
+        assert [mark.parent.name.split("-")[0] for mark in own_folder.rglob("_SUCCESS")] == ["bpe"]
