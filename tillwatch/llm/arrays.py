@@ -108,6 +108,14 @@ class Ragged:
         """The numbers in Arrow lists. Null is empty."""
         return cls.of_lengths(lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy())
 
+    @classmethod
+    def from_varints(cls, packed: pa.Array) -> Ragged:
+        """The numbers that ``to_varints`` wrote."""
+        data = cls.from_strings(packed)
+        bounds = np.append(0, np.flatnonzero(data.values < 0x80) + 1)
+        digits = (data.values & 0x7F).astype(np.int64) << 7 * ranges(0, np.diff(bounds))
+        return cls(cls(digits, bounds).sums(), np.searchsorted(bounds, data.offsets))
+
     @classmethod
     def stack(cls, *parts: Ragged) -> Ragged:
         values, lengths = [part.values for part in parts], [part.lengths for part in parts]
@@ -153,6 +161,14 @@ class Ragged:
         buffers = [None, pa.py_buffer(self.offsets * values.itemsize), pa.py_buffer(values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
+    def to_varints(self) -> pa.Array:
+        """Each row's numbers, none negative, at seven bits a byte. A byte's top bit says that its number goes on."""
+        widths = 1 + np.searchsorted(1 << 7 * np.arange(1, 9), self.values, "right")
+        data, bounds = (np.repeat(self.values, widths) >> 7 * ranges(0, widths)).astype(np.uint8), offsets_of(widths)
+        data |= 0x80
+        data[bounds[1:] - 1] &= 0x7F
+        return Ragged(data, bounds[self.offsets]).to_binary()
+
 
 def rows_as_binary(matrix: np.ndarray) -> pa.Array:
     """The bytes of each row of a matrix."""

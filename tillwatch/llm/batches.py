@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Ragged, chunks
+from tillwatch.llm.frames import shuffle_partitions
 from tillwatch.sources.files import full_uri, write_new_file
 from tillwatch.sources.scratch import shared_folder
 
@@ -104,3 +105,30 @@ def map_batches(
             yield from compute(*batch.columns)
 
     return map_partitions(rows, apply, schema)
+
+
+def gathered_batches(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``block_bytes``, each made of small batches."""
+    gathered, held = [], 0
+    for batch in small_batches(batches, min(block_bytes, BATCH_BYTES)):
+        gathered.append(batch)
+        if (held := held + batch.nbytes) >= block_bytes:
+            yield pa.Table.from_batches(gathered)
+            gathered, held = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
+def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+    """The rows that a function makes of each group, one group at a time. The caller must have bounded their size.
+
+    Keys are of type int, and consecutive ones go to different partitions.
+    """
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = compute(group.combine_chunks().to_batches()[0])
+        _release_memory()
+        return result
+
+    _ship_package(rows.sparkSession)
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), key).groupBy(key).applyInArrow(apply, schema)

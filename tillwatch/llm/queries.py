@@ -13,8 +13,11 @@ from tillwatch.llm.embedding_duplicates import embedding_duplicate_classes
 from tillwatch.llm.encoding import with_round_trip
 from tillwatch.llm.frames import whole_text
 from tillwatch.llm.language import train_language_model, with_language
+from tillwatch.llm.lexical_search import best_matches
 from tillwatch.llm.near_duplicates import near_duplicate_classes
+from tillwatch.llm.ngram_scoring import score_texts
 from tillwatch.llm.secret_scan import PATTERNS, SecretScanner, with_secrets
+from tillwatch.llm.spelling import spelling_variants
 from tillwatch.llm.suffix_dedup import remove_repeated_passages
 from tillwatch.llm.token_counts import with_token_counts
 from tillwatch.llm.token_files import read_token_files, write_token_files
@@ -155,3 +158,20 @@ def packed_token_files(
     return read_token_files(spark, folder, as_bytes=True).selectExpr(
         "doc_id", "start", "octet_length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of the four fifths of the documents that aren't held out."""
+    held_out = _in_fold(1, 5)
+    scores = score_texts(read_table(spark, data_dir, "documents"), learn_from=~held_out, order=3)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item, reworded leaks included."""
+    return best_matches(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")), count=10)
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word of the documents, with the five times commoner word, if any, that is one edit away."""
+    return spelling_variants(read_table(spark, data_dir, "documents"))
