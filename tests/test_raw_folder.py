@@ -117,6 +117,8 @@ def test_columns_bind_by_name_with_defaults_and_unknown_ones_pass_through(spark,
         ({"payments": "status\nFailed\n"}, ValueError, "payments.csv lacks the required column order_id"),
         ({"users": "user_id,User-ID\n1,2\n"}, ValueError, "several columns named user_id"),
         ({"sessions": ""}, ValueError, "sessions.csv has no header"),
+        ({"products": '[{"sku": "P1", "categ'}, ValueError, "products.json holds no complete JSON document"),
+        ({"products": ""}, ValueError, "products.json holds no complete JSON document"),
     ],
 )
 def test_unusable_inputs_are_named(spark, tmp_path, changes, error, message):
@@ -141,7 +143,7 @@ def test_the_run_publishes_the_five_tables_over_what_a_stopped_run_left(spark, u
         assert_same(read_csv(spark, str(tmp_path / entry.table_name), to_spark(spark, expected).schema), expected)
 
 
-def test_a_run_that_fails_validation_leaves_earlier_output_untouched(spark, tmp_path):
+def test_a_run_that_fails_validation_or_cannot_read_a_file_leaves_earlier_output_untouched(spark, tmp_path):
     out = tmp_path / "out"
     options = ["--text-ids", "--missing-words", "--dashboard", "--memo"]
     cli.main(["monitor", export(tmp_path / "raw"), str(out), *options])
@@ -156,6 +158,10 @@ def test_a_run_that_fails_validation_leaves_earlier_output_untouched(spark, tmp_
     conflicting = export(tmp_path / "conflicting", coupons="coupon_id,discount_pct\nSAVE,10\nsave,20\n")
     with pytest.raises(ValidationError, match="1 surplus rows"):
         run_monitoring(spark, conflicting, str(out), dialect=Dialect(text_ids=True))
+    for name in ("payments", "coupons"):
+        cut_off = export(tmp_path / name, **{name: EXPORT[f"{name}.csv"] + '"O2,Fai'})
+        with pytest.raises(Exception, match=f"{name}.csv ends inside quotes"):
+            run_monitoring(spark, cut_off, str(out), dialect=Dialect(text_ids=True))
     assert files_of(out) == published
 
 
@@ -225,7 +231,7 @@ def test_one_large_file_with_quoted_line_breaks_is_read_in_many_blocks(spark, tm
 
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-    (table,) = read_csv_text(session, str(tmp_path / "large.csv"), split_bytes=2000)
+    (table,) = read_csv_text(session, str(tmp_path / "large.csv"))
     found = sorted(table.collect(), key=lambda row: row.file_position)
     assert [row[:3] for row in found] == [(str(no), *map(spellings.get, record)) for no, record in enumerate(records)]
     assert len({row.file_position.block for row in found}) > 10

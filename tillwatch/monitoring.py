@@ -55,8 +55,8 @@ def run_monitoring(
 ) -> Published:
     """Load, score, validate and publish, all tables from the same scores.
 
-    A missing input or a failed validation raises before anything is written, and a run that was stopped can simply be
-    started again. With ``dashboard`` and ``memo``, their tables go to subfolders of those names.
+    A missing or unreadable input or a failed validation raises before anything is written, and a run that was stopped
+    can simply be started again. With ``dashboard`` and ``memo``, their tables go to subfolders of those names.
     """
     shop = _settle_device_source(_settle_products(read_raw_folder(spark, raw_dir, dialect)))
     output = Output(spark, out_dir, file_format)

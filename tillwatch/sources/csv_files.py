@@ -1,23 +1,30 @@
 """Headed UTF-8 CSV that loses nothing on the way out or back in."""
 
 import csv
+import io
 import re
 from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import dropwhile
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillwatch.functions.text import snake_case
-from tillwatch.operators.versions import first_row
-from tillwatch.sources.csv_records import file_position, read_records
+from tillwatch.sources.csv_records import leaves_quotes_open, records, rejoined
+from tillwatch.sources.files import first_bytes
 
-# A larger file is cut into records first, so that several tasks can read it.
-SPLIT_BYTES = 128 << 20
+# A header must end within so many bytes of its file, and so many files are looked into at a time.
+_HEADER_BYTES, _OPEN_FILES = 1 << 16, 32
 
-_DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # Null is written as nothing and empty text as "". The reader tells them apart only if its null value is something
 # else, so it gets a text that no file holds.
@@ -34,51 +41,93 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, multiline: bool = True) -> DataFrame:
-    """Read files whose headers name the schema's columns; a file with another header fails the job.
-
-    Without ``multiline``, fields can't hold line breaks, but a single large file is read by many tasks.
-    """
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote; a file whose header doesn't name the schema's columns fails the job."""
     reader = spark.read.schema(schema).options(**_DIALECT, nullValue=_NULL_VALUE, enforceSchema=False)
-    return reader.csv(path, multiLine=multiline)
-
+    return reader.csv(path, multiLine=True)
 
-def _first_lines(spark: SparkSession, path: str) -> list[tuple[str, int, str]]:
-    """Each file that isn't empty, as a pattern that matches only it, with its size and first line."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    lines = lines.selectExpr("value", "_metadata.file_path", "_metadata.file_size", "monotonically_increasing_id() row")
-    firsts = first_row(lines, ["file_path"], ["row"]).select("file_path", "file_size", "value").collect()
-    return [(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)), size, line) for file, size, line in sorted(firsts)]
 
+class _Header(NamedTuple):
+    """A file's first record as it is spelled, the names of its columns, and the last character of its line end."""
 
-def _column_names(path: str, header: list[str]) -> list[str]:
-    names = [*map(snake_case, header), "file_position"]
-    if colliding := sorted({name for name in names if names.count(name) > 1}):
-        raise ValueError(f"{path} has several columns named {', '.join(colliding)}")
-    return names
-
+    text: str
+    names: tuple[str, ...]
+    line_end: str
 
-def read_csv_text(
-    spark: SparkSession, path: str, multiline: bool = True, split_bytes: int = SPLIT_BYTES
-) -> list[DataFrame]:
-    """A file or a folder of files as one or more tables, the files of each having the same header.
 
-    Every column is text, under its header name in snake case, and ``file_position`` follows them.
+def _column_names(file: str, fields: Sequence[str]) -> tuple[str, ...]:
+    names = [*(snake_case(name) or f"unnamed:_{at}" for at, name in enumerate(fields)), "file_position"]
+    if colliding := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"{file} has several columns named {', '.join(colliding)}")
+    return tuple(names[:-1])
+
+
+def _header(spark: SparkSession, file: str) -> _Header | None:
+    """A file's header, from its first bytes. A blank file has none."""
+    try:
+        head = first_bytes(spark, file, _HEADER_BYTES)
+    except Py4JJavaError as error:
+        raise OSError(f"{file} can't be read") from error
+    lines = list(dropwhile(str.isspace, io.StringIO(head.decode("utf-8-sig", "surrogateescape"), newline="")))
+    if len(head) == _HEADER_BYTES:
+        lines = lines[:-1]
+    elif not lines:
+        return None
+    reader = csv.reader([*lines, ""])
+    fields, text = next(reader), "".join(lines[: reader.line_num])
+    if re.search("[\0\udc80-\udcff]", text):
+        raise ValueError(f"{file} isn't UTF-8")
+    if reader.line_num > len(lines):
+        raise ValueError(f"{file} has a header that doesn't end")
+    return _Header(text.rstrip("\r\n"), _column_names(file, fields), "\r" if text.endswith("\r") else "\n")
+
+
+def _plain_path(uri: str) -> str:
+    """The one spelling of a file that Spark has named by an escaped URI, with or without an empty host."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def _lines(spark: SparkSession, files: Sequence[str], line_end: str) -> DataFrame:
+    """Each line's ``value`` and place. Whatever the session says, a file that fails is not skipped."""
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+    lines = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).text(patterns, lineSep=line_end)
+    place = "_metadata.file_path AS path", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS row"
+    return lines.selectExpr("value", *place)
+
+
+def _whole_lines(spark: SparkSession, files: Sequence[str], line_end: str) -> DataFrame:
+    """``_lines`` that all begin outside quotes. Only the files with a quoted line end are shuffled for that."""
+    lines = _lines(spark, files, line_end)
+    cut = lines.where(leaves_quotes_open(F.col("value"))).select("path").distinct().collect()
+    if not (cut := {_plain_path(row.path) for row in cut}):
+        return lines
+    lines, intact = rejoined(_lines(spark, sorted(cut), line_end), line_end), sorted(set(files) - cut)
+    return lines.union(_lines(spark, intact, line_end)) if intact else lines
+
+
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> list[DataFrame]:
+    """A file, or all files under a folder, as one or more tables, the files of each having the same header.
+
+    Every column is text, under its header name in snake case, and ``file_position`` follows them. A column without a
+    name is called ``unnamed:_0`` and so on, by its position. An empty field is null, unless it is quoted, and so are
+    those that a record lacks. Blank lines, and the header when it comes again in files joined end to end, are no rows.
+
+    All files are read in blocks by the same rules, so their sizes, their line ends and how rows are split among them
+    change nothing. A file that isn't UTF-8, leaves a quote open or has values beyond its header fails, by name. Without
+    ``multiline``, so may a quoted line break, and the pass that looks for them is saved.
     """
-    groups = defaultdict(list)
-    for file, size, line in _first_lines(spark, path):
-        groups[line, multiline and size > split_bytes].append(file)
+    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    files, groups = sorted(map(_plain_path, listed)), defaultdict(list)
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        for file, header in zip(files, pool.map(partial(_header, spark), files)):
+            if header:
+                groups[header].append(file)
     if not groups:
         raise ValueError(f"{path} has no header line")
 
     tables = []
-    for (line, is_large), files in groups.items():
-        header = next(csv.reader([line]))
-        names, schema = _column_names(path, header), StructType([StructField(name, StringType()) for name in header])
-        if is_large:
-            fields = F.from_csv("record", schema.toDDL(), {"escape": '"', "nullValue": _NULL_VALUE})
-            rows = read_records(spark, files).withColumn("fields", fields).select("fields.*", "file_position")
-        else:
-            rows = read_csv(spark, files, schema, multiline).select("*", file_position())
-        tables.append(rows.toDF(*names))
+    for header, alike in groups.items():
+        lines = (_whole_lines if multiline else _lines)(spark, alike, header.line_end)
+        columns = (F.get("values", at).alias(name) for at, name in enumerate(header.names))
+        tables.append(records(lines, header.text, len(header.names)).select(*columns, "file_position"))
     return tables

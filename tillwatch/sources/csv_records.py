@@ -1,28 +1,33 @@
-"""Cutting large CSV files into records in parallel, though quoted fields may hold line breaks.
+"""Cutting CSV files of any size into records and fields in parallel, though quoted fields may hold line breaks.
+
+Outside quotes, any CR or LF ends a record. Inside, every character is kept. A quote opens a field only at its start.
 
 A task that starts in the middle of a file can't know whether it is inside quotes. So each line is read both ways. It
 either keeps that state, flips it or forces one, and so does a whole block of lines; chaining the blocks of a file then
-tells each where it starts.
+tells each where it starts. A file in which no line leaves a quote open needs none of that.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.ordered import running_totals
 from tillwatch.sources.scratch import materialize
 
-_QUOTED = '"(?:[^"]++|"")*+'
-# A line whose last field opens quotes without closing them. A quote inside an unquoted field is ordinary text.
-_LEFT_OPEN = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_IN_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,\r\n]*+'
+_RECORD = f"(?:{_FIELD},)*+{_FIELD}"
+_LEFT_OPEN = rf'^(?:{_FIELD}[,\r\n])*+"{_IN_QUOTES}\z'
+# The two ways to read a line or block, and whether each takes it to start inside quotes.
+_WAYS = {"if_outside": False, "if_inside": True}
+
+
+def leaves_quotes_open(text: Column) -> Column:
+    return text.contains('"') & text.rlike(_LEFT_OPEN)
 
 
-def file_position() -> Column:
-    """Sorts the rows that were just read from files by file and then by their place in it."""
-    path, block = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block")
-    return F.struct(path, block, F.monotonically_increasing_id().alias("row")).alias("file_position")
+def _unless(is_broken: Column, problem: str, value: Column) -> Column:
+    """The value, or else an error that names the row's file."""
+    return F.when(is_broken, F.raise_error(F.concat_ws(" ", "path", F.lit(problem)))).otherwise(value)
 
 
 def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -30,34 +35,73 @@ def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     flips = F.sum(F.expr("int(if_outside AND NOT if_inside)")).over(so_far)
     forced = F.last(F.expr("if(if_outside = if_inside, int(if_inside) + flips, NULL)"), ignorenulls=True).over(so_far)
-    states = {"if_outside": 0, "if_inside": 1}
-    chained = {name: F.expr(f"(coalesce(forced, {state}) + flips) % 2 = 1") for name, state in states.items()}
+    chained = {way: F.expr(f"(coalesce(forced, {int(inside)}) + flips) % 2 = 1") for way, inside in _WAYS.items()}
     return steps.withColumn("flips", flips).withColumn("forced", forced).withColumns(chained).drop("flips", "forced")
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each ``record`` after the header, with its ``file_position``, of files whose lines end in LF or CRLF."""
-    lines = spark.read.text(list(paths), lineSep="\n").select("value", file_position())
-    ways = {"if_outside": F.col("value"), "if_inside": F.concat(F.lit('"'), "value")}
-    lines = lines.select("*", "file_position.*", *(text.rlike(_LEFT_OPEN).alias(name) for name, text in ways.items()))
-    in_block, in_file = Window.partitionBy("path", "block").orderBy("row"), Window.partitionBy("path").orderBy("block")
-    lines = materialize(_chained(lines, in_block).withColumn("before", F.lag(F.struct(*ways)).over(in_block)), "lines")
+def _read_both_ways(lines: DataFrame) -> DataFrame:
+    """For either way to enter its block: whether each line ends in quotes, and at which row there its record began."""
+    in_block = Window.partitionBy("path", "block").orderBy("row")
+    ends = {way: leaves_quotes_open(F.concat(F.lit('"' * inside), "value")) for way, inside in _WAYS.items()}
+    opening = {way: F.when(~F.lag(way, default=inside).over(in_block), F.col("row")) for way, inside in _WAYS.items()}
+    began = {f"began_{way}": F.max(row).over(in_block) for way, row in opening.items()}
+    return _chained(lines.withColumns(ends), in_block).withColumns(began)
+
+
+def _record_start() -> Column:
+    row = F.expr("if(entered_inside, began_if_inside, began_if_outside)")
+    return F.when(row.isNotNull(), F.struct("block", row.alias("row")))
+
 
-    at_end = [F.max_by(name, "row").alias(name) for name in ways]
-    blocks = _chained(lines.groupBy("path", "block").agg(*at_end), in_file)
-    entries = blocks.select("path", "block", F.lag("if_outside", default=False).over(in_file).alias("entered_inside"))
+def _entries(lines: DataFrame) -> DataFrame:
+    """For each block, whether it is ``entered_inside`` quotes, and where the last record before it began."""
+    in_file = Window.partitionBy("path").orderBy("block")
+    at_end = [F.max_by(name, "row").alias(name) for way in _WAYS for name in (way, f"began_{way}")]
+    never_closed = F.col("if_outside") & F.lead("block").over(in_file).isNull()
+    entered = _unless(never_closed, "ends inside quotes", F.lag("if_outside", default=False).over(in_file))
+    before = F.max(_record_start()).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = _chained(lines.groupBy("path", "block").agg(*at_end), in_file).withColumn("entered_inside", entered)
+    return blocks.select("path", "block", "entered_inside", before.alias("earlier_start"))
+
+
+def rejoined(lines: DataFrame, line_end: str) -> DataFrame:
+    """Join the lines, each a ``value`` at a ``path``, ``block`` and ``row``, that were cut apart inside quotes."""
+    read = materialize(_read_both_ways(lines), "lines")
     placed = (
-        lookup(lines.where("block > 0 OR before IS NOT NULL"), entries, ["path", "block"])
-        .withColumn("starts_inside", F.expr("if(entered_inside, before.if_inside, before.if_outside)"))
-        .withColumn("starts_inside", F.coalesce("starts_inside", "entered_inside"))
-        .withColumn("is_part", F.expr("starts_inside OR if(entered_inside, if_inside, if_outside)"))
+        lookup(read, _entries(read), ["path", "block"])
+        .withColumn("start", F.coalesce(_record_start(), "earlier_start"))
+        .withColumn("is_part", F.expr("start != struct(block, row) OR if(entered_inside, if_inside, if_outside)"))
     )
-    parts = placed.where("is_part").selectExpr("path", "file_position", "value", "int(NOT starts_inside) AS number")
-    in_order = F.sort_array(F.collect_list(F.struct("file_position", "value")))
-    joined = (
-        running_totals(parts, ["path"], ["file_position"], ["number"])
-        .groupBy("path", "number")
-        .agg(F.array_join(in_order["value"], "\n").alias("value"), F.min("file_position").alias("file_position"))
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("block", "row", "value")))["value"], line_end)
+    joined = placed.where("is_part").groupBy("path", "start").agg(whole.alias("value"))
+    return placed.where("NOT is_part").select(lines.columns).unionByName(joined.select("value", "path", "start.*"))
+
+
+def _field_value(field: Column) -> Column:
+    """Null for a field with nothing in it, and otherwise its text without the quoting."""
+    inside = F.regexp_extract(field, f'^"({_IN_QUOTES})', 1)
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), F.substr(field, F.length(inside) + 3))
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+
+def records(lines: DataFrame, header: str, width: int) -> DataFrame:
+    """The ``values`` of each record in lines that begin outside quotes, and a ``file_position`` to sort them by.
+
+    Blank records and those that spell the ``header`` are left out. Whatever would be lost fails the job instead.
+    """
+    line, record, fields = F.btrim("value", F.lit("\r\n")), F.col("record"), F.col("fields")
+    several = F.regexp_extract_all(line, F.lit(_RECORD), 0)
+    in_line = F.when(line.contains("\r") | line.contains("\n"), several).otherwise(F.array(line))
+    in_line = _unless(leaves_quotes_open(line), "has a line that ends inside quotes", in_line)
+    in_line = _unless(~F.is_valid_utf8("value"), "isn't UTF-8", in_line)
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    has_more = (F.size(fields) > width) & (F.concat_ws("", F.slice(fields, width + 1, F.size(fields))) != "")
+    values = _unless(has_more, "has a record with more fields than its header", F.transform(fields, _field_value))
+    return (
+        lines.select("path", "block", "row", F.posexplode(in_line).alias("part", "record"))
+        .where((F.btrim(record, F.lit(" \t")) != "") & (record != header))
+        .withColumn("fields", F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ",")))
+        .withColumn("file_position", F.struct("path", "block", "row", "part"))
+        # Exploding the one array keeps the optimizer from cutting a record again for each filter on its values.
+        .select(F.explode(F.array(values)).alias("values"), "file_position")
     )
-    records = placed.where("NOT is_part").select("value", "file_position").union(joined.drop("path", "number"))
-    return records.select(F.regexp_replace("value", r"\r\z", "").alias("record"), "file_position").where("record != ''")

@@ -10,6 +10,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, so that it means the same to a catalog as to a reader."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """Where Spark takes a path to be, as an escaped URI, for tools that would take one without a scheme as local."""
     file_system, location = locate(spark, path)
@@ -21,6 +27,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file, decompressed if its name asks for that."""
+    file_system, location = locate(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+    finally:
+        stream.close()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's files and subfolders; none if it doesn't exist."""
     file_system, location = locate(spark, folder)

@@ -12,8 +12,8 @@ from tillwatch.functions.columns import quoted
 from tillwatch.functions.text import strip
 from tillwatch.operators.unions import union_all
 from tillwatch.sources.concurrency import concurrently
-from tillwatch.sources.csv_files import SPLIT_BYTES, read_csv_text, write_csv
-from tillwatch.sources.files import exists
+from tillwatch.sources.csv_files import read_csv_text, write_csv
+from tillwatch.sources.files import exists, is_file
 from tillwatch.sources.schemas import ADDED, schema_of, was_exported
 from tillwatch.sources.shop import Shop
 
@@ -54,9 +54,8 @@ class Dialect:
     """How a shop writes its exports.
 
     ``text_ids`` is for ids that aren't numbers. ``missing_words`` are read as null. ``time_formats`` are Spark datetime
-    patterns to try on times that aren't ISO. ``fractional_quantities`` keeps six decimals of ``qty``. Files larger than
-    ``split_bytes`` are read by several tasks; turning ``multiline`` off makes that cheaper if no field holds a line
-    break.
+    patterns to try on times that aren't ISO. ``fractional_quantities`` keeps six decimals of ``qty``. If no field holds
+    a line break, turning ``multiline`` off saves a pass over the files.
     """
 
     text_ids: bool = False
@@ -64,7 +63,6 @@ class Dialect:
     time_formats: Sequence[str] = ()
     multiline: bool = True
     fractional_quantities: bool = False
-    split_bytes: int = SPLIT_BYTES
 
 
 def _typed(text: Column, data_type: DataType, dialect: Dialect) -> Column:
@@ -127,6 +125,14 @@ def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
     return rows
 
 
+def _documents(spark: SparkSession, path: str) -> DataFrame:
+    """The product documents. A broken one among many lists nothing, but a lone file without a whole one is refused."""
+    documents = spark.read.text(path, lineSep=_DOCUMENT_SEPARATOR)
+    if is_file(spark, path) and documents.where("get_json_object(value, '$') IS NOT NULL").isEmpty():
+        raise ValueError(f"{path} holds no complete JSON document")
+    return documents
+
+
 def read_raw_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> Shop:
     """Open all nine inputs, failing at once if one of them or a required column is missing."""
     found = {name for name in (*FILE_NAMES.values(), _PRODUCT_LINES) if exists(spark, f"{folder}/{name}")}
@@ -137,9 +143,9 @@ def read_raw_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect
     def read(table: str) -> DataFrame:
         path = f"{folder}/{FILE_NAMES[table]}"
         if table in CSV_INPUTS:
-            texts = read_csv_text(spark, path, dialect.multiline, dialect.split_bytes)
+            texts = read_csv_text(spark, path, dialect.multiline)
             return _stacked([conform(rows, table, dialect) for rows in texts])
-        parts = [spark.read.text(path, lineSep=_DOCUMENT_SEPARATOR)] if FILE_NAMES[table] in found else []
+        parts = [_documents(spark, path)] if FILE_NAMES[table] in found else []
         if _PRODUCT_LINES in found:
             lines = spark.read.text(f"{folder}/{_PRODUCT_LINES}")
             parts.append(lines.select(F.concat(F.lit("["), "value", F.lit("]"))))
@@ -149,16 +155,14 @@ def read_raw_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect
     return Shop(dict(zip(FILE_NAMES, tables)).__getitem__)
 
 
-def write_raw_folder(spark: SparkSession, shop: Shop, folder: str) -> None:
-    """Export a shop's nine inputs in the layout that ``read_raw_folder`` reads."""
+def write_documents(product_docs: DataFrame, folder: str) -> None:
+    """Replace a raw folder's product documents."""
+    # A body with the separator in it is malformed JSON, and stays so with another control character.
+    bodies = product_docs.select(F.replace("body", F.lit(_DOCUMENT_SEPARATOR), F.lit("\x1f")))
+    bodies.write.mode("overwrite").text(f"{folder}/{FILE_NAMES['product_docs']}", lineSep=_DOCUMENT_SEPARATOR)
 
-    def write(table: str) -> None:
-        path = f"{folder}/{FILE_NAMES[table]}"
-        if table in CSV_INPUTS:
-            write_csv(shop.table(table), path)
-        else:
-            # A body with the separator in it is malformed JSON, and stays so with another control character.
-            bodies = shop.table(table).select(F.replace("body", F.lit(_DOCUMENT_SEPARATOR), F.lit("\x1f")))
-            bodies.write.mode("overwrite").text(path, lineSep=_DOCUMENT_SEPARATOR)
 
-    concurrently(spark, *(partial(write, table) for table in FILE_NAMES))
+def write_raw_folder(spark: SparkSession, shop: Shop, folder: str) -> None:
+    """Export a shop's nine inputs in the layout that ``read_raw_folder`` reads."""
+    writers = (partial(write_csv, shop.table(table), f"{folder}/{FILE_NAMES[table]}") for table in CSV_INPUTS)
+    concurrently(spark, partial(write_documents, shop.product_docs, folder), *writers)
