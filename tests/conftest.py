@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, on which no result may depend.
             "spark.sql.session.timeZone": "America/New_York",
@@ -89,6 +90,7 @@ def job_runs(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], F
         if item.get_closest_marker("runs_job"):
             name, data = item.callspec.params["name"], item.callspec.params["data"]
             session = request.getfixturevalue("sharded" if data == "unruly_dir" else "spark")
-            runs[name, data] = pool.submit(run, name, session, request.getfixturevalue(data))
+            if (name, data) not in runs:
+                runs[name, data] = pool.submit(run, name, session, request.getfixturevalue(data))
     yield runs
     pool.shutdown(cancel_futures=True)

@@ -5,9 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.incremental.buckets import BucketedOrders
 from tillwatch.incremental.orders import MONTHLY_LOADS, OrderStore
 from tillwatch.incremental.scores import ScoreStore
 from tillwatch.incremental.weeks import WeeklyLedger
+from tillwatch.operators.versions import ARRIVAL_COLUMNS
 from tillwatch.sources.output import Output
 from tillwatch.sources.shop import Shop
 
@@ -21,6 +23,16 @@ def orders_upsert(
     return store.read()
 
 
+def bucketed_order_fact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = date(2025, 2, 1)
+) -> DataFrame:
+    """Load what arrived before and since the cut-off into tables bucketed by order, and join each order's facts."""
+    shop, store = Shop.from_parquet(spark, data_dir), BucketedOrders(Output(spark, out_dir))
+    store.load("history", shop.landed(before=cut_off))
+    store.load("recent", shop.landed(since=cut_off))
+    return store.order_facts(shop).drop(*ARRIVAL_COLUMNS)
+
+
 def incremental_rescore(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = date(2025, 2, 24)
 ) -> DataFrame:

@@ -49,16 +49,24 @@ def with_baskets(orders: DataFrame, items: DataFrame, product_docs: DataFrame) -
     return orders.join(baskets, "order_id", "left").fillna({"item_count": 0, "total_qty": 0, "top_category": UNKNOWN})
 
 
-def with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add ``payment_attempts``, ``failed_attempts`` and ``success_attempts``."""
-    attempts = payments.groupBy("order_id").agg(
+def attempt_counts(payments: DataFrame) -> DataFrame:
+    """Each order's ``payment_attempts``, ``failed_attempts`` and ``success_attempts``."""
+    return payments.groupBy("order_id").agg(
         F.count("*").alias("payment_attempts"),
         F.count_if(cleaning.payment_failed()).alias("failed_attempts"),
         F.count_if(cleaning.payment_succeeded()).alias("success_attempts"),
     )
+
+
+def with_attempt_counts(orders: DataFrame, attempts: DataFrame) -> DataFrame:
     return orders.join(attempts, "order_id", "left").fillna(0, attempts.columns[1:])
 
 
+def with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add the ``attempt_counts``, which are 0 without payments."""
+    return with_attempt_counts(orders, attempt_counts(payments))
+
+
 def with_refunds(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     """Add ``refund_amount``, net of reversals, and ``refund_flag`` where that is positive."""
     refunded = refunds.groupBy("order_id").agg(F.expr("sum(refund_amount) AS refund_amount"))
