@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.reports import exposure, guardrails, patterns, pilots, publishing, queue, summary, timelines, weekly
+from tillwatch.reports.capacity import planned_actions
 from tillwatch.reports.maturation import loss_triangle, projected_losses
 from tillwatch.reports.payment_control import control_sizing
+from tillwatch.reports.pilot_guardrails import guardrail_intervals
 from tillwatch.risk import enrichment
 from tillwatch.risk.cleaning import clean_orders, current_sessions
 from tillwatch.risk.fact import ROLLUPS, order_facts, scored_orders, with_details
@@ -38,6 +40,11 @@ def investigation_queue(spark: SparkSession, data_dir: str, out_dir: str | None
     return Output(spark, out_dir).publish("investigation_queue", ranked)
 
 
+def capacity_constrained_actions(spark: SparkSession, data_dir: str, rules: RuleSet = STANDARD_RULES) -> DataFrame:
+    """Each day's reviews, calls and one-time passwords, planned to cover the most value at risk within their limits."""
+    return planned_actions(scored_orders(Shop.from_parquet(spark, data_dir), rules, carry=["order_ts"]), rules)
+
+
 def review_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 orders that analysts should review first, and why."""
     return queue.shortlist(_scored(spark, data_dir, *_QUEUE_FACTS))
@@ -229,6 +236,13 @@ def pilot_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return pilots.readout(shop.pilot_assignments, _orders_with_outcomes(shop))
 
 
+def pilot_guardrail_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Each pilot's guardrails in both arms and their difference, with 95% intervals, to judge a rollout by."""
+    shop = Shop.from_parquet(spark, data_dir)
+    orders = enrichment.with_refunds(enrichment.with_payments(clean_orders(shop.orders), shop.payments), shop.refunds)
+    return guardrail_intervals(shop.pilot_assignments, orders, current_sessions(shop.sessions), shop.refunds, seed=seed)
+
+
 def monthly_loss_prevented(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's baseline loss minus the loss under the controls, per pilot and for the whole shop."""
     shop = Shop.from_parquet(spark, data_dir)

@@ -1,14 +1,6 @@
-WITH members AS (
-    SELECT lower(strip(pilot)) AS pilot, user_id, min(lower(strip(arm))) = 'treatment' AS treated,
-        min(assigned_ts) AS joined_ts
-    FROM pilot_assignments
-    WHERE lower(strip(arm)) IN ('control', 'treatment')
-    GROUP BY 1, 2
-    HAVING count(DISTINCT lower(strip(arm))) = 1
-),
-per_user AS (
+WITH per_user AS (
     SELECT pilot, m.user_id, treated, count(o.order_id) AS placed, coalesce(sum(loss_amount), 0)::DOUBLE AS loss
-    FROM members m
+    FROM pilot_members m
     LEFT JOIN clean_orders o
         ON o.user_id = m.user_id AND order_ts >= joined_ts AND order_ts < joined_ts + INTERVAL 28 DAY
     LEFT JOIN order_outcomes USING (order_id)

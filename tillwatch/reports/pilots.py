@@ -115,16 +115,17 @@ def participants(assignments: DataFrame) -> DataFrame:
     )
 
 
-def _orders_in_pilots(orders: DataFrame, users: DataFrame, duration: timedelta) -> DataFrame:
-    in_window = (F.col("order_ts") >= F.col("joined_ts")) & (F.col("order_ts") < F.col("joined_ts") + F.lit(duration))
-    return lookup(orders, users, "user_id", "inner").where(in_window)
+def during_pilots(rows: DataFrame, time: str, users: DataFrame, duration: timedelta) -> DataFrame:
+    """The rows of ``participants``, once for each pilot that their user had joined less than ``duration`` before."""
+    in_window = (F.col(time) >= F.col("joined_ts")) & (F.col(time) < F.col("joined_ts") + F.lit(duration))
+    return lookup(rows, users, "user_id", "inner").where(in_window)
 
 
 def readout(assignments: DataFrame, orders: DataFrame, duration: timedelta = timedelta(days=28)) -> DataFrame:
     """Per pilot, the mean loss and orders per user in each arm, and the loss prevented with its standard error."""
     users = participants(assignments)
     activity = (
-        _orders_in_pilots(orders, users, duration)
+        during_pilots(orders, "order_ts", users, duration)
         .groupBy("pilot", "user_id")
         .agg(F.expr("count(*) AS orders"), F.expr("double(sum(loss_amount)) AS loss"))
     )
@@ -155,7 +156,7 @@ def monthly_loss_prevented(assignments: DataFrame, orders: DataFrame, duration:
     opens, closes = (F.add_months("month_start", ahead).cast("timestamp_ntz") for ahead in (0, 1))
     micros = micros_between(F.greatest(joined, opens), F.least(leaves, closes)).cast("decimal(18,0)")
     exposure = users.withColumn("month_start", F.explode(months)).withColumn("micros", micros)
-    losses = _orders_in_pilots(orders, users, duration).withColumn("month_start", month_start("order_ts"))
+    losses = during_pilots(orders, "order_ts", users, duration).withColumn("month_start", month_start("order_ts"))
     days = {arm: ratio(total(F.when(F.col(arm), F.col("micros"))), F.lit(DAY // MICROSECOND)) for arm in ARMS}
     return (
         union_all([exposure, losses.select("pilot", "month_start", *ARMS, "loss_amount")])
