@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.models import anomalies, behaviour, returns, tuning, verdicts
+from tillwatch.models import anomalies, behaviour, returns, shrinkage, tuning, verdicts
 from tillwatch.risk.cleaning import clean_orders, order_labels
 from tillwatch.risk.enrichment import with_accounts, with_outcomes, with_payments, with_shipments
 from tillwatch.risk.fact import order_facts, scored_orders
@@ -34,6 +34,12 @@ def rto_checkout_model(
     return returns.return_probabilities(orders, cut_off, Output(spark, out_dir))
 
 
+def pincode_rto_shrinkage(spark: SparkSession, data_dir: str, rules: RuleSet = STANDARD_RULES) -> DataFrame:
+    """Each pincode's true return rate as learned from all pincodes, so that one unlucky parcel flags no area."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return shrinkage.shrunk_return_rates(with_shipments(clean_orders(shop.orders), shop.shipments), rules)
+
+
 def signal_weight_refit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: RuleSet = STANDARD_RULES
 ) -> DataFrame:
