@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.detectors import crews, rings
+from tillwatch.detectors import blocks, crews, rings
 from tillwatch.risk.cleaning import clean_orders, current_sessions, current_users, order_labels
 from tillwatch.risk.fact import scored_orders
 from tillwatch.sources.concurrency import concurrently
@@ -35,6 +35,12 @@ def ring_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return crews.ring_crews(current_users(shop.users), current_sessions(shop.sessions), clean_orders(shop.orders))
 
 
+def coupon_dense_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coupon farms: in each ring of coupon users, the accounts that take turns on the same few devices."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return blocks.coupon_blocks(_links(shop), clean_orders(shop.orders))
+
+
 def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared-device steps separate each account from confirmed fraud."""
     shop = Shop.from_parquet(spark, data_dir)
