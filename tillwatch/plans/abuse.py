@@ -3,8 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.detectors import coupons, payments, reconciliation, returns, traffic, values, velocity
+from tillwatch.detectors.retries import retry_patterns
+from tillwatch.detectors.segments import loss_segments
+from tillwatch.detectors.shifts import rate_regimes
 from tillwatch.risk.cleaning import clean_orders, current_sessions, current_users
-from tillwatch.risk.enrichment import categorized_lines, with_accounts, with_outcomes, with_refunds, with_shipments
+from tillwatch.risk.enrichment import (
+    categorized_lines,
+    with_accounts,
+    with_baskets,
+    with_outcomes,
+    with_refunds,
+    with_sessions,
+    with_shipments,
+)
 from tillwatch.risk.scoring import with_signals
 from tillwatch.sources.output import Output
 from tillwatch.sources.shop import Shop
@@ -30,6 +41,12 @@ def card_testing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.card_testing_bursts(clean_orders(shop.orders), shop.payments)
 
 
+def payment_sequence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recurring sequences of payment outcomes within orders, and the loss that follows them."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return retry_patterns(with_outcomes(clean_orders(shop.orders), shop.refunds, shop.shipments), shop.payments)
+
+
 def money_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that were overcharged, shipped though unpaid or cancelled, refunded too much, or lack an amount."""
     shop = Shop.from_parquet(spark, data_dir)
@@ -67,6 +84,20 @@ def weekly_entity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.entity_spikes(with_accounts(clean_orders(shop.orders), shop.users))
 
 
+def kpi_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which refund, return or coupon rates shifted for good, for the shop and each coupon and pincode."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return rate_regimes(with_outcomes(clean_orders(shop.orders), shop.refunds, shop.shipments))
+
+
+def risk_segment_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty combinations of up to three order attributes in which loss is most concentrated."""
+    shop = Shop.from_parquet(spark, data_dir)
+    orders = with_outcomes(clean_orders(shop.orders), shop.refunds, shop.shipments)
+    orders = with_accounts(with_baskets(orders, shop.items, shop.product_docs), shop.users)
+    return loss_segments(with_signals(with_sessions(orders, shop.sessions)))
+
+
 def pre_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's velocity signals: what its buyer and its device did in the 24 hours before."""
     shop = Shop.from_parquet(spark, data_dir)

@@ -10,6 +10,7 @@ from tillwatch.functions.numbers import money_total
 from tillwatch.operators.ordered import with_rank
 from tillwatch.operators.versions import first_rows
 from tillwatch.risk.cleaning import UNKNOWN
+from tillwatch.risk.scoring import USER_TYPE
 
 ENTITY_COLUMNS = {
     "coupon": "coupon_id",
@@ -137,12 +138,11 @@ def riskiest(entities: DataFrame, count: int = 50) -> DataFrame:
 
 def segments(scored: DataFrame) -> DataFrame:
     """Risk and loss by six ways of segmenting orders that have their session attached, and in total."""
-    user_type = "CASE WHEN user_id IS NULL THEN 'guest' WHEN new_user_flag = 1 THEN 'new' ELSE 'returning' END"
     values = {
         "channel_device": ("lower(channel)", "lower(device)"),
         "city_tier": ("string(city_tier)", "'all'"),
         "tier_pincode": ("string(city_tier)", "shipping_pincode"),
-        "user_type": (user_type, "'all'"),
+        "user_type": (USER_TYPE, "'all'"),
         "payment_method": ("payment_method", "'all'"),
         "category": ("top_category", "'all'"),
         "total": ("'all'", "'all'"),

@@ -15,6 +15,7 @@ POINT = 10**12
 REASONS = ("reason_1", "reason_2", "reason_3")
 SCORE_COLUMNS = ("risk_score", "risk_band", *REASONS)
 DECISION_COLUMNS = (*SCORE_COLUMNS, "recommended_action")
+USER_TYPE = "CASE WHEN user_id IS NULL THEN 'guest' WHEN new_user_flag = 1 THEN 'new' ELSE 'returning' END"
 
 _DERIVED = {"derived_by_rules": True}
 
