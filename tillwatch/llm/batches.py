@@ -1,46 +1,19 @@
 """Running NumPy code over Arrow batches of bounded size inside Spark tasks."""
 
-import io
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from uuid import uuid4
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Ragged, chunks
 from tillwatch.llm.frames import shuffle_partitions
-from tillwatch.sources.files import full_uri, write_new_file
-from tillwatch.sources.scratch import shared_folder
+from tillwatch.sources.shipping import ship_package
 
 BATCH_BYTES = 2 << 20
 
-_have_package: WeakSet[SparkContext] = WeakSet()
-
-
-def share_file(spark: SparkSession, name: str, content: bytes) -> str:
-    """Store a file for ``addFile``. It outlives scratch scopes, as executors that join later fetch it too."""
-    path = f"{shared_folder(spark)}/{uuid4().hex}-{name}"
-    write_new_file(spark, path, content)
-    return full_uri(spark, path)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Let executors import this package, whether or not it is installed there."""
-    if spark.sparkContext not in _have_package:
-        package, archive = Path(__file__).parents[1], io.BytesIO()
-        with ZipFile(archive, "w", strict_timestamps=False) as files:
-            for source in package.rglob("*.py"):
-                files.write(source, source.relative_to(package.parent))
-        spark.sparkContext.addPyFile(share_file(spark, f"{package.name}.zip", archive.getvalue()))
-        _have_package.add(spark.sparkContext)
-
 
 def _row_bytes(column: pa.Array) -> np.ndarray:
     kind = column.type
@@ -71,7 +44,7 @@ def batch_function(
                 yield compute(*(column[rows] for column in columns))
         _release_memory()
 
-    _ship_package(spark)
+    ship_package(spark)
     apply.__name__ = compute.__name__
     # Otherwise the optimizer repeats the call in each filter and function that uses its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
@@ -84,7 +57,7 @@ def map_partitions(
         yield from compute(batches)
         _release_memory()
 
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -130,5 +103,5 @@ def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], pa
         _release_memory()
         return result
 
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), key).groupBy(key).applyInArrow(apply, schema)

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Ragged, struct_of
-from tillwatch.llm.batches import BATCH_BYTES, batch_function, map_batches, share_file
+from tillwatch.llm.batches import BATCH_BYTES, batch_function, map_batches
 from tillwatch.llm.bpe import Vocabulary
 from tillwatch.llm.frames import shuffles_released, whole_text, with_fields
 from tillwatch.llm.transducer import Transducer, compile_transducer
 from tillwatch.sources.scratch import materialize, release
+from tillwatch.sources.shipping import share_file
 
 _LONGEST_LEXICON_WORD = 64
 
