@@ -39,6 +39,9 @@ def found_in(scanner: SecretScanner, text: str) -> list[tuple[str, str]]:
         (f"{'ab1' * 8}g{'a' * 23}", [("hex", "ab1" * 8)]),
         (f"secret={'ab1' * 8}", [("assign", "ab1" * 8), ("hex", "ab1" * 8)]),
         (f"use {KEY}. apikey={KEY}", [("random", KEY), ("assign", KEY)]),
+        (f"{ACCESS}/{KEY}", [("access", ACCESS), ("random", f"/{KEY}")]),
+        (f"{KEY}{'ab1' * 8}{KEY}", [("random", KEY), ("hex", "ab1" * 8), ("random", KEY)]),
+        (f"AWS_XZQ_SESSION_ACCESS_TOKEN={KEY}", [("assign", KEY)]),
     ],
 )
 def test_patterns_and_their_order(scanner, text, expected):
@@ -52,6 +55,12 @@ def test_random_keys_are_found_without_any_pattern(scanner, letters):
     assert sum(found_in(scanner, f"with {key} in it") == [("random", key)] for key in keys) >= 490
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+def test_random_letters_of_one_case_do_not_pass_for_a_name(scanner, letters):
+    keys = ["".join(random.Random(seed).choices(letters, k=32)) for seed in range(400)]
+    assert sum(found_in(scanner, f"with {key} in it") == [("random", key)] for key in keys) >= 380
+
+
 def test_digests_identifiers_and_long_words_are_not_random(scanner):
     harmless = [
         hashlib.sha256(b"x").hexdigest().upper(),

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
@@ -42,6 +41,8 @@ _KNOWN = re.compile(
 _ANNOUNCED = re.compile(r"""(?:(?:md5|sha-?\d+|checksum|digest|etag)["']?[ :=]+["']?|;base64,)\Z""", re.IGNORECASE)
 # One part of a name or path: a word, a number or both, or words in camel case.
 _NAME_PART = re.compile(r"[A-Z]*\d*|\d+[A-Za-z]{1,2}\d*|[A-Z]?[a-z]*\d*(?:[A-Z]{1,5}[a-z]{2,}\d*)*[A-Z]{0,4}")
+# A shorter part may be an abbreviation, which takes as many tokens as a random string does.
+_LONG_PART = 16
 _SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -49,8 +50,9 @@ class SecretScanner:
     """Finds the ``PATTERNS``, and strings that take suspiciously many tokens.
 
     A vocabulary spends a token on about four characters of prose or code, but on less than two of a random string. A
-    run of at least ``min_length`` key characters is ``random`` if it has fewer than ``max_chars_per_token`` under the
-    ranks in ``vocabulary_path``, overlaps no pattern's match, and is no known digest or identifier.
+    run of at least ``min_length`` key characters outside the patterns' matches is ``random`` if it has fewer than
+    ``max_chars_per_token`` under the ranks in ``vocabulary_path``, and is no known digest or identifier. An identifier
+    consists of parts that are shaped like names, the long ones of which also tokenize like words.
     """
 
     def __init__(self, vocabulary_path: str, min_length: int = 20, max_chars_per_token: float = 1.9) -> None:
@@ -64,13 +66,18 @@ class SecretScanner:
         ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
         return tiktoken.Encoding("secret-scan", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def _is_random(self, run: str) -> bool:
-        if _KNOWN.fullmatch(run) or all(map(_NAME_PART.fullmatch, re.split("[+/_=-]", run))):
-            return False
+    def _takes_many_tokens(self, run: str) -> bool:
         # Merging is slow on very long pieces, and a cut now and then hardly changes the ratio.
         tokens = sum(len(self._encoding.encode_ordinary(run[at : at + 1024])) for at in range(0, len(run), 1024))
         return len(run) < self.max_chars_per_token * tokens
 
+    def _is_name_part(self, part: str) -> bool:
+        return bool(_NAME_PART.fullmatch(part)) and (len(part) < _LONG_PART or not self._takes_many_tokens(part))
+
+    def _is_random(self, run: str) -> bool:
+        is_public = _KNOWN.fullmatch(run) or all(map(self._is_name_part, re.split("[+/_=-]", run)))
+        return not is_public and self._takes_many_tokens(run)
+
     def find(self, text: str) -> list[tuple[str, int, int]]:
         """The kind, start and end of each secret, ordered by start and then by kind as listed."""
         found = [
@@ -79,13 +86,12 @@ class SecretScanner:
             for match in _MATCHERS[kind].finditer(text)
             if len(match[1]) >= shortest
         ]
-        taken = np.zeros(len(text), bool)
-        for _, start, end in found:
-            taken[start:end] = True
-        for start, end in map(re.Match.span, self._candidate.finditer(text)):
-            is_new = not taken[start:end].any() and not _ANNOUNCED.search(text, max(0, start - 16), start)
-            if is_new and self._is_random(text[start:end]):
-                found.append((RANDOM, start, end))
+        done = 0
+        for matched, until in [*sorted(secret[1:] for secret in found), (len(text), len(text))]:
+            for start, end in map(re.Match.span, self._candidate.finditer(text, done, matched)):
+                if not _ANNOUNCED.search(text, max(0, start - 16), start) and self._is_random(text[start:end]):
+                    found.append((RANDOM, start, end))
+            done = max(done, until)
         return sorted(found, key=lambda secret: secret[1])
 
     def find_all(self, texts: pa.Array) -> Iterator[list[tuple[str, int, int]]]:
@@ -113,7 +119,8 @@ def with_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, mask: str = "[REDACTED]") -> DataFrame:
     """Replace each secret in ``text`` by ``mask``, overlapping ones together.
 
-    A changed text's ``n_chars`` is corrected, if there is such a column. All else stays as it is, nulls too.
+    A changed text's ``n_chars`` is corrected, if there is such a column. All else stays as it is, nulls too. Every row
+    is scanned on its own and in full, however long, so repeated rows stay repeated. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(scanner)
 
