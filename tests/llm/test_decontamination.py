@@ -62,6 +62,13 @@ def test_overlap_equals_a_direct_search(spark, block_bytes):
     assert [rows[doc_id][1:] for doc_id in range(len(texts))] == [plain_overlap(text, items, 6) for text in texts]
 
 
+def test_a_benchmark_of_many_blocks_takes_one_lazy_pass_over_the_corpus(spark, small_dir, capsys):
+    docs, items = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    found = with_benchmark_overlap(docs, items, block_bytes=2000)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1 and found.inputFiles() == docs.inputFiles()
+
+
 def test_overlapping_occurrences_are_cut_as_one_span(spark):
     docs = documents(spark, ["é: one TWO, three four! Then two three four.", "two three", None])
     clashing = docs.withColumns(dict.fromkeys(["spans", "item_ids"], F.lit(1)))

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from posixpath import basename
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Ragged, offsets_of, ranges, struct_of
 from tillwatch.llm.batches import batch_function
 from tillwatch.llm.fm_index import FMIndex
-from tillwatch.llm.frames import unused_name, whole_text, with_fields
+from tillwatch.llm.frames import whole_text, with_fields
 from tillwatch.llm.spans import SPANS_TYPE, Spans
 from tillwatch.llm.words import words_between
-from tillwatch.sources.scratch import materialize, release
+from tillwatch.sources.scratch import materialize_measuring, release
+from tillwatch.sources.shipping import share_file
 
 SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
@@ -47,10 +51,22 @@ class _Phrases:
         owners = np.repeat(np.arange(len(sequence)), windows)
         return cls(item_ids, words, sequence.values, owners, ranges(sequence.offsets[:-1], windows), lengths[owners])
 
+    def to_bytes(self) -> bytes:
+        """An Arrow file of one row, with a list for each field."""
+        row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in vars(self).items()})
+        with pa.ipc.new_file(content := pa.BufferOutputStream(), row.schema) as file:
+            file.write(row)
+        return content.getvalue().to_pybytes()
 
-def _occurrences(words: pa.Array, shard: Ragged, phrases: _Phrases) -> tuple[Spans, Ragged]:
+    @classmethod
+    def mapped(cls, path: str) -> _Phrases:
+        """What ``to_bytes`` wrote, without a copy, so that all workers of a machine share its pages."""
+        item_ids, words, *numbers = (own.flatten() for own in pa.ipc.open_file(pa.memory_map(path)).get_batch(0))
+        return cls(item_ids, words, *(own.to_numpy() for own in numbers))
+
+
+def _occurrences(index: FMIndex, words: pa.Array, shard: Ragged, phrases: _Phrases) -> tuple[Spans, Ragged]:
     """Where phrases occur in a shard, counted in its words, and each document's items."""
-    index = FMIndex(np.insert(shard.values + _FIRST_WORD, shard.offsets[1:], _BETWEEN_DOCUMENTS))
     numbers = pc.index_in(words, phrases.words).fill_null(len(phrases.words)).to_numpy()
     symbol_of = np.zeros(len(phrases.words) + 1, np.int64)
     symbol_of[numbers] = _FIRST_WORD + np.arange(len(words))
@@ -74,12 +90,20 @@ def _occurrences(words: pa.Array, shard: Ragged, phrases: _Phrases) -> tuple[Spa
     return Spans(documents, first_words, first_words + lengths[located.owners]), items_of
 
 
-def _search_shard(texts: pa.Array, earlier: Spans, phrases: _Phrases) -> pa.StructArray:
+def _search_shard(texts: pa.Array, blocks: Iterable[_Phrases]) -> pa.StructArray:
     words = words_between(texts, _SEPARATORS)
     distinct, shard = words.distinct()
-    hits, items = _occurrences(distinct, shard, phrases)
-    base = words.texts.offsets[hits.owners]
-    spans = (earlier + Spans(hits.owners, words.starts[hits.starts] - base, words.ends[hits.ends - 1] - base)).merged()
+    index = FMIndex(np.insert(shard.values + _FIRST_WORD, shard.offsets[1:], _BETWEEN_DOCUMENTS))
+    spans, item_ids, holders = Spans(*np.zeros((3, 0), np.int64)), [], []
+    for phrases in blocks:
+        hits, items = _occurrences(index, distinct, shard, phrases)
+        base = words.texts.offsets[hits.owners]
+        found = Spans(hits.owners, words.starts[hits.starts] - base, words.ends[hits.ends - 1] - base)
+        spans = (spans + found).merged()
+        item_ids.append(phrases.item_ids.take(items.values))
+        holders.append(items.owners)
+    item_ids = pa.concat_arrays(item_ids)
+    items = Ragged.of_owners(np.arange(len(item_ids)), np.concatenate(holders), len(texts))
     base = words.texts.offsets[spans.owners]
     words_inside = np.searchsorted(words.starts, base + spans.ends) - np.searchsorted(words.starts, base + spans.starts)
     n_hit = spans.per_text(words_inside, len(texts)).sums()
@@ -87,39 +111,34 @@ def _search_shard(texts: pa.Array, earlier: Spans, phrases: _Phrases) -> pa.Stru
     return struct_of(
         n_words=shard.lengths,
         n_hit=n_hit,
-        item_ids=pa.ListArray.from_arrays(pa.array(items.offsets, pa.int32()), phrases.item_ids.take(items.values)),
+        item_ids=pa.ListArray.from_arrays(pa.array(items.offsets, pa.int32()), item_ids.take(items.values)),
         spans=spans.to_lists(len(texts)),
         clean_text=pc.if_else(n_hit > 0, remains, None),
     )
 
 
-def _block_findings(items: DataFrame, earlier_spans: Column, window_words: int, shard_bytes: int) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(_Phrases.of(items.toArrow(), window_words))
+def _shared_blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> list[str]:
+    """Send the benchmark's phrases to the executors in files, collecting one block at a time, and give their names."""
+    spark, items = benchmark.sparkSession, benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
+    items, size = materialize_measuring(items, "benchmark", F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))
+    blocks, names = math.ceil((size or 1) / block_bytes), []
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        path = share_file(spark, "phrases.arrow", _Phrases.of(own, window_words).to_bytes())
+        spark.sparkContext.addFile(path)
+        names.append(basename(path))
+    release(items)
+    return names
 
-    def search_shard(texts: pa.Array, earlier: pa.ListArray) -> pa.Array:
-        return _search_shard(texts, Spans.from_lists(earlier), shared.value)
 
-    return batch_function(items.sparkSession, search_shard, _FINDINGS, shard_bytes)(whole_text(), earlier_spans)
+def _findings(benchmark: DataFrame, window_words: int, shard_bytes: int, block_bytes: int) -> Column:
+    """What each row's ``text`` shares with a benchmark, as one struct."""
+    files = _shared_blocks(benchmark, window_words, block_bytes)
 
+    def search_shard(texts: pa.Array) -> pa.Array:
+        return _search_shard(texts, (_Phrases.mapped(SparkFiles.get(name)) for name in files))
 
-def _with_findings(
-    docs: DataFrame, name: str, benchmark: DataFrame, window_words: int, shard_bytes: int, block_bytes: int
-) -> DataFrame:
-    """Add the findings of all blocks of the benchmark as one struct."""
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    blocks, so_far, latest = math.ceil(size / block_bytes), F.col(name), unused_name()
-    rows = stored = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for block in range(blocks):
-        if block:
-            rows = materialize(rows, "benchmark-overlap")
-            release(stored)
-            stored = rows
-        own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = rows.withColumn(latest, _block_findings(own_items, so_far["spans"], window_words, shard_bytes))
-        item_ids = F.array_union(F.col(latest)["item_ids"], F.coalesce(so_far["item_ids"], F.array()))
-        rows = rows.withColumn(name, F.col(latest).withField("item_ids", item_ids)).drop(latest)
-    return rows
+    return batch_function(benchmark.sparkSession, search_shard, _FINDINGS, shard_bytes)(whole_text())
 
 
 def with_benchmark_overlap(
@@ -136,21 +155,18 @@ def with_benchmark_overlap(
     ``n_hit``, the words inside any occurrence of a phrase; ``item_ids``, as sorted strings; ``spans``, the merged byte
     ranges of the occurrences; and ``clean_text``, the text without them. They replace columns of those names.
 
-    Tasks index their documents in shards of about ``shard_bytes``, so nothing is shuffled. The benchmark is measured
-    and broadcast in blocks of about ``block_bytes``, with one pass over the corpus per block.
+    Tasks index their documents in shards of about ``shard_bytes``, so nothing is shuffled. The corpus is read and
+    indexed once. The benchmark passes through each index in blocks of about ``block_bytes``, from memory-mapped files.
 
     Every row is searched on its own, whatever its id, and in full, however long. Null and empty texts have no words and
     stay as they are. Items without words match nothing. A repeated item id is listed once; an item without an id hits,
     but isn't listed. An empty benchmark hits nothing, and an empty table stays empty.
     """
-    name = unused_name()
-    rows = _with_findings(docs, name, benchmark, window_words, shard_bytes, block_bytes)
-    tidied = {"item_ids": F.sort_array(F.array_compact("item_ids")), "clean_text": F.coalesce("clean_text", "text")}
-    return with_fields(rows, F.col(name)).drop(name).withColumns(tidied)
+    item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
+    tidied = {"item_ids": item_ids, "clean_text": F.coalesce("clean_text", "text")}
+    return with_fields(docs, _findings(benchmark, window_words, shard_bytes, block_bytes)).withColumns(tidied)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows in which ``with_benchmark_overlap`` finds nothing, with their columns as they are."""
-    name = unused_name()
-    rows = _with_findings(docs, name, benchmark, window_words, SHARD_BYTES, BLOCK_BYTES)
-    return rows.where(F.col(name)["n_hit"] == 0).drop(name)
+    return docs.where(_findings(benchmark, window_words, SHARD_BYTES, BLOCK_BYTES)["n_hit"] == 0)
