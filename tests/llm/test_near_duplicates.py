@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, plain_near_duplicates, prose
+from tillwatch.llm import near_duplicates
 from tillwatch.llm.arrays import Ragged, mix, ranges
 from tillwatch.llm.hyperminhash import band_keys, estimate_jaccard, expected_collisions, sketch
 from tillwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -60,6 +61,25 @@ def test_classes_equal_those_of_all_pairs(sharded, shingle_words, percent, block
     assert by_id(rows) == plain_near_duplicates(dict(zip(ids, texts)), shingle_words, percent)
 
 
+def test_pages_of_one_template_are_not_paired_with_each_other_and_no_link_is_lost(spark, monkeypatch):
+    chance, seated, seats = random.Random(2), [], near_duplicates._seats
+    template = prose(chance, 200)
+    pages = [template + prose(chance, chance.randint(30, 60)) for _ in range(900)]
+    # Short pages link with the shorter of the others, and near copies with their originals.
+    pages += [template + prose(chance, own) for own in (17, 18)] + [page[:-1] for page in pages[:20]]
+    texts = list(map(" ".join, pages))
+
+    def counted_seats(members, block_size):
+        seated.append(seats(members, block_size).count() / members.count())
+        return seats(members, block_size)
+
+    monkeypatch.setattr(near_duplicates, "_seats", counted_seats)
+    rows = near_duplicate_classes(documents(spark, texts), 4, 0.8, block_size=16)
+    assert by_id(rows) == plain_near_duplicates(dict(enumerate(texts)), 4)
+    # Pairing all 300 or so pages of a bucket would seat each in about 19 tiles.
+    assert seated[1] < 3
+
+
 def test_dropping_at_the_threshold_with_repeated_and_missing_ids_and_clashing_columns(spark):
     # The second text shares 4 of 5 shingles with the first, and the fourth 3 of 4 with the third.
     texts = ["a b c d e f g h", "a b c d e f g h i", "k l m n o p q", "k l m n o p q r", "old", *["young"] * 3]

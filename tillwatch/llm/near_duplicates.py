@@ -5,7 +5,8 @@ agrees. Listing a bucket's pairs would be quadratic in a large group of near cop
 
 1. Each member is compared with its bucket's smallest document only. That already joins groups of near copies.
 2. In buckets that still hold several components, all pairs from different components are compared, so that no link
-   is lost.
+   is lost. Pages made from one template fill such buckets without being duplicates. Two that each have too many
+   shingles of their own can't be linked, and are not paired.
 
 Either way a bucket is cut into tiles of bounded size, and pairs exist only inside a task. Sketches rule out most
 members of a tile; texts are fetched for the rest, and only enough confirmed links to span them come out.
@@ -45,12 +46,14 @@ from tillwatch.llm.frames import (
 from tillwatch.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, shingle_sets, sketch
 from tillwatch.operators.graph import components_of
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.scratch import materialize, materialize_result, release
+from tillwatch.sources.scratch import materialize, materialize_measuring, materialize_result, release
 
 # The most that a pair right at the threshold may risk of sharing no band.
 _MISS_CHANCE = 1e-5
 # A document with more shingles takes up several places in a block, so that a tile's texts fit in memory.
 _SHINGLES_PER_PLACE = 2048
+# Among up to so many components, comparing sketches is cheaper than shuffling shingles to rule pairs out.
+_FEW_COMPONENTS = 64
 _TILE = ["bucket", "band", "low_block", "high_block"]
 
 
@@ -195,6 +198,42 @@ def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFram
     return lookup(rows, labels, column).withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def _with_loners_as_one(members: DataFrame, docs: DataFrame, criterion: _Criterion) -> DataFrame:
+    """Give one label to components that are proven not to link with each other, so that no tile pairs them.
+
+    The smaller set of a link shares at least as much as it would need with a set of its own size. A document that has
+    fewer shingles in all other components together can only be the larger one, so no two such documents are linked.
+    """
+
+    def list_shingles(doc_ids: pa.Array, components: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        sets = shingle_sets(texts, criterion.shingle_words)
+        columns = [doc_ids.take(sets.owners), components.take(sets.owners), sets.values.view(np.int64)]
+        yield pa.record_batch(columns, names=["doc_id", "component", "shingle"])
+
+    mixed = members.groupBy("bucket").agg(F.count_distinct("component").alias("parts"))
+    suspects = lookup(members, mixed.where(F.col("parts") > _FEW_COMPONENTS).select("bucket"), "bucket", "left_semi")
+    suspects, any_found = materialize_measuring(suspects, "mixed-buckets", F.count("*"))
+    if not any_found:
+        return members
+    ids = stored_for_join(suspects.select("doc_id", "component").distinct(), "suspects")
+    texts = lookup(ids, docs, "doc_id", "inner")
+    shingles = map_batches(texts, list_shingles, "doc_id long, component long, shingle long")
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared")).where("is_shared")
+    shared, size = F.count("is_shared"), F.count("*")
+    loners = (
+        lookup(shingles, spread, "shingle")
+        .groupBy("component", "doc_id")
+        .agg(criterion.is_met(shared, 2 * size - shared).alias("could_link"))
+        .groupBy("component")
+        .agg(F.expr("NOT bool_or(could_link) AS is_loner"))
+    )
+    loners, label = materialize_measuring(loners.where("is_loner"), "loners", F.min("component"))
+    as_one = F.when(F.col("is_loner"), label).otherwise(F.col("component"))
+    relabelled = lookup(suspects, loners, "component").withColumn("component", as_one).drop("is_loner")
+    others = lookup(members, suspects.select("bucket").distinct(), "bucket", "left_anti")
+    return materialize(relabelled.unionByName(others), "band-components")
+
+
 def _classes_of_sets(sets: DataFrame, docs: DataFrame, criterion: _Criterion, block_size: int) -> DataFrame:
     """The ``component_id`` of each set's ``digest``."""
     members = sets.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
@@ -210,7 +249,7 @@ def _classes_of_sets(sets: DataFrame, docs: DataFrame, criterion: _Criterion, bl
 
     crowded = followers.where("size > 2").selectExpr("bucket", "band", "doc_id", "n_shingles", "doc_id AS component")
     crowded = materialize(_relabelled(crowded, "component", first), "band-components")
-    links = _links(crowded, sets, docs, criterion, block_size)
+    links = _links(_with_loners_as_one(crowded, docs, criterion), sets, docs, criterion, block_size)
     second = components_of(_relabelled(_relabelled(links, "high", first), "low", first))
     release(followers, stars, crowded)
     classes = sets.selectExpr("digest", "doc_id AS component_id")
