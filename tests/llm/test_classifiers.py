@@ -1,16 +1,19 @@
 """The toxicity and language models on small corpora whose rules are known. All texts are made up for the tests."""
 
+import math
 import random
-from itertools import product
+from collections import Counter
+from itertools import combinations, product
 from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tillwatch.llm.language import train_language_model, with_language
-from tillwatch.llm.toxicity import drop_toxic, train_toxicity_model, with_toxicity
+from tillwatch.llm.toxicity import ToxicityModel, _known_terms, drop_toxic, train_toxicity_model, with_toxicity
 
 # Each of two words is an insult beside one of two invented groups, and harmless beside the other.
 PAIRS = list(product(["slimy", "rusty", ""], ["zorbians", "quellites", ""]))
@@ -56,9 +59,11 @@ def test_words_that_say_nothing_alone_are_learned_in_pairs(spark):
     assert scores == pytest.approx([float(pair in INSULTS) for pair in pairs], abs=0.1)
 
 
-def test_a_pair_is_learned_though_a_thousand_words_are_commoner_than_its_group(spark):
+@pytest.mark.parametrize("examples_per_group", [120, 36])
+def test_a_pair_is_learned_though_a_thousand_words_are_commoner_than_its_group(spark, examples_per_group):
     chance, pairs = random.Random(6), [pair for pair in PAIRS if all(pair)]
-    common, mentions = [f"{number:03}" for number in range(1000)], pairs * 60 + [("slimy", ""), ("rusty", "")] * 600
+    common = [f"{number:03}" for number in range(1000)]
+    mentions = pairs * (examples_per_group // 2) + [("slimy", ""), ("rusty", "")] * 600
     texts = [" ".join([*chance.sample(common, 200), *pair]) for pair in mentions]
     # Half of all texts are toxic, as are half of those that name either group.
     verdicts = [(doc_id, int(pair in {*INSULTS, ("slimy", "")})) for doc_id, pair in enumerate(mentions)]
@@ -66,6 +71,44 @@ def test_a_pair_is_learned_though_a_thousand_words_are_commoner_than_its_group(s
     assert flagged_pairs(model) & set(pairs) == INSULTS
 
 
+def test_a_pair_counts_in_full_beside_sixty_other_known_words(spark):
+    chance, pairs = random.Random(8), [pair for pair in PAIRS if all(pair)]
+    leaning = [[f"{kind}{number:02}" for number in range(30)] for kind in "ab"]
+    kinds = [int(pair in INSULTS) for pair in pairs] * 1000
+    texts = [
+        " ".join([*pair, *chance.sample(leaning[kind], 3), *chance.sample(leaning[1 - kind], 1)])
+        for pair, kind in zip(pairs * 1000, kinds)
+    ]
+    model = train_toxicity_model(documents(spark, texts), labels(spark, list(enumerate(kinds))))
+    padded = pa.array([" ".join([word, *leaning[0], *leaning[1], group]) for word, group in pairs])
+    assert _known_terms(padded, model.terms).lengths.min() >= 62
+    assert model.scores(padded) == pytest.approx(kinds[:4], abs=0.2)
+
+
+def test_scores_equal_a_double_loop_over_all_pairs_of_terms(toxicity_model):
+    chance, terms = np.random.default_rng(0), toxicity_model.terms
+    weights, *factors = chance.normal(0, 0.2, (4, len(terms)))
+    model, texts = ToxicityModel(terms, np.array([-1.0]), weights, np.array(factors)), pa.array(map(" ".join, PAIRS))
+    for row, score in enumerate(model.scores(texts)):
+        own = _known_terms(texts, terms)[row]
+        paired = sum(model.factors[:, one] @ model.factors[:, other] for one, other in combinations(own, 2))
+        assert score == pytest.approx(1 / (1 + math.exp(1 - weights[own].sum() - paired)))
+
+
+def test_the_examples_keep_to_their_bytes_and_a_larger_text_blocks_none(spark):
+    texts, kinds = [f"{word} {number:03}" for number in range(100) for word in ("sweet", "slimy")], [0, 1] * 100
+    docs, verdicts = documents(spark, [*texts, "x" * 999]), labels(spark, list(enumerate([*kinds, 1])))
+    by_bytes = train_toxicity_model(docs, verdicts, max_bytes=9 * 40 + 8)
+    assert len(by_bytes.terms) and by_bytes.weights.max() < train_toxicity_model(docs, verdicts).weights.max()
+    assert not len(train_toxicity_model(docs, verdicts, max_bytes=9 * 7).terms)
+
+
+def test_a_text_labelled_both_ways_or_toxic_in_half_its_copies_is_toxic(spark):
+    docs = documents(spark, ["one", "two", "two"])
+    model = train_toxicity_model(docs, labels(spark, [(0, 0), (0, 1), (1, 0), (2, 1)]))
+    assert np.exp(model.bias) == pytest.approx((2 + 0.5) / (0 + 1))
+
+
 @pytest.mark.parametrize(("vocabulary", "copies"), [(3000, 0), (200, 1000)])
 def test_every_toxic_word_is_learned_however_many_there_are_and_whatever_is_copied(spark, vocabulary, copies):
     chance = random.Random(5)
@@ -131,9 +174,13 @@ def language_model(spark):
     return train_language_model(labelled(spark, rows).withColumn("word", F.lit(1)))
 
 
-@pytest.mark.parametrize(
-    ("text", "language", "reason"),
-    [
+def identified(spark, texts: list, model) -> list[tuple[str, float]]:
+    rows = by_id(with_language(documents(spark, texts), model))
+    return [rows[doc_id][2:] for doc_id in range(len(texts))]
+
+
+def test_backoff(spark, language_model):
+    texts, languages, reasons = zip(
         ("abcabcabc", "öö", "a known word outweighs its letters"),
         ("abcabcabcabc", "aa", "an unknown word goes by its n-grams"),
         ("ÖXÖXÖXÖXÖ", "öö", "case is ignored"),
@@ -141,11 +188,39 @@ def language_model(spark):
         ("mqrm", "qq", "two letters are known"),
         ("möm", "öö", "one letter is known"),
         ("жжж", "aa", "nothing is known, so the largest language wins"),
-        ("12 - 3 👩", "und", "there is no letter"),
-    ],
-)
-def test_backoff(language_model, text, language, reason):
-    assert language_model.predict(pa.array([text]))[0]["lang_pred"].as_py() == language, reason
+        ("\u0301 12\u0301 - 3 👩", "und", "there is no letter"),
+    )
+    found = [language for language, _ in identified(spark, texts, language_model)]
+    assert dict(zip(reasons, found)) == dict(zip(reasons, languages))
+
+
+def test_verdicts_equal_those_of_plain_dictionaries(spark):
+    def features(word: str, length: int) -> list[str]:
+        padded = f" {word} " if length > 1 else word
+        return [padded[at : at + length] for at in range(len(padded) - length + 1)] if length else [word]
+
+    chance, lengths = random.Random(9), (0, 5, 4, 3, 2, 1)
+    corpus = {"aa": prose(chance, 900, "abcd"), "bb": prose(chance, 600, "cdeé"), "cc": prose(chance, 50, "aef")}
+    tables = {n: [Counter(f for word in own for f in features(word, n)) for own in corpus.values()] for n in lengths}
+    unseen = len(corpus) * len(lengths) / 5_000_000 / 10
+
+    def word_scores(word: str) -> list[float]:
+        for length in lengths:
+            if known := [f for f in features(word, length) if any(f in table for table in tables[length])]:
+                return [np.log([table[f] / table.total() or unseen for f in known]).mean() for table in tables[length]]
+        return [0] * len(corpus)
+
+    texts = [prose(chance, chance.randint(1, 4), "abcdeéfxyz") for _ in range(300)]
+    model = train_language_model(labelled(spark, [(name, " ".join(own)) for name, own in corpus.items()]), 5, 60)
+    for words, (language, score) in zip(texts, identified(spark, list(map(" ".join, texts)), model)):
+        odds = np.exp(np.sum(list(map(word_scores, words)), axis=0) / len(words) ** 0.5)
+        assert (language, score) == (list(corpus)[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-5))
+
+
+def test_words_that_differ_only_in_their_marks_are_told_apart(spark):
+    words = {"aa": "हिन्दी भाषा", "bb": "हुन्दू भीषे", "cc": "re\u0301sume\u0301", "dd": "re\u0300sume\u0300"}
+    found = identified(spark, list(words.values()), train_language_model(labelled(spark, list(words.items()))))
+    assert [language for language, score in found if score > 0.99] == list(words)
 
 
 def test_odd_rows_are_identified_in_full(spark, language_model):
@@ -160,7 +235,7 @@ def test_odd_rows_are_identified_in_full(spark, language_model):
 
 def test_language_model_keeps_to_its_size(spark):
     corpus = labelled(spark, [(name, " ".join(prose(random.Random(name), 5000))) for name in ("aa", "bb")])
-    assert 0 < len(train_language_model(corpus, max_entries=1000).gains) <= 1000
+    assert 0 < len(train_language_model(corpus, max_entries=1000).common.gains) <= 1000
 
 
 def test_rare_words_stay_known_in_a_model_too_large_for_memory(spark):

@@ -1,11 +1,12 @@
 """Language identification by words, backing off to ever shorter character n-grams for unknown ones.
 
 The method follows Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for Language Identification",
-2016.
+2016. The model keeps every word and n-gram, so it is a table that grows with the corpus. The commonest words are also
+broadcast, and score most of a text where it is read. Its other words are joined to the table.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import Ragged, changes, mix, ranges, run_offsets, struct_of
 from tillwatch.llm.batches import BATCH_BYTES, batch_function, map_batches
 from tillwatch.llm.frames import shuffles_released, unused_name, whole_text, with_fields
-from tillwatch.llm.words import LETTER, character_classes, span_hashes, split_words, string_hashes
+from tillwatch.llm.words import LETTER, span_hashes, string_hashes, written_words
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.scratch import materialize, release
+from tillwatch.operators.unions import union_all
+from tillwatch.sources.scratch import materialize, materialize_measuring, materialize_result, release
 
 UNDETERMINED = "und"
 
@@ -29,13 +31,14 @@ _WHOLE_WORD = 0
 _UNSEEN_FACTOR = 10
 # A small corpus shows nothing rare, so its frequency tables together count as at least this many occurrences for that.
 _LEAST_OCCURRENCES = 5_000_000
+# Every gain is a float above 2, and so a whole number of these.
+_GAIN_UNITS = 1 << 22
 _VERDICT = "lang_pred string, lang_score double"
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The different runs of letters in lower case, and each text as positions in them."""
-    lowered = Ragged.from_strings(pc.utf8_lower(texts))
-    return split_words(lowered, character_classes(lowered) == LETTER).distinct()
+    return written_words(texts, LETTER).distinct()
 
 
 def _features(words: pa.Array, length: int) -> Ragged:
@@ -62,47 +65,35 @@ def _verdicts(languages: list[str], totals: np.ndarray, n_words: np.ndarray) ->
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """For each known word and n-gram, the languages that use it and its log frequency there above that of the unseen.
-
-    ``languages`` are ordered by their amount of training text, the most first. A model too large for memory holds just
-    its commonest words in the arrays, and has every ``feature`` with its ``gains`` by language in ``table``.
-    """
+class _CommonWords:
+    """For each of some words' ``hashes``, the numbers of the languages that are its ``users``, and its ``gains``."""
 
-    languages: list[str]
-    longest_ngram: int
-    features: pd.Index
+    hashes: pd.Index
     users: Ragged
     gains: np.ndarray
-    table: DataFrame | None = None
-
-    def word_scores(self, words: pa.Array) -> np.ndarray:
-        """Per language and word, the mean gain of its known features of the first kind of which any is known."""
-        scores, unknown = np.zeros((len(self.languages), len(words)), np.float32), np.arange(len(words))
-        for length in (_WHOLE_WORD, *range(self.longest_ngram, 0, -1)):
-            features = _features(words.take(unknown), length)
-            rows = self.features.get_indexer(features.values)
-            rows, owners = rows[rows >= 0], features.owners[rows >= 0]
-            known = np.bincount(owners, minlength=len(unknown))
-            counts = self.users.offsets[rows + 1] - self.users.offsets[rows]
-            entries, owners = ranges(self.users.offsets[rows], counts), np.repeat(owners, counts)
-            cells = self.users.values[entries] * np.int64(len(words)) + unknown[owners]
-            np.add.at(scores.ravel(), cells, (self.gains[entries] / known[owners]).astype(np.float32))
-            unknown = unknown[known == 0]
+
+    def scores(self, rows: np.ndarray, languages: int) -> np.ndarray:
+        """Per language, the gain of the word in each of some rows; 0 for the row -1."""
+        scores, known = np.zeros((languages, len(rows))), np.flatnonzero(rows >= 0)
+        starts = self.users.offsets[rows[known]]
+        counts = self.users.offsets[rows[known] + 1] - starts
+        entries = ranges(starts, counts)
+        scores[self.users.values[entries], np.repeat(known, counts)] = self.gains[entries]
         return scores
 
-    def text_scores(self, words: pa.Array, sequence: Ragged) -> np.ndarray:
-        """Per language and text, the sum of the scores of the ``words`` at its positions."""
-        by_language = (scores.astype(np.float64)[sequence.values] for scores in self.word_scores(words))
-        return np.stack([Ragged(scores, sequence.offsets).sums() for scores in by_language])
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        if self.table is not None:
-            raise ValueError("this model is held in a table, so use with_language")
-        if not self.languages:
-            return struct_of(lang_pred=pa.repeat(UNDETERMINED, len(texts)), lang_score=np.zeros(len(texts)))
-        words, sequence = _words(texts)
-        return _verdicts(self.languages, self.text_scores(words, sequence), sequence.lengths)
+@dataclass(frozen=True)
+class LanguageModel:
+    """A stored ``table`` of each known word or n-gram, as a hashed ``feature``, and its ``gains`` by language.
+
+    A gain is the log frequency in a language above that of the unseen. ``languages`` are ordered by their amount of
+    training text, the most first.
+    """
+
+    languages: list[str]
+    longest_ngram: int
+    table: DataFrame
+    common: _CommonWords
 
 
 def _feature_counts(labelled: DataFrame, longest_ngram: int) -> DataFrame:
@@ -133,50 +124,48 @@ def _feature_counts(labelled: DataFrame, longest_ngram: int) -> DataFrame:
     return features.groupBy("lang", "length", "feature").agg(total)
 
 
-def _commonest_words(counts: DataFrame, max_entries: int) -> DataFrame:
-    """The ``feature`` of the most used words, which together have at most ``max_entries`` rows in ``counts``."""
-    words = counts.where(F.col("length") == _WHOLE_WORD).groupBy("feature")
-    words = words.agg(F.sum("occurrences").alias("uses"), F.count("*").alias("entries"))
-    histogram = sorted(words.groupBy("uses").sum("entries").collect(), reverse=True)
+def _common_words(table: DataFrame, languages: list[str], max_entries: int) -> _CommonWords:
+    """The most used words, which together have at most ``max_entries`` gains."""
+    histogram = sorted(table.where("uses > 0").groupBy("uses").agg(F.sum(F.size("gains"))).collect(), reverse=True)
     sizes = accumulate(entries for _, entries in histogram)
     too_rare = next((row.uses for row, size in zip(histogram, sizes) if size > max_entries), 0)
-    return words.where(F.col("uses") > too_rare).select("feature")
+    entries = table.where(F.col("uses") > too_rare).select("feature", F.explode("gains")).toArrow().sort_by("feature")
+    hashes = entries["feature"].to_numpy()
+    offsets = run_offsets(changes(hashes))
+    users = Ragged(pc.index_in(entries["key"], pa.array(languages, pa.string())).to_numpy(), offsets)
+    return _CommonWords(pd.Index(hashes[offsets[:-1]]), users, entries["value"].to_numpy())
 
 
-def train_language_model(labelled: DataFrame, longest_ngram: int = 5, max_entries: int = 5_000_000) -> LanguageModel:
-    """Count the words and n-grams of every ``text`` that has a ``lang``; repeated rows count each time.
+def train_language_model(labelled: DataFrame, longest_ngram: int = 5, max_entries: int = 1_000_000) -> LanguageModel:
+    """Count the words and n-grams of every ``text`` that has a ``lang``, and keep them all, however rare.
 
-    The model keeps them all, however rare. With more than ``max_entries`` it is held in a scratch table, and only the
-    commonest words are in memory too. That changes the cost of using it, and results only by rounding.
+    ``max_entries`` bounds what is broadcast, which changes the cost of using the model but not its results. Texts are
+    used in full, however long. Null and empty ones teach nothing, and repeated rows count each time. An empty table
+    gives a model without languages. Other columns are ignored.
     """
     with shuffles_released(labelled.sparkSession):
         counts = materialize(_feature_counts(labelled, longest_ngram), "language-counts")
-    measures = map(F.expr, ["sum(occurrences) AS total", "min(occurrences) AS least", "count(*) AS entries"])
-    totals = counts.groupBy("lang", "length").agg(*measures)
-    sizes = sorted(totals.collect(), key=lambda row: (-row.total, row.lang))
-    languages = [row.lang for row in sizes if row.length == _WHOLE_WORD]
-    rare = max(len(languages), 1) * (longest_ngram + 1) / _LEAST_OCCURRENCES
-    rarest = min([rare, *(row.least / row.total for row in sizes)])
-    gain = F.log(F.col("occurrences") / F.col("total") * _UNSEEN_FACTOR / rarest).cast("float").alias("gain")
-    held, table = lookup(counts, totals, ["lang", "length"], "inner").select("feature", "lang", gain), None
-    if sum(row.entries for row in sizes) > max_entries:
-        gains = F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("gains")
-        distinct = held.groupBy("feature", "lang").agg(F.sum("gain").cast("float").alias("gain"))
-        with shuffles_released(labelled.sparkSession):
-            table = materialize(distinct.groupBy("feature").agg(gains), "language-model")
-        held = held.join(_commonest_words(counts, max_entries), "feature", "left_semi")
-    entries = held.toArrow().sort_by("feature")
+        totals = counts.groupBy("lang", "length").agg(F.sum("occurrences").alias("total"), F.min("occurrences"))
+        sizes = sorted(totals.collect(), key=lambda row: (-row.total, row.lang))
+        languages = [row.lang for row in sizes if row.length == _WHOLE_WORD]
+        rare = max(len(languages), 1) * (longest_ngram + 1) / _LEAST_OCCURRENCES
+        rarest = min([rare, *(least / total for _, _, total, least in sizes)])
+        gain = F.log(F.sum(F.col("occurrences") / F.col("total")) * _UNSEEN_FACTOR / rarest).cast("float")
+        table = (
+            lookup(counts, totals, ["lang", "length"], "inner")
+            .repartition("feature")
+            .groupBy("feature", "lang")
+            .agg(gain.alias("gain"), F.expr(f"sum(if(length = {_WHOLE_WORD}, occurrences, 0)) AS uses"))
+            .groupBy("feature")
+            .agg(F.expr("map_from_entries(collect_list(struct(lang, gain))) AS gains"), F.expr("sum(uses) AS uses"))
+        )
+        table = materialize(table, "language-model")
     release(counts)
-    features = entries["feature"].to_numpy()
-    offsets = run_offsets(changes(features))
-    users = Ragged(pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy(), offsets)
-    known = pd.Index(features[offsets[:-1]])
-    return LanguageModel(languages, longest_ngram, known, users, entries["gain"].to_numpy(), table)
+    return LanguageModel(languages, longest_ngram, table, _common_words(table, languages, max_entries))
 
 
-def _table_word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each different ``word`` with its ``scores`` from the model's table, as ``word_scores`` defines them."""
-    lengths = (_WHOLE_WORD, *range(model.longest_ngram, 0, -1))
+def _scored_by(words: DataFrame, lengths: Sequence[int], model: LanguageModel) -> DataFrame:
+    """Give each ``word`` as ``scores`` the mean gains of its known features of the first length that has any."""
 
     def list_features(keys: pa.Array, spellings: pa.Array) -> Iterator[pa.RecordBatch]:
         for step, length in enumerate(lengths):
@@ -184,30 +173,42 @@ def _table_word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
             columns = [keys.take(features.owners), np.full(len(features.values), step), features.values]
             yield pa.record_batch(columns, names=["word_key", "step", "feature"])
 
-    distinct = words.select("word_key", "word").distinct()
-    features = map_batches(distinct, list_features, "word_key string, step long, feature long")
-    means = F.array(*(F.avg(F.coalesce(F.col("gains")[name], F.lit(0))) for name in model.languages))
+    features = map_batches(words, list_features, "word_key long, step long, feature long")
+    means = F.array(*(F.avg(F.coalesce(F.col("gains")[name], F.lit(0))).cast("float") for name in model.languages))
     by_step = lookup(features, model.table, "feature", "inner").groupBy("word_key", "step").agg(means.alias("scores"))
-    return by_step.groupBy("word_key").agg(F.min_by("scores", "step").alias("scores"))
+    return words.join(by_step.groupBy("word_key").agg(F.min_by("scores", "step").alias("scores")), "word_key", "left")
+
+
+def _word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``scores`` of each different ``word_key`` that has any. Only words that are still unknown back off."""
+    unknown, scored = words.select("word_key", "word").distinct(), []
+    for lengths in ([_WHOLE_WORD], [model.longest_ngram], range(model.longest_ngram - 1, 0, -1)):
+        left_over = F.count_if(F.col("scores").isNull())
+        tried, any_left = materialize_measuring(_scored_by(unknown, lengths, model), "word-scores", left_over)
+        scored.append(tried.where("scores IS NOT NULL").drop("word"))
+        if not any_left:
+            break
+        unknown = tried.where("scores IS NULL").drop("scores")
+    return union_all(scored)
 
 
 def _text_digest() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256))
+    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
 
 
-def _table_verdicts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The stored ``verdict`` on each text's ``digest``. Words that aren't in memory are joined to the model's table."""
+def _text_verdicts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``verdict`` on each different text's ``digest``."""
     spark, languages = docs.sparkSession, model.languages
-    shared = spark.sparkContext.broadcast(replace(model, table=None))
+    shared = spark.sparkContext.broadcast(model.common)
 
     def score_common_words(digests: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         words, sequence = _words(texts)
-        is_common = shared.value.features.get_indexer(_features(words, _WHOLE_WORD).values) >= 0
-        common, rare = sequence.where(is_common[sequence.values]), sequence.where(~is_common[sequence.values])
-        common = Ragged((np.cumsum(is_common) - 1)[common.values], common.offsets)
-        totals = shared.value.text_scores(words.filter(is_common), common)
-        scores = Ragged.of_lengths(totals.T.ravel(), np.full(len(texts), len(languages))).to_lists()
-        others = pa.ListArray.from_arrays(pa.array(rare.offsets, pa.int32()), words.take(rare.values).cast(pa.string()))
+        rows = shared.value.hashes.get_indexer(_features(words, _WHOLE_WORD).values)
+        by_language = (gains[sequence.values] for gains in shared.value.scores(rows, len(languages)))
+        totals = np.column_stack([Ragged(gains, sequence.offsets).sums() for gains in by_language])
+        scores = Ragged.of_lengths(totals.ravel(), np.full(len(texts), len(languages))).to_lists()
+        rare = sequence.where((rows < 0)[sequence.values])
+        others = pa.ListArray.from_arrays(pa.array(rare.offsets, pa.int32()), words.take(rare.values))
         yield pa.record_batch({"digest": digests, "n_words": sequence.lengths, "scores": scores, "others": others})
 
     def choose_language(scores: pa.Array, n_words: pa.Array) -> pa.Array:
@@ -216,38 +217,29 @@ def _table_verdicts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = "digest binary, n_words long, scores array<double>, others array<string>"
     texts = map_batches(docs.select(_text_digest().alias("digest"), whole_text()), score_common_words, schema)
     texts = materialize(texts.dropDuplicates(["digest"]), "language-texts")
-    # The key travels with each n-gram of its word, so a long word goes by its digest.
-    word_key = F.expr("if(octet_length(word) < 64, word, sha2(word, 256))")
-    others = texts.select("digest", F.explode("others").alias("word")).withColumn("word_key", word_key)
-    scored = lookup(others, _table_word_scores(others, model), "word_key", "inner")
-    # Decimals add up alike in any order, so that ties stay ties.
-    sums = F.array(*(F.expr(f"double(sum(CAST(scores[{at}] AS decimal(18, 12))))") for at in range(len(languages))))
+    others = texts.select("digest", F.explode("others").alias("word")).withColumn("word_key", F.xxhash64("word"))
+    scored = lookup(others.drop("word"), _word_scores(others, model), "word_key", "inner")
+    # Whole numbers add up alike in any order, so that ties stay ties.
+    sums = (F.expr(f"sum(bigint(scores[{at}] * {_GAIN_UNITS}D)) / {_GAIN_UNITS}") for at in range(len(languages)))
     parts = texts.drop("others").unionByName(scored.selectExpr("digest", "0L AS n_words", "scores")).groupBy("digest")
-    totals = parts.agg(sums.alias("scores"), F.sum("n_words").alias("n_words"))
+    totals = parts.agg(F.array(*sums).alias("scores"), F.sum("n_words").alias("n_words"))
     verdict = batch_function(spark, choose_language, _VERDICT)("scores", "n_words")
-    verdicts = materialize(totals.select("digest", verdict.alias("verdict")), "language-verdicts")
-    release(texts)
-    return verdicts
+    return totals.select("digest", verdict.alias("verdict"))
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of ``text``, and ``lang_score``, the confidence in it from 0 to 1.
 
+    The texts are judged at once, and ``docs`` is read again to join the verdicts to it by each text's digest.
+
     Every row is judged on its own text alone, in full, however long. A text that is null or has no letter is ``und``
     with score 0, as is every text under a model that learned nothing. A tie, as for an unknown script, goes to the
     language with the most training words. An empty table stays empty. Columns of those two names are replaced.
-
-    With a model held in a table, the texts are judged at once and ``docs`` is read again for the result.
     """
-    if model.table is not None:
-        key, verdict = unused_name(), unused_name()
-        with shuffles_released(docs.sparkSession):
-            verdicts = _table_verdicts(docs, model).toDF(key, verdict)
-        judged = lookup(docs.withColumn(key, _text_digest()), verdicts, key)
-        return with_fields(judged, F.col(verdict)).drop(key, verdict)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def identify_language(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
-
-    return with_fields(docs, batch_function(docs.sparkSession, identify_language, _VERDICT)(whole_text()))
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
+    key, verdict = unused_name(), unused_name()
+    with shuffles_released(docs.sparkSession):
+        verdicts = materialize_result(docs.sparkSession, lambda: _text_verdicts(docs, model), "language-verdicts")
+    judged = lookup(docs.withColumn(key, _text_digest()), verdicts.toDF(key, verdict), key)
+    return with_fields(judged, F.col(verdict)).drop(key, verdict)

@@ -2,6 +2,9 @@
 
 Besides a weight, each term has a short vector, and each pair of terms in a text adds the product of their vectors. So
 the model can learn that two words are toxic together though each is harmless alone, or beside others.
+
+Every term of the examples is a candidate, but a weight or vector stays at zero unless it gains more likelihood than a
+penalty. Otherwise the chance effects of thousands of terms, and of millions of pairs, would add up in a long text.
 """
 
 from collections.abc import Iterator
@@ -12,13 +15,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Ragged, changes, chunks, mix, ranges, run_offsets
 from tillwatch.llm.batches import batch_function, map_batches
 from tillwatch.llm.frames import counted_for_join, one_row_per_id, shuffles_released, stored_for_join, whole_text
-from tillwatch.llm.words import DIGIT, character_classes, split_words, string_hashes
+from tillwatch.llm.words import DIGIT, string_hashes, written_words
 from tillwatch.sources.scratch import materialize, release
 
 # A word's first letters are terms too, so that what is learned carries over to its other forms.
@@ -26,8 +29,8 @@ _STEM_LENGTHS = range(3, 9)
 # The lowest bits of a term's hash say how a text uses it, and whether it is a stem.
 _USAGE_BITS, _STEM_BIT = 0b011, 0b100
 _REPEATED_USES, _DENSE_WORDS = 3, 100
-# The chi-squared statistics that an unrelated term exceeds once in a thousand times, and a pair once in a billion.
-_SIGNIFICANT, _SIGNIFICANT_PAIR = 10.83, 37.3
+# The penalty for a weight: the chi-squared statistic that an unrelated term exceeds once in a thousand times.
+_SIGNIFICANT = 10.83
 _STEPS, _STEP_EXAMPLES, _LEARNING_RATE = 600, 256, 0.5
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 2e-3, 1e-3
 # The share of terms hidden in each step, so that a term which mostly comes with others learns to count without them.
@@ -50,8 +53,7 @@ def _hashed_terms(texts: pa.Array, wanted: pd.Index | None = None) -> Ragged:
     A word or stem gives a term for each way that the text uses it: at all, in several forms, repeatedly, and densely.
     That tells a tirade from a long text which mentions the word in passing.
     """
-    lowered = Ragged.from_strings(pc.utf8_lower(texts))
-    words, sequence = split_words(lowered, character_classes(lowered) >= DIGIT).distinct()
+    words, sequence = written_words(texts, DIGIT).distinct()
     hashes = _word_terms(words)
     candidates = pd.Index(hashes.values if wanted is None else wanted.to_numpy() & ~_USAGE_BITS).unique()
     of_words = _numbered(hashes, candidates)
@@ -86,13 +88,10 @@ class ToxicityModel:
     factors: np.ndarray
 
     def forward(self, present: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's probability, and the slope of its log-odds in each factor of each of its terms.
-
-        A term's interactions are averaged over its partners, so that they don't swamp the weights in a long text.
-        """
+        """Each text's probability, and the slope of its log-odds in each factor of each of its terms."""
         own, owners = self.factors[:, present.values], present.owners
         sums = np.array([Ragged(factor, present.offsets).sums() for factor in own]).reshape(len(own), len(present))
-        partners = (sums[:, owners] - own) / np.maximum(present.lengths - 1, 1)[owners]
+        partners = sums[:, owners] - own
         effects = self.weights[present.values] + (own * partners).sum(axis=0) / 2
         return (1 + np.tanh((self.bias + Ragged(effects, present.offsets).sums()) / 2)) / 2, partners
 
@@ -100,14 +99,16 @@ class ToxicityModel:
         return self.forward(_known_terms(texts, self.terms))[0]
 
 
-def _fit(terms: pd.Index, present: Ragged, toxic: np.ndarray, rank: int, seed: int) -> ToxicityModel:
+def _fit(
+    terms: pd.Index, has_vector: np.ndarray, present: Ragged, toxic: np.ndarray, rank: int, seed: int
+) -> ToxicityModel:
     """Minimize the penalized log loss by AdaGrad, starting from the log odds ratio of each term on its own."""
     random, size = np.random.default_rng(seed), len(terms)
     prior = np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1))
     in_toxic, in_clean = (np.bincount(present.values, kind[present.owners], size) for kind in (toxic, 1 - toxic))
     alone = np.log((in_toxic + np.exp(prior)) / (in_clean + 1)) - prior
     weights = alone / (1 + len(_STEM_LENGTHS))
-    model = ToxicityModel(terms, np.array([prior]), weights, random.normal(0, 0.1, (rank, size)))
+    model = ToxicityModel(terms, np.array([prior]), weights, random.normal(0, 0.1, (rank, size)) * has_vector)
     parameters = model.bias, model.weights, model.factors
     squares = [np.full(parameter.shape, 1e-4) for parameter in parameters]
     for _ in range(_STEPS if size else 0):
@@ -121,7 +122,7 @@ def _fit(terms: pd.Index, present: Ragged, toxic: np.ndarray, rank: int, seed: i
         slopes = (
             errors.sum(),
             np.bincount(batch.values, per_term, size) + _WEIGHT_PENALTY * model.weights / np.maximum(alone**2, 0.1),
-            factor_slopes.reshape(rank, size) + _FACTOR_PENALTY * model.factors,
+            factor_slopes.reshape(rank, size) * has_vector + _FACTOR_PENALTY * model.factors,
         )
         for parameter, square, slope in zip(parameters, squares, slopes):
             square += slope**2
@@ -139,8 +140,19 @@ def _term_sums(present: Ragged, rows: np.ndarray, lengths: np.ndarray, measures:
     return sums
 
 
-def _interacting(spark: SparkSession, present: Ragged, errors: np.ndarray, size: int, first: int) -> np.ndarray:
-    """Which of ``size`` terms, from the ``first`` on, explain a model's errors when paired with any term.
+def _pair_penalty(examples: np.ndarray) -> float:
+    """Twice the logarithm of the number of pairs that could exceed it, among words with so many ``examples`` each.
+
+    The best of that many unrelated pairs stays below this (Foster and George, "The Risk Inflation Criterion for
+    Multiple Regression", 1994). A pair's statistic is at most the number of examples of its rarer word.
+    """
+    descending = np.sort(examples)[::-1]
+    penalties = np.maximum(2 * np.log(np.arange(1, len(examples) + 1) ** 2 / 2), _SIGNIFICANT)
+    return float(np.minimum(descending, penalties).max(initial=_SIGNIFICANT))
+
+
+def _interacting(spark: SparkSession, present: Ragged, errors: np.ndarray, size: int, penalty: float) -> np.ndarray:
+    """Which of ``size`` terms explain more of a model's errors than the ``penalty`` when paired with another.
 
     This is a score test of the product of each two centred terms that meet in an example. The variance comes from the
     errors themselves, so a few wrong labels can't make a rare pair significant. Each counts at least as the mean one,
@@ -160,7 +172,7 @@ def _interacting(spark: SparkSession, present: Ragged, errors: np.ndarray, size:
         slopes, squared_shares = 1 - 2 * shares, shares**2
         own_effects = error_sums - shares * all_errors
         own_variances = slopes * square_sums + squared_shares * all_squares
-        is_mine = (np.arange(size) >= first) & np.isin(np.arange(size) % tasks, task_numbers.to_numpy())
+        is_mine = np.isin(np.arange(size) % tasks, task_numbers.to_numpy())
         places = np.flatnonzero(is_mine[held.values])
         places = places[np.argsort(held.values[places], kind="stable")]
         is_paired = np.zeros(size, bool)
@@ -173,32 +185,37 @@ def _interacting(spark: SparkSession, present: Ragged, errors: np.ndarray, size:
             effects = joint_errors[met] - shares[met] * error_sums[term] - shares[term] * own_effects[met]
             with_term = slopes[met] * joint_squares[met] + squared_shares[met] * square_sums[term]
             variances = slopes[term] * with_term + squared_shares[term] * own_variances[met]
-            if len(partners := met[effects**2 > _SIGNIFICANT_PAIR * variances]):
+            if len(partners := met[effects**2 > penalty * variances]):
                 is_paired[term] = is_paired[partners] = True
         yield pa.record_batch({"term": np.flatnonzero(is_paired)})
 
     paired = map_batches(spark.range(0, tasks, 1, tasks), find_pairs, "term long").toArrow()["term"].to_numpy()
     shared.destroy()
-    return np.isin(np.arange(first, size), paired)
+    return np.isin(np.arange(size), paired)
 
 
 def _fit_with_partners(
     spark: SparkSession, terms: pd.Index, n_telling: int, present: Ragged, toxic: np.ndarray, rank: int, seed: int
 ) -> ToxicityModel:
-    """Fit the first ``n_telling`` terms, and once more if some of the others turn out to matter in pairs."""
+    """Fit weights to the first ``n_telling`` terms, and once more with vectors for all words that matter in pairs."""
 
-    def fit_only(is_used: np.ndarray) -> tuple[ToxicityModel, Ragged]:
+    def only(is_used: np.ndarray) -> Ragged:
         used = present.where(is_used[present.values])
-        used = Ragged((np.cumsum(is_used) - 1)[used.values], used.offsets)
-        return _fit(terms[is_used], used, toxic, rank, seed), used
-
-    model, telling = fit_only(np.arange(len(terms)) < n_telling)
-    if n_telling == len(terms):
+        return Ragged((np.cumsum(is_used, dtype=np.int32) - 1)[used.values], used.offsets)
+
+    is_telling, is_paired = np.arange(len(terms)) < n_telling, np.zeros(len(terms), bool)
+    telling = only(is_telling)
+    model = _fit(terms[is_telling], is_paired[is_telling], telling, toxic, 0, seed)
+    is_word = terms.to_numpy() & (_USAGE_BITS | _STEM_BIT) == 0
+    examples = np.bincount(present.values, minlength=len(terms)) * is_word
+    could_pay = examples > (penalty := _pair_penalty(examples))
+    if not rank or not could_pay.any():
         return model
     slices = np.array_split(np.arange(len(toxic)), len(toxic) // _STEP_EXAMPLES + 1)
     errors = toxic - np.concatenate([model.forward(telling.take(rows))[0] for rows in slices])
-    partners = _interacting(spark, present, errors, len(terms), n_telling)
-    return fit_only(np.append(np.ones(n_telling, bool), partners))[0] if partners.any() else model
+    is_paired[could_pay] = _interacting(spark, only(could_pay), errors, could_pay.sum(), penalty)
+    is_used = is_telling | is_paired
+    return _fit(terms[is_used], is_paired[is_used], only(is_used), toxic, rank, seed) if is_paired.any() else model
 
 
 def _log_likelihood(toxic: Column, total: Column) -> Column:
@@ -206,11 +223,7 @@ def _log_likelihood(toxic: Column, total: Column) -> Column:
 
 
 def _candidate_terms(examples: DataFrame) -> tuple[pd.Index, int]:
-    """All terms that depend on the label by a likelihood-ratio test, then all other words that a pair test can judge.
-
-    A word's examples can't yield a pair statistic above their number, so that takes more than ``_SIGNIFICANT_PAIR`` of
-    them. Also returns the number of the terms of the first kind.
-    """
+    """All terms that depend on the label by a likelihood-ratio test, then all other words; and where those begin."""
 
     def count_terms(texts: pa.Array, toxic: pa.Array) -> Iterator[pa.RecordBatch]:
         present = _hashed_terms(texts)
@@ -225,7 +238,7 @@ def _candidate_terms(examples: DataFrame) -> tuple[pd.Index, int]:
     statistic = 2 * (split - _log_likelihood(all_toxic, all_rows))
     tested = counts.groupBy("term").agg(statistic.alias("statistic"), total.alias("total"))
     is_telling, is_word = F.col("statistic") >= _SIGNIFICANT, F.col("term").bitwiseAND(_USAGE_BITS | _STEM_BIT) == 0
-    tested = materialize(tested.where(is_telling | is_word & (F.col("total") > _SIGNIFICANT_PAIR)), "toxicity-terms")
+    tested = materialize(tested.where(is_telling | is_word), "toxicity-terms")
     telling = tested.where(is_telling).orderBy(F.desc("statistic"), "term").toArrow()["term"]
     neutral = tested.where(~is_telling).orderBy(F.desc("total"), "term").toArrow()["term"]
     release(tested)
@@ -233,15 +246,16 @@ def _candidate_terms(examples: DataFrame) -> tuple[pd.Index, int]:
 
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """A stored row for each different labelled text: its smallest ``doc_id``, and ``toxic`` as most copies have it."""
+    """For each different labelled text, its smallest ``doc_id``, its ``size`` and ``toxic`` as most copies have it."""
     verdicts = labels.where("CAST(toxic AS int) IN (0, 1)").groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
-    texts, digest = docs.select("doc_id", whole_text()), F.unhex(F.sha2("text", 256)).alias("digest")
+    texts = docs.select("doc_id", whole_text())
+    digest = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size")
     # Only the texts of repeated ids are shuffled; the others travel as digests.
     repeated = materialize(docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1"), "repeated-ids")
     ids = counted_for_join(repeated)
-    single = texts.select("doc_id", digest).join(ids, "doc_id", "left_anti")
+    single = texts.select("doc_id", *digest).join(ids, "doc_id", "left_anti")
     greatest = texts.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
-    copies = single.union(greatest.select("doc_id", digest)).join(verdicts, "doc_id").groupBy("digest")
+    copies = single.union(greatest.select("doc_id", *digest)).join(verdicts, "doc_id").groupBy("digest", "size")
     distinct = copies.agg(F.min("doc_id").alias("doc_id"), F.expr("int(avg(toxic) >= 0.5) AS toxic"))
     distinct = materialize(distinct.drop("digest"), "toxicity-labels")
     release(repeated)
@@ -249,14 +263,20 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, rank: int = 8, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 30_000,
+    rank: int = 8,
+    seed: int = 0,
+    max_bytes: int = 128 << 20,
 ) -> ToxicityModel:
     """Fit a model with vectors of length ``rank`` to the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    At most ``max_examples`` different texts are used, chosen by a seeded hash. Spark counts their terms, and every term
-    that depends on the label joins the model, however many do. So does every other word that matters in a pair, as when
-    it is an insult beside one word and takes the sting out of another. Only the numbers of each example's terms are
-    collected.
+    The examples are at most ``max_examples`` different whole texts of at most ``max_bytes`` in all, chosen by a seeded
+    hash. Spark counts their terms, and every term that depends on the label gets a weight, however many do. Every word
+    that matters in a pair gets a vector, as when it is an insult beside one word and takes the sting out of another.
+    Only the numbers of each example's terms are collected and broadcast: about half the size of prose, and never more
+    than eight times that of any text.
 
     Null ids and labels teach nothing. A document labelled both ways is toxic, and of rows that share an id the one with
     the greatest text counts. Equal texts count once, as toxic if at least half of their labelled documents are. Without
@@ -266,7 +286,9 @@ def train_toxicity_model(
         usable = _distinct_examples(docs, labels)
     # The lots thin the labels out where they are read, so that only about twice the limit meet in one task.
     lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(usable.count() + 1))
-    chosen = stored_for_join(usable.where(lot < 2 * max_examples).orderBy(lot, "doc_id").limit(max_examples), "chosen")
+    drawn = usable.where((lot < 2 * max_examples) & (F.col("size") <= max_bytes)).orderBy(lot, "doc_id")
+    drawn = drawn.limit(max_examples).withColumn("size", F.sum("size").over(Window.orderBy(lot, "doc_id")))
+    chosen = stored_for_join(drawn.where(F.col("size") <= max_bytes).drop("size"), "chosen")
     with shuffles_released(docs.sparkSession):
         stored = materialize(docs.select("doc_id", whole_text()).join(chosen, "doc_id"), "toxicity-examples")
         examples = one_row_per_id(stored, "doc_id", "text")

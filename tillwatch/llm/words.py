@@ -1,21 +1,24 @@
 """Finding and hashing the words of a batch of UTF-8 texts."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Regex, normalizers
 
 from tillwatch.llm.arrays import Ragged, eight_bytes_at, mix, ranges
 
-OTHER, SPACE, DIGIT, LETTER = range(4)
+OTHER, SPACE, DIGIT, LETTER, _MARK = range(5)
 
 # The tokenizers library's own regular expressions classify characters, so that both use one version of Unicode.
 _ERASERS = {
     kind: normalizers.Replace(Regex(pattern), "")
     for kind, pattern in ((SPACE, r"\s"), (DIGIT, r"\p{N}"), (LETTER, r"\p{L}"))
 }
+_MARK_ERASER = normalizers.Replace(Regex(r"\p{M}"), "")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -85,13 +88,32 @@ def _class_of(character: str) -> int:
     return next((kind for kind, eraser in _ERASERS.items() if not eraser.normalize_str(character)), OTHER)
 
 
-def character_classes(texts: Ragged) -> np.ndarray:
+def character_classes(texts: Ragged, class_of: Callable[[str], int] = _class_of) -> np.ndarray:
     """For each byte, whether its character is a ``LETTER``, ``DIGIT``, ``SPACE`` or ``OTHER``."""
     data = texts.values
-    classes = _translated(data, bytes(_class_of(chr(byte)) for byte in range(256)))
+    classes = _translated(data, bytes(class_of(chr(byte)) for byte in range(256)))
     leads = np.flatnonzero(data >= 0xC0)
     widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
     characters, which = Words(texts, leads, leads + widths).distinct()
-    kinds = np.array([_class_of(character) for character in characters.to_pylist()], np.uint8)
+    kinds = np.array([class_of(character) for character in characters.to_pylist()], np.uint8)
     classes[ranges(leads, widths)] = np.repeat(kinds[which.values], widths)
     return classes
+
+
+@cache
+def _class_or_mark(character: str) -> int:
+    return _class_of(character) if _MARK_ERASER.normalize_str(character) else _MARK
+
+
+def written_words(texts: pa.Array, least_class: int) -> Words:
+    """The runs of letters, or from ``DIGIT`` on also of digits, in lower case and with their combining marks.
+
+    Many scripts write vowels as such marks, and any accent may come as one.
+    """
+    lowered = Ragged.from_strings(pc.utf8_lower(texts))
+    classes = character_classes(lowered, _class_or_mark)
+    if _MARK in classes:
+        marks = split_words(lowered, classes == _MARK)
+        bases = np.where(np.isin(marks.starts, lowered.offsets), OTHER, classes[marks.starts - 1])
+        classes[classes == _MARK] = np.repeat(bases, marks.ends - marks.starts)
+    return split_words(lowered, classes >= least_class)
