@@ -64,7 +64,7 @@ def test_short_records_trailing_commas_joined_files_compression_and_subfolders(s
     ("name", "content", "problem"),
     [
         ("bad.csv", b'a,b\n1,"cut off\n2,x\n', "ends inside quotes"),
-        ("bad.csv", b"a,b\n1,2,3\n", "has a record with more fields than its header"),
+        ("bad.csv", b"a,b\n1,2,3\n", "has more fields than its header"),
         ("bad.csv", "a,b\n1,Köln\n".encode("latin-1"), "isn't UTF-8"),
         ("bad.csv", "a,b\n1,2\n".encode("utf-16"), "isn't UTF-8"),
         ("bad.csv", b'a,"b\n1,2\n', "has a header that doesn't end"),

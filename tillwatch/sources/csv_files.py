@@ -124,10 +124,5 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> lis
                 groups[header].append(file)
     if not groups:
         raise ValueError(f"{path} has no header line")
-
-    tables = []
-    for header, alike in groups.items():
-        lines = (_whole_lines if multiline else _lines)(spark, alike, header.line_end)
-        columns = (F.get("values", at).alias(name) for at, name in enumerate(header.names))
-        tables.append(records(lines, header.text, len(header.names)).select(*columns, "file_position"))
-    return tables
+    read = _whole_lines if multiline else _lines
+    return [records(read(spark, alike, line_end), text, names) for (text, names, line_end), alike in groups.items()]

@@ -7,6 +7,8 @@ either keeps that state, flips it or forces one, and so does a whole block of li
 tells each where it starts. A file in which no line leaves a quote open needs none of that.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -84,24 +86,26 @@ def _field_value(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
 
-def records(lines: DataFrame, header: str, width: int) -> DataFrame:
-    """The ``values`` of each record in lines that begin outside quotes, and a ``file_position`` to sort them by.
+def records(lines: DataFrame, header: str, names: Sequence[str]) -> DataFrame:
+    """The named fields of each record in lines that begin outside quotes, and a ``file_position`` to sort them by.
 
     Blank records and those that spell the ``header`` are left out. Whatever would be lost fails the job instead.
     """
-    line, record, fields = F.btrim("value", F.lit("\r\n")), F.col("record"), F.col("fields")
+    line, record, fields, width = F.btrim("value", F.lit("\r\n")), F.col("record"), F.col("fields"), len(names)
     several = F.regexp_extract_all(line, F.lit(_RECORD), 0)
     in_line = F.when(line.contains("\r") | line.contains("\n"), several).otherwise(F.array(line))
     in_line = _unless(leaves_quotes_open(line), "has a line that ends inside quotes", in_line)
     in_line = _unless(~F.is_valid_utf8("value"), "isn't UTF-8", in_line)
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    has_more = (F.size(fields) > width) & (F.concat_ws("", F.slice(fields, width + 1, F.size(fields))) != "")
-    values = _unless(has_more, "has a record with more fields than its header", F.transform(fields, _field_value))
+    unquoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _field_value)
+    has_more = F.expr(f"size(fields) > {width} AND concat_ws('', slice(fields, {width + 1}, size(fields))) != ''")
+    values = (f"if(is_plain AND get(values, {at}) = '', NULL, get(values, {at}))" for at in range(width))
     return (
         lines.select("path", "block", "row", F.posexplode(in_line).alias("part", "record"))
         .where((F.btrim(record, F.lit(" \t")) != "") & (record != header))
-        .withColumn("fields", F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ",")))
-        .withColumn("file_position", F.struct("path", "block", "row", "part"))
+        .withColumn("is_plain", ~record.contains('"'))
+        .withColumn("fields", F.when(F.col("is_plain"), F.split(record, ",")).otherwise(unquoted))
         # Exploding the one array keeps the optimizer from cutting a record again for each filter on its values.
-        .select(F.explode(F.array(values)).alias("values"), "file_position")
+        .withColumn("values", F.explode(F.array(_unless(has_more, "has more fields than its header", fields))))
+        .selectExpr(*values, "struct(path, block, row, part)")
+        .toDF(*names, "file_position")
     )
