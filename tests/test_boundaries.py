@@ -7,23 +7,9 @@ from decimal import Decimal
 import pytest
 from pytest import approx
 
-from tests.support import Rows, at, tuples, write_shop
+from tests.support import at, monday, numbered, rows, tuples, write_shop
 from tillwatch.plans import jobs
 
-
-def rows(columns: str, *values: tuple) -> Rows:
-    return [dict(zip(columns.split(), row, strict=True)) for row in values]
-
-
-def numbered(columns: str, *values: tuple) -> Rows:
-    """Rows whose first column counts from 1."""
-    return rows(columns, *((number, *row) for number, row in enumerate(values, 1)))
-
-
-def monday(week: int) -> date:
-    return at(weeks=week).date()
-
-
 FAILED, PAID = "FAILED", "SUCCESS"
 
 # By job: its tables, the columns to look at, and the rows that they must hold.
