@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at
 from tillwatch.functions.times import instant
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import bucket_of, lookup
 from tillwatch.operators.ordered import totals_as_of
 from tillwatch.plans import orders, reports
 from tillwatch.risk.fact import order_facts, scored_orders, scoring_inputs
@@ -91,6 +91,17 @@ def test_the_key_range_of_a_batch_reaches_the_scan_of_stored_state(spark, output
     assert "GreaterThanOrEqual(id,40)" in plan and "LessThanOrEqual(id,44)" in plan
 
 
+def test_a_batch_that_spans_all_ids_scans_only_the_pages_of_its_buckets(spark, output):
+    table, bucket = UpsertTable(output, "table", ["bucket", "id"], "bucket smallint, id bigint"), bucket_of("id")
+    table.commit(0, spark.range(0, 2_000_000, 1, 1).withColumn("bucket", bucket))
+    found = table.read(matching=spark.range(0, 2_000_000, 999_999).withColumn("bucket", bucket))
+    assert sorted(row.id for row in found.collect()) == [0, 999_999, 1_999_998]
+    scan = found._jdf.queryExecution().executedPlan().executedPlan()
+    while scan.nodeName().endswith("QueryStage"):
+        scan = scan.plan().collectLeaves().head()
+    assert scan.nodeName().startswith("Scan") and scan.metrics().apply("numOutputRows").value() <= 2_000_000 / 10
+
+
 def test_the_shortlist_does_not_sort_all_orders(sharded, medium_dir, executed_plan):
     plan = executed_plan(reports.review_shortlist(sharded, medium_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 from itertools import groupby
-from operator import or_
 from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BUCKETS = 256
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a dimension whose keys have the same types, in a form that Spark can split at hot keys.
@@ -33,24 +33,32 @@ def lookup_suffixed(rows: DataFrame, dimension: DataFrame, key: str, suffix: str
     return lookup(rows, dimension.withColumnsRenamed({name: name + suffix for name in clashes}), key)
 
 
-def _on_days(column: str, days: Sequence[date]) -> Column:
-    """A test for some sorted days, as ranges, since Spark reduces a long list of values to its two ends."""
-    runs = (list(run) for _, run in groupby(enumerate(days), lambda pair: pair[1].toordinal() - pair[0]))
-    return reduce(or_, (F.col(column).between(run[0][1], run[-1][1]) for run in runs), F.lit(False))
+def bucket_of(column: str) -> Column:
+    """One of a few buckets for a value, for ``rows_matching`` to skip stored rows by where a range of values can't."""
+    return F.pmod(F.xxhash64(column), F.lit(_BUCKETS)).cast("smallint")
+
+
+def _among(column: str, kind: str, values: Sequence[date | int]) -> Column:
+    """A test for some sorted days or buckets, as ranges, since Spark reduces a long list of values to its two ends."""
+    number = date.toordinal if kind == "date" else int
+    runs = (list(run) for _, run in groupby(enumerate(values), lambda pair: number(pair[1]) - pair[0]))
+    tests = (f"{column} >= {kind}('{run[0][1]}') AND {column} <= {kind}('{run[-1][1]}')" for run in runs)
+    return F.expr(" OR ".join(["false", *tests]))
 
 
 def rows_matching(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of a stored table that agree with one of a few ``wanted`` rows in all of its columns.
 
-    The wanted days, and the range of any other column, are pushed into the scan, which skips files and pages by them.
+    The wanted days and buckets, and the range of any other column, are pushed into the scan, which skips files and
+    pages by them.
     """
-    dates = {name for name, kind in wanted.dtypes if kind == "date"}
+    listed = {name for name, kind in wanted.dtypes if kind in ("date", "smallint")}
     extents = (
-        F.sort_array(F.collect_set(name)) if name in dates else F.array(F.min(name), F.max(name))
+        F.sort_array(F.collect_set(name)) if name in listed else F.array(F.min(name), F.max(name))
         for name in wanted.columns
     )
     for (name, kind), extent in zip(wanted.dtypes, wanted.agg(*extents).first()):
         # Spark skips nothing by zoneless times.
         if kind != "timestamp_ntz":
-            stored = stored.where(_on_days(name, extent) if name in dates else F.col(name).between(*extent))
+            stored = stored.where(_among(name, kind, extent) if name in listed else F.col(name).between(*extent))
     return lookup(stored, wanted.distinct(), wanted.columns, "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import total
 from tillwatch.functions.text import strip
 from tillwatch.functions.times import time_cell
-from tillwatch.operators.joins import lookup, rows_matching
+from tillwatch.operators.joins import bucket_of, lookup, rows_matching
 from tillwatch.operators.unions import union_all
 from tillwatch.operators.versions import first_rows
 from tillwatch.risk.cleaning import current_users, normalize_orders
@@ -23,6 +23,7 @@ _RUN_BOUNDS = ["burst_start", "burst_end"]
 _RUN_KEY = ["device_id", *_RUN_BOUNDS]
 # A run is known by its device and the time at which it began when it was first seen, whatever its bounds become.
 _RUN_ID = ["origin_day", "device_id", "origin"]
+_MEMBER_KEY = [*_RUN_ID, "bucket", "member"]
 # Each tally of a run, with the column whose distinct values it counts.
 _TALLIES = {"sessions": "session_id", "users": "user_id"}
 
@@ -92,15 +93,16 @@ class DeviceBursts(StreamJob):
     """Follows sessions, and keeps each device's unbroken runs of activity that hold ``min_sessions`` sessions.
 
     Every run, however short, has its bounds, tallies and members stored. A batch adds to the tallies only the members
-    that a run doesn't have yet, so a device that never pauses is never recounted. Where late rows bridge runs, the
-    largest takes in the members of the others, so a member moves only a few times in all.
+    that a run doesn't have yet, so a device that never pauses is never recounted. Members are stored in order of a
+    hash bucket, and a batch reads back only the buckets of its own. Where late rows bridge runs, the largest takes in
+    the members of the others, so a member moves only a few times in all.
     """
 
     def __init__(self, output: Output, gap: timedelta = timedelta(minutes=30), min_sessions: int = 5) -> None:
         super().__init__(output)
         self._gap, self._min_sessions = gap, min_sessions
-        member = "origin_day date, device_id string, origin timestamp_ntz, member bigint"
-        self._members = {name: state_table(output, f"run_{name}", [*_RUN_ID, "member"], member) for name in _TALLIES}
+        member = "origin_day date, device_id string, origin timestamp_ntz, bucket smallint, member bigint"
+        self._members = {name: state_table(output, f"run_{name}", _MEMBER_KEY, member) for name in _TALLIES}
         burst = "device_id string, burst_start timestamp_ntz, burst_end timestamp_ntz, sessions bigint, users bigint"
         self._runs = History(output, "runs", f"{burst}, origin timestamp_ntz", _RUN_BOUNDS)
         self._bursts = state_table(output, "device_bursts", _RUN_KEY, burst)
@@ -145,7 +147,7 @@ class DeviceBursts(StreamJob):
         leaving = table.read(before=batch, matching=absorbed.withColumns(day).select(_RUN_ID))
         moving = lookup(leaving, absorbed, ["device_id", "origin"], "inner").select("device_id", "heir", "member")
         members = arrived.selectExpr("device_id", "origin", f"{_TALLIES[tally]} AS member").dropna().union(moving)
-        members = members.distinct().withColumns(day)
+        members = members.distinct().withColumns(day | {"bucket": bucket_of("member")})
         new = members.join(table.read(before=batch, matching=members), members.columns, "anti")
         return table.commit(batch, new, deletes=leaving).withColumn(tally, F.lit(1))
 
