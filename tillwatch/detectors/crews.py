@@ -13,7 +13,7 @@ from tillwatch.functions.numbers import total
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.unions import union_all
 from tillwatch.operators.versions import first_row, first_rows
-from tillwatch.sources.scratch import materialize, materialize_measuring
+from tillwatch.sources.scratch import materialize, materialize_measuring, release
 
 # How much each kind of use says about a device being the user's own.
 _EVIDENCE = {"account": 4, "order": 2, "session": 1}
@@ -61,13 +61,14 @@ def form_crews(ties: DataFrame, min_bond: float = 0.25, max_crew: int = PUBLIC_A
 
     A crew joins a larger one if at least ``min_bond`` of its ties' weight lies on devices that they share.
     """
-    ties = _anchored(ties)
+    ties = materialize(_anchored(ties), "crews")
     while True:
-        ties = materialize(ties, "crews")
         hosts, moving = materialize_measuring(_absorptions(ties, min_bond, max_crew), "hosts", F.count("*"))
         if not moving:
             return ties.select("node", "crew").distinct()
-        ties = lookup(ties, hosts, "crew").withColumn("crew", F.coalesce("host", "crew")).drop("host")
+        moved = lookup(ties, hosts, "crew").withColumn("crew", F.coalesce("host", "crew")).drop("host")
+        previous, ties = ties, materialize(moved, "crews")
+        release(previous, hosts)
 
 
 def ring_crews(users: DataFrame, sessions: DataFrame, orders: DataFrame, split_above: int = 12) -> DataFrame:
