@@ -1,6 +1,7 @@
 """Removing repeated passages, against a set of all windows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,31 @@ def test_fifty_bytes_go_and_forty_nine_stay(spark):
     assert [bytes(rows[doc_id].kept).decode() for doc_id in range(5)] == [texts[0], "<>", *texts[2:]]
 
 
-def test_a_passage_in_most_documents_is_compared_across_bucket_boundaries(sharded):
+@pytest.mark.parametrize("max_buckets", [suffix_dedup.MAX_BUCKETS, 3, 1])
+def test_a_passage_in_most_documents_is_compared_across_bucket_boundaries(sharded, monkeypatch, max_buckets):
+    monkeypatch.setattr(suffix_dedup, "MAX_BUCKETS", max_buckets)
     chance = random.Random(1)
     passage = " ".join(prose(chance, 14, "abcdé語"))
     texts = [f" {passage[chance.randrange(9) :]} ".join(prose(chance, 2, "ab")) for _ in range(400)]
     assert_exact(sharded, texts, 50, bucket_suffixes=150)
 
 
+def test_buckets_stay_small_when_there_are_too_many_splitters_to_broadcast(spark, monkeypatch):
+    sizes, map_groups = Counter(), suffix_dedup.map_groups
+
+    def measured(blocks, *arguments):
+        for block in blocks.toArrow().to_batches(1):
+            sizes[block["bucket"][0].as_py()] += len(suffix_dedup._unpacked(block)[1])
+        return map_groups(blocks, *arguments)
+
+    monkeypatch.setattr(suffix_dedup, "MAX_BUCKETS", 4)
+    monkeypatch.setattr(suffix_dedup, "map_groups", measured)
+    chance = random.Random(5)
+    passages = [" ".join(prose(chance, 15)) for _ in range(2000)]
+    assert_exact(spark, [" ".join([passages[0], *chance.sample(passages, 2)]) for _ in range(2000)], 50, 500)
+    assert len(sizes) > 40 and max(sizes.values()) < 2 * 500
+
+
 @pytest.mark.parametrize(("gathered_bytes", "blocks_per_bucket"), [(1, 6), (1 << 30, 1)])
 def test_gathered_batches_share_their_blocks_and_lose_no_suffix(monkeypatch, gathered_bytes, blocks_per_bucket):
     monkeypatch.setattr(suffix_dedup, "_GATHERED_BYTES", gathered_bytes)

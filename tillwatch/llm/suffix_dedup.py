@@ -6,7 +6,8 @@ anchors, and neighbouring windows mostly share theirs. Only the suffixes at anch
 bytes of the windows that chose it. Every window is thus compared byte for byte, and no hash decides a match.
 
 1. A sample of the suffixes gives splitters that range-partition them by lead into buckets of equal size. A salt behind
-   the lead lets splitters cut through a lead that very many documents share.
+   the lead lets splitters cut through a lead that very many documents share. If there are too many splitters to
+   broadcast, suffixes first go to runs of buckets, and each run then streams past its own splitters.
 2. Each bucket sorts its suffixes by multikey quicksort and compares neighbours.
 3. Where a splitter cuts through a lead, the buckets' first occurrences are compared across that boundary.
 """
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import (
@@ -33,12 +34,20 @@ from tillwatch.llm.arrays import (
     run_offsets,
     struct_of,
 )
-from tillwatch.llm.batches import batch_function, map_batches, map_partitions, small_batches
+from tillwatch.llm.batches import (
+    batch_function,
+    gathered_batches,
+    map_batches,
+    map_groups,
+    map_partitions,
+    small_batches,
+)
 from tillwatch.llm.frames import one_row_per_id, shuffles_released, whole_text, with_fields
 from tillwatch.llm.multikey import multikey_quicksort
 from tillwatch.llm.spans import SPANS_TYPE, Spans
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordered import with_rank
-from tillwatch.sources.scratch import materialize, release
+from tillwatch.sources.scratch import materialize, materialize_measuring, release
 
 MAX_BUCKETS = 1 << 20
 
@@ -47,6 +56,9 @@ _SAMPLES_PER_BUCKET = 64
 _GATHERED_BYTES, _CUT_SUFFIXES = 64 << 20, 50_000
 # Fills a context outside its windows: a byte that UTF-8 never uses.
 _BLANK = 0xFF
+# How much of compressed suffixes a task unpacks at a time to deal them out further.
+_REDEALT_BYTES = 8 << 20
+_BLOCKS = "bucket int, contexts binary, places binary"
 _FINDINGS = "doc_id long, start long, end long, undecided binary"
 
 
@@ -69,6 +81,15 @@ def _as_strings(matrix: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(matrix).view(f"S{matrix.shape[1]}").ravel()
 
 
+def _salts(places: np.ndarray) -> np.ndarray:
+    return mix(mix(places[:, 0]) + places[:, 1].astype(np.uint64))
+
+
+def _keys(leads: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """What splitters are compared with: the lead, then the salt."""
+    return np.hstack([leads, salts.astype(">u8").view(np.uint8).reshape(-1, 8)])
+
+
 class _Anchors:
     """The anchors of a batch of documents."""
 
@@ -105,12 +126,11 @@ class _Anchors:
         return np.column_stack([self._doc_ids[owners], self._at[rows] - self._offsets[owners]])
 
     def keys(self, stride: int = 1) -> np.ndarray:
-        """What splitters are compared with, for about one anchor in ``stride``: the lead, then the salt."""
-        doc_ids, offsets = self.places(slice(None)).T
-        salts = mix(mix(doc_ids) + offsets.astype(np.uint64))
+        """The keys of about one anchor in ``stride``."""
+        salts = _salts(self.places(slice(None)))
         rows = np.flatnonzero(salts % stride == 0)
         leads = sliding_window_view(self._padded, self._shape.lead)[self._at[rows] + self._shape.reach]
-        return np.hstack([leads, salts[rows].astype(">u8").view(np.uint8).reshape(-1, 8)])
+        return _keys(leads, salts[rows])
 
     def by_bucket(self, splitters: np.ndarray) -> np.ndarray:
         """Sorted numbers that hold an anchor's bucket in their upper 32 bits and its row in the lower."""
@@ -126,17 +146,23 @@ class _Anchors:
         return contexts
 
 
-def _splitters(docs: DataFrame, shape: _Shape, bucket_suffixes: int) -> np.ndarray:
-    """At most ``MAX_BUCKETS`` evenly spaced keys of a sample of all suffixes, as rows of bytes."""
+def _splitters(docs: DataFrame, shape: _Shape, bucket_suffixes: int) -> tuple[DataFrame, int]:
+    """Evenly spaced keys of a sample of all suffixes, each with the ``bucket`` that it ends, and their number."""
     stride = max(1, bucket_suffixes // _SAMPLES_PER_BUCKET)
 
     def sample_keys(doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": rows_as_binary(_Anchors(doc_ids, texts, shape).keys(stride))})
 
     sample = materialize(map_batches(docs, sample_keys, "key binary"), "suffix-sample")
-    spacing = max(bucket_suffixes // stride, sample.count() // MAX_BUCKETS + 1)
-    keys = with_rank(sample, ["key"]).where(F.col("rank") % spacing == 0).toArrow()["key"].to_pylist()
+    spacing = bucket_suffixes // stride
+    spaced = with_rank(sample, ["key"]).where(F.col("rank") % spacing == 0)
+    spaced = spaced.selectExpr(f"int(rank div {spacing} - 1) AS bucket", "key")
+    splitters = materialize_measuring(spaced, "splitters", F.count("*"))
     release(sample)
+    return splitters
+
+
+def _key_rows(keys: list[bytes], shape: _Shape) -> np.ndarray:
     return np.frombuffer(b"".join(sorted(keys)), np.uint8).reshape(-1, shape.lead + 8)
 
 
@@ -180,7 +206,7 @@ def _gathered_blocks(batches: Iterable[_Anchors], splitters: np.ndarray) -> Iter
     yield from _blocks(gathered, splitters)
 
 
-def _unpacked(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(blocks: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     decompress = zstandard.ZstdDecompressor().decompress
     contexts, places = (
         [np.frombuffer(decompress(block), np.uint8) for block in blocks[name].to_pylist()]
@@ -249,10 +275,41 @@ def _compare_bucket(
         yield findings(rows, shifts, shifts + shape.window, rows_as_binary(windows[rows, shifts]))
 
 
+def _dealt_further(batches: Iterator[pa.RecordBatch], fan_out: int, shape: _Shape) -> Iterator[pa.RecordBatch]:
+    """Deal the suffixes of a run of buckets, which come behind its splitters, into blocks with their ``bounds``."""
+    keys = []
+    for rows in gathered_batches(batches, _REDEALT_BYTES):
+        keys += rows["key"].drop_null().to_pylist()
+        if len(blocks := rows.filter(rows["key"].is_null())):
+            (contexts, places), splitters = _unpacked(blocks), _key_rows(keys, shape)
+            own_keys = _keys(contexts[:, shape.reach : shape.window], _salts(places))
+            dealt = _compressed(np.searchsorted(_as_strings(splitters), _as_strings(own_keys)), contexts, places)
+            # All runs but the first also have the splitter that ends the one before.
+            above, first = dealt["bucket"].to_numpy(), max(0, blocks["bucket"][0].as_py() * fan_out - 1)
+            bounds = pa.array([splitters[max(0, at - 1) : at + 1].tobytes() for at in above], pa.binary())
+            yield dealt.set_column(0, "bucket", pa.array(first + above)).append_column("bounds", bounds)
+
+
+def _compare_runs(blocks: DataFrame, splitters: DataFrame, runs: int, fan_out: int, shape: _Shape) -> DataFrame:
+    """The findings in blocks that were dealt to runs of ``fan_out`` buckets. No task holds more than one bucket."""
+
+    def compare_bucket(own: pa.RecordBatch) -> pa.Table:
+        cut_leads = _key_rows([own["bounds"][0].as_py()], shape)[:, : shape.lead]
+        return pa.Table.from_batches(_compare_bucket(*_unpacked(own), cut_leads, shape))
+
+    bounded = f"explode(sequence(int(bucket div {fan_out}), int((bucket + 1) div {fan_out}))) AS bucket"
+    rows = blocks.unionByName(splitters.selectExpr(bounded, "key"), allowMissingColumns=True)
+    rows = rows.repartitionById(runs, "bucket").sortWithinPartitions(F.isnull("key"))
+    dealt = map_partitions(rows, lambda batches: _dealt_further(batches, fan_out, shape), f"{_BLOCKS}, bounds binary")
+    return map_groups(dealt, "bucket", compare_bucket, _FINDINGS)
+
+
 def _repeated_spans(docs: DataFrame, shape: _Shape, bucket_suffixes: int) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of overlapping spans that together cover all repeated windows."""
-    splitters = _splitters(docs, shape, bucket_suffixes)
-    shared = docs.sparkSession.sparkContext.broadcast(splitters)
+    splitters, count = _splitters(docs, shape, bucket_suffixes)
+    fan_out = count // MAX_BUCKETS + 1
+    outer = splitters.where((F.col("bucket") + 1) % fan_out == 0).toArrow()["key"].to_pylist()
+    shared = docs.sparkSession.sparkContext.broadcast(_key_rows(outer, shape))
 
     def deal_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _gathered_blocks((_Anchors(*batch.columns, shape) for batch in small_batches(batches)), shared.value)
@@ -263,13 +320,17 @@ def _repeated_spans(docs: DataFrame, shape: _Shape, bucket_suffixes: int) -> Dat
             cut_leads = shared.value[max(0, bucket - 1) : bucket + 1, : shape.lead]
             yield from _compare_bucket(*_unpacked(pa.Table.from_batches(blocks)), cut_leads, shape)
 
-    blocks = map_partitions(docs, deal_suffixes, "bucket int, contexts binary, places binary")
-    buckets = blocks.repartitionById(len(splitters) + 1, "bucket")
+    blocks = map_partitions(docs, deal_suffixes, _BLOCKS)
+    if fan_out > 1:
+        findings = _compare_runs(blocks, splitters, len(outer) + 1, fan_out, shape)
+    else:
+        findings = map_partitions(blocks.repartitionById(len(outer) + 1, "bucket"), compare_bucket, _FINDINGS)
     with shuffles_released(docs.sparkSession):
-        findings = materialize(map_partitions(buckets, compare_bucket, _FINDINGS), "repeats")
-    # A bucket reports a window for one document only, so no partition of this grows with a passage's popularity.
-    first = F.min("doc_id").over(Window.partitionBy("undecided"))
-    across = findings.where("undecided IS NOT NULL").withColumn("first", first).where("doc_id > first").drop("first")
+        findings = materialize(findings, "repeats")
+    release(splitters)
+    undecided = findings.where("undecided IS NOT NULL")
+    firsts = undecided.groupBy("undecided").agg(F.min("doc_id").alias("first"))
+    across = lookup(undecided, firsts, "undecided").where("doc_id > first").drop("first")
     return findings.where("undecided IS NULL").union(across).drop("undecided")
 
 
@@ -279,7 +340,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, bucket_suffix
     Returns ``doc_id``, ``n_bytes``, the longest removed ``spans`` as byte ranges, and the ``kept`` bytes, which are
     binary because a cut can fall inside a character. Strings are judged on the input and never run across documents;
     repeats within one document stay. A task sorts about ``bucket_suffixes`` suffixes of some 600 bytes each at the
-    default length, and proportionally more once there are ``MAX_BUCKETS``.
+    default length. Beyond ``MAX_BUCKETS`` such tasks, the suffixes are shuffled twice to keep it so.
 
     Texts are used in full, however long; null is empty. Of rows that share an id, the one with the greatest text is the
     document. Rows without an id are neither earlier nor later than any, and come back whole. An empty table gives no
