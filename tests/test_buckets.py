@@ -1,17 +1,15 @@
 """The tables that are bucketed by order: their plans, their loads and their files."""
 
 from datetime import date
-from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stopped, assert_same, at, make_shop, tuples
+from tests.support import Stopped, assert_same, at, make_shop, stopping_before, tuples
 from tillwatch.incremental.buckets import BucketedOrders
 from tillwatch.risk.fact import order_facts
 from tillwatch.sources.output import Output
 from tillwatch.sources.shop import Shop
-from tillwatch.sources.upsert_table import UpsertTable
 
 CUT_OFF = date(2025, 1, 8)
 
@@ -51,7 +49,7 @@ def test_stopped_and_repeated_loads_count_once_and_a_hot_order_is_stored_as_one_
 
     store = BucketedOrders(output, buckets=2)
     store.load("monday", arrivals(1000))
-    with patch.object(UpsertTable, "commit", side_effect=Stopped), pytest.raises(Stopped):
+    with stopping_before(output.path("loads/1")), pytest.raises(Stopped):
         store.load("tuesday", arrivals(30))
     assert tuples(store.orders().select("failed_attempts")) == [(1000,)]
     store.load("tuesday", arrivals(30))
