@@ -85,6 +85,14 @@ def test_a_pair_counts_in_full_beside_sixty_other_known_words(spark):
     assert model.scores(padded) == pytest.approx(kinds[:4], abs=0.2)
 
 
+def test_passages_that_clean_texts_share_give_no_vectors_and_long_clean_texts_stay_clean(spark):
+    chance = random.Random(10)
+    passages, kinds = [" ".join(prose(chance, 40)) for _ in range(12)], [number % 10 == 0 for number in range(3000)]
+    texts = [" ".join([*chance.sample(passages, 3), str(number), "slimy" * kind]) for number, kind in enumerate(kinds)]
+    model = train_toxicity_model(documents(spark, texts), labels(spark, list(enumerate(map(int, kinds)))))
+    assert not model.factors.any() and model.scores(pa.array([" ".join(passages)])) < 0.1
+
+
 def test_scores_equal_a_double_loop_over_all_pairs_of_terms(toxicity_model):
     chance, terms = np.random.default_rng(0), toxicity_model.terms
     weights, *factors = chance.normal(0, 0.2, (4, len(terms)))

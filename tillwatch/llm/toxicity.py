@@ -156,11 +156,12 @@ def _interacting(spark: SparkSession, present: Ragged, errors: np.ndarray, size:
 
     This is a score test of the product of each two centred terms that meet in an example. The variance comes from the
     errors themselves, so a few wrong labels can't make a rare pair significant. Each counts at least as the mean one,
-    so tiny errors of one sign can't either.
+    and as the variance that the model itself expects, so tiny errors of one sign can't either.
 
     Tasks share out the terms, and pair each with those before it in the ascending rows of ``present``.
     """
-    measures = np.stack([np.ones(len(errors)), errors, np.maximum(errors**2, np.mean(errors**2))])
+    squares = np.maximum(errors**2, np.abs(errors) - errors**2).clip(np.mean(errors**2))
+    measures = np.stack([np.ones(len(errors)), errors, squares])
     singles = _term_sums(present, np.arange(len(present)), present.lengths, measures, size)
     shared, tasks = spark.sparkContext.broadcast((present, measures, singles)), spark.sparkContext.defaultParallelism
 
@@ -197,25 +198,32 @@ def _interacting(spark: SparkSession, present: Ragged, errors: np.ndarray, size:
 def _fit_with_partners(
     spark: SparkSession, terms: pd.Index, n_telling: int, present: Ragged, toxic: np.ndarray, rank: int, seed: int
 ) -> ToxicityModel:
-    """Fit weights to the first ``n_telling`` terms, and once more with vectors for all words that matter in pairs."""
+    """Fit weights to the first ``n_telling`` terms, and once more with vectors for all words that matter in pairs.
+
+    The second model is kept if it explains the examples better by more than the penalty.
+    """
+    slices = np.array_split(np.arange(len(toxic)), len(toxic) // _STEP_EXAMPLES + 1)
 
     def only(is_used: np.ndarray) -> Ragged:
         used = present.where(is_used[present.values])
         return Ragged((np.cumsum(is_used, dtype=np.int32) - 1)[used.values], used.offsets)
 
-    is_telling, is_paired = np.arange(len(terms)) < n_telling, np.zeros(len(terms), bool)
-    telling = only(is_telling)
-    model = _fit(terms[is_telling], is_paired[is_telling], telling, toxic, 0, seed)
+    def fit_with_errors(is_paired: np.ndarray) -> tuple[ToxicityModel, np.ndarray]:
+        used = only(is_used := (np.arange(len(terms)) < n_telling) | is_paired)
+        model = _fit(terms[is_used], is_paired[is_used], used, toxic, rank * is_paired.any(), seed)
+        return model, toxic - np.concatenate([model.forward(used.take(rows))[0] for rows in slices])
+
+    additive, errors = fit_with_errors(is_paired := np.zeros(len(terms), bool))
     is_word = terms.to_numpy() & (_USAGE_BITS | _STEM_BIT) == 0
     examples = np.bincount(present.values, minlength=len(terms)) * is_word
     could_pay = examples > (penalty := _pair_penalty(examples))
-    if not rank or not could_pay.any():
-        return model
-    slices = np.array_split(np.arange(len(toxic)), len(toxic) // _STEP_EXAMPLES + 1)
-    errors = toxic - np.concatenate([model.forward(telling.take(rows))[0] for rows in slices])
-    is_paired[could_pay] = _interacting(spark, only(could_pay), errors, could_pay.sum(), penalty)
-    is_used = is_telling | is_paired
-    return _fit(terms[is_used], is_paired[is_used], only(is_used), toxic, rank, seed) if is_paired.any() else model
+    if rank and could_pay.any():
+        is_paired[could_pay] = _interacting(spark, only(could_pay), errors, could_pay.sum(), penalty)
+    if not is_paired.any():
+        return additive
+    paired, remaining = fit_with_errors(is_paired)
+    before, after = (-2 * np.log((1 - np.abs(wrong)).clip(1e-9)).sum() for wrong in (errors, remaining))
+    return paired if before - after > penalty else additive
 
 
 def _log_likelihood(toxic: Column, total: Column) -> Column:
