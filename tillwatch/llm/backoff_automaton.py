@@ -73,7 +73,7 @@ class BackoffAutomaton:
         reserves = smoothing.strength * np.maximum(counts, 1) ** smoothing.power
         reserves[_EMPTY_HISTORY] = smoothing.pseudo_count * (all_words + 1)
         probabilities = np.full(len(counts), 1 / (all_words + 1))
-        arcs, targets, suffixes = np.zeros((3, len(counts)), np.int64)
+        arcs, (targets, suffixes) = np.zeros(len(counts), np.int64), np.zeros((2, len(counts)), np.int32)
 
         shorter = np.full(len(tokens), _EMPTY_HISTORY)
         text_start = 1 + ngrams[0].numbers[-1] if len(ngrams) > 1 else _EMPTY_HISTORY
@@ -100,7 +100,7 @@ class BackoffAutomaton:
 
         The empty history's failure arc is a loop that consumes an unknown token.
         """
-        states, gathered, waiting = states.copy(), np.zeros(len(states)), np.arange(len(states))
+        states, gathered, waiting = states.astype(np.int64), np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
             arcs = self.arcs.get_indexer(states[waiting] << 32 | tokens[waiting])
             moving, arcs, waiting = waiting[arcs >= 0], arcs[arcs >= 0], waiting[arcs < 0]

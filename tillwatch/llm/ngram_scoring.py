@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import total
 from tillwatch.llm.arrays import Ragged, changes, mix, ranges, run_offsets
 from tillwatch.llm.backoff_automaton import END, BackoffAutomaton, Ngrams, Smoothing
 from tillwatch.llm.batches import gathered_batches, map_groups, map_partitions
@@ -31,9 +32,11 @@ from tillwatch.llm.words import string_hashes, words_between
 from tillwatch.operators.unions import union_all
 from tillwatch.sources.scratch import materialize_measuring
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 
 _BLANKS = b" \t\n\x0b\x0c\r"
+# A block's id holds the partition that made it, and its number there.
+_SOURCE, _SERIAL = f"block div {1 << 33}", f"block % {1 << 33}"
 _BLOCKS = "doc_ids array<long>, teaches array<boolean>, words binary, tokens array<binary>, size long, taught long"
 _REQUESTS = "shard int, block long, hashes binary, counts binary"
 _ANSWERS = "shard int, block long, counts binary, known long"
@@ -178,9 +181,9 @@ def score_texts(
     teaches = F.lit(learn_from).eqNullSafe(True).alias("teaches")
     texts = docs.select(F.col("doc_id").cast("long"), teaches, whole_text())
     blocks = map_partitions(texts, lambda batches: _pack_blocks(batches, block_bytes), _BLOCKS)
-    sizes = F.expr("struct(coalesce(sum(size), 0), coalesce(sum(taught), 0))")
+    sizes = F.struct(total("size"), total("taught"), F.coalesce(F.max(F.expr(_SOURCE)), F.lit(0)) + 1)
     blocks = blocks.withColumn("block", F.monotonically_increasing_id())
-    blocks, (size, all_tokens) = materialize_measuring(blocks, "token-blocks", sizes)
+    blocks, (size, all_tokens, sources) = materialize_measuring(blocks, "token-blocks", sizes)
 
     # A shard gets at most about a block's bytes in hashes, and every partition gets equally many shards.
     partitions = shuffle_partitions(docs.sparkSession)
@@ -193,7 +196,9 @@ def score_texts(
         by_block = (rows[start:stop] for start, stop in pairwise(run_offsets(changes(rows["block"].to_numpy()))))
         return pa.concat_tables(_score_block(own, order, all_tokens, known[0], smoothing) for own in by_block)
 
-    answered = union_all([blocks.withColumn("shard", F.lit(-1)), *answers]).withColumn("group", F.hash("block"))
+    # Blocks are few and heavy, so they are dealt out in turn rather than by a hash.
+    turn = F.expr(f"int(({_SERIAL} * {sources} + {_SOURCE}) % {1 << 31})")
+    answered = union_all([blocks.withColumn("shard", F.lit(-1)), *answers]).withColumn("group", turn)
     return map_groups(answered, "group", score_blocks, _SCORES).select(
         "doc_id",
         "n_tokens",
