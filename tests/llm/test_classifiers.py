@@ -246,6 +246,12 @@ def test_language_model_keeps_to_its_size(spark):
     assert 0 < len(train_language_model(corpus, max_entries=1000).common.gains) <= 1000
 
 
+def test_the_words_that_make_up_nearly_all_text_are_broadcast(spark):
+    corpus = labelled(spark, [("aa", "one two " * 100 + "rare words " * 3), ("bb", "one")])
+    assert len(train_language_model(corpus, max_entries=10).common.hashes) == 2
+    assert len(train_language_model(corpus, max_entries=2).common.hashes) == 1
+
+
 def test_rare_words_stay_known_in_a_model_too_large_for_memory(spark):
     chance = random.Random(7)
     first, second = prose(chance, 3000, "abcx"), [*prose(chance, 2000, "öxyz"), "abcabcabc", "ab"]

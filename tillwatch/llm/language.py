@@ -31,6 +31,8 @@ _WHOLE_WORD = 0
 _UNSEEN_FACTOR = 10
 # A small corpus shows nothing rare, so its frequency tables together count as at least this many occurrences for that.
 _LEAST_OCCURRENCES = 5_000_000
+# The words that make up the rest of a corpus are most of its vocabulary, and each is needed by few tasks.
+_COMMON_SHARE = 0.98
 # Every gain is a float above 2, and so a whole number of these.
 _GAIN_UNITS = 1 << 22
 _VERDICT = "lang_pred string, lang_score double"
@@ -125,10 +127,13 @@ def _feature_counts(labelled: DataFrame, longest_ngram: int) -> DataFrame:
 
 
 def _common_words(table: DataFrame, languages: list[str], max_entries: int) -> _CommonWords:
-    """The most used words, which together have at most ``max_entries`` gains."""
-    histogram = sorted(table.where("uses > 0").groupBy("uses").agg(F.sum(F.size("gains"))).collect(), reverse=True)
-    sizes = accumulate(entries for _, entries in histogram)
-    too_rare = next((row.uses for row, size in zip(histogram, sizes) if size > max_entries), 0)
+    """The most used words, which together have at most ``_COMMON_SHARE`` of all uses and ``max_entries`` gains."""
+    measures = F.sum(F.size("gains")).alias("entries"), F.sum("uses").alias("all_uses")
+    histogram = sorted(table.where("uses > 0").groupBy("uses").agg(*measures).collect(), reverse=True)
+    sizes, shares = accumulate(row.entries for row in histogram), accumulate(row.all_uses for row in histogram)
+    max_uses = _COMMON_SHARE * sum(row.all_uses for row in histogram)
+    beyond = (row.uses for row, size, uses in zip(histogram, sizes, shares) if size > max_entries or uses > max_uses)
+    too_rare = next(beyond, 0)
     entries = table.where(F.col("uses") > too_rare).select("feature", F.explode("gains")).toArrow().sort_by("feature")
     hashes = entries["feature"].to_numpy()
     offsets = run_offsets(changes(hashes))
