@@ -205,8 +205,8 @@ def _fit_with_partners(
     slices = np.array_split(np.arange(len(toxic)), len(toxic) // _STEP_EXAMPLES + 1)
 
     def only(is_used: np.ndarray) -> Ragged:
-        used = present.where(is_used[present.values])
-        return Ragged((np.cumsum(is_used, dtype=np.int32) - 1)[used.values], used.offsets)
+        numbers, parts = np.cumsum(is_used, dtype=np.int32) - 1, map(present.take, slices)
+        return Ragged.stack(*(Ragged(numbers[part.values], part.offsets).where(is_used[part.values]) for part in parts))
 
     def fit_with_errors(is_paired: np.ndarray) -> tuple[ToxicityModel, np.ndarray]:
         used = only(is_used := (np.arange(len(terms)) < n_telling) | is_paired)
@@ -214,8 +214,8 @@ def _fit_with_partners(
         return model, toxic - np.concatenate([model.forward(used.take(rows))[0] for rows in slices])
 
     additive, errors = fit_with_errors(is_paired := np.zeros(len(terms), bool))
-    is_word = terms.to_numpy() & (_USAGE_BITS | _STEM_BIT) == 0
-    examples = np.bincount(present.values, minlength=len(terms)) * is_word
+    np.add.at(examples := np.zeros(len(terms), np.int64), present.values, 1)
+    examples *= terms.to_numpy() & (_USAGE_BITS | _STEM_BIT) == 0
     could_pay = examples > (penalty := _pair_penalty(examples))
     if rank and could_pay.any():
         is_paired[could_pay] = _interacting(spark, only(could_pay), errors, could_pay.sum(), penalty)
@@ -307,9 +307,12 @@ def train_toxicity_model(
         return Ragged.of_distinct(known.values, known.owners, len(known)).to_lists().cast(pa.list_(pa.int32()))
 
     held = batch_function(docs.sparkSession, find_terms, "array<int>")("text").alias("held")
-    table = examples.select("doc_id", "toxic", held).toArrow().sort_by("doc_id")
+    table = examples.select("doc_id", "toxic", held).toArrow()
+    table = pa.record_batch([column.combine_chunks() for column in table.columns], schema=table.schema)
+    table = table.sort_by("doc_id")
+    pa.default_memory_pool().release_unused()
     release(usable, stored)
-    present = Ragged.from_lists(table["held"].combine_chunks())
+    present = Ragged.from_lists(table["held"])
     return _fit_with_partners(docs.sparkSession, terms, n_telling, present, table["toxic"].to_numpy(), rank, seed)
 
 
