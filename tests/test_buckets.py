@@ -1,12 +1,15 @@
 """The tables that are bucketed by order: their plans, their loads and their files."""
 
+import shutil
 from datetime import date
+from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Stopped, assert_same, at, make_shop, stopping_before, tuples
-from tillwatch.incremental.buckets import BucketedOrders
+from tillwatch.incremental.buckets import BucketedOrders, _merged
 from tillwatch.risk.fact import order_facts
 from tillwatch.sources.output import Output
 from tillwatch.sources.shop import Shop
@@ -37,6 +40,39 @@ def test_versions_totals_and_joins_need_no_shuffle(sharded, folder, capsys):
     assert "Exchange" not in plan and "SortMergeJoin" in plan and plan.count("Bucketed: true") == 4
 
 
+def test_looking_up_an_order_reads_one_bucket_of_each_table(sharded, folder, capsys):
+    BucketedOrders(Output(sharded, folder)).orders().where("order_id = 7").explain("formatted")
+    assert capsys.readouterr().out.count("SelectedBucketsCount: 1 out of 3") == 4
+
+
+def test_merging_loads_needs_no_shuffle(sharded, folder, capsys):
+    store = BucketedOrders(Output(sharded, folder))
+    for table, rows in store._tables(store._attempts().values()).items():
+        _merged(table, rows).explain("formatted")
+    plans = capsys.readouterr().out
+    assert "Exchange" not in plans and plans.count("Bucketed: true") == 4
+
+
+def test_compaction_leaves_one_file_per_bucket_and_changes_no_fact_even_if_stopped(spark, unruly_dir, output):
+    shop, store = Shop.from_parquet(spark, unruly_dir), BucketedOrders(output, buckets=2)
+    for name, period in zip(("first", "second", "open"), pairwise([None, CUT_OFF, date(2025, 1, 15), None])):
+        store.load(name, shop.landed(*period))
+    expected = store.orders().toArrow()
+    with stopping_before(output.path("loads/3")), pytest.raises(Stopped):
+        store.compact()
+    assert_same(store.orders(), expected)
+
+    store.compact(except_loads=["open"])
+    store.load("open", shop.landed(since=date(2025, 1, 15)))
+    with pytest.raises(ValueError, match="'first' was compacted"):
+        store.load("first", shop)
+    store.compact(except_loads=["first"])
+    for unused in store.unused_folders():
+        shutil.rmtree(unused)
+    assert len(list(Path(output.folder).glob("*/attempt=*/*.parquet"))) == 4 * 2
+    assert_same(store.orders(), expected)
+
+
 def test_a_store_keeps_its_number_of_buckets(spark, folder):
     with pytest.raises(ValueError, match="has 3 buckets, not 5"):
         BucketedOrders(Output(spark, folder), buckets=5)

@@ -1,6 +1,6 @@
 """Orders, payments, refunds and parcels stored side by side, so that joining them needs no shuffle."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 from hashlib import sha256
 from uuid import uuid4
@@ -13,7 +13,7 @@ from tillwatch.operators.versions import latest_version
 from tillwatch.risk import enrichment
 from tillwatch.risk.cleaning import clean_orders
 from tillwatch.sources.concurrency import concurrently
-from tillwatch.sources.files import qualified
+from tillwatch.sources.files import names_in, qualified
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.output import Output
 from tillwatch.sources.schemas import SCHEMAS
@@ -38,12 +38,19 @@ _TABLES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 }
 
 
+def _merged(table: str, rows: DataFrame) -> DataFrame:
+    """A table's stored rows of several loads, as one load of all their raw rows would have stored them."""
+    if table == "payments":
+        return rows.groupBy("order_id").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
+    return _TABLES[table][1](rows)
+
+
 class BucketedOrders:
     """Four tables in ``output`` that are bucketed and sorted alike by ``order_id``, and filled load by load.
 
     Each row is shuffled once, when it is loaded. Every later read picks current versions, sums up child rows and joins
     them within each bucket. A load is reduced per order before its shuffle, so an order that has a third of all rows
-    doesn't swell its bucket.
+    doesn't swell its bucket. Each load adds a file to every bucket, until ``compact`` merges them.
 
     Choose ``buckets`` so that one task can work through a bucket; it can't be changed later. The files are all there is
     to the store: any session can open it, with or without a metastore. There must be only one writer at a time.
@@ -75,34 +82,73 @@ class BucketedOrders:
         """Store a shop's rows as one load, such as a day's arrivals, in place of any earlier load of that name.
 
         The files go to a new partition of each table, which counts only once all four are written. So a load that was
-        stopped changes nothing, and can be run again.
+        stopped changes nothing, and can be run again. One that was compacted with others can't be replaced.
         """
+        attempts = self._attempts()
+        if list(attempts.values()).count(attempts.get(name)) > 1:
+            raise ValueError(f"load {name!r} was compacted with others, and can't be replaced")
+        arrived = {
+            table: reduce(shop.table(table).where("order_id IS NOT NULL")).repartition(self.buckets, "order_id")
+            for table, (_, reduce) in _TABLES.items()
+        }
+        self._store([name], arrived)
+
+    def compact(self, except_loads: Collection[str] = ()) -> None:
+        """Merge all loads, except those that may yet be replaced, into one file per bucket and table.
+
+        Each task merges one bucket, so nothing is shuffled. Superseded versions go and partial totals are added up,
+        which changes no result. A stopped compaction changes nothing either. The old files stay for readers that are
+        under way; see ``unused_folders``.
+        """
+        attempts = self._attempts()
+        if len(settled := {attempt for name, attempt in attempts.items() if name not in except_loads}) > 1:
+            # Loads that were merged before stay together.
+            names = [name for name, attempt in attempts.items() if attempt in settled]
+            self._store(names, {table: _merged(table, rows) for table, rows in self._tables(settled).items()})
+
+    def unused_folders(self) -> list[str]:
+        """The folders of stopped, replaced and compacted loads, which the owner may remove while no job is running."""
+        used = {f"attempt={attempt}" for attempt in self._attempts().values()}
+        return sorted(
+            f"{folder}/{name}"
+            for folder in map(self._output.path, _TABLES)
+            for name in names_in(self._spark, folder)
+            if name.startswith("attempt=") and name not in used
+        )
+
+    def _attempts(self) -> dict[str, str]:
+        """The partition that holds each completed load."""
+        return {row.load: row.attempt for row in self._loads.read().collect()}
+
+    def _store(self, loads: Collection[str], tables: Mapping[str, DataFrame]) -> None:
+        """Write rows that have a partition per bucket as a new attempt, and then let it stand for the loads."""
         attempt = uuid4().hex
 
         def write(table: str) -> None:
-            reduced = _TABLES[table][1](shop.table(table).where("order_id IS NOT NULL"))
-            rows = reduced.withColumn("attempt", F.lit(attempt)).select(self._spark.table(self._names[table]).columns)
-            rows.repartition(self.buckets, "order_id").write.insertInto(self._names[table])
+            name = self._names[table]
+            rows = tables[table].withColumn("attempt", F.lit(attempt))
+            rows.select(self._spark.table(name).columns).write.insertInto(name)
 
         concurrently(self._spark, *(partial(write, table) for table in _TABLES))
-        entry = literal_table(self._spark, [(name, attempt, self.buckets)], self._loads.schema.toDDL())
-        self._loads.commit(self._loads.commits(), entry)
+        entries = [(name, attempt, self.buckets) for name in loads]
+        self._loads.commit(self._loads.commits(), literal_table(self._spark, entries, self._loads.schema.toDDL()))
 
-    def _tables(self) -> dict[str, DataFrame]:
-        """The rows of all completed loads."""
-        attempts, tables = [row.attempt for row in self._loads.read().collect()], {}
+    def _tables(self, attempts: Collection[str]) -> dict[str, DataFrame]:
+        tables = {}
         for table, name in self._names.items():
             self._spark.catalog.recoverPartitions(name)
-            tables[table] = self._spark.table(name).where(F.col("attempt").isin(attempts)).drop("attempt")
+            tables[table] = self._spark.table(name).where(F.col("attempt").isin(sorted(attempts))).drop("attempt")
         return tables
 
     def orders(self) -> DataFrame:
-        """The clean orders with their payments and outcomes, read and joined without any shuffle."""
-        tables = self._tables()
-        counts = [F.sum(name).alias(name) for name in tables["payments"].columns[1:]]
+        """The clean orders with their payments and outcomes, read and joined without any shuffle.
+
+        A filter for a few values of ``order_id`` reads only their buckets, in all four tables.
+        """
+        tables = self._tables(set(self._attempts().values()))
         return (
             clean_orders(tables["shop_orders"])
-            .transform(enrichment.with_attempt_counts, tables["payments"].groupBy("order_id").agg(*counts))
+            .transform(enrichment.with_attempt_counts, _merged("payments", tables["payments"]))
             .transform(enrichment.with_outcomes, tables["refunds"], tables["shipments"])
             .withColumn("refund_amount", F.col("refund_amount").cast(MONEY_TOTAL))
         )
