@@ -24,19 +24,38 @@ def highest_density(links: list[tuple]) -> float:
     return max(density([link for link in links if subset.issuperset(link)]) for subset in subsets)
 
 
-def test_each_block_is_within_its_guarantee_of_the_densest(sharded):
+def found_blocks(spark, links: list[tuple]) -> dict[tuple, list[tuple]]:
+    blocks = defaultdict(list)
+    for component, block, *link, stated in tuples(densest_blocks(frame(spark, LINKS, links))):
+        blocks[component, block, stated].append(tuple(link))
+    return blocks
+
+
+def test_blocks_are_disjoint_and_the_best_is_within_its_guarantee_of_the_densest(sharded):
     chance, graphs = Random(0), {}
     for first in range(0, 400, 10):
         share = chance.uniform(0.1, 0.7)
         pairs = ((node, hub) for node in range(6) for hub in range(4) if hub == 0 or chance.random() < share)
         graphs[first] = [(first + node, f"{first}-{hub}") for node, hub in pairs]
-    blocks = defaultdict(list)
-    for component, *link, stated in densest_blocks(frame(sharded, LINKS, sum(graphs.values(), []))).collect():
-        blocks[component, stated].append(tuple(link))
-    assert sorted(component for component, _ in blocks) == list(graphs)
-    for (component, stated), links in blocks.items():
-        assert set(links) <= set(graphs[component]) and stated == density(links)
-        assert 2.2 * stated >= highest_density(graphs[component])
+    blocks, best = found_blocks(sharded, sum(graphs.values(), [])), defaultdict(float)
+    for (component, block, stated), links in blocks.items():
+        assert set(links) <= set(graphs[component]) and stated == density(links) and block == min(links)[0]
+        best[component] = max(best[component], stated)
+    assert sorted(best) == list(graphs)
+    assert all(2.2 * best[component] >= highest_density(links) for component, links in graphs.items())
+    vertices = [vertex for links in blocks.values() for vertex in {end for link in links for end in link}]
+    assert len(vertices) == len(set(vertices))
+
+
+def test_every_farm_of_a_ring_is_its_own_block_even_beside_a_far_denser_one(spark):
+    shapes = {0: (300, 12), 1000: (8, 3), 2000: (8, 3), 3000: (20, 5)}
+    farms = {
+        first: sorted((first + node, f"{first}-{hub}") for node in range(nodes) for hub in range(hubs))
+        for first, (nodes, hubs) in shapes.items()
+    }
+    bridges = [(9000 + first, hub) for first in list(shapes)[1:] for hub in ("0-0", f"{first}-0")]
+    blocks = found_blocks(spark, sum(farms.values(), bridges))
+    assert blocks == {(0, first, density(links)): links for first, links in farms.items()}
 
 
 def test_a_long_chain_and_a_huge_star_take_logarithmically_few_passes(spark):

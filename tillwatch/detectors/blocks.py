@@ -11,7 +11,7 @@ from tillwatch.sources.scratch import materialize, release
 
 
 def coupon_blocks(links: DataFrame, orders: DataFrame, denser_than: float = 1.0) -> DataFrame:
-    """The members of the densest block in each ring of coupon users, from ``device_links`` and clean orders.
+    """The members of the dense blocks in all rings of coupon users, from ``device_links`` and clean orders.
 
     Counting a device's coupon users can't tell a farm from a family tablet, and a ring also holds everyone who once
     borrowed a phone. A block is reported if it has more than ``denser_than`` links per account and device, which no
@@ -23,14 +23,13 @@ def coupon_blocks(links: DataFrame, orders: DataFrame, denser_than: float = 1.0)
     redeemers = materialize(redeemed.agg(*uses), "redeemers")
     theirs = lookup(shared(links), redeemers.selectExpr("user_id AS node"), "node", "left_semi")
     theirs = materialize(theirs, "redeemer-links")
-    dense = densest_blocks(theirs).where(F.col("density") > denser_than)
+    dense = densest_blocks(theirs).where(F.col("density") > denser_than).withColumnRenamed("block", "block_id")
     release(theirs)
-    blocks = dense.groupBy("component").agg(
-        F.min("node").alias("block_id"),
+    blocks = dense.groupBy("block_id").agg(
         F.count_distinct("node").alias("block_users"),
         F.count_distinct("hub").alias("block_devices"),
         F.max("density").alias("density"),
     )
-    members = dense.groupBy(F.col("node").alias("user_id"), "component").agg(F.count("*").alias("devices"))
-    members = lookup(members.join(redeemers, "user_id"), blocks, "component")
-    return members.select("user_id", *blocks.columns[1:], "devices", "coupon_orders", "discount_amount")
+    members = dense.groupBy(F.col("node").alias("user_id"), "block_id").agg(F.count("*").alias("devices"))
+    members = lookup(members.join(redeemers, "user_id"), blocks, "block_id")
+    return members.select("user_id", *blocks.columns, "devices", "coupon_orders", "discount_amount")

@@ -1,4 +1,4 @@
-"""The densest block of every component of a graph of ``links`` between a ``node`` and a ``hub``.
+"""The dense blocks in every component of a graph of ``links`` between a ``node`` and a ``hub``.
 
 A block's density is its links per vertex. Stars and chains, however large, stay below 1. It takes several nodes that
 share several hubs to get above that.
@@ -10,7 +10,7 @@ Subgraph in Streaming and MapReduce", 2012). As in ``graph``, every step is an a
 from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.graph import connected_components
@@ -25,12 +25,16 @@ def peeling_passes(links: DataFrame, slack: float) -> Iterator[DataFrame]:
     Every second pass removes the vertices with at most ``1 + slack`` times the mean number of links. Fewer than
     ``1 / (1 + slack)`` of them can have more, so the passes are logarithmically many. The passes between remove only
     vertices that lower the density, which strips a block of what merely hangs on it before the block itself goes.
+
+    The bar at most doubles from one pass to the next. So what ties a modest block to a far denser one is removed before
+    the modest block is.
     """
     for number in count():
         nodes, hubs = (links.groupBy(end, "component").agg(F.expr(f"count(*) {end}_links")) for end in ("node", "hub"))
         densities = union_all([nodes, hubs]).groupBy("component").agg(F.expr("sum(node_links) / count(*) AS density"))
         measured = lookup(lookup(links, nodes.drop("component"), "node"), hubs.drop("component"), "hub")
-        stays = f"least(node_links, hub_links) > density * {2 * (1 + slack) if number % 2 else 1}D AS stays"
+        bar = f"least(density * {2 * (1 + slack) if number % 2 else 1}D, pow(2, {(number + 1) // 2}))"
+        stays = f"least(node_links, hub_links) > {bar} AS stays"
         judged = lookup(measured, densities, "component").selectExpr(*links.columns, "density", stays)
         judged, any_left = materialize_measuring(judged, "peeled", F.bool_or("stays"))
         yield judged.drop("stays")
@@ -39,10 +43,30 @@ def peeling_passes(links: DataFrame, slack: float) -> Iterator[DataFrame]:
         links = judged.where("stays").select(links.columns)
 
 
+def _pieces(stages: DataFrame) -> DataFrame:
+    """Store the links of all passes, each with its connected ``piece`` as the pass and the piece's smallest node."""
+    staged = stages.selectExpr("*", "struct(pass, node) AS staged_node", "struct(pass, hub) AS staged_hub")
+    pieces = connected_components(staged.selectExpr("staged_node AS node", "staged_hub AS hub"))
+    labelled = lookup(staged, pieces.toDF("staged_node", "piece"), "staged_node", "inner")
+    return materialize(labelled.select("component", "node", "hub", "piece"), "pieces")
+
+
+def _peaks(pieces: DataFrame) -> DataFrame:
+    """Each largest ``piece`` that holds no denser one, with its ``density``. A node lies in one piece per pass."""
+    density = F.expr("count(*) / (count(DISTINCT node) + count(DISTINCT hub)) AS density")
+    members = lookup(pieces.select("node", "piece").distinct(), pieces.groupBy("piece").agg(density), "piece")
+    inner = F.max("density").over(Window.partitionBy("node").orderBy(F.desc("piece")))
+    members = materialize(members.withColumn("is_beaten", inner > F.col("density")), "members")
+    unbeaten = lookup(members, members.where("is_beaten").select("piece").distinct(), "piece", "left_anti")
+    return unbeaten.groupBy("node").agg(F.expr("min(struct(piece, density)) AS peak")).select("peak.*").distinct()
+
+
 def densest_blocks(links: DataFrame, slack: float = 0.1) -> DataFrame:
-    """The links of the densest block found in each ``component`` of several nodes, with the block's ``density``.
+    """The links of the blocks in each ``component`` of several nodes, with their ``block`` and its ``density``.
 
-    No block of the component is more than ``2 * (1 + slack)`` times as dense. Of equally dense ones the largest counts.
+    As it is peeled, a component falls into ever smaller pieces. A block is a largest piece that leaves no denser one
+    behind, and is named by its smallest node. So blocks are connected and share no vertex, and a dense one doesn't hide
+    the others in its component. No part of a component is more than ``2 * (1 + slack)`` times as dense as its best.
     """
     if slack <= 0:
         raise ValueError("slack must be positive")
@@ -50,8 +74,8 @@ def densest_blocks(links: DataFrame, slack: float = 0.1) -> DataFrame:
     def blocks() -> DataFrame:
         labelled = materialize(lookup(links, connected_components(links), "node", "inner"), "components")
         passes = peeling_passes(labelled.select("component", "node", "hub"), slack)
-        stages = union_all(stage.withColumn("pass", F.lit(number)) for number, stage in enumerate(passes))
-        best = stages.groupBy("component").agg(F.expr("min(struct(-density, pass)).pass AS pass"))
-        return lookup(stages, best, ["component", "pass"], "left_semi").drop("pass")
+        pieces = _pieces(union_all(stage.withColumn("pass", F.lit(number)) for number, stage in enumerate(passes)))
+        found = lookup(pieces, _peaks(pieces), "piece", "inner")
+        return found.selectExpr("component", "piece.node AS block", "node", "hub", "density")
 
     return materialize_result(links.sparkSession, blocks, "dense-blocks")
