@@ -60,6 +60,18 @@ def test_ranks_do_not_depend_on_tiles_or_blocks(spark, count, bm25, shape, block
     assert tuples(found) == plain_matches(list(zip(ids, texts)), items, count, *bm25)
 
 
+@pytest.mark.parametrize(("vocabulary_bytes", "readings"), [(1 << 20, 1), (1300, 2), (1, 3)])
+def test_blocks_share_one_reading_of_the_corpus_while_their_terms_fit(spark, caplog, vocabulary_bytes, readings):
+    chance, words = random.Random(0), [f"w{number:03}" for number in range(180)]
+    texts = [" ".join(chance.choices(words, k=20)) for _ in range(50)]
+    items = [(number, " ".join(words[number::60])) for number in range(60)]
+    tables = documents(spark, texts), benchmark(spark, items)
+    with caplog.at_level("INFO", "tillwatch"):
+        found = best_matches(*tables, block_bytes=4000, vocabulary_bytes=vocabulary_bytes)
+    assert [caplog.messages.count(f"computing {table}") for table in ("postings", "search-results")] == [readings, 3]
+    assert tuples(found) == plain_matches(list(enumerate(texts)), items)
+
+
 def test_a_case_worked_by_hand(spark):
     found = best_matches(documents(spark, ["Cat cat dog", "dog", "?!"]), benchmark(spark, [(7, "cat")]))
     # Two documents with four terms: the weight is 1000 ln(6 / 3), and the first has a relative length of 25 + 112.

@@ -28,7 +28,7 @@ from tillwatch.operators.unions import union_all
 from tillwatch.operators.versions import first_rows
 from tillwatch.sources.scratch import materialize, materialize_measuring, release
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES, VOCABULARY_BYTES = 8 << 20, 16 << 20
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _WEIGHT_SCALE, _FULL_IMPACT = 1000, 1_000_000
@@ -143,13 +143,37 @@ class _Leaders:
         self.scores[items], self.doc_ids[items] = scores[best], doc_ids[best]
 
 
+def _vocabularies(items: DataFrame, blocks: range, vocabulary_bytes: int) -> Iterator[tuple[range, pa.Array]]:
+    """Runs of item blocks with their different terms. A run of several is halved until those are measured to fit."""
+
+    def list_terms(texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"term": words_between(texts, _SEPARATORS).distinct()[0]})
+
+    texts = items.where(F.col("block").between(blocks[0], blocks[-1])).select("text")
+    terms = map_batches(texts, list_terms, "term string").distinct()
+    terms, size = materialize_measuring(terms, "search-terms", F.expr("coalesce(sum(octet_length(term) + 4), 0)"))
+    if size <= vocabulary_bytes or len(blocks) == 1:
+        yield blocks, terms.toArrow()["term"].combine_chunks()
+    else:
+        yield from _vocabularies(items, blocks[: len(blocks) // 2], vocabulary_bytes)
+        yield from _vocabularies(items, blocks[len(blocks) // 2 :], vocabulary_bytes)
+    release(terms)
+
+
+def _positions(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Where each of some different words is in a vocabulary, or -1. The words are hashed, as they may be far fewer."""
+    positions = np.full(len(words) + 1, -1)
+    positions[pc.index_in(vocabulary, words).fill_null(-1).to_numpy()] = np.arange(len(vocabulary))
+    return positions[:-1]
+
+
 def _postings(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
     """For each document with terms, its ``length`` in terms, and its ``uses`` of those ``terms`` that are listed."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def match_terms(doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         words, sequence = words_between(texts, _SEPARATORS).distinct()
-        numbers = pc.index_in(words, shared.value).fill_null(-1).to_numpy()[sequence.values]
+        numbers = _positions(words, shared.value)[sequence.values]
         terms, uses = _term_uses(Ragged(numbers, sequence.offsets).where(numbers >= 0))
         lists = (Ragged(values.astype(np.int32), terms.offsets).to_lists() for values in (terms.values, uses))
         yield pa.record_batch([doc_ids, sequence.lengths, *lists], names=["doc_id", "length", "terms", "uses"])
@@ -165,15 +189,27 @@ def _term_weights(postings: DataFrame, vocabulary_size: int, all_documents: int)
     return np.floor(_WEIGHT_SCALE * np.log((2 * all_documents + 2) / (2 * documents + 1))).astype(np.int64)
 
 
-def _search_block(docs: DataFrame, items: DataFrame, count: int, bm25: Bm25, shape: TileShape) -> DataFrame:
+class _Corpus:
+    """What ranking needs of the documents for one ``vocabulary``: its terms' ``weights`` and stored ``postings``."""
+
+    def __init__(self, docs: DataFrame, vocabulary: pa.Array, bm25: Bm25) -> None:
+        postings, totals = _postings(docs, vocabulary), F.expr("struct(count(*), coalesce(sum(length), 1))")
+        self.stored, (all_documents, all_terms) = materialize_measuring(postings, "postings", totals)
+        self.vocabulary, self.weights = vocabulary, _term_weights(self.stored, len(vocabulary), all_documents)
+        # In percent of the mean. The product can pass 64 bits in a large corpus.
+        scaled = f"decimal(length) * {bm25.length_percent * all_documents}BD div {all_terms}BD"
+        self.postings = self.stored.where("doc_id IS NOT NULL AND size(terms) > 0").selectExpr(
+            "doc_id", "terms", "uses", f"{100 - bm25.length_percent} + {scaled} AS relative_length"
+        )
+
+
+def _search_block(corpus: _Corpus, items: DataFrame, count: int, bm25: Bm25, shape: TileShape) -> DataFrame:
     """The stored result for as many items as can be broadcast."""
-    item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
-    vocabulary, sequence = words_between(texts, _SEPARATORS).distinct()
-    size, totals = len(vocabulary), F.expr("struct(count(*), coalesce(sum(length), 1))")
-    postings, (all_documents, all_terms) = materialize_measuring(_postings(docs, vocabulary), "postings", totals)
-    terms, uses = _term_uses(sequence)
-    weights = uses * _term_weights(postings, size, all_documents)[terms.values]
-    shared = docs.sparkSession.sparkContext.broadcast((item_ids, list(_item_tiles(terms, weights, shape))))
+    item_ids, texts = (column.combine_chunks() for column in items.select("item_id", "text").toArrow().columns)
+    words, sequence = words_between(texts, _SEPARATORS).distinct()
+    terms, uses = _term_uses(Ragged(_positions(words, corpus.vocabulary)[sequence.values], sequence.offsets))
+    size, weights = len(corpus.vocabulary), uses * corpus.weights[terms.values]
+    shared = items.sparkSession.sparkContext.broadcast((item_ids, list(_item_tiles(terms, weights, shape))))
 
     def rank_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, tiled_items = shared.value
@@ -189,16 +225,10 @@ def _search_block(docs: DataFrame, items: DataFrame, count: int, bm25: Bm25, sha
             {"item_id": ids.take(taken[0]), "doc_id": leaders.doc_ids[taken], "score": leaders.scores[taken]}
         )
 
-    # In percent of the mean. The product can pass 64 bits in a large corpus.
-    scaled = f"decimal(length) * {bm25.length_percent * all_documents}BD div {all_terms}BD"
-    ranked = postings.where("doc_id IS NOT NULL AND size(terms) > 0").selectExpr(
-        "doc_id", "terms", "uses", f"{100 - bm25.length_percent} + {scaled} AS relative_length"
-    )
     schema = f"item_id {items.schema['item_id'].dataType.simpleString()}, doc_id long, score long"
-    contenders = map_partitions(ranked, rank_partition, schema)
+    contenders = map_partitions(corpus.postings, rank_partition, schema)
     best = first_rows(contenders, ["item_id"], [F.desc("score"), "doc_id"], count, "rank")
     best = materialize(best.select("item_id", "rank", "doc_id", "score"), "search-results")
-    release(postings)
     shared.destroy()
     return best
 
@@ -210,6 +240,7 @@ def best_matches(
     bm25: Bm25 = Bm25(),
     shape: TileShape = TileShape(),
     block_bytes: int = BLOCK_BYTES,
+    vocabulary_bytes: int = VOCABULARY_BYTES,
 ) -> DataFrame:
     """For each ``item_id``, the ``count`` documents that match its ``text`` best: ``rank``, ``doc_id`` and ``score``.
 
@@ -218,7 +249,8 @@ def best_matches(
     scores above 0 are listed, and equal ones go by ascending id.
 
     Every item is scored against every document, and no text is shuffled. The items are measured and broadcast in blocks
-    of about ``block_bytes``. Each block reads the corpus once, which costs a few percent of a full block's products.
+    of about ``block_bytes``. The corpus is read and its terms are counted once for all blocks, as long as the items'
+    different terms fit in ``vocabulary_bytes``, and otherwise once for each run of blocks whose terms do.
 
     Texts are used in full, however long. Null texts have no terms; such documents count for nothing, and such items get
     no rows. Each row of ``docs`` is a document, even if it is repeated. One without an id counts in the statistics but
@@ -233,7 +265,10 @@ def best_matches(
     room = F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 16 * count)
     items, size = materialize_measuring(items, "search-items", room)
     blocks = math.ceil((size or 1) / block_bytes)
-    block_of = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-    results = [_search_block(docs, items.where(block_of == block), count, bm25, shape) for block in range(blocks)]
+    numbered, results = items.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks))), []
+    for run, vocabulary in _vocabularies(numbered, range(blocks), vocabulary_bytes):
+        corpus = _Corpus(docs, vocabulary, bm25)
+        results += [_search_block(corpus, numbered.where(f"block = {block}"), count, bm25, shape) for block in run]
+        release(corpus.stored)
     release(items)
     return union_all(results)
