@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, select, tuples, write_shop
-from tillwatch.operators.bootstrap import percentile_intervals, poisson_copies, ratio_errors
+from tillwatch.operators.bootstrap import joint_intervals, percentile_intervals, poisson_copies, ratio_errors
 from tillwatch.plans.reports import pilot_guardrail_intervals
+from tillwatch.reports.pilot_guardrails import rollout_decisions
 
 UNITS = "id bigint, shop bigint, hits bigint, trials bigint"
 
@@ -92,3 +93,67 @@ def test_windows_empty_arms_and_users_in_both_arms_worked_by_hand(spark, tmp_pat
         "dispute_rate": 1 / 2,
     }
     assert sum(row[3:] == (None, None, None) for row in rows) == 30
+
+
+def test_joint_intervals_equal_a_plain_version_and_widen_only_for_members_that_differ(sharded):
+    noise = np.random.default_rng(0).normal(size=(3, 2000))
+    apart = np.array([noise[0], 30 * noise[1], noise[2] ** 5, 0 * noise[0]])
+    families = {"apart": apart, "together": noise[0] * [[1], [-2], [30]]}
+    rows = [
+        (family, member, replicate, 7.0, error)
+        for family, members in families.items()
+        for member, errors in enumerate(members)
+        for replicate, error in enumerate([None, *errors])
+    ]
+    errors = frame(sharded, "family string, member int, replicate int, value double, error double", rows[::-1])
+    found = {row[:2]: row[3:] for row in tuples(joint_intervals(errors, ["family"], "member"))}
+    for family, members in families.items():
+        ranks = np.array([np.searchsorted(np.sort(sizes), sizes) for sizes in abs(members)])
+        reaches = (abs(members) * (ranks <= np.percentile(ranks.max(axis=0), 95))).max(axis=1)
+        assert (abs(members.T) <= reaches).all(axis=1).mean() == pytest.approx(0.95, abs=0.002)
+        for member, reach in enumerate(reaches):
+            assert found[family, member] == (pytest.approx((7 - reach, 7 + reach)) if reach else (None, None))
+    # The normal distribution's limits for three unrelated members, and for one.
+    assert [found[family, 0][1] - 7 for family in families] == pytest.approx([2.39, 1.96], abs=0.15)
+
+
+def test_only_a_pilot_that_proves_all_guardrails_kept_is_rolled_out(spark):
+    # Each pilot's users per arm, and the share of treated users who cancel. A fifth of the others do.
+    pilots = {"harmless": (5000, 0.2), "harmful": (5000, 0.4), "small": (50, 0.2), "tiny": (10, 1.0)}
+    chance = Random(2)
+    rows = [
+        (pilot, treated, 2 * user + treated, 1, 1, chance.randint(3, 5), int(user % 10 < 10 * rate))
+        for pilot, (size, treated_rate) in pilots.items()
+        for treated, rate in ((False, 0.2), (True, treated_rate))
+        for user in range(size)
+    ]
+    rows += [("one arm", *row[1:]) for row in rows[:100]]
+    totals = "user_id bigint, buyer bigint, orders bigint, sessions bigint, cancelled bigint"
+    users = spark.createDataFrame(rows, f"pilot string, treatment boolean, {totals}")
+    found = rollout_decisions(users, {"conversion_rate": -0.05, "cancellation_rate": 0.25}, replicates=200)
+    assert tuples(found.select("pilot", "decision", "metric", "verdict")) == [
+        (pilot, decision, metric, verdict)
+        for pilot, decision, *verdicts in [
+            ("harmful", "stop", "broken", "kept"),
+            ("harmless", "roll_out", "kept", "kept"),
+            ("one arm", "extend", "open", "open"),
+            ("small", "extend", "open", "open"),
+            ("tiny", "extend", "open", "open"),
+        ]
+        for metric, verdict in zip(("cancellation_rate", "conversion_rate"), verdicts)
+    ]
+    with pytest.raises(ValueError, match="fall or rise"):
+        rollout_decisions(users, {"conversion_rate": 0})
+
+
+@pytest.mark.runs_job
+@pytest.mark.parametrize("data", ["large_dir", "unruly_dir"])
+@pytest.mark.parametrize("name", ["pilot_rollout_decisions"])
+def test_headroom_matches_sql_and_its_width_lies_between_one_test_and_six_unrelated_ones(request, job_runs, name, data):
+    found = {row[:2]: row[5:10] for row in tuples(job_runs[name, data].result())}
+    expected = select(request.getfixturevalue(data), "FROM pilot_guardrail_headroom")
+    assert len(found) == expected.num_rows > 0
+    for *key, limit, headroom, std_error, users in tuples(expected):
+        *own, low, high, verdict = found[tuple(key)]
+        assert own == pytest.approx([limit, headroom]) and (headroom is not None or verdict == "open")
+        assert headroom is None or users < 30 or 1.96 < (high - low) / 2 / std_error < 1.1 * 2.64

@@ -73,3 +73,26 @@ def percentile_intervals(errors: DataFrame, keys: Sequence[str], confidence: flo
         F.expr(f"max(value) + least(percentile(error, {tail}D), 0) AS ci_low"),
         F.expr(f"max(value) + greatest(percentile(error, {1 - tail}D), 0) AS ci_high"),
     )
+
+
+def joint_intervals(errors: DataFrame, family: Sequence[str], member: str, confidence: float = 0.95) -> DataFrame:
+    """Replicate 0 of each ``member``, with ranges ``ci_low`` to ``ci_high`` that hold for its whole family at once.
+
+    Of six separate 95% intervals, one misses in about every fourth family. Here each member ranks its errors by size,
+    and all intervals reach to the one rank that covers the worst member of all but the extreme resamples (Beran,
+    "Balanced Simultaneous Confidence Sets", 1988). So members that move together cost no extra width, and the long tail
+    of a rare event widens only its own interval. A member that resampling doesn't move, as for lack of events, says
+    nothing about its error and gets none.
+    """
+    own, size = Window.partitionBy(*family, member), F.abs("error")
+    reach = F.max(F.when(F.col("_rank") <= F.col("_covered"), size)).over(own)
+    return (
+        errors.repartition(*family)
+        .withColumn("_rank", F.when(size.isNotNull(), F.rank().over(own.orderBy(size))))
+        .withColumn("_worst", F.max("_rank").over(Window.partitionBy(*family, "replicate")))
+        .withColumn("_covered", F.percentile("_worst", confidence).over(own))
+        .withColumn("_reach", F.nullif(reach, F.lit(0.0)))
+        .where("replicate = 0")
+        .withColumns({"ci_low": F.expr("value - _reach"), "ci_high": F.expr("value + _reach")})
+        .drop("replicate", "error", "_rank", "_worst", "_covered", "_reach")
+    )

@@ -6,7 +6,7 @@ from tillwatch.reports import exposure, guardrails, patterns, pilots, publishing
 from tillwatch.reports.capacity import planned_actions
 from tillwatch.reports.maturation import loss_triangle, projected_losses
 from tillwatch.reports.payment_control import control_sizing
-from tillwatch.reports.pilot_guardrails import guardrail_intervals
+from tillwatch.reports.pilot_guardrails import guardrail_intervals, rollout_decisions, user_totals
 from tillwatch.risk import enrichment
 from tillwatch.risk.cleaning import clean_orders, current_sessions
 from tillwatch.risk.fact import ROLLUPS, order_facts, scored_orders, with_details
@@ -236,11 +236,20 @@ def pilot_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return pilots.readout(shop.pilot_assignments, _orders_with_outcomes(shop))
 
 
+def _guardrail_inputs(shop: Shop) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    orders = enrichment.with_refunds(enrichment.with_payments(clean_orders(shop.orders), shop.payments), shop.refunds)
+    return shop.pilot_assignments, orders, current_sessions(shop.sessions), shop.refunds
+
+
 def pilot_guardrail_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each pilot's guardrails in both arms and their difference, with 95% intervals, to judge a rollout by."""
-    shop = Shop.from_parquet(spark, data_dir)
-    orders = enrichment.with_refunds(enrichment.with_payments(clean_orders(shop.orders), shop.payments), shop.refunds)
-    return guardrail_intervals(shop.pilot_assignments, orders, current_sessions(shop.sessions), shop.refunds, seed=seed)
+    return guardrail_intervals(*_guardrail_inputs(Shop.from_parquet(spark, data_dir)), seed=seed)
+
+
+def pilot_rollout_decisions(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Whether to roll out, stop or extend each pilot, by holding all its guardrails against their limits at once."""
+    users = user_totals(*_guardrail_inputs(Shop.from_parquet(spark, data_dir)))
+    return rollout_decisions(users, seed=seed)
 
 
 def monthly_loss_prevented(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,22 @@
 """Whether a control that is being piloted hurts honest buyers, and how sure that is."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import stacked
 from tillwatch.functions.numbers import flag, total
 from tillwatch.functions.text import mentions
-from tillwatch.operators.bootstrap import percentile_intervals, ratio_errors
+from tillwatch.operators.bootstrap import joint_intervals, percentile_intervals, ratio_errors
 from tillwatch.operators.unions import union_all
 from tillwatch.reports.pilots import ARMS, during_pilots, participants
 from tillwatch.risk.cleaning import DISPUTED, order_cancelled
 from tillwatch.rules import STANDARD_RULES
+from tillwatch.sources.scratch import materialize
 
+DURATION = timedelta(days=28)
 # Each guardrail's numerator and denominator among a user's totals.
 GUARDRAILS = {
     "conversion_rate": ("orders", "sessions"),
@@ -23,10 +26,21 @@ GUARDRAILS = {
     "repeat_refund_user_rate": ("repeat_refunder", "buyer"),
     "dispute_rate": ("disputed", "orders"),
 }
+# The most that a control may lower or raise each guardrail, as a share of the untreated arm's value.
+TOLERATED_CHANGES = {
+    "conversion_rate": -0.05,
+    "cancellation_rate": 0.10,
+    "payment_success_rate": -0.02,
+    "avg_order_value": -0.05,
+    "repeat_refund_user_rate": 0.25,
+    "dispute_rate": 0.25,
+}
+
+_FIGURES = ("value", "error")
 
 
 def user_totals(
-    assignments: DataFrame, orders: DataFrame, sessions: DataFrame, refunds: DataFrame, duration: timedelta
+    assignments: DataFrame, orders: DataFrame, sessions: DataFrame, refunds: DataFrame, duration: timedelta = DURATION
 ) -> DataFrame:
     """Per pilot and participant, the terms of the ``GUARDRAILS`` over their time in it."""
     users = participants(assignments)
@@ -46,12 +60,22 @@ def user_totals(
     )
 
 
+def _arms_side_by_side(errors: DataFrame) -> DataFrame:
+    return errors.groupBy("pilot", "metric", "replicate").agg(
+        *(
+            F.expr(f"max({name}) FILTER (WHERE treatment = {arm == 'treatment'}) AS {arm}_{name}")
+            for arm in ARMS
+            for name in _FIGURES
+        )
+    )
+
+
 def guardrail_intervals(
     assignments: DataFrame,
     orders: DataFrame,
     sessions: DataFrame,
     refunds: DataFrame,
-    duration: timedelta = timedelta(days=28),
+    duration: timedelta = DURATION,
     confidence: float = 0.95,
     replicates: int = 1000,
     seed: int = 0,
@@ -63,16 +87,64 @@ def guardrail_intervals(
     interval and its difference. With only a handful of events, an interval can reach a little beyond 0 or 1.
     """
     users = user_totals(assignments, orders, sessions, refunds, duration)
-    errors = ratio_errors(users, "user_id", ["pilot", "treatment"], GUARDRAILS, replicates, seed)
-    figures = ("value", "error")
-    by_arm = errors.groupBy("pilot", "metric", "replicate").agg(
-        *(
-            F.expr(f"max({name}) FILTER (WHERE treatment = {arm == 'treatment'}) AS {arm}_{name}")
-            for arm in ARMS
-            for name in figures
+    by_arm = _arms_side_by_side(ratio_errors(users, "user_id", ["pilot", "treatment"], GUARDRAILS, replicates, seed))
+    rows = [(F.lit(arm), *(f"{arm}_{name}" for name in _FIGURES)) for arm in ARMS]
+    rows.append((F.lit("difference"), *(F.expr(f"treatment_{name} - control_{name}") for name in _FIGURES)))
+    compared = by_arm.select("pilot", "metric", stacked(["arm", *_FIGURES], rows))
+    return percentile_intervals(compared, ["pilot", "metric", "arm"], confidence)
+
+
+def rollout_decisions(
+    users: DataFrame,
+    tolerated: Mapping[str, float] = TOLERATED_CHANGES,
+    min_buyers: int = 30,
+    confidence: float = 0.95,
+    replicates: int = 4000,
+    seed: int = 0,
+) -> DataFrame:
+    """From ``user_totals``, each pilot's ``verdict`` on each ``tolerated`` guardrail, and its ``decision`` on them all.
+
+    A difference that isn't significant doesn't show that a control is harmless; the pilot may just be small. So the
+    treated arm is held against a ``limit_value``, the control arm's value after the tolerated change. ``headroom`` is
+    how far it stays on the good side, with intervals that hold for all of a pilot's guardrails at once. Those end
+    further out in the tails than separate ones, so they take more ``replicates`` to place.
+
+    A guardrail is 'kept' or 'broken' if its whole interval says so. Otherwise it is 'open', as it is without an
+    interval or with fewer than ``min_buyers`` in an arm. One broken guardrail means 'stop', all kept ones 'roll_out',
+    and anything else 'extend'. The confidence is for one look at a finished pilot, not for a look every day.
+    """
+    if not tolerated or not all(change and metric in GUARDRAILS for metric, change in tolerated.items()):
+        raise ValueError(f"give a tolerated fall or rise for one or more of {', '.join(GUARDRAILS)}")
+    users, ratios = materialize(users, "pilot-users"), {metric: GUARDRAILS[metric] for metric in tolerated}
+    by_arm = _arms_side_by_side(ratio_errors(users, "user_id", ["pilot", "treatment"], ratios, replicates, seed))
+    change = F.coalesce(*(F.when(F.col("metric") == metric, float(share)) for metric, share in tolerated.items()))
+    limits = {name: (1 + change) * F.col(f"control_{name}") for name in _FIGURES}
+    headroom = {name: F.signum(change) * (limits[name] - F.col(f"treatment_{name}")) for name in _FIGURES}
+    judged = joint_intervals(by_arm.withColumns(headroom), ["pilot"], "metric", confidence)
+
+    buyers = F.expr("least(sum(if(treatment, buyer, 0)), sum(if(treatment, 0, buyer))) AS smaller_arm_buyers")
+    verdict = f"""CASE WHEN smaller_arm_buyers < {min_buyers} THEN 'open'
+                  WHEN ci_low >= 0 THEN 'kept' WHEN ci_high < 0 THEN 'broken' ELSE 'open' END"""
+    pilot = Window.partitionBy("pilot")
+    decision = (
+        F.when(F.bool_or(F.col("verdict") == "broken").over(pilot), "stop")
+        .when(F.bool_and(F.col("verdict") == "kept").over(pilot), "roll_out")
+        .otherwise("extend")
+    )
+    return (
+        judged.join(users.groupBy("pilot").agg(buyers), "pilot")
+        .withColumn("verdict", F.expr(verdict))
+        .select(
+            "pilot",
+            "metric",
+            "smaller_arm_buyers",
+            "control_value",
+            "treatment_value",
+            limits["value"].alias("limit_value"),
+            F.col("value").alias("headroom"),
+            "ci_low",
+            "ci_high",
+            "verdict",
+            decision.alias("decision"),
         )
     )
-    rows = [(F.lit(arm), *(f"{arm}_{name}" for name in figures)) for arm in ARMS]
-    rows.append((F.lit("difference"), *(F.expr(f"treatment_{name} - control_{name}") for name in figures)))
-    compared = by_arm.select("pilot", "metric", stacked(["arm", *figures], rows))
-    return percentile_intervals(compared, ["pilot", "metric", "arm"], confidence)
