@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import select, tuples
-from tillwatch.operators.allocation import allocate, best_quotas
+from tillwatch.operators.allocation import allocate, best_quotas, reachable_totals
 from tillwatch.plans.reports import capacity_constrained_actions
 
 ACTIONS = {"MANUAL_REVIEW": "0.03", "CALL_VERIFICATION": "0.02", "OTP": "0.1"}
@@ -87,3 +87,47 @@ def test_every_day_keeps_its_limits_and_is_within_half_a_percent_of_the_best(req
 @pytest.mark.parametrize(("name", "data"), [("capacity_constrained_actions", "unruly_dir")])
 def test_the_plan_does_not_depend_on_partitioning(spark, unruly_dir, job_runs, name, data):
     assert tuples(capacity_constrained_actions(spark, unruly_dir)) == tuples(job_runs[name, data].result())
+
+
+def test_other_limits_move_rows_between_options_and_a_crowded_group_is_counted_in_full(sharded):
+    rows = [("a", [10.0, 9.0]), ("a", [8.0, 0.0]), ("a", None), ("b", [-5.0, 0.0]), *[("c", [2.0, 1.0])] * 3000]
+    limits = [("a", [[1, 1], [1, 0], [2, 1], [0, 0]]), ("b", [[1, 1]]), ("c", [[1000, 5000]])]
+    found = reachable_totals(
+        sharded.createDataFrame(rows, "day string, benefits array<double>"),
+        sharded.createDataFrame(limits, "day string, scenarios array<array<long>>"),
+        "day",
+        tolerance=1e-9,
+    )
+    assert [(*keys, round(total, 3), used) for *keys, total, used in tuples(found)] == [
+        ("a", 0, 17, [1, 1]),
+        ("a", 1, 10, [1, 0]),
+        ("a", 2, 18, [2, 0]),
+        ("a", 3, 0, [0, 0]),
+        ("c", 0, 4000, [1000, 2000]),
+    ]
+
+
+@pytest.mark.runs_job
+@pytest.mark.parametrize("data", ["medium_dir", "unruly_dir"])
+@pytest.mark.parametrize("name", ["control_capacity_scenarios"])
+def test_each_scenario_is_within_half_a_percent_of_the_best_and_more_places_never_lose(request, job_runs, name, data):
+    sizes, risky = Counter(), defaultdict(list)
+    for _, day, band, benefits in tuples(select(request.getfixturevalue(data), BENEFITS)):
+        sizes[day] += 1
+        risky[day] += [benefits] * (band != "Low")
+
+    def searched(changed: str, percent: int) -> tuple[int, float]:
+        shares = {action: Decimal(share) for action, share in ACTIONS.items()}
+        shares[changed] *= Decimal(percent) / 100
+        limits = {day: [math.ceil(share * size) for share in shares.values()] for day, size in sizes.items()}
+        places = sum(math.ceil(shares[changed] * size) for size in sizes.values())
+        return places, sum(highest_total(risky[day], limits[day]) for day in sizes)
+
+    rows, cents = tuples(job_runs[name, data].result()), 0.005 * len(sizes)
+    assert [row[:2] for row in rows] == [(action, percent) for action in sorted(ACTIONS) for percent in (0, 50, 200)]
+    for action, percent, places, used, benefit, gain, per_place in rows:
+        (own_places, best), (present_places, present_best) = searched(action, percent), searched(action, 100)
+        assert used <= places == own_places and gain * (percent - 100) >= 0
+        assert 0.995 * best - cents <= benefit <= best + cents
+        assert 0.995 * present_best - cents <= benefit - gain <= present_best + cents
+        assert per_place == pytest.approx(float(gain) / (places - present_places) if places != present_places else None)

@@ -84,8 +84,8 @@ def best_quotas(benefits: np.ndarray, counts: np.ndarray, limits: np.ndarray) ->
     return quotas[:, :-1]
 
 
-def _plan_group(kinds: pa.Table, grade_width: float) -> pa.Table:
-    """The kinds of one group that get anything, and how many of their rows the options up to each one serve."""
+def _solved(kinds: pa.Table, grade_width: float) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """One group's kinds in a fixed order, with their grades and their quotas of each option."""
     limits = np.array(kinds["limits"][0].as_py())
     grades = kinds["grades"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(kinds), -1)
     # Ties are settled by position, which must not depend on the order of arrival.
@@ -93,11 +93,26 @@ def _plan_group(kinds: pa.Table, grade_width: float) -> pa.Table:
     kinds, grades = kinds.take(order), grades[order]
     counts, benefits = kinds["count"].to_numpy(), np.nan_to_num(np.exp((grades - np.nanmax(grades)) * grade_width))
     scaled = np.ceil(benefits * (_TOTAL_BENEFIT / (counts @ benefits.max(axis=1)))).astype(np.int64)
-    served = np.cumsum(best_quotas(np.where(scaled > 0, scaled, -1), counts, limits), axis=1)
-    lists = pa.FixedSizeListArray.from_arrays(served.ravel(), len(limits)).cast(pa.list_(pa.int64()))
+    return kinds, grades, best_quotas(np.where(scaled > 0, scaled, -1), counts, limits)
+
+
+def _plan_group(kinds: pa.Table, grade_width: float) -> pa.Table:
+    """The kinds of one group that get anything, and how many of their rows the options up to each one serve."""
+    kinds, _, quotas = _solved(kinds, grade_width)
+    served = np.cumsum(quotas, axis=1)
+    lists = pa.FixedSizeListArray.from_arrays(served.ravel(), served.shape[1]).cast(pa.list_(pa.int64()))
     return kinds.drop_columns("limits").append_column("served", lists).filter(served[:, -1] > 0)
 
 
+def _graded(rows: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """The rows that can gain anything, with their benefits' logarithms as whole ``grades``; and a grade's width."""
+    if not 0 < tolerance < 1:
+        raise ValueError("tolerance must lie between 0 and 1")
+    grade_width = -math.log1p(-tolerance)
+    grades = F.expr(f"transform(benefits, benefit -> floor(ln(benefit) / {grade_width}D))")
+    return rows.where("array_max(benefits) > 0").withColumn("grades", grades).drop("benefits"), grade_width
+
+
 def allocate(rows: DataFrame, limits: DataFrame, key: str, group: str, tolerance: float = 0.005) -> DataFrame:
     """The ``key`` of each row that gets an option, and that ``option``, as a position in its array of ``benefits``.
 
@@ -106,12 +121,7 @@ def allocate(rows: DataFrame, limits: DataFrame, key: str, group: str, tolerance
     group's total is at least ``1 - tolerance`` times the highest possible. Among rows of one kind, smaller keys are
     served first, and get the earlier options.
     """
-    if not 0 < tolerance < 1:
-        raise ValueError("tolerance must lie between 0 and 1")
-    grade_width, kind = -math.log1p(-tolerance), [group, "grades"]
-    graded = rows.where("array_max(benefits) > 0").selectExpr(
-        key, group, f"transform(benefits, benefit -> floor(ln(benefit) / {grade_width}D)) AS grades"
-    )
+    (graded, grade_width), kind = _graded(rows.select(key, group, "benefits"), tolerance), [group, "grades"]
 
     def plan_group(kinds: pa.Table) -> pa.Table:
         return _plan_group(kinds, grade_width)
@@ -128,3 +138,28 @@ def allocate(rows: DataFrame, limits: DataFrame, key: str, group: str, tolerance
     numbered = running_totals(split.withColumn("turn", F.lit(1)), kind, [key], ["turn"])
     chosen = numbered.unionByName(whole.withColumn("turn", F.lit(1))).where("turn <= array_max(served)")
     return chosen.selectExpr(key, "size(filter(served, rows -> rows < turn)) AS option")
+
+
+def reachable_totals(rows: DataFrame, scenarios: DataFrame, group: str, tolerance: float = 0.005) -> DataFrame:
+    """What ``allocate`` would achieve under other limits: per ``group`` and ``scenario``, the ``total`` benefit.
+
+    ``scenarios`` has for each group an array of that name, of arrays of limits; a scenario is a position in it. The
+    rows are read once however many there are, and each is solved by a task of its own. ``used`` counts the rows that
+    get each option. Benefits are rounded down by up to ``tolerance``, alike in all scenarios, so the total can always
+    be reached, and more places never lower it. A group whose rows can gain nothing is left out.
+    """
+    graded, grade_width = _graded(rows.select(group, "benefits"), tolerance)
+
+    def solve(kinds: pa.Table) -> pa.Table:
+        kinds, grades, quotas = _solved(kinds, grade_width)
+        total = (quotas * np.nan_to_num(np.exp(grades * grade_width))).sum()
+        keys = {name: kinds[name][:1] for name in (group, "scenario")}
+        return pa.table({**keys, "total": [total], "used": [quotas.sum(axis=0)]})
+
+    ship_package(rows.sparkSession)
+    kinds = lookup(graded.groupBy(group, "grades").count(), scenarios.select(group, "scenarios"), group, "inner")
+    kinds = kinds.selectExpr(group, "grades", "count", "posexplode(scenarios) AS (scenario, limits)")
+    # Small rows stand for much work here, so Spark must not merge their partitions.
+    kinds = kinds.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), group, "scenario")
+    schema = f"{group} {dict(rows.dtypes)[group]}, scenario int, total double, used array<bigint>"
+    return kinds.groupBy(group, "scenario").applyInArrow(solve, schema)

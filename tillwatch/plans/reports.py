@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.reports import exposure, guardrails, patterns, pilots, publishing, queue, summary, timelines, weekly
-from tillwatch.reports.capacity import planned_actions
+from tillwatch.reports.capacity import planned_actions, resized_controls
 from tillwatch.reports.maturation import loss_triangle, projected_losses
 from tillwatch.reports.payment_control import control_sizing
 from tillwatch.reports.pilot_guardrails import guardrail_intervals, rollout_decisions, user_totals
@@ -45,6 +45,11 @@ def capacity_constrained_actions(spark: SparkSession, data_dir: str, rules: Rule
     return planned_actions(scored_orders(Shop.from_parquet(spark, data_dir), rules, carry=["order_ts"]), rules)
 
 
+def control_capacity_scenarios(spark: SparkSession, data_dir: str, rules: RuleSet = STANDARD_RULES) -> DataFrame:
+    """What dropping, halving or doubling each control's daily capacity would change in the value at risk covered."""
+    return resized_controls(scored_orders(Shop.from_parquet(spark, data_dir), rules, carry=["order_ts"]), rules)
+
+
 def review_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 orders that analysts should review first, and why."""
     return queue.shortlist(_scored(spark, data_dir, *_QUEUE_FACTS))

@@ -1,14 +1,14 @@
 """Planning each day's reviews, calls and one-time passwords within what operations can handle."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import part_of
-from tillwatch.operators.allocation import allocate
+from tillwatch.functions.numbers import MONEY_TOTAL, money_total, part_of, ratio, total
+from tillwatch.operators.allocation import allocate, reachable_totals
 from tillwatch.risk.scoring import POINT, with_points
 from tillwatch.rules import CODES, MAX_SCORE, STANDARD_RULES, RuleSet
 from tillwatch.sources.scratch import materialize
@@ -35,6 +35,17 @@ def _benefit(control: Control) -> str:
     return f"double(net_amount) * least(({points}) / {POINT}, {MAX_SCORE}) / {MAX_SCORE}"
 
 
+def _order_benefits(scored: DataFrame, rules: RuleSet, controls: Sequence[Control]) -> DataFrame:
+    """The stored orders with their ``day`` as a key that is never null, and their ``benefits`` from the controls."""
+    benefits = f"if(risk_band = 'Low', NULL, array({', '.join(map(_benefit, controls))})) AS benefits"
+    orders = with_points(scored, rules).selectExpr("order_id", "to_date(order_ts) AS order_day", "risk_band", benefits)
+    return materialize(orders, "benefits").withColumn("day", F.expr("coalesce(string(order_day), '')"))
+
+
+def _daily_limits(controls: Sequence[Control]) -> Column:
+    return F.array(*(F.ceil(part_of(F.count("*"), control.daily_share)).cast("long") for control in controls))
+
+
 def planned_actions(
     scored: DataFrame, rules: RuleSet = STANDARD_RULES, controls: Sequence[Control] = CONTROLS, tolerance: float = 0.005
 ) -> DataFrame:
@@ -44,11 +55,9 @@ def planned_actions(
     allowed. Any other gets one control with a positive benefit, or is monitored. A day's limits are its shares of all
     its orders, rounded up; orders without a time are one day. Each day's benefit is within ``tolerance`` of the best.
     """
-    benefits = f"if(risk_band = 'Low', NULL, array({', '.join(map(_benefit, controls))})) AS benefits"
-    orders = with_points(scored, rules).selectExpr("order_id", "to_date(order_ts) AS order_day", "risk_band", benefits)
-    orders = materialize(orders, "benefits").withColumn("day", F.expr("coalesce(string(order_day), '')"))
-    limits = F.array(*(F.ceil(part_of(F.count("*"), control.daily_share)).cast("long") for control in controls))
-    chosen = allocate(orders, orders.groupBy("day").agg(limits.alias("limits")), "order_id", "day", tolerance)
+    orders = _order_benefits(scored, rules, controls)
+    limits = orders.groupBy("day").agg(_daily_limits(controls).alias("limits"))
+    chosen = allocate(orders, limits, "order_id", "day", tolerance)
     action = F.get(F.lit([control.action for control in controls]), "option")
     return orders.join(chosen, "order_id", "left").select(
         "order_id",
@@ -57,3 +66,53 @@ def planned_actions(
         F.coalesce(action, F.expr("if(risk_band = 'Low', 'ALLOW', 'MONITOR')")).alias("action"),
         F.expr("coalesce(get(benefits, option), 0D) AS benefit"),
     )
+
+
+def resized_controls(
+    scored: DataFrame,
+    rules: RuleSet = STANDARD_RULES,
+    controls: Sequence[Control] = CONTROLS,
+    percents: Sequence[int] = (0, 50, 200),
+    tolerance: float = 0.005,
+) -> DataFrame:
+    """What it would gain or lose to give one control some ``percents`` of its capacity, while the others keep theirs.
+
+    Every day is planned anew as by ``planned_actions``, so orders move between controls: dropping the calls loses less
+    than the calls now cover, since reviews take over the best of them. Each ``action`` and ``capacity_percent`` has
+    that control's ``places`` and ``places_used`` over all days, the ``benefit`` of all controls together, its ``gain``
+    over the present limits, and that ``gain_per_place`` added or removed. The last is the figure to hold against what
+    a place costs, and is null if rounding leaves the places as they are. Without orders there are no rows.
+    """
+    if not percents or min(percents) < 0:
+        raise ValueError("give one or more percents, none of them negative")
+    # The first scenario changes nothing, and is what the others are compared with.
+    changes = [(0, 100), *((option, percent) for option in range(len(controls)) for percent in percents)]
+
+    def limits(option: int, percent: int) -> Column:
+        resized = replace(controls[option], daily_share=controls[option].daily_share * percent / 100)
+        return _daily_limits([*controls[:option], resized, *controls[option + 1 :]])
+
+    orders = _order_benefits(scored, rules, controls)
+    days = orders.groupBy("day").agg(F.array(*(limits(*change) for change in changes)).alias("scenarios"))
+    option, percent = (F.get(F.lit(list(values)), "scenario") for values in zip(*changes))
+    present = Window.partitionBy("day").orderBy("scenario")
+    daily = (
+        days.selectExpr("day", "posexplode(scenarios) AS (scenario, limits)")
+        .join(reachable_totals(orders, days, "day", tolerance), ["day", "scenario"], "left")
+        .withColumn("benefit", F.expr(f"CAST(coalesce(total, 0) AS {MONEY_TOTAL})"))
+        .withColumn("gain", F.col("benefit") - F.first("benefit").over(present))
+        .withColumn("added", F.get("limits", option) - F.get(F.first("limits").over(present), option))
+        .where("scenario > 0")
+    )
+    action = F.get(F.lit([control.action for control in controls]), option)
+    return (
+        daily.groupBy("scenario", action.alias("action"), percent.alias("capacity_percent"))
+        .agg(
+            total(F.get("limits", option)).alias("places"),
+            total(F.get("used", option)).alias("places_used"),
+            money_total("benefit").alias("benefit"),
+            money_total("gain").alias("gain"),
+            ratio(money_total("gain"), total("added")).alias("gain_per_place"),
+        )
+        .drop("scenario")
+    )
