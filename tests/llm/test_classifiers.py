@@ -49,6 +49,11 @@ def test_interactions_are_learned_that_weights_alone_cannot_express(remarks, tox
     assert flagged_pairs(train_toxicity_model(*remarks, rank=0)) != INSULTS
 
 
+def test_pairs_are_learned_when_there_are_many_more_words_than_slots(remarks, monkeypatch):
+    monkeypatch.setattr("tillwatch.llm.toxicity._SLOTS", 1024)
+    assert flagged_pairs(train_toxicity_model(*remarks)) == INSULTS
+
+
 def test_words_that_say_nothing_alone_are_learned_in_pairs(spark):
     chance, pairs = random.Random(3), [pair for pair in PAIRS if all(pair)]
     texts = [" ".join([*prose(chance, 6), word, *prose(chance, 6), group]) for word, group in pairs * 200]
@@ -59,7 +64,7 @@ def test_words_that_say_nothing_alone_are_learned_in_pairs(spark):
     assert scores == pytest.approx([float(pair in INSULTS) for pair in pairs], abs=0.1)
 
 
-@pytest.mark.parametrize("examples_per_group", [120, 36])
+@pytest.mark.parametrize("examples_per_group", [120, 36, 24])
 def test_a_pair_is_learned_though_a_thousand_words_are_commoner_than_its_group(spark, examples_per_group):
     chance, pairs = random.Random(6), [pair for pair in PAIRS if all(pair)]
     common = [f"{number:03}" for number in range(1000)]

@@ -3,13 +3,13 @@
 Besides a weight, each term has a short vector, and each pair of terms in a text adds the product of their vectors. So
 the model can learn that two words are toxic together though each is harmless alone, or beside others.
 
-Every term of the examples is a candidate, but a weight or vector stays at zero unless it gains more likelihood than a
-penalty. Otherwise the chance effects of thousands of terms, and of millions of pairs, would add up in a long text.
+Every term of the examples takes part, however rare, but a weight or vector stays at zero unless it gains more
+likelihood than a penalty. Otherwise the chance effects of thousands of terms, and of millions of pairs, would add up in
+a long text. Neither training nor scoring lists pairs, so both take time in proportion to the text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import Ragged, changes, chunks, mix, ranges, run_offsets
+from tillwatch.llm.arrays import Ragged, mix
 from tillwatch.llm.batches import batch_function, map_batches
 from tillwatch.llm.frames import counted_for_join, one_row_per_id, shuffles_released, stored_for_join, whole_text
+from tillwatch.llm.interactions import Residuals, interacting_terms
 from tillwatch.llm.words import DIGIT, string_hashes, written_words
 from tillwatch.sources.scratch import materialize, release
 
@@ -35,7 +36,9 @@ _STEPS, _STEP_EXAMPLES, _LEARNING_RATE = 600, 256, 0.5
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 2e-3, 1e-3
 # The share of terms hidden in each step, so that a term which mostly comes with others learns to count without them.
 _DROPOUT = 0.3
-_SUMMED_AT_ONCE = 1 << 17
+# The size of the table in which all words, however many, compete for vectors.
+_SLOTS = 1 << 16
+_TERMS_AT_ONCE = 1 << 18
 
 
 def _word_terms(words: pa.Array) -> Ragged:
@@ -130,71 +133,6 @@ def _fit(
     return model
 
 
-def _term_sums(present: Ragged, rows: np.ndarray, lengths: np.ndarray, measures: np.ndarray, size: int) -> np.ndarray:
-    """Per measure and term, the sum over those of the ``rows`` that have the term among their first ``lengths``."""
-    sums = np.zeros((len(measures), size))
-    for some in chunks(lengths, _SUMMED_AT_ONCE):
-        terms = present.values[ranges(present.offsets[rows[some]], lengths[some])].astype(np.intp)
-        for total, measure in zip(sums, measures):
-            total += np.bincount(terms, np.repeat(measure[rows[some]], lengths[some]), size)
-    return sums
-
-
-def _pair_penalty(examples: np.ndarray) -> float:
-    """Twice the logarithm of the number of pairs that could exceed it, among words with so many ``examples`` each.
-
-    The best of that many unrelated pairs stays below this (Foster and George, "The Risk Inflation Criterion for
-    Multiple Regression", 1994). A pair's statistic is at most the number of examples of its rarer word.
-    """
-    descending = np.sort(examples)[::-1]
-    penalties = np.maximum(2 * np.log(np.arange(1, len(examples) + 1) ** 2 / 2), _SIGNIFICANT)
-    return float(np.minimum(descending, penalties).max(initial=_SIGNIFICANT))
-
-
-def _interacting(spark: SparkSession, present: Ragged, errors: np.ndarray, size: int, penalty: float) -> np.ndarray:
-    """Which of ``size`` terms explain more of a model's errors than the ``penalty`` when paired with another.
-
-    This is a score test of the product of each two centred terms that meet in an example. The variance comes from the
-    errors themselves, so a few wrong labels can't make a rare pair significant. Each counts at least as the mean one,
-    and as the variance that the model itself expects, so tiny errors of one sign can't either.
-
-    Tasks share out the terms, and pair each with those before it in the ascending rows of ``present``.
-    """
-    squares = np.maximum(errors**2, np.abs(errors) - errors**2).clip(np.mean(errors**2))
-    measures = np.stack([np.ones(len(errors)), errors, squares])
-    singles = _term_sums(present, np.arange(len(present)), present.lengths, measures, size)
-    shared, tasks = spark.sparkContext.broadcast((present, measures, singles)), spark.sparkContext.defaultParallelism
-
-    def find_pairs(task_numbers: pa.Array) -> Iterator[pa.RecordBatch]:
-        held, by_row, (counts, error_sums, square_sums) = shared.value
-        all_rows, all_errors, all_squares = by_row.sum(axis=1)
-        shares = counts / all_rows
-        # A term x is 0 or 1, so (x - share)² is x * slope + share².
-        slopes, squared_shares = 1 - 2 * shares, shares**2
-        own_effects = error_sums - shares * all_errors
-        own_variances = slopes * square_sums + squared_shares * all_squares
-        is_mine = np.isin(np.arange(size) % tasks, task_numbers.to_numpy())
-        places = np.flatnonzero(is_mine[held.values])
-        places = places[np.argsort(held.values[places], kind="stable")]
-        is_paired = np.zeros(size, bool)
-        for start, stop in pairwise(run_offsets(changes(held.values[places]))):
-            term, rows = held.values[places[start]], np.searchsorted(held.offsets, places[start:stop], "right") - 1
-            joint_errors, joint_squares = _term_sums(
-                held, rows, places[start:stop] - held.offsets[rows], by_row[1:], term
-            )
-            met = np.flatnonzero(joint_squares)
-            effects = joint_errors[met] - shares[met] * error_sums[term] - shares[term] * own_effects[met]
-            with_term = slopes[met] * joint_squares[met] + squared_shares[met] * square_sums[term]
-            variances = slopes[term] * with_term + squared_shares[term] * own_variances[met]
-            if len(partners := met[effects**2 > penalty * variances]):
-                is_paired[term] = is_paired[partners] = True
-        yield pa.record_batch({"term": np.flatnonzero(is_paired)})
-
-    paired = map_batches(spark.range(0, tasks, 1, tasks), find_pairs, "term long").toArrow()["term"].to_numpy()
-    shared.destroy()
-    return np.isin(np.arange(size), paired)
-
-
 def _fit_with_partners(
     spark: SparkSession, terms: pd.Index, n_telling: int, present: Ragged, toxic: np.ndarray, rank: int, seed: int
 ) -> ToxicityModel:
@@ -202,28 +140,31 @@ def _fit_with_partners(
 
     The second model is kept if it explains the examples better by more than the penalty.
     """
-    slices = np.array_split(np.arange(len(toxic)), len(toxic) // _STEP_EXAMPLES + 1)
+    slices = np.array_split(np.arange(len(toxic)), len(present.values) // _TERMS_AT_ONCE + 1)
+    is_telling, is_word = np.arange(len(terms)) < n_telling, terms.to_numpy() & (_USAGE_BITS | _STEM_BIT) == 0
 
-    def only(is_used: np.ndarray) -> Ragged:
-        numbers, parts = np.cumsum(is_used, dtype=np.int32) - 1, map(present.take, slices)
-        return Ragged.stack(*(Ragged(numbers[part.values], part.offsets).where(is_used[part.values]) for part in parts))
+    def only(is_used: np.ndarray, numbers: np.ndarray) -> list[Ragged]:
+        parts = map(present.take, slices)
+        return [Ragged(numbers[part.values], part.offsets).where(is_used[part.values]) for part in parts]
 
     def fit_with_errors(is_paired: np.ndarray) -> tuple[ToxicityModel, np.ndarray]:
-        used = only(is_used := (np.arange(len(terms)) < n_telling) | is_paired)
-        model = _fit(terms[is_used], is_paired[is_used], used, toxic, rank * is_paired.any(), seed)
-        return model, toxic - np.concatenate([model.forward(used.take(rows))[0] for rows in slices])
-
-    additive, errors = fit_with_errors(is_paired := np.zeros(len(terms), bool))
-    np.add.at(examples := np.zeros(len(terms), np.int64), present.values, 1)
-    examples *= terms.to_numpy() & (_USAGE_BITS | _STEM_BIT) == 0
-    could_pay = examples > (penalty := _pair_penalty(examples))
-    if rank and could_pay.any():
-        is_paired[could_pay] = _interacting(spark, only(could_pay), errors, could_pay.sum(), penalty)
+        parts = only(is_used := is_telling | is_paired, np.cumsum(is_used, dtype=np.int32) - 1)
+        model = _fit(terms[is_used], is_paired[is_used], Ragged.stack(*parts), toxic, rank * is_paired.any(), seed)
+        return model, toxic - np.concatenate([model.forward(part)[0] for part in parts])
+
+    additive, errors = fit_with_errors(np.zeros(len(terms), bool))
+    if not rank or not is_word.any():
+        return additive
+    # Words are numbered from the most telling and common down, so those share a slot with rare ones only.
+    slots = ((np.cumsum(is_word) - 1) % _SLOTS).astype(np.uint16)
+    residuals = Residuals(only(is_word, slots), errors, min(is_word.sum(), _SLOTS))
+    has_weight = np.isin(np.arange(residuals.size), slots[is_word & is_telling])
+    is_paired = is_word & np.isin(slots, interacting_terms(spark, residuals, has_weight, seed))
     if not is_paired.any():
         return additive
     paired, remaining = fit_with_errors(is_paired)
     before, after = (-2 * np.log((1 - np.abs(wrong)).clip(1e-9)).sum() for wrong in (errors, remaining))
-    return paired if before - after > penalty else additive
+    return paired if before - after > residuals.penalty else additive
 
 
 def _log_likelihood(toxic: Column, total: Column) -> Column:
