@@ -241,6 +241,12 @@ def pilot_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return pilots.readout(shop.pilot_assignments, _orders_with_outcomes(shop))
 
 
+def pilot_adjusted_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pilot's effect on orders, revenue and loss per user, net of how its arms already differed before it."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return pilots.adjusted_readout(shop.pilot_assignments, _orders_with_outcomes(shop))
+
+
 def _guardrail_inputs(shop: Shop) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     orders = enrichment.with_refunds(enrichment.with_payments(clean_orders(shop.orders), shop.payments), shop.refunds)
     return shop.pilot_assignments, orders, current_sessions(shop.sessions), shop.refunds

@@ -11,11 +11,14 @@ from tillwatch.functions.columns import stacked
 from tillwatch.functions.numbers import money_total, ratio, total
 from tillwatch.functions.text import fold
 from tillwatch.functions.times import DAY, MICROSECOND, micros_between, month_start
+from tillwatch.operators.adjustment import adjusted_effects
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.unions import union_all
 from tillwatch.sources.literals import literal_table
 
 ARMS = ("control", "treatment")
+# What a pilot may change per user, and how much each order adds to it.
+OUTCOMES = {"orders": "1", "revenue": "net_amount", "bad_orders": "bad_outcome_flag", "loss": "loss_amount"}
 
 # The squared sum of the normal quantiles for two-sided 5% significance and 80% power.
 POWER_FACTOR = Decimal("7.85")
@@ -145,6 +148,34 @@ def readout(assignments: DataFrame, orders: DataFrame, duration: timedelta = tim
     )
 
 
+def adjusted_readout(
+    assignments: DataFrame, orders: DataFrame, duration: timedelta = 28 * DAY, history: timedelta = 112 * DAY
+) -> DataFrame:
+    """Per pilot, the ``adjusted_effects`` on each of the ``OUTCOMES``, given each user's ``history`` before joining.
+
+    Takes clean orders with their outcomes. Controls act at checkout, so they can't have changed the earlier orders.
+    Users without orders in a period count with 0, and orders without a time count in neither.
+    """
+    users, placed, joined = participants(assignments), F.col("order_ts"), F.col("joined_ts")
+    in_reach = (placed >= joined - F.lit(history)) & (placed < joined + F.lit(duration))
+    activity = lookup(orders, users, "user_id", "inner").where(in_reach)
+    periods = {"earlier": placed < joined, "outcome": placed >= joined}
+    sums = (
+        total(F.when(within, F.expr(value))).cast("double").alias(f"{period}_{metric}")
+        for metric, value in OUTCOMES.items()
+        for period, within in periods.items()
+    )
+    by_metric = [(F.lit(metric), *(f"{period}_{metric}" for period in periods)) for metric in OUTCOMES]
+    return (
+        union_all([users, activity])
+        .groupBy("pilot", "treatment", "user_id")
+        .agg(*sums)
+        .select("pilot", "treatment", stacked(["metric", *periods], by_metric))
+        .transform(adjusted_effects, ["pilot", "metric"])
+        .withColumnsRenamed({f"{arm}_units": f"{arm}_users" for arm in ARMS})
+    )
+
+
 def monthly_loss_prevented(assignments: DataFrame, orders: DataFrame, duration: timedelta = 28 * DAY) -> DataFrame:
     """Per pilot and month, the treated users' loss against a baseline: the control users' loss per day in the pilot.
 
