@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import (
     by_id,
+    documents,
     plain_close_vectors,
     plain_near_duplicates,
     plain_overlap,
@@ -104,7 +105,7 @@ def test_secret_findings(spark, medium_dir):
     assert any(row.spans for row in rows.values())
     for doc_id, text in zip(docs["doc_id"], docs["text"]):
         found = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, shortest in rules
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= shortest
@@ -115,6 +116,19 @@ def test_secret_findings(spark, medium_dir):
         assert set(listed) <= set(rows[doc_id].spans.split(","))
 
 
+def test_secret_findings_span_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "👩 my_API_Key\" : 'abc.12' token=12345": "assign:5:23",
+        f"secret={'ab1' * 8}": "assign:0:31,hex:7:31",
+        f"AKIA{'MADEUP' * 3}TOKEN=made-up": "access:0:27,assign:22:35",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.secret_findings(spark, str(tmp_path)))
+    for doc_id, spans in enumerate(expected.values()):
+        assert (rows[doc_id].n_assign, rows[doc_id].spans, rows[doc_id].base_sha256) == (1, spans, sha256(spans))
+
+
 def test_benchmark_contamination(spark, small_dir, texts):
     benchmark, rows = sample_table(small_dir, "benchmark"), by_id(queries.benchmark_contamination(spark, small_dir))
     assert any(row.contaminated for row in rows.values())

@@ -53,10 +53,15 @@ class SecretScanner:
     run of at least ``min_length`` key characters outside the patterns' matches is ``random`` if it has fewer than
     ``max_chars_per_token`` under the ranks in ``vocabulary_path``, and is no known digest or identifier. An identifier
     consists of parts that are shaped like names, the long ones of which also tokenize like words.
+
+    The span of an assignment is its value, which is what to mask. With ``whole_matches`` it starts at the keyword.
     """
 
-    def __init__(self, vocabulary_path: str, min_length: int = 20, max_chars_per_token: float = 1.9) -> None:
+    def __init__(
+        self, vocabulary_path: str, min_length: int = 20, max_chars_per_token: float = 1.9, whole_matches: bool = False
+    ) -> None:
         self.max_chars_per_token = max_chars_per_token
+        self.whole_matches = whole_matches
         self._ranks = Path(vocabulary_path).read_bytes()
         self._candidate = re.compile(f"[A-Za-z0-9+/_=-]{{{min_length},}}")
 
@@ -80,14 +85,15 @@ class SecretScanner:
 
     def find(self, text: str) -> list[tuple[str, int, int]]:
         """The kind, start and end of each secret, ordered by start and then by kind as listed."""
-        found = [
-            (kind, *match.span(1))
+        matches = [
+            (kind, match)
             for kind, (_, shortest) in PATTERNS.items()
             for match in _MATCHERS[kind].finditer(text)
             if len(match[1]) >= shortest
         ]
+        found = [(kind, *match.span(0 if self.whole_matches else 1)) for kind, match in matches]
         done = 0
-        for matched, until in [*sorted(secret[1:] for secret in found), (len(text), len(text))]:
+        for matched, until in [*sorted(match.span(1) for _, match in matches), (len(text), len(text))]:
             for start, end in map(re.Match.span, self._candidate.finditer(text, done, matched)):
                 if not _ANNOUNCED.search(text, max(0, start - 16), start) and self._is_random(text[start:end]):
                     found.append((RANDOM, start, end))
