@@ -4,6 +4,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -13,7 +14,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.plans import sql
@@ -131,6 +132,22 @@ def stopping_before(*paths: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the formatted plan of every table that a block writes, leaving out jobs that run in the background."""
+    frame_class, plans, is_watched = type(spark.range(0)), [], ContextVar("is_watched", default=False)
+    writer_of = frame_class.write.fget
+
+    def write(table: DataFrame) -> DataFrameWriter:
+        if is_watched.get():
+            plans.append(spark._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted"))
+        return writer_of(table)
+
+    is_watched.set(True)
+    with patch.object(frame_class, "write", property(write)):
+        yield plans
+
+
 def run_sql(data_dir: str, query: str, landed_before: str = "infinity") -> pa.Table:
     """Run complete DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import written_plans
 from tillwatch.sources.csv_files import read_csv_text
 
 # How a field may be spelled, and its value.
@@ -95,3 +96,29 @@ def test_files_without_quoted_breaks_are_not_shuffled_and_are_cut_once(spark, tm
     read_csv_text(spark, str(tmp_path))[0].where("a > 0 AND b != ''").explain("formatted")
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and plan.count("split(") == 1
+
+
+def test_quoted_breaks_are_mended_where_they_are_read(spark, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b"a,b\n" + b'1,"x\ny\nz"\n' * 500)
+    with written_plans(spark) as plans:
+        (table,) = read_csv_text(spark, str(tmp_path))
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    # Only the first record is stored in pieces, since both ways to read the block agree from its end on.
+    assert spark.read.parquet(*table.inputFiles()).count() == 1 + 3 + 499
+    assert [row[:2] for row in table.collect()] == [("1", "x\ny\nz")] * 500
+
+
+@pytest.mark.parametrize("batch_lines", [1, 3])
+def test_batch_sizes_change_no_row(spark, tmp_path, batch_lines):
+    chance, session = Random(batch_lines), reading_in_blocks_of(spark, 700)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_lines)
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 150 * batch_lines)
+    records = [chance.choices(list(SPELLINGS), k=2) for _ in range(300)]
+    (tmp_path / "notes.csv").write_bytes("\n".join(["a,b", *map(",".join, records)]).encode())
+    assert rows_of(session, tmp_path) == [{"a": SPELLINGS[a], "b": SPELLINGS[b]} for a, b in records]
+
+
+def test_a_file_with_quoted_breaks_must_be_utf8_too(spark, tmp_path):
+    (tmp_path / "bad.csv").write_bytes('a,b\n1,"x\nKöln"\n'.encode("latin-1"))
+    with pytest.raises(Exception, match="bad.csv isn't UTF-8"):
+        rows_of(spark, tmp_path)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tillwatch.operators.joins import lookup
 from tillwatch.reports import publishing
 from tillwatch.risk.cleaning import current_sessions
-from tillwatch.risk.fact import REPORT_INPUTS, detailed_facts, score_facts, scoring_inputs, widened
+from tillwatch.risk.fact import REPORT_INPUTS, score_facts, scoring_inputs, stored_details, widened
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.sources.output import FileFormat, Output
 from tillwatch.sources.raw_folder import Dialect, read_raw_folder
 from tillwatch.sources.schemas import was_exported
-from tillwatch.sources.scratch import materialize, scratch_scope
+from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.shop import Shop
 
 
@@ -62,9 +62,9 @@ def run_monitoring(
     output = Output(spark, out_dir, file_format)
     with scratch_scope(spark):
         # The files are parsed once. Scoring and reports work on few columns, and the others are joined at the end.
-        details = materialize(detailed_facts(shop), "order-details")
+        details = stored_details(shop)
         narrow = scoring_inputs(details, *REPORT_INPUTS, "channel")
-        scored = publishing.validated_scores(score_facts(narrow, rules), shop)
+        scored = publishing.validated_scores(score_facts(narrow, rules, bucketed=True), shop, bucketed=True)
         detailed = partial(widened, details=details, shop=shop)
         curated = publishing.publish_curated_tables(scored, output, detailed)
         if dashboard:

@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import groupby
 from zlib import crc32
@@ -27,10 +27,22 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return rows.join(dimension.withColumnsRenamed(partners), F.expr(" AND ".join(equal)), how).drop(*partners.values())
 
 
-def lookup_suffixed(rows: DataFrame, dimension: DataFrame, key: str, suffix: str) -> DataFrame:
+def lookup_even(rows: DataFrame, dimension: DataFrame, key: str, row_id: str) -> DataFrame:
+    """``lookup`` for rows without a hot key, which leaves a dimension that was just grouped by the key where it is.
+
+    Any number of rows may lack the key; they are spread by ``row_id``.
+    """
+    partner, stand_in = f"_partner_{key}", F.hash(row_id).cast(rows.schema[key].dataType)
+    equal = (F.coalesce(key, stand_in) == F.col(partner)) & F.col(key).isNotNull()
+    return rows.join(dimension.withColumnRenamed(key, partner), equal, "left").drop(partner)
+
+
+def lookup_suffixed(
+    rows: DataFrame, dimension: DataFrame, key: str, suffix: str, join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """``lookup`` that appends ``suffix`` to the dimension's columns whose names the rows already use."""
     clashes = (set(rows.columns) & set(dimension.columns)) - {key}
-    return lookup(rows, dimension.withColumnsRenamed({name: name + suffix for name in clashes}), key)
+    return join(rows, dimension.withColumnsRenamed({name: name + suffix for name in clashes}), key)
 
 
 def bucket_of(column: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.scratch import materialize, materialize_measuring
+from tillwatch.sources.scratch import COMPACT, materialize, materialize_measuring
 
 _TIE_SPLITS = 4096
 
@@ -20,7 +20,7 @@ _TIE_SPLITS = 4096
 def with_rank(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Put a gapless ``rank`` from 1 in front of the rows. ``order`` must end in a unique key."""
     positions = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    sliced = materialize(rows.orderBy(*order).withColumns(positions), "ranked")
+    sliced = materialize(rows.orderBy(*order).withColumns(positions), "ranked", **COMPACT)
     # One row per partition of the sort, so small enough for a single window and a broadcast.
     offsets = (
         sliced.groupBy("_slice")

@@ -15,7 +15,7 @@ from tillwatch.risk.validation import require_valid
 from tillwatch.rules import STANDARD_RULES, RuleSet
 from tillwatch.sources.concurrency import concurrently
 from tillwatch.sources.output import Output
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import COMPACT, materialize, materialize_bucketed
 from tillwatch.sources.shop import Shop
 
 # Turns scored orders into their rows of the full order table.
@@ -44,16 +44,16 @@ def fact_sample(fact: DataFrame, size: int = 2000) -> DataFrame:
     return fact.orderBy(F.asc_nulls_last("order_ts"), "order_id").limit(size)
 
 
-def validated_scores(scored: DataFrame, shop: Shop) -> DataFrame:
-    """Scored orders, computed once and checked as the full order table would be."""
-    stored = materialize(scored, "scored")
+def validated_scores(scored: DataFrame, shop: Shop, bucketed: bool = False) -> DataFrame:
+    """Scored orders, computed once, ``bucketed`` by order if asked, and checked as the full order table would be."""
+    stored = materialize_bucketed(scored, "scored", "order_id") if bucketed else materialize(scored, "scored")
     require_valid(with_coupons(stored, shop.coupons))
     return stored
 
 
 def publish_curated_tables(scored: DataFrame, output: Output, detailed: Detailer) -> dict[str, DataFrame]:
     """Replace the five curated tables, and return them as written. Each file of the queue is in order of rank."""
-    weeks = materialize(weekly.user_weeks(scored), "user-weeks")
+    weeks = materialize(weekly.user_weeks(scored), "user-weeks", **COMPACT)
     return output.publish_all(
         {
             "fact_orders_enriched": lambda: detailed(scored),

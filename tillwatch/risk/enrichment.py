@@ -4,21 +4,28 @@ Child tables are rolled up to one row per order before they are joined, so no jo
 of child rows is reduced where they are read, and all these joins share one partitioning.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import MONEY_TOTAL, flag, or_zero
 from tillwatch.functions.text import strip
 from tillwatch.functions.times import DAY, periods_between
-from tillwatch.operators.joins import lookup, lookup_suffixed
+from tillwatch.operators.joins import lookup, lookup_even, lookup_suffixed
+from tillwatch.operators.sieve import sieved
 from tillwatch.operators.versions import ARRIVAL_COLUMNS
 from tillwatch.risk import cleaning
 from tillwatch.risk.cleaning import UNKNOWN
 from tillwatch.sources.catalog import product_listings
 from tillwatch.sources.schemas import was_exported
+from tillwatch.sources.scratch import COMPACT, materialize
 
 UNKNOWN_AGE_DAYS = 9999
 
+# A session with more orders than this is too much for one task.
+_HOT_SESSION_ORDERS = 100_000
+
 
 def categorized_lines(items: DataFrame, product_docs: DataFrame) -> DataFrame:
     """Each order line once per category of its product, or once as 'unknown'. ``listing`` numbers them from 0."""
@@ -110,10 +117,14 @@ def with_accounts(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def with_sessions(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add the session that the order was placed in; its user and device id get the suffix ``_session``."""
-    # Most sessions lead to no order. They are dropped in the partitions where they were deduplicated.
-    visits = cleaning.current_sessions(sessions).join(orders.select("session_id").distinct(), "session_id")
+    ordering = orders.where("session_id IS NOT NULL").groupBy("session_id").count()
+    ordering = materialize(ordering, "ordering-sessions", **COMPACT)
+    count, most_orders = ordering.agg(F.count("*"), or_zero(F.max("count"))).first()
+    # Most sessions lead to no order. Nearly all of those are dropped where they are read.
+    visits = cleaning.current_sessions(sieved(sessions, ordering.select("session_id"), count))
     visits = visits.withColumnsRenamed({"user_id": "user_id_session", "device_id": "device_id_session"})
-    return lookup_suffixed(orders, visits.drop(*ARRIVAL_COLUMNS), "session_id", "_session")
+    join = lookup if most_orders > _HOT_SESSION_ORDERS else partial(lookup_even, row_id="order_id")
+    return lookup_suffixed(orders, visits.drop(*ARRIVAL_COLUMNS), "session_id", "_session", join)
 
 
 def with_coupons(orders: DataFrame, coupons: DataFrame) -> DataFrame:

@@ -67,15 +67,20 @@ class EntityStatistics(NamedTuple):
             user_statistics(orders), device_statistics(orders), pincode_statistics(orders), category_statistics(orders)
         )
 
-    def attach_to(self, orders: DataFrame) -> DataFrame:
+    def attach_to(self, orders: DataFrame, bucketed: bool = False) -> DataFrame:
         """Give each order the statistics of its entities; an entity without any has 0 throughout.
 
-        An order of a shop that records no devices is the only one on its device.
+        An order of a shop that records no devices is the only one on its device. Orders that are stored ``bucketed`` by
+        their unique id stay where they are: only that id and one key travel to each table of statistics.
         """
-        added = []
+        stored, added = orders, []
         for statistics in (self.users, self.devices, self.pincodes):
             key, *measures = statistics.columns
-            orders = lookup(orders, statistics, key)
+            if bucketed:
+                found = lookup(stored.select("order_id", key), statistics, key, "inner").drop(key)
+                orders = orders.join(found.hint("merge"), "order_id", "left")
+            else:
+                orders = lookup(orders, statistics, key)
             added += measures
         orders = orders.withColumn("device_orders_count", F.expr("if(device_id IS NULL, 1, device_orders_count)"))
         return with_value_z(orders, self.categories).fillna(0, added)

@@ -12,7 +12,7 @@ from tillwatch.risk.cleaning import clean_orders
 from tillwatch.risk.entities import EntityStatistics
 from tillwatch.risk.scoring import DECISION_COLUMNS, score
 from tillwatch.rules import SIGNALS, STANDARD_RULES, RuleSet
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, materialize_bucketed
 from tillwatch.sources.shop import Shop
 
 # The facts of an order that its score depends on.
@@ -72,17 +72,21 @@ _LINKED_BY = {
 }
 
 
-def order_facts(shop: Shop) -> DataFrame:
-    """One row per order with everything that doesn't depend on other orders."""
+def _own_facts(shop: Shop) -> DataFrame:
+    """One row per order with everything that is found by its id."""
     return (
         clean_orders(shop.orders)
         .transform(enrichment.with_baskets, shop.items, shop.product_docs)
         .transform(enrichment.with_payments, shop.payments)
         .transform(enrichment.with_outcomes, shop.refunds, shop.shipments)
-        .transform(enrichment.with_accounts, shop.users)
     )
 
 
+def order_facts(shop: Shop) -> DataFrame:
+    """One row per order with everything that doesn't depend on other orders."""
+    return enrichment.with_accounts(_own_facts(shop), shop.users)
+
+
 def narrowed_to(shop: Shop, orders: DataFrame) -> Shop:
     """A shop with only the given raw order rows and the rows that belong to them, so that no others are aggregated."""
 
@@ -100,9 +104,12 @@ def scoring_inputs(facts: DataFrame, *carry: str) -> DataFrame:
     return facts.selectExpr(*dict.fromkeys([*_SCORING_INPUTS, *supplied, *carry]))
 
 
-def score_facts(facts: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
-    """Score stored ``order_facts`` against their own statistics. The facts are read five times, a few columns each."""
-    return score(EntityStatistics.of(facts).attach_to(facts), rules)
+def score_facts(facts: DataFrame, rules: RuleSet = STANDARD_RULES, bucketed: bool = False) -> DataFrame:
+    """Score stored ``order_facts`` against their own statistics. The facts are read several times, a few columns each.
+
+    Facts that are ``bucketed`` by order aren't shuffled.
+    """
+    return score(EntityStatistics.of(facts).attach_to(facts, bucketed), rules)
 
 
 def scored_orders(shop: Shop, rules: RuleSet = STANDARD_RULES, carry: Sequence[str] = REPORT_INPUTS) -> DataFrame:
@@ -118,6 +125,28 @@ def detailed_facts(shop: Shop) -> DataFrame:
     return enrichment.with_sessions(order_facts(shop).drop(*ARRIVAL_COLUMNS), shop.sessions)
 
 
+def _stored_beside(orders: DataFrame, enriched: DataFrame, label: str, changed: Sequence[str] = ()) -> DataFrame:
+    """The ``enriched`` rows, storing only the columns that the bucketed orders lack and those ``changed``."""
+    kept = orders.drop(*changed)
+    added = materialize_bucketed(enriched.drop(*kept.drop("order_id").columns), label, "order_id")
+    # An order without an id must stay, for validation to find it.
+    return kept.join(added.hint("merge"), "order_id", "left").select(*map(quoted, enriched.columns))
+
+
+def stored_details(shop: Shop) -> DataFrame:
+    """``detailed_facts``, computed once and bucketed by order.
+
+    An order's own columns are shuffled only to find its current version. Just its keys travel to its account and its
+    session, and what they bring back is stored beside it.
+    """
+    orders = materialize_bucketed(_own_facts(shop).drop(*ARRIVAL_COLUMNS), "orders", "order_id")
+    with_accounts = enrichment.with_accounts(orders, shop.users)
+    facts = _stored_beside(orders, with_accounts, "order-accounts", changed=("device_id", "days_since_signup"))
+    # Reading every user id makes an unusable one fail the job even if its session led to no order.
+    sessions = shop.sessions.where("user_id IS NULL OR user_id IS NOT NULL")
+    return _stored_beside(facts, enrichment.with_sessions(facts, sessions), "order-sessions")
+
+
 def _completed(scored: DataFrame, shop: Shop) -> DataFrame:
     fact = enrichment.with_coupons(scored, shop.coupons)
     return fact.selectExpr(f"* EXCEPT ({', '.join(DECISION_COLUMNS)})", *DECISION_COLUMNS)

@@ -32,13 +32,16 @@ _NULL_VALUE = uuid4().hex
 
 # A file that may hold quoted line breaks takes extra work to split among tasks, so no file may grow large.
 _RECORDS_PER_FILE = 1_000_000
+# A compressed file is read by a single task.
+RECORDS_PER_COMPRESSED_FILE = 250_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a folder of CSV files."""
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Replace a folder of CSV files, which are plain text unless a ``compression`` such as 'gzip' is named."""
+    per_file = RECORDS_PER_COMPRESSED_FILE if compression else _RECORDS_PER_FILE
     rows.write.mode("overwrite").options(
-        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=_RECORDS_PER_FILE
-    ).csv(path)
+        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=per_file
+    ).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

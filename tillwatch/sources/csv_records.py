@@ -4,16 +4,21 @@ Outside quotes, any CR or LF ends a record. Inside, every character is kept. A q
 
 A task that starts in the middle of a file can't know whether it is inside quotes. So each line is read both ways. It
 either keeps that state, flips it or forces one, and so does a whole block of lines; chaining the blocks of a file then
-tells each where it starts. A file in which no line leaves a quote open needs none of that.
+tells each where it starts. Lines that belong together either way are joined where they are read, so that few are
+shuffled. A file in which no line leaves a quote open needs none of that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import COMPACT, materialize
+from tillwatch.sources.shipping import ship_package
 
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,\r\n]*+'
@@ -41,13 +46,53 @@ def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return steps.withColumn("flips", flips).withColumn("forced", forced).withColumns(chained).drop("flips", "forced")
 
 
-def _read_both_ways(lines: DataFrame) -> DataFrame:
-    """For either way to enter its block: whether each line ends in quotes, and at which row there its record began."""
-    in_block = Window.partitionBy("path", "block").orderBy("row")
+def _within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same lines, in batches that each lie within one block."""
+    for batch in filter(len, batches):
+        moves_on = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("path", "block")))
+        cuts = [0, *(np.flatnonzero(moves_on) + 1).tolist(), len(batch)]
+        yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch], line_end: bytes) -> Iterator[pa.RecordBatch]:
+    """What ``_chained`` does, for the lines of each block as they are read. Only a state is kept between batches."""
+    block = None
+    for lines in _within_blocks(batches):
+        if (place := (lines["path"][0].as_py(), lines["block"][0].as_py())) != block:
+            block, inside, began = place, dict(_WAYS), dict.fromkeys(_WAYS, -1)
+        row, if_outside, if_inside = (np.asarray(lines[name]) for name in ("row", *_WAYS))
+        flips = np.cumsum(if_outside & ~if_inside)
+        forced_at = np.maximum.accumulate(np.where(if_outside == if_inside, np.arange(len(row)), -1))
+        ends, starts = {}, {}
+        for way in _WAYS:
+            ends[way] = (np.where(forced_at < 0, inside[way], (if_inside + flips)[forced_at]) + flips) % 2 == 1
+            starts[way] = np.maximum.accumulate(np.where(np.append(inside[way], ends[way][:-1]), began[way], row))
+            inside[way], began[way] = ends[way][-1], starts[way][-1]
+        goes_on = ends["if_outside"] & ends["if_inside"]
+        cuts = np.flatnonzero(np.concatenate([[True], ~goes_on[:-1], [True]]))
+        first, last = cuts[:-1], cuts[1:] - 1
+        parts = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), lines["value"])
+        yield pa.record_batch(
+            {"value": pc.binary_join(parts, pa.scalar(line_end, lines["value"].type))}
+            | {name: lines[name].take(first) for name in ("path", "block", "row")}
+            | {way: ends[way][last] for way in _WAYS}
+            | {f"began_{way}": pa.array(starts[way][last], mask=starts[way][last] < 0) for way in _WAYS}
+        )
+
+
+def _read_both_ways(lines: DataFrame, line_end: str) -> DataFrame:
+    """For either way to enter its block: whether each line ends in quotes, and at which row there its record began.
+
+    A line that ends in quotes either way is joined with the next, if the same batch holds that.
+    """
+    ship_package(lines.sparkSession)
     ends = {way: leaves_quotes_open(F.concat(F.lit('"' * inside), "value")) for way, inside in _WAYS.items()}
-    opening = {way: F.when(~F.lag(way, default=inside).over(in_block), F.col("row")) for way, inside in _WAYS.items()}
-    began = {f"began_{way}": F.max(row).over(in_block) for way, row in opening.items()}
-    return _chained(lines.withColumns(ends), in_block).withColumns(began)
+    # The text goes as bytes, since it isn't yet known to be UTF-8.
+    steps = lines.withColumns(ends).withColumn("value", F.col("value").cast("binary"))
+    ways = [*(f"{way} boolean" for way in _WAYS), *(f"began_{way} long" for way in _WAYS)]
+    schema = ", ".join(["value binary, path string, block long, row long", *ways])
+    read = steps.mapInArrow(lambda batches: _read_blocks(batches, line_end.encode()), schema)
+    return read.withColumn("value", F.col("value").cast("string"))
 
 
 def _record_start() -> Column:
@@ -67,10 +112,13 @@ def _entries(lines: DataFrame) -> DataFrame:
 
 
 def rejoined(lines: DataFrame, line_end: str) -> DataFrame:
-    """Join the lines, each a ``value`` at a ``path``, ``block`` and ``row``, that were cut apart inside quotes."""
-    read = materialize(_read_both_ways(lines), "lines")
+    """Join the lines, each a ``value`` at a ``path``, ``block`` and ``row``, that were cut apart inside quotes.
+
+    The lines must come as they are read: each block in one task, and in order.
+    """
+    read = materialize(_read_both_ways(lines, line_end), "lines", **COMPACT)
     placed = (
-        lookup(read, _entries(read), ["path", "block"])
+        lookup(read, F.broadcast(_entries(read)), ["path", "block"])
         .withColumn("start", F.coalesce(_record_start(), "earlier_start"))
         .withColumn("is_part", F.expr("start != struct(block, row) OR if(entered_inside, if_inside, if_outside)"))
     )

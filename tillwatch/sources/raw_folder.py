@@ -155,14 +155,15 @@ def read_raw_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect
     return Shop(dict(zip(FILE_NAMES, tables)).__getitem__)
 
 
-def write_documents(product_docs: DataFrame, folder: str) -> None:
+def write_documents(product_docs: DataFrame, folder: str, compression: str | None = None) -> None:
     """Replace a raw folder's product documents."""
     # A body with the separator in it is malformed JSON, and stays so with another control character.
     bodies = product_docs.select(F.replace("body", F.lit(_DOCUMENT_SEPARATOR), F.lit("\x1f")))
-    bodies.write.mode("overwrite").text(f"{folder}/{FILE_NAMES['product_docs']}", lineSep=_DOCUMENT_SEPARATOR)
+    path = f"{folder}/{FILE_NAMES['product_docs']}"
+    bodies.write.mode("overwrite").text(path, compression, lineSep=_DOCUMENT_SEPARATOR)
 
 
-def write_raw_folder(spark: SparkSession, shop: Shop, folder: str) -> None:
-    """Export a shop's nine inputs in the layout that ``read_raw_folder`` reads."""
-    writers = (partial(write_csv, shop.table(table), f"{folder}/{FILE_NAMES[table]}") for table in CSV_INPUTS)
-    concurrently(spark, partial(write_documents, shop.product_docs, folder), *writers)
+def write_raw_folder(spark: SparkSession, shop: Shop, folder: str, compression: str | None = None) -> None:
+    """Export a shop's nine inputs in the layout that ``read_raw_folder`` reads, with any ``compression``."""
+    writers = (partial(write_csv, shop.table(name), f"{folder}/{FILE_NAMES[name]}", compression) for name in CSV_INPUTS)
+    concurrently(spark, partial(write_documents, shop.product_docs, folder, compression), *writers)

@@ -11,10 +11,13 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillwatch.sources.files import locate
+from tillwatch.sources.files import locate, qualified
 
 LOCAL_FOLDER_VARIABLE = "TILLWATCH_SCRATCH_DIR"
 
+# Parquet options for large tables. Version 2 stores rising ids and times as differences.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _log = logging.getLogger(__name__)
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -54,21 +57,39 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def _store(rows: DataFrame, path: str, label: str) -> DataFrame:
+def _store(rows: DataFrame, path: str, label: str, **options: str) -> DataFrame:
     _log.info("computing %s", label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _written[stored] = path
     return stored
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into a scratch table and continue from there.
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute rows once into a scratch table, written with any Parquet ``options``, and continue from there.
 
     The table outlives lost executors, cuts the lineage, lets each reader scan only its own columns and gives the
     optimizer a real size to choose joins by.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, label), label)
+    return _store(rows, scratch_folder(rows.sparkSession, label), label, **options)
+
+
+def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """``materialize`` in a bucket per shuffle partition, so that joins on a unique ``key`` never shuffle these rows."""
+    _log.info("computing %s", label)
+    spark, name = rows.sparkSession, f"tillwatch_{uuid4().hex}"
+    buckets, path = int(spark.conf.get("spark.sql.shuffle.partitions")), qualified(spark, scratch_folder(spark, label))
+    # A metastore doesn't take every name that a file's header may have.
+    plain = rows.toDF(*(column if column == key else f"column_{at}" for at, column in enumerate(rows.columns)))
+    writer = plain.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=path, **COMPACT)
+    try:
+        stored = spark.table(name).toDF(*rows.columns)
+    finally:
+        # The catalog is needed only to open the buckets. The table is external, so its files stay.
+        spark.sql(f"DROP TABLE {name}")
+    _written[stored] = path
+    return stored
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
