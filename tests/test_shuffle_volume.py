@@ -14,7 +14,7 @@ from tillwatch.operators.sieve import sieved
 from tillwatch.risk import enrichment
 from tillwatch.risk.fact import detailed_facts, stored_details
 from tillwatch.risk.validation import ValidationError
-from tillwatch.sources.raw_folder import Dialect, read_raw_folder
+from tillwatch.sources.raw_folder import FILE_NAMES, Dialect, read_raw_folder, write_raw_folder
 from tillwatch.sources.shop import Shop
 
 
@@ -79,3 +79,12 @@ def test_rows_without_a_key_are_spread_and_match_nothing(sharded):
     joined = lookup_even(keyless, dimension, "key", "id").withColumn("task", F.spark_partition_id()).collect()
     assert [row.found for row in joined if row.found is not None] == [400]
     assert len(joined) == 401 and len({row.task for row in joined}) == 4
+
+
+def test_a_compressed_raw_folder_holds_the_same_rows(spark, unruly_dir, tmp_path):
+    for folder, compression in (("plain", None), ("packed", "gzip")):
+        write_raw_folder(spark, Shop.from_parquet(spark, unruly_dir), str(tmp_path / folder), compression)
+    assert {path.suffix for path in (tmp_path / "packed").glob("*/part-*")} == {".gz"}
+    plain, packed = (read_raw_folder(spark, str(tmp_path / folder)) for folder in ("plain", "packed"))
+    for table in FILE_NAMES:
+        assert_same(packed.table(table), plain.table(table).toArrow())
