@@ -88,3 +88,11 @@ def test_a_compressed_raw_folder_holds_the_same_rows(spark, unruly_dir, tmp_path
     plain, packed = (read_raw_folder(spark, str(tmp_path / folder)) for folder in ("plain", "packed"))
     for table in FILE_NAMES:
         assert_same(packed.table(table), plain.table(table).toArrow())
+
+
+def test_the_memo_shuffles_no_order_columns_again(sharded, tmp_path):
+    raw = export(tmp_path / "raw")
+    with written_plans(sharded) as plans:
+        memo = run_monitoring(sharded, raw, str(tmp_path), dialect=Dialect(text_ids=True), memo=True).memo
+    assert shuffles_of("delivery_note", plans) == 1
+    assert tuples(memo.where("table_name = 'queue_examples'").select("position", "label")) == [(1, "O1"), (2, "O2")]
