@@ -96,3 +96,12 @@ def test_the_memo_shuffles_no_order_columns_again(sharded, tmp_path):
         memo = run_monitoring(sharded, raw, str(tmp_path), dialect=Dialect(text_ids=True), memo=True).memo
     assert shuffles_of("delivery_note", plans) == 1
     assert tuples(memo.where("table_name = 'queue_examples'").select("position", "label")) == [(1, "O1"), (2, "O2")]
+
+
+def test_orders_without_devices_and_with_fractions_are_shuffled_once(sharded, tmp_path):
+    raw = export(tmp_path / "raw", users="user_id\nU1\n", order_items="order_id,product_id,qty\nO1,P1,0.25\n")
+    with written_plans(sharded) as plans:
+        curated = run_monitoring(sharded, raw, str(tmp_path), dialect=Dialect(True, fractional_quantities=True)).curated
+    assert shuffles_of("delivery_note", plans) == 1
+    shown = ("order_id", "total_qty", "device_orders_count", "coupon_users_per_device")
+    assert tuples(curated["fact_orders_enriched"].select(*shown)) == [("O1", 0.25, 1, 0), ("O2", 0, 1, 0)]
