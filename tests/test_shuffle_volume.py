@@ -1,16 +1,19 @@
 """What the monitoring run may shuffle, and the steps that keep it so little."""
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, at, make_shop, rows, tuples, written_plans
+from tests.support import assert_same, at, frame, make_shop, rows, tuples, written_plans
 from tests.test_raw_folder import export
+from tillwatch import monitoring
 from tillwatch.monitoring import run_monitoring
 from tillwatch.operators.joins import lookup_even
 from tillwatch.operators.sieve import sieved
+from tillwatch.reports.publishing import curated_totals
 from tillwatch.risk import enrichment
 from tillwatch.risk.fact import detailed_facts, stored_details
 from tillwatch.risk.validation import ValidationError
@@ -105,3 +108,35 @@ def test_orders_without_devices_and_with_fractions_are_shuffled_once(sharded, tm
     assert shuffles_of("delivery_note", plans) == 1
     shown = ("order_id", "total_qty", "device_orders_count", "coupon_users_per_device")
     assert tuples(curated["fact_orders_enriched"].select(*shown)) == [("O1", 0.25, 1, 0), ("O2", 0, 1, 0)]
+
+
+def test_more_orders_get_more_tasks_for_as_long_as_the_run_lasts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitoring, "_ORDERS_PER_TASK", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    with written_plans(session) as plans:
+        published = run_monitoring(session, export(tmp_path / "raw"), str(tmp_path), dialect=Dialect(text_ids=True))
+    assert set(re.findall(r"hashpartitioning\(order_id#\d+, (\d+)\)", "".join(plans))) == {"4"}
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert tuples(published.curated["investigation_queue"].select("rank", "order_id")) == [(1, "O1"), (2, "O2")]
+
+
+def test_an_orders_time_does_not_travel_to_its_account(sharded):
+    shop = make_shop(
+        sharded,
+        shop_orders=rows("order_id user_id order_ts", (1, 7, at(days=3)), (2, None, at())),
+        shop_users=rows("user_id signup_ts", (7, at())),
+    )
+    with written_plans(sharded) as plans:
+        details = stored_details(shop)
+    assert shuffles_of("order_ts", plans) == 1
+    assert tuples(details.select("order_id", "days_since_signup")) == [(1, 3), (2, enrichment.UNKNOWN_AGE_DAYS)]
+
+
+def test_totals_sum_amounts_apart_from_the_ids_and_still_show_doubled_orders(sharded, capsys):
+    written = frame(sharded, "order_id bigint, net_amount decimal", [(1, 10), (1, 10), (2, None), (None, 5)])
+    others = dict.fromkeys(("orders", "orders_count", "net_revenue", "refund_amount"), F.lit(0))
+    totals = curated_totals(defaultdict(lambda: written.withColumns(others)))
+    totals.explain()
+    assert capsys.readouterr().out.count("Expand") == 2
+    assert tuples(totals.where("orders > 0")) == [("fact_orders_enriched", 4, 2, 25), ("investigation_queue", 4, 2, 25)]

@@ -11,12 +11,16 @@ from tillwatch.reports import publishing
 from tillwatch.risk.cleaning import current_sessions
 from tillwatch.risk.fact import REPORT_INPUTS, score_facts, scoring_inputs, stored_details, widened
 from tillwatch.rules import STANDARD_RULES, RuleSet
+from tillwatch.session import partitions_at_least
 from tillwatch.sources.output import FileFormat, Output
 from tillwatch.sources.raw_folder import Dialect, read_raw_folder
 from tillwatch.sources.schemas import was_exported
 from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.shop import Shop
 
+# A task sorts all columns of a bucket's orders, about 1 KB each, and spills them if they outgrow its memory.
+_ORDERS_PER_TASK = 200_000
+
 
 class Published(NamedTuple):
     """What a run wrote, read back: the ``curated`` tables by name, their ``totals``, and any ``memo`` lines."""
@@ -58,10 +62,11 @@ def run_monitoring(
     A missing or unreadable input or a failed validation raises before anything is written, and a run that was stopped
     can simply be started again. With ``dashboard`` and ``memo``, their tables go to subfolders of those names.
     """
-    shop = _settle_device_source(_settle_products(read_raw_folder(spark, raw_dir, dialect)))
+    raw = read_raw_folder(spark, raw_dir, dialect)
+    shop = _settle_device_source(_settle_products(raw))
     output = Output(spark, out_dir, file_format)
-    with scratch_scope(spark):
-        # The files are parsed once. Scoring and reports work on few columns, and the others are joined at the end.
+    with scratch_scope(spark), partitions_at_least(spark, raw.orders.count() // _ORDERS_PER_TASK + 1):
+        # The details are built once. Scoring and reports work on few columns, and the others are joined at the end.
         details = stored_details(shop)
         narrow = scoring_inputs(details, *REPORT_INPUTS, "channel")
         scored = publishing.validated_scores(score_facts(narrow, rules, bucketed=True), shop, bucketed=True)

@@ -67,10 +67,12 @@ def publish_curated_tables(scored: DataFrame, output: Output, detailed: Detailer
 
 def curated_totals(written: Mapping[str, DataFrame]) -> DataFrame:
     """The rows, orders and amount of each curated table."""
+    # With a filter, Spark shuffles the ids alone, and sums amounts where they are read instead of once for each id.
+    distinct_orders = F.expr("count(DISTINCT order_id) FILTER (WHERE order_id IS NOT NULL)")
     control_totals = {
-        "fact_orders_enriched": (F.count_distinct("order_id"), "net_amount"),
+        "fact_orders_enriched": (distinct_orders, "net_amount"),
         "fact_user_risk_weekly": (total("orders_count"), "net_revenue"),
-        "investigation_queue": (F.count_distinct("order_id"), "net_amount"),
+        "investigation_queue": (distinct_orders, "net_amount"),
         "kpi_weekly": (total("orders"), "net_revenue"),
         "patterns_summary": (total("orders"), "refund_amount"),
     }

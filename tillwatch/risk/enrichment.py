@@ -100,19 +100,26 @@ def with_outcomes(orders: DataFrame, refunds: DataFrame, shipments: DataFrame) -
     )
 
 
-def with_accounts(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the buyer's current account, with its ``device_id``, and ``days_since_signup``.
+def with_account_columns(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the buyer's current account, with its ``device_id``.
 
     A missing device is 'unknown', unless the shop records no devices at all; then it stays null.
     """
     has_devices = was_exported(users, "device_id") or was_exported(orders, "device_id")
     accounts = cleaning.current_users(users).drop(*ARRIVAL_COLUMNS)
-    return lookup_suffixed(orders, accounts, "user_id", "_user").withColumns(
-        {
-            "device_id": F.coalesce("device_id", F.lit(UNKNOWN if has_devices else None)),
-            "days_since_signup": F.coalesce(periods_between("signup_ts", "order_ts", DAY), F.lit(UNKNOWN_AGE_DAYS)),
-        }
-    )
+    device = F.coalesce("device_id", F.lit(UNKNOWN if has_devices else None))
+    return lookup_suffixed(orders, accounts, "user_id", "_user").withColumn("device_id", device)
+
+
+def with_account_age(orders: DataFrame) -> DataFrame:
+    """Add ``days_since_signup`` to orders that have their account's columns."""
+    age = F.coalesce(periods_between("signup_ts", "order_ts", DAY), F.lit(UNKNOWN_AGE_DAYS))
+    return orders.withColumn("days_since_signup", age)
+
+
+def with_accounts(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the buyer's current account, with its ``device_id``, and ``days_since_signup``."""
+    return with_account_age(with_account_columns(orders, users))
 
 
 def with_sessions(orders: DataFrame, sessions: DataFrame) -> DataFrame:

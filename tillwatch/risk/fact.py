@@ -109,7 +109,11 @@ def score_facts(facts: DataFrame, rules: RuleSet = STANDARD_RULES, bucketed: boo
 
     Facts that are ``bucketed`` by order aren't shuffled.
     """
-    return score(EntityStatistics.of(facts).attach_to(facts, bucketed), rules)
+    statistics = EntityStatistics.of(facts)
+    if bucketed:
+        # Knowing their size beforehand, Spark can broadcast the pincodes without first shuffling each order's.
+        statistics = statistics._replace(pincodes=materialize(statistics.pincodes, "pincodes"))
+    return score(statistics.attach_to(facts, bucketed), rules)
 
 
 def scored_orders(shop: Shop, rules: RuleSet = STANDARD_RULES, carry: Sequence[str] = REPORT_INPUTS) -> DataFrame:
@@ -140,8 +144,8 @@ def stored_details(shop: Shop) -> DataFrame:
     session, and what they bring back is stored beside it.
     """
     orders = materialize_bucketed(_own_facts(shop).drop(*ARRIVAL_COLUMNS), "orders", "order_id")
-    with_accounts = enrichment.with_accounts(orders, shop.users)
-    facts = _stored_beside(orders, with_accounts, "order-accounts", changed=("device_id", "days_since_signup"))
+    with_accounts = enrichment.with_account_columns(orders, shop.users)
+    facts = enrichment.with_account_age(_stored_beside(orders, with_accounts, "order-accounts", changed=("device_id",)))
     # Reading every user id makes an unusable one fail the job even if its session led to no order.
     sessions = shop.sessions.where("user_id IS NULL OR user_id IS NOT NULL")
     return _stored_beside(facts, enrichment.with_sessions(facts, sessions), "order-sessions")

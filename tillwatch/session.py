@@ -1,6 +1,7 @@
 """A Spark session with the settings that these jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,23 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and resources come from ``settings`` or from ``spark-submit``."""
     return SparkSession.builder.appName("tillwatch").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def partitions_at_least(spark: SparkSession, count: int) -> Iterator[None]:
+    """Shuffle into at least so many partitions while a block runs. Other threads of the session do so too."""
+    before = int(spark.conf.get(_PARTITIONS))
+    if before >= count:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, before)
