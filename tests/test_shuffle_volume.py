@@ -13,6 +13,7 @@ from tillwatch import monitoring
 from tillwatch.monitoring import run_monitoring
 from tillwatch.operators.joins import lookup_even
 from tillwatch.operators.sieve import sieved
+from tillwatch.reports import patterns
 from tillwatch.reports.publishing import curated_totals
 from tillwatch.risk import enrichment
 from tillwatch.risk.fact import detailed_facts, stored_details
@@ -140,3 +141,28 @@ def test_totals_sum_amounts_apart_from_the_ids_and_still_show_doubled_orders(sha
     totals.explain()
     assert capsys.readouterr().out.count("Expand") == 2
     assert tuples(totals.where("orders > 0")) == [("fact_orders_enriched", 4, 2, 25), ("investigation_queue", 4, 2, 25)]
+
+
+def test_the_memo_run_profiles_only_the_leading_devices_in_full(sharded, tmp_path, monkeypatch):
+    users = "user_id,device_id\n" + "".join(f"U{user},D{min(user, 21)}\n" for user in range(10, 23))
+    orders = "order_id,user_id\n" + "".join(f"O{user},U{user}\n" for user in range(10, 23))
+    raw, profiled, most_suspicious = export(tmp_path / "raw", users=users, orders=orders), [], patterns.most_suspicious
+
+    def counting_devices(entities, count):
+        profiled.append(entities.where("kind = 'device'").count())
+        return most_suspicious(entities, count)
+
+    monkeypatch.setattr(patterns, "most_suspicious", counting_devices)
+    memo = run_monitoring(sharded, raw, str(tmp_path), dialect=Dialect(text_ids=True), memo=True).memo
+    assert profiled == [10]
+    assert tuples(memo.where("table_name = 'top_pattern_per_type' AND position = 3").select("label")) == [("D21",)]
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 10])
+def test_ranking_devices_first_changes_no_pattern_even_at_a_tie(sharded, count):
+    orders = [("d", 1, 5), ("d", 2, 5), ("c", 3, 40), ("b", 4, 20), ("b", 4, 20), ("a", 5, 20), ("", None, 90)]
+    scored = frame(sharded, "device_id string, user_id bigint, risk_score int", [*orders, (None, 6, 99)]).selectExpr(
+        "*", "'x' coupon_id", "string(user_id) shipping_pincode", "1.5 refund_amount", "1 rto_flag", "5D discount_pct"
+    )
+    expected = patterns.patterns_summary(scored, count).toArrow()
+    assert_same(patterns.patterns_summary(scored, count, stored=True), expected)

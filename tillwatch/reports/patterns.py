@@ -73,9 +73,24 @@ def ranked_patterns(scored: DataFrame, kind: str) -> DataFrame:
     return ranked.selectExpr("rank", f"entity AS {ENTITY_COLUMNS[kind]}", *PATTERN_FIGURES[kind])
 
 
-def patterns_summary(scored: DataFrame, count: int = 10) -> DataFrame:
-    """The most suspicious coupons, pincodes and devices in one table; figures that a type lacks are null."""
-    return most_suspicious(profiles(scored, list(PATTERN_FIGURES)), count)
+def _naming_leading_devices(scored: DataFrame, count: int) -> DataFrame:
+    """All orders, with a ``device_id`` only if it is among the ``count`` most suspicious of all devices.
+
+    There are nearly as many devices as buyers, so only the two figures that rank them are shuffled for each.
+    """
+    devices = profiles(scored, ["device"]).select("entity", "users", "avg_risk")
+    leaders = devices.orderBy(F.desc("users"), F.desc("avg_risk"), "entity").limit(count).select("entity")
+    named = scored.join(F.broadcast(leaders), F.col("device_id") == F.col("entity"), "left")
+    return named.withColumn("device_id", F.col("entity")).drop("entity")
+
+
+def patterns_summary(scored: DataFrame, count: int = 10, stored: bool = False) -> DataFrame:
+    """The most suspicious coupons, pincodes and devices in one table; figures that a type lacks are null.
+
+    Orders that are ``stored`` are read twice, which shuffles less.
+    """
+    orders = _naming_leading_devices(scored, count) if stored else scored
+    return most_suspicious(profiles(orders, list(PATTERN_FIGURES)), count)
 
 
 def most_suspicious(entities: DataFrame, count: int = 10) -> DataFrame:

@@ -60,7 +60,7 @@ def publish_curated_tables(scored: DataFrame, output: Output, detailed: Detailer
             "fact_user_risk_weekly": lambda: weeks,
             "investigation_queue": lambda: queue.investigation_queue(scored).sortWithinPartitions("rank"),
             "kpi_weekly": lambda: weekly.weekly_kpis(weeks).orderBy("week_start"),
-            "patterns_summary": lambda: patterns.patterns_summary(scored),
+            "patterns_summary": lambda: patterns.patterns_summary(scored, stored=True),
         }
     )
 
