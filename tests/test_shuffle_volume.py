@@ -166,3 +166,15 @@ def test_ranking_devices_first_changes_no_pattern_even_at_a_tie(sharded, count):
     )
     expected = patterns.patterns_summary(scored, count).toArrow()
     assert_same(patterns.patterns_summary(scored, count, stored=True), expected)
+
+
+@pytest.mark.parametrize(("hot_from", "shuffles"), [(3, 1), (2, 2)])
+def test_lines_go_straight_to_their_order_unless_one_is_hot(sharded, tmp_path, monkeypatch, hot_from, shuffles):
+    monkeypatch.setattr(enrichment, "_HOT_ORDER_LINES", hot_from)
+    raw = export(tmp_path / "raw", order_items="order_id,product_id,qty\nO1,P1,0.25\nO1,P1,0.5\nO1,P2,0.5\nO2,,\n")
+    shop = read_raw_folder(sharded, raw, Dialect(True, fractional_quantities=True))
+    with written_plans(sharded) as plans:
+        details = stored_details(shop)
+    assert shuffles_of("category", plans) == shuffles
+    baskets = details.select("order_id", "item_count", "total_qty", "top_category")
+    assert tuples(baskets) == [("O1", 2, 1.25, "toys"), ("O2", 0, 1, "unknown")]

@@ -25,6 +25,8 @@ UNKNOWN_AGE_DAYS = 9999
 
 # A session with more orders than this is too much for one task.
 _HOT_SESSION_ORDERS = 100_000
+# So is an order with more lines than this.
+_HOT_ORDER_LINES = 100_000
 
 
 def categorized_lines(items: DataFrame, product_docs: DataFrame) -> DataFrame:
@@ -40,10 +42,19 @@ def categorized_lines(items: DataFrame, product_docs: DataFrame) -> DataFrame:
     )
 
 
-def with_baskets(orders: DataFrame, items: DataFrame, product_docs: DataFrame) -> DataFrame:
-    """Add ``item_count`` (distinct products), ``total_qty`` and ``top_category`` (by quantity, then name)."""
+def has_hot_order(items: DataFrame) -> bool:
+    """Whether any order has too many lines for one task."""
+    return items.groupBy("order_id").count().agg(or_zero(F.max("count"))).first()[0] > _HOT_ORDER_LINES
+
+
+def with_baskets(orders: DataFrame, items: DataFrame, product_docs: DataFrame, even: bool = False) -> DataFrame:
+    """Add ``item_count`` (distinct products), ``total_qty`` and ``top_category`` (by quantity, then name).
+
+    Lines that are ``even``, without a hot order, go straight to their order instead of being reduced in three shuffles.
+    """
+    lines = categorized_lines(items, product_docs)
     baskets = (
-        categorized_lines(items, product_docs)
+        (lines.repartition("order_id") if even else lines)
         .groupBy("order_id", "category")
         .agg(F.expr("sum(qty) AS qty"), F.expr("count(DISTINCT if(listing = 0, product_id, NULL)) AS products"))
         .groupBy("order_id")

@@ -72,11 +72,11 @@ _LINKED_BY = {
 }
 
 
-def _own_facts(shop: Shop) -> DataFrame:
+def _own_facts(shop: Shop, even_lines: bool = False) -> DataFrame:
     """One row per order with everything that is found by its id."""
     return (
         clean_orders(shop.orders)
-        .transform(enrichment.with_baskets, shop.items, shop.product_docs)
+        .transform(enrichment.with_baskets, shop.items, shop.product_docs, even_lines)
         .transform(enrichment.with_payments, shop.payments)
         .transform(enrichment.with_outcomes, shop.refunds, shop.shipments)
     )
@@ -143,7 +143,8 @@ def stored_details(shop: Shop) -> DataFrame:
     An order's own columns are shuffled only to find its current version. Just its keys travel to its account and its
     session, and what they bring back is stored beside it.
     """
-    orders = materialize_bucketed(_own_facts(shop).drop(*ARRIVAL_COLUMNS), "orders", "order_id")
+    own_facts = _own_facts(shop, even_lines=not enrichment.has_hot_order(shop.items))
+    orders = materialize_bucketed(own_facts.drop(*ARRIVAL_COLUMNS), "orders", "order_id")
     with_accounts = enrichment.with_account_columns(orders, shop.users)
     facts = enrichment.with_account_age(_stored_beside(orders, with_accounts, "order-accounts", changed=("device_id",)))
     # Reading every user id makes an unusable one fail the job even if its session led to no order.
